@@ -12,7 +12,7 @@ from quayside.functions.times import day_label
 from quayside.operators import aggregates, filters
 from quayside.operators.joins import union_by_name
 from quayside.plans import NOW
-from quayside.search import index, labels, requests, search_log, trending
+from quayside.search import index, labels, morphemes, requests, search_log, trending
 from quayside.search.analysis import DictionaryAnalyzer, StandardAnalyzer
 from quayside.session import work_folder
 from quayside.sources.files import under
@@ -31,6 +31,12 @@ def analyze_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _products(spark, data_dir).select("doc_id", tokens.alias("tokens"))
 
 
+def analyze_morphemes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product name as the morphemes, with their parts of speech, that the mapping indexes."""
+    products, dictionary = _products(spark, data_dir), _analyzer(spark, data_dir)
+    return morphemes.analyze_morphemes(products, "product_name", dictionary)
+
+
 def replace_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product name's tokens after the one-way synonym rules."""
     tokens = _analyzer(spark, data_dir).tokens("product_name")
