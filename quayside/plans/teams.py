@@ -13,8 +13,8 @@ from quayside.operators.ranking import random_pick
 from quayside.reports import rosters, weather
 from quayside.session import work_folder
 from quayside.sources.tables import read_table, table_path
-from quayside.streaming.runtime import StreamRun
-from quayside.streaming.topics import read_topic
+from quayside.streaming.runtime import StreamRun, drop_redeliveries
+from quayside.streaming.topics import MESSAGE_ID, read_topic
 from quayside.streaming.trackers import SubmissionTracker
 
 REPORT_TOPIC = "weekly_report"
@@ -35,7 +35,8 @@ def pending_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's status in every week, computed in one batch, as for a backfill."""
-    return rosters.submission_status(_members(spark, data_dir), _submissions(spark, data_dir))
+    submissions = drop_redeliveries(_submissions(spark, data_dir), MESSAGE_ID)
+    return rosters.submission_status(_members(spark, data_dir), submissions)
 
 
 def track_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def union_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A display name for every address that has submitted a report, known to us or not."""
-    submitters = _submissions(spark, data_dir).select("email").dropna().distinct()
+    submitters = _submissions(spark, data_dir).select("email").distinct()
     return rosters.display_names(submitters, _members(spark, data_dir))
 
 
@@ -90,4 +91,5 @@ def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _topic(spark, data_dir, REPORT_TOPIC).select(F.col("msg_key").alias("email"), "ts")
+    reports = _topic(spark, data_dir, REPORT_TOPIC).dropna(subset="msg_key")
+    return reports.select(*MESSAGE_ID, F.col("msg_key").alias("email"), "ts")

@@ -103,7 +103,8 @@ def pending_members(members: DataFrame, submissions: DataFrame, now: datetime) -
     """``team, email, display_name`` of due members with no submission yet in the week of ``now``."""
     moment = utc_literal(now)
     submitted = submissions.where((F.col("ts") >= week_start(moment)) & (F.col("ts") < moment))
-    return union_rosters(members).join(submitted.select("email").distinct(), "email", "left_anti")
+    pending = union_rosters(members).join(submitted.select("email").distinct(), "email", "left_anti")
+    return pending.select("team", "email", "display_name")
 
 
 def pending_digest(members: DataFrame, submissions: DataFrame, now: datetime) -> DataFrame:
