@@ -25,7 +25,8 @@ def skew_safe_join(
     the same keys breaks that silently. Joining on a hash of the keys as well gives the join
     shuffles of its own, without changing which rows match.
     """
-    key_hash = F.hash(*[named(key).cast(left.schema[key].dataType) for key in keys])
+    common_types = left.select(*map(named, keys)).union(right.select(*map(named, keys))).schema
+    key_hash = F.hash(*[named(key.name).cast(key.dataType) for key in common_types])
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

@@ -86,6 +86,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, token: str | None, replace_from: int | None) -> None:
         if token is not None and self.commits.has(token):
+            # A stream saves its state while its batch is computed, so a replay must be run too.
+            rows.write.save(format="noop", mode="append")
             return
         with self.commits.publishing(token, replace_from) as folder:
             rows.write.save(folder, self._format, partitionBy=self._partition_by, **self._options)
