@@ -9,9 +9,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import evaluated_once
+from quayside.functions.columns import ColumnOrName, bind, evaluated_once
 from quayside.functions.json_values import is_absent, is_number, is_object, member, parse_json, typed
 from quayside.functions.numbers import DIGITS, exact_integer, matches_whole
+from quayside.functions.times import log_stamp
 
 _TIME_SHAPE = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
@@ -38,6 +39,12 @@ class Field:
         number = F.when(is_number(document, self.name), member(document, self.name).try_cast("int"))
         return F.coalesce(number, exact_integer(text, DIGITS).try_cast("int"))
 
+    def conformed(self) -> Column:
+        """The field's column of an ordinary table, as the collection stores it."""
+        if self.kind == "time":
+            return log_stamp(self.column).cast("timestamp_ntz")
+        return F.col(self.column).cast("string" if self.kind == "text" else "int")
+
 
 @dataclass(frozen=True)
 class Mapping:
@@ -50,6 +57,10 @@ class Mapping:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Give the declared columns of a table their stored types; times become whole seconds."""
+        return rows.withColumns({field.column: field.conformed() for field in self.fields})
+
 
 # The shop's collections.
 PRODUCTS = Mapping(
@@ -62,14 +73,24 @@ PRODUCTS = Mapping(
     ),
 )
 ACCOUNTS = Mapping("user_account", (Field("Name", "account_name"), Field("Password", "password")))
+SEARCH_LOG = Mapping(
+    "rank_list",
+    (
+        Field("UserName", "user_name"),
+        Field("Name", "product_name"),
+        Field("Search_word", "search_word"),
+        Field("PrdNo", "prd_no"),
+        Field("@timestamp", "logged_at", "time"),
+    ),
+)
 
 
 def apply_mapping(rows: DataFrame, mapping: Mapping) -> DataFrame:
     """Type the JSON documents in ``source_json`` by a mapping.
 
-    Adds the declared columns; ``extra_fields``, a map of the other non-null fields in which text
-    is unquoted and the rest is compact JSON; and ``problem``, which is null for a valid document.
-    An already parsed ``document`` column is used if there is one.
+    Adds the declared columns; ``extra_fields``, a map from the other non-null fields to their
+    values as compact JSON; and ``problem``, which is null for a valid document. An already parsed
+    ``document`` column is used if there is one.
     """
     if "document" not in rows.columns:
         rows = rows.withColumn("document", evaluated_once(parse_json("source_json")))
@@ -79,7 +100,7 @@ def apply_mapping(rows: DataFrame, mapping: Mapping) -> DataFrame:
         if field.kind != "text":
             is_refused = F.col(field.column).isNull() & ~is_absent(document, field.name)
             problem = problem.when(is_refused, f"{field.name} is not a valid {field.kind}")
-    extra_fields = F.when(is_object(document), _undeclared(F.col("source_json"), mapping))
+    extra_fields = F.when(is_object(document), _undeclared(F.col("source_json"), document, mapping))
     return (
         rows.withColumns({field.column: field.value(document) for field in mapping.fields})
         .withColumns({"extra_fields": extra_fields, "problem": problem})
@@ -87,17 +108,30 @@ def apply_mapping(rows: DataFrame, mapping: Mapping) -> DataFrame:
     )
 
 
-def _undeclared(source: Column, mapping: Mapping) -> Column:
-    """Read from the text, since a variant would reorder nested keys and respell numbers."""
-    declared = [field.name for field in mapping.fields]
+def describe_fields(extra_fields: ColumnOrName) -> Column:
+    """Undeclared fields as a sorted list of ``field=value``, with text shown without quotes."""
+
+    def described(field: Column) -> Column:
+        value = F.coalesce(typed(parse_json(field["value"]), "string"), field["value"])
+        return F.concat(field["key"], F.lit("="), value)
 
-    def keep_last(kept: Column, entry: Column) -> Column:
-        return F.array_append(F.filter(kept, lambda other: other["key"] != entry["key"]), entry)
+    return F.sort_array(F.transform(F.map_entries(extra_fields), described))
 
-    others = F.filter(
-        F.map_entries(F.from_json(source, "map<string, string>")),
-        lambda entry: ~entry["key"].isin(declared),
+
+def _undeclared(source: Column, document: Column, mapping: Mapping) -> Column:
+    """Values other than text are taken from the source; a variant would reorder and respell them."""
+    declared = [field.name for field in mapping.fields]
+    others = F.map_filter(
+        document.try_cast("map<string, variant>"),
+        lambda name, value: ~name.isin(declared) & ~is_absent(value),
     )
-    no_entries = F.array().cast("array<struct<key: string, value: string>>")
-    distinct = F.map_from_entries(F.aggregate(others, no_entries, keep_last))
-    return F.map_filter(distinct, lambda _, value: value.isNotNull())
+
+    def as_json(written: Column) -> Column:
+        def value_of(name: Column, value: Column) -> Column:
+            last = F.get(F.reverse(F.filter(written, lambda entry: entry["key"] == name)), 0)
+            is_text = typed(value, "string").isNotNull()
+            return F.when(is_text, F.to_json(value)).otherwise(last["value"])
+
+        return F.transform_values(others, value_of)
+
+    return bind(F.map_entries(F.from_json(source, "map<string, string>")), as_json)

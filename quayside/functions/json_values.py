@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.columns import ColumnOrName, to_column
+from quayside.functions.columns import ColumnOrName, bind, to_column
 
 Step = str | int
 
@@ -28,10 +28,9 @@ def parse_json(text: ColumnOrName) -> Column:
     text = to_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return F.transform(
-        F.array(sealed),
-        lambda pair: F.when(_get(pair, "string", 1) == seal, _get(pair, "variant", 0)),
-    )[0]
+    return bind(
+        sealed, lambda pair: F.when(_get(pair, "string", 1) == seal, _get(pair, "variant", 0))
+    )
 
 
 def member(value: ColumnOrName, *path: Step) -> Column:

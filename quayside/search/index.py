@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from quayside.functions.columns import named
 from quayside.operators.joins import skew_safe_join
+from quayside.operators.partitioning import spread
 from quayside.search.analysis import Analyzer
 from quayside.sinks.datasets import write_parquet
 from quayside.storage.commits import CommitLog
@@ -60,7 +61,8 @@ def term_occurrences(documents: DataFrame, fields: Sequence[str], analyzer: Anal
         for field in fields
     ]
     return (
-        documents.select(F.col("doc_id").cast("string"), F.inline(F.array(*analyzed)))
+        spread(documents, "doc_id")
+        .select(F.col("doc_id").cast("string"), F.inline(F.array(*analyzed)))
         .withColumn("doc_length", F.size("tokens"))
         .select("field_name", "doc_id", "doc_length", F.posexplode("tokens").alias("place", "token"))
         .withColumn("term", F.explode(analyzer.matching_terms(F.col("token"))))

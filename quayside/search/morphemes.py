@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import skew_safe_join
+from quayside.operators.partitioning import spread
 from quayside.search.analysis import HANGUL, DictionaryAnalyzer
 from quayside.session import materialize
 
@@ -100,7 +101,8 @@ def _pieces(documents: DataFrame, field: str, dictionary: DictionaryAnalyzer) ->
     )
     cut = F.regexp_extract_all(field, F.lit(f"(?s){dictionary.hangul_pattern()}|{runs}|."), 0)
     return (
-        documents.select("doc_id", cut.alias("pieces"))
+        spread(documents, "doc_id")
+        .select("doc_id", cut.alias("pieces"))
         .select("doc_id", F.inline_outer(F.filter(in_context, lambda piece: piece["text"] != " ")))
         .withColumns({"tag": tag.when(text.isNotNull(), "S"), "stretch_key": F.unhex(F.sha1(text))})
     )

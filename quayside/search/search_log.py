@@ -8,17 +8,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.documents.collections import INDEX_NAME, CollectionFamily
+from quayside.documents.mapping import SEARCH_LOG
 from quayside.functions.columns import ColumnOrName
 from quayside.functions.text import split_request
 from quayside.functions.times import day_label, file_stamp, log_stamp
 from quayside.search.analysis import Analyzer
 from quayside.search.requests import Catalog, index_products, requests_of_kind
 from quayside.search.trending import trending
+from quayside.sources.tables import FileSet, query_files
 
-ALIAS = "rank_list"
+ALIAS = SEARCH_LOG.index_name
 DAILY_PREFIX = f"{ALIAS}-"
 EXPIRY_DAYS = 2
 
+# Both sides are counted per product number first, so the pairs are never spelled out.
+_LOGGED_PRODUCTS = """
+WITH stock AS (
+    SELECT prd_no, count(*) AS products, sum(price) AS prices
+    FROM product_files WHERE prd_no != '' GROUP BY prd_no
+), logged AS (
+    SELECT index_name, prd_no, count(*) AS entries
+    FROM log_files WHERE prd_no != '' GROUP BY index_name, prd_no
+)
+SELECT index_name,
+       sum(entries * products) AS pair_count,
+       sum(products) AS product_count,
+       sum(entries * prices) AS price_sum
+FROM logged JOIN stock USING (prd_no)
+GROUP BY index_name
+"""
+
 
 def daily_collection(time: ColumnOrName) -> Column:
     """The name of the collection for a moment's UTC date."""
@@ -55,9 +74,9 @@ def log_searches(shop: Catalog, requests: DataFrame, log: CollectionFamily) -> N
         "search_word",
         "product_name",
         "prd_no",
-        log_stamp("requested_at").cast("timestamp_ntz").alias("logged_at"),
+        F.col("requested_at").alias("logged_at"),
     )
-    log.put(entries)
+    log.put(SEARCH_LOG.conform(entries))
 
 
 def search_to_trending(
@@ -73,6 +92,14 @@ def search_to_trending(
     return trending(log.read(DAILY_PREFIX), now)
 
 
+def logged_products(spark: SparkSession, products: FileSet, entries: FileSet) -> DataFrame:
+    """Match exported log entries with exported products by product number, from the files.
+
+    Gives each collection's ``pair_count``, distinct ``product_count`` and ``price_sum``.
+    """
+    return query_files(spark, _LOGGED_PRODUCTS, product_files=products, log_files=entries)
+
+
 def time_labels(time: ColumnOrName) -> list[Column]:
     """A moment's ``log_stamp``, ``index_name``, ``expiry_date`` and ``file_stamp``."""
     return [

@@ -13,15 +13,6 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def grouped_for_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that a partitioned write makes few, evenly sized files.
-
-    A rebalance merges small folders into one task and, unlike ``repartition``, splits a large
-    folder over many.
-    """
-    return rows.hint("rebalance", *partition_by)
-
-
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet", **options
 ) -> None:

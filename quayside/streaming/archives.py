@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quayside.errors import VerificationError
-from quayside.functions.columns import named
-from quayside.session import materialize
-from quayside.sinks.datasets import grouped_for_folders, replace_partitions
+from quayside.operators.partitioning import grouped_for_folders
+from quayside.session import listing_settings, materialize, scoped_settings
+from quayside.sinks.datasets import replace_partitions
 from quayside.storage.formats import JSON_OPTIONS
 from quayside.storage.location import Location
 from quayside.streaming.runtime import StreamRun, drop_redeliveries
@@ -41,14 +42,18 @@ def archive_stream(
     return run.start(records, write_batch)
 
 
-def read_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records of an archive under a declared schema, which may name its folder columns."""
-    declared = spark.read.schema(schema).json([])
+def read_archive(
+    spark: SparkSession, path: str, schema: str, file_format: str = "json"
+) -> DataFrame:
+    """The records of an archive under a declared schema, which may name its folder columns.
+
+    A damaged record fails the read. An archive that nothing was written to yet is empty.
+    """
     if not Location(spark, path).exists():
-        return declared
-    return spark.read.load(path, "json", schema, mode="FAILFAST", **JSON_OPTIONS).select(
-        *map(named, declared.columns)
-    )
+        return spark.createDataFrame([], schema)
+    with scoped_settings(spark, listing_settings(spark)):
+        records = spark.read.load(path, file_format, schema, mode="FAILFAST", **JSON_OPTIONS)
+    return records.select(StructType.fromDDL(schema).names)
 
 
 def archive_topic(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
@@ -64,29 +69,46 @@ def compact_archive(
 ) -> DataFrame:
     """Rewrite a topic archive, or some of its days, as Parquet with each message stored once.
 
-    Only the days that are read are replaced in ``target``. What was written is then read back and
-    set against the archive, message by message. Returns, per topic and day, ``archived_count``,
-    ``message_count``, ``value_bytes``, ``first_ts`` and ``last_ts``.
+    Only the days that are read are replaced in ``target``. Both sides are then read afresh, and
+    each day's distinct messages must agree in number and checksum. Returns, per topic and day,
+    ``archived_count``, ``message_count``, ``value_bytes``, ``first_ts`` and ``last_ts``.
     """
-    is_chosen = F.lit(True) if days is None else F.col("archive_day").isin(list(days))
-    archived = read_archive(spark, archive, ARCHIVED_MESSAGE).where(is_chosen)
-    counted = materialize(archived.groupBy(archived.columns).agg(F.count("*").alias("copies")), "messages")
-    replace_partitions(grouped_for_folders(counted.drop("copies"), TOPIC_DAY), target, TOPIC_DAY)
-
-    def tally(messages: DataFrame, *more) -> DataFrame:
-        content = F.xxhash64(*archived.columns, F.isnull("msg_key"), F.isnull("msg_value"))
-        checksum = F.sum(content.cast("decimal(20,0)")).alias("checksum")
-        return messages.groupBy(TOPIC_DAY).agg(F.count("*").alias("message_count"), checksum, *more)
-
-    before = tally(counted, F.sum("copies").alias("archived_count"))
-    after = tally(
-        spark.read.schema(ARCHIVED_MESSAGE).parquet(target).where(is_chosen),
-        F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+
+    def chosen(path: str, file_format: str) -> DataFrame:
+        # A folder name cannot tell an empty topic from a null one, and topics are never null.
+        messages = read_archive(spark, path, ARCHIVED_MESSAGE, file_format).fillna({"topic": ""})
+        return messages if days is None else messages.where(F.col("archive_day").isin(list(days)))
+
+    archived = chosen(archive, "json")
+    replace_partitions(grouped_for_folders(archived.distinct(), TOPIC_DAY), target, TOPIC_DAY)
+
+    content = F.xxhash64(*archived.columns, F.isnull("msg_key"), F.isnull("msg_value"))
+    tally = [
+        F.count("*").alias("message_count"),
+        F.sum(F.col("content").cast("decimal(20,0)")).alias("checksum"),
+    ]
+    before = (
+        archived.groupBy(*MESSAGE_ID, "archive_day", content.alias("content"))
+        .count()
+        .groupBy(TOPIC_DAY)
+        .agg(*tally, F.sum("count").alias("archived_count"))
+    )
+    after = (
+        chosen(target, "parquet")
+        .withColumn("content", content)
+        .groupBy(TOPIC_DAY)
+        .agg(
+            *tally,
+            F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
-    report = materialize(before.join(after, [*TOPIC_DAY, "message_count", "checksum"], "left"), "compaction")
+    agreed = before.join(after, [*TOPIC_DAY, "message_count", "checksum"], "left")
+    report = materialize(agreed, "compaction")
     damaged = report.where(F.col("value_bytes").isNull()).select(TOPIC_DAY).first()
     if damaged:
-        raise VerificationError(f"{damaged.topic} of {damaged.archive_day} differs from the archive")
-    return report.select(*TOPIC_DAY, "archived_count", "message_count", "value_bytes", "first_ts", "last_ts")
+        raise VerificationError(f"{damaged} differs from the archive")
+    return report.select(
+        *TOPIC_DAY, "archived_count", "message_count", "value_bytes", "first_ts", "last_ts"
+    )

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.columns import named
 from quayside.sinks.datasets import write_parquet
@@ -63,6 +64,11 @@ class PolledTopic:
         """All published messages: ``topic, poll_no, msg_value, ts``."""
         return self._spark.read.schema(_MESSAGE_SCHEMA).parquet(f"{self._folder}/poll-*")
 
+    def rows(self, schema: StructType | str) -> DataFrame:
+        """All published rows, parsed again, each after its ``topic`` and ``poll_no``."""
+        parsed = self.read().withColumn("row", F.from_json("msg_value", schema, JSON_OPTIONS))
+        return parsed.select("topic", "poll_no", "row.*")
+
     def subscribe(self) -> DataFrame:
         """The published messages as a stream."""
         return file_stream(self._spark).schema(_MESSAGE_SCHEMA).parquet(f"{self._folder}/poll-*")

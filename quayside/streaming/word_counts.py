@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.text import ascii_words
 from quayside.functions.times import HOUR, MINUTE, file_stamp, floor_time
-from quayside.sinks.datasets import grouped_for_folders, replace_partitions
+from quayside.operators.partitioning import grouped_for_folders
+from quayside.sinks.datasets import replace_partitions
 from quayside.storage.tables import ReducedTable
 from quayside.streaming.polling import PolledTopic
 from quayside.streaming.runtime import StreamRun

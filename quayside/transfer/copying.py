@@ -19,7 +19,7 @@ from quayside.operators.joins import union_by_name
 from quayside.storage.location import Location
 from quayside.storage.task_files import COPY_BUFFER_BYTES, open_store, path_below
 from quayside.transfer.manifests import compare_manifests, directory_sizes
-from quayside.transfer.trees import TreeWriter, list_files, spread_by_size, with_checksums, write_tree
+from quayside.transfer.trees import TreeWriter, checksum_files, list_files, spread_by_size, write_tree
 
 
 def copy_files(
@@ -62,7 +62,7 @@ def migrate_files(spark: SparkSession, route: Mapping[str, str]) -> DataFrame:
 
 def verify_copy(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Compare two trees by content, which finds damage that leaves a file's size unchanged."""
-    sides = [with_checksums(list_files(spark, root), root) for root in (source, target)]
+    sides = [checksum_files(spark, root) for root in (source, target)]
     return compare_manifests(*sides, by_content=True)
 
 

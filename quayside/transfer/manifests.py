@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.paths import folder_at, parent_folder, relative_to
+from quayside.functions.paths import file_name, folder_at, parent_folder, relative_to
+from quayside.functions.times import SECOND, floor_time
 from quayside.sources.files import under
 
 TOTAL_FOLDER = "*"
@@ -22,6 +23,17 @@ def manifest_of(files: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
+def file_listing(manifest: DataFrame) -> DataFrame:
+    """A manifest with each file's ``folder`` and ``file_name``, and its time in whole seconds."""
+    return manifest.select(
+        "relative_path",
+        parent_folder("relative_path").alias("folder"),
+        file_name("relative_path").alias("file_name"),
+        "size_bytes",
+        floor_time("modified_at", SECOND).alias("modified_at"),
+    )
+
+
 def count_files(manifest: DataFrame) -> DataFrame:
     """The ``file_count`` directly in each ``folder``, and the total under the folder ``*``."""
     per_folder = manifest.groupBy(parent_folder("relative_path").alias("folder")).agg(

@@ -106,16 +106,17 @@ def read_files(spark: SparkSession, root: str, manifest: DataFrame | None = None
     )
 
 
-def with_checksums(manifest: DataFrame, root: str) -> DataFrame:
-    """Add each file's ``sha256`` to a manifest, streaming files of any size through the hash."""
-    location = str(Location(manifest.sparkSession, root))
+def checksum_files(spark: SparkSession, root: str) -> DataFrame:
+    """``relative_path, size_bytes, sha256`` of every file, streamed through the hash in blocks."""
+    location = str(Location(spark, root))
 
     @F.arrow_udf("string")
     def checksum(paths: pa.Array) -> pa.Array:
         store, base = open_store(location)
         return pa.array([_sha256(store, path_below(base, path)) for path in paths.to_pylist()])
 
-    return spread_by_size(manifest).withColumn("sha256", checksum("relative_path"))
+    manifest = spread_by_size(list_files(spark, root))
+    return manifest.select("relative_path", "size_bytes", checksum("relative_path").alias("sha256"))
 
 
 def _sha256(store: fs.FileSystem, path: str) -> str:

@@ -5,18 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from quayside.session import SHARED_FOLDER_SETTING, build_session
+from quayside.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        SHARED_FOLDER_SETTING: str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, so that a result that depends on the zone shows up.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -42,7 +42,7 @@ def test_time_fields(spark):
 def test_undeclared_fields_are_kept(spark):
     source = '{"Name":"n","Password":"made-up","x":1,"x":"two","gone":1,"gone":null,"y": {"b": [1, "é"], "a": 1.0}}'
     ((extra,),) = tuples(apply_mapping(table(spark, [(source,)], "source_json string"), ACCOUNTS).select("extra_fields"))
-    assert dict(extra) == {"x": "two", "y": '{"b":[1,"é"],"a":1.0}'}
+    assert dict(extra) == {"x": '"two"', "y": '{"b":[1,"é"],"a":1.0}'}
 
 
 def test_bulk_load_takes_the_last_accepted_document_and_can_be_repeated(spark, tmp_path):

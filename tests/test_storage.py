@@ -85,15 +85,24 @@ def test_a_writer_releases_only_what_it_made_itself(spark, tmp_path):
     assert [folder.exists() for folder in folders] == [False, True, True]
 
 
-def test_intermediate_data_goes_to_the_configured_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_intermediate_data_goes_to_the_shared_folder(spark):
+    shared = str(Location(spark, shared_folder(spark)))
+    files = [str(Location(spark, file)) for file in materialize(spark.range(3)).inputFiles()]
+    assert files and all(file.startswith(shared) for file in files)
+
+
+def test_only_a_single_machine_may_leave_the_shared_folder_unset():
+    def session(master, conf):
+        folders = [None]
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        )
+        return SimpleNamespace(conf=conf, sparkContext=context)
+
+    assert shared_folder(session("yarn", {SHARED_FOLDER_SETTING: "hdfs:/work/"})) == "hdfs:/work"
+    assert shared_folder(session("local[2]", {})).startswith("file:")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster)
+        shared_folder(session("yarn", {}))
 
 
 def test_scoped_settings_are_undone(spark):
