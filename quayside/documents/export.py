@@ -13,12 +13,10 @@ from quayside.functions.columns import named
 from quayside.sinks.delimited import write_csv
 from quayside.sinks.json_lines import dump_json
 from quayside.sources.delimited import read_csv
-from quayside.storage.formats import JSON_OPTIONS
+from quayside.storage.formats import JSON_OPTIONS, NESTED_TYPES
 
 DUMP_FILE_BYTES = 10 * 1024 * 1024
 
-_NESTED = (T.ArrayType, T.MapType, T.StructType)
-
 
 def export_collection(
     documents: DataFrame, folder: str, columns: Sequence[str] | None = None, mode: str = "errorifexists"
@@ -27,7 +25,7 @@ def export_collection(
 
     def cell(field: T.StructField) -> Column:
         value = named(field.name)
-        is_nested = isinstance(field.dataType, _NESTED)
+        is_nested = isinstance(field.dataType, NESTED_TYPES)
         return (F.to_json(value, JSON_OPTIONS) if is_nested else value.cast("string")).alias(field.name)
 
     cells = [cell(documents.schema[name]) for name in columns or documents.columns]
@@ -41,7 +39,7 @@ def read_export(
 
     def value(field: T.StructField) -> Column:
         cell = named(field.name)
-        if isinstance(field.dataType, _NESTED):
+        if isinstance(field.dataType, NESTED_TYPES):
             return F.from_json(cell, field.dataType, JSON_OPTIONS)
         return (F.coalesce(cell, F.lit("")) if field.name == id_column else cell).cast(field.dataType)
 

@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 from quayside.documents.collections import FOLDER, INDEX_NAME, CollectionFamily
 from quayside.errors import VerificationError
 from quayside.functions.columns import named
+from quayside.functions.hashing import checksum, row_hash
 from quayside.functions.paths import safe_folder
 from quayside.functions.times import DAY, utc_literal
 from quayside.operators.joins import union_by_name
 from quayside.sinks.datasets import write_parquet
 from quayside.storage.commits import CommitLog
-from quayside.storage.formats import JSON_OPTIONS
 from quayside.storage.location import Location
 
 
@@ -219,16 +219,10 @@ class SnapshotRepository:
 
 
 def _summarize(documents: DataFrame, *more: Column) -> DataFrame:
-    """Per collection, its size and a 120-bit sum of document hashes that ignores their order."""
-    as_text = F.to_json(F.struct(*map(named, sorted(documents.columns))), JSON_OPTIONS)
-    halves = [
-        F.sum(F.conv(F.substring("_digest", start, 15), 16, 10).cast("bigint").cast("decimal(20,0)"))
-        for start in (1, 16)
-    ]
-    return (
-        documents.withColumn("_digest", F.md5(as_text))
-        .groupBy(INDEX_NAME)
-        .agg(F.count("*").alias("doc_count"), F.concat_ws(":", *halves).alias("fingerprint"), *more)
+    """Each collection's size and its fingerprint, made of two independent checksums."""
+    checksums = [checksum(row_hash(documents.schema, seed)) for seed in (0, 1)]
+    return documents.groupBy(INDEX_NAME).agg(
+        F.count("*").alias("doc_count"), F.concat_ws(":", *checksums).alias("fingerprint"), *more
     )
 
 

@@ -1,8 +1,8 @@
 """Strict, typed access to JSON text.
 
-``from_json`` accepts trailing rubbish, keeps the start of a cut-off object and turns any value
-into text on request. Loads and change feeds need to tell these cases apart, so here text is
-parsed into a ``variant``, which remembers the type of every value.
+On its own, ``from_json`` accepts trailing rubbish, keeps the start of a cut-off object and turns
+any value into text on request. Loads and change feeds need to tell these cases apart, so here text
+is checked to be complete and parsed into a ``variant``, which remembers the type of every value.
 """
 
 from __future__ import annotations
@@ -15,41 +15,66 @@ from quayside.functions.columns import ColumnOrName, bind, to_column
 
 Step = str | int
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def parse_json(text: ColumnOrName) -> Column:
     """One complete JSON value as a variant; null if the text is anything more or less.
 
     Of a key repeated within an object the last counts. Spark only allows that under a session
-    setting, which this function turns on.
+    setting, which the parsing functions turn on. A variant holds up to 128 MiB; ``parse_array``
+    and ``parse_object`` apply that limit to each member rather than to the whole.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Wrapping the text in a list that ends in the
-    # text's own hash proves that it consumed everything.
-    text = to_column(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return bind(
-        sealed, lambda pair: F.when(_get(pair, "string", 1) == seal, _get(pair, "variant", 0))
-    )
+    return _parse_completely(text, "variant", "%s")
 
 
-def member(value: ColumnOrName, *path: Step) -> Column:
-    """The variant found by following keys and list positions, or null."""
-    return _get(value, "variant", *path) if path else to_column(value)
+def parse_array(text: ColumnOrName) -> Column:
+    """The elements of one complete JSON array as variants; null for any other text."""
+    return _parse_completely(text, "array<variant>", "[%s]")
+
+
+def parse_object(text: ColumnOrName) -> Column:
+    """The ``key, value`` members of one complete JSON object; null for any other text."""
+
+    def last_of_each_key(members: Column) -> Column:
+        def is_last(entry: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(members["key"], place + 2, count), entry["key"])
 
+        count = F.size(members)
+        has_repeats = F.size(F.array_distinct(members["key"])) < count
+        return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
 
-def elements(value: ColumnOrName, *path: Step) -> Column:
-    """The elements of the list at ``path`` as variants; null if there is no list."""
-    return _get(value, "array<variant>", *path)
+    parsed = _parse_completely(text, "map<string, variant>", '{"":%s}')
+    return bind(F.map_entries(parsed), last_of_each_key)
 
 
-def entries(value: ColumnOrName) -> Column:
-    """An object as a map from its keys to variants; null if the value is no object.
+def _parse_completely(text: ColumnOrName, data_type: str, seal_format: str) -> Column:
+    """Parse ``[text, seal]``, where the seal is a value of the same type made of the text's hash.
 
-    The members are parsed anew because a slice of a variant carries all the keys of its parent,
-    which would make the rows of an exploded object quadratic in size.
+    The parser stops silently after the first value, so finding the seal in second place is what
+    proves that the text was exactly one value.
     """
-    return F.when(is_object(value), F.from_json(F.to_json(value), "map<string, variant>"))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    opening, closing = seal_format.split("%s")
+
+    def parse(whole: Column) -> Column:
+        seal = F.xxhash64(whole).cast("string")
+        sealed = F.concat(F.lit("["), whole, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+        return bind(
+            F.from_json(sealed, f"array<{data_type}>", _STRICT),
+            lambda pair: F.when(F.get(pair, 1).cast("string").contains(seal), F.get(pair, 0)),
+        )
+
+    return bind(to_column(text), parse)
+
+
+def member(value: ColumnOrName, *path: Step) -> Column:
+    """The variant found by following keys and list positions, or null."""
+    return _get(value, "variant", *path) if path else to_column(value)
 
 
 def is_object(value: ColumnOrName, *path: Step) -> Column:
@@ -81,7 +106,8 @@ def typed(value: ColumnOrName, data_type: T.DataType | str, *path: Step) -> Colu
         ]
         return F.when(is_object(value, *path), F.struct(*fields))
     if isinstance(data_type, T.ArrayType):
-        return F.transform(elements(value, *path), lambda item: typed(item, data_type.elementType))
+        elements = _get(value, "array<variant>", *path)
+        return F.transform(elements, lambda element: typed(element, data_type.elementType))
     return F.when(_holds(value, data_type, path), _get(value, data_type.simpleString(), *path))
 
 

@@ -12,7 +12,7 @@ _SPLIT_BYTES = 128 << 20
 _TRIVIAL_BYTES = 256 << 10
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every task slot a share of an input that is small but costly to process.
 
     Compressed text is read in few splits, and analyzing it takes far longer than reading it. An
@@ -20,7 +20,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     slots = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(slots, key) if _TRIVIAL_BYTES < size < slots * _SPLIT_BYTES else rows
+    is_mid_sized = _TRIVIAL_BYTES < size < slots * _SPLIT_BYTES
+    return rows.repartition(slots, *keys) if is_mid_sized else rows
 
 
 def grouped_for_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -113,7 +113,7 @@ def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each shop search with its top hit in a new search log, and return the entries."""
     log = search_log.open_search_log(spark, work_folder(spark, "search-log"))
     search_log.log_searches(_shop(spark, data_dir), _requests(spark, data_dir), log)
-    return spark.table(search_log.ALIAS)
+    return log.read(search_log.DAILY_PREFIX)
 
 
 def search_to_trending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact BM25 top-k for a whole table of requests.
 
 Joining requests to postings on the term would pair every request that holds a common word with
-every document that holds it. Two exact reductions prevent that:
+every document that holds it. Three exact measures prevent that:
 
 * Requests with the same tokens are one *query*, which is scored once.
 * When the join would still be much larger than the index, a query is answered through its
@@ -10,12 +10,15 @@ every document that holds it. Two exact reductions prevent that:
   score of a rival. So the query's top k lie among the top k of each prefix t1..tj *over the
   documents that hold tj*. Queries share their prefixes, so the long list of a common term is
   walked once in all, and otherwise only probed for the documents that rarer terms bring in.
+* In a large search, long lists are cut into *shards* by document, so that no term is one task's.
 
 BM25 is that of Robertson and Zaragoza (2009), with an inverse frequency that is never negative.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +34,18 @@ B = 0.75
 # Scores are compared at this many decimals, so that the order of a sum cannot decide a tie.
 RANKING_DECIMALS = 6
 
-# The plain join is used while it yields at most this many rows per posting and query term.
-PLAIN_JOIN_FACTOR = 32
-# Probing is quadratic in a query's length, so longer queries always take the plain join.
-MAX_PREFIX_TERMS = 32
+
+@dataclass(frozen=True)
+class Tuning:
+    """When to take which way to the result. None of these can change the result itself."""
+
+    # The plain join is used while it yields at most this many rows per posting and query term.
+    plain_join_factor: float = 32
+    # Probing is quadratic in a query's length, so longer queries always take the plain join.
+    max_prefix_terms: int = 32
+    # Lists are sharded once the plain join would yield more rows than suit a single task.
+    unsharded_rows: int = 20_000_000
+    postings_per_shard: int = 10_000
 
 
 def search(
@@ -43,7 +54,7 @@ def search(
     requests: DataFrame,
     text: ColumnOrName,
     k: int,
-    plain_join_factor: float = PLAIN_JOIN_FACTOR,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Each request with its ``k`` best hits as ``hit_rank``, ``doc_id`` and ``score``.
 
@@ -54,83 +65,104 @@ def search(
     keyed = requests.withColumn("_tokens", tokens).withColumn("query", _key(F.col("_tokens")))
     query_terms = materialize(_query_terms(index, keyed), "query-terms")
 
-    pairs, size = query_terms.agg(F.sum("doc_frequency"), F.count("*")).first()
-    if (pairs or 0) <= plain_join_factor * (index.posting_count + size):
-        scores = _score_plainly(index, query_terms)
-        if len(index.doc_counts) > 1:
-            scores = _best_score(scores)
+    pairs, size = query_terms.agg(F.zeroifnull(F.sum("doc_frequency")), F.count("*")).first()
+    scorer = _Scorer(index, tuning.postings_per_shard if pairs > tuning.unsharded_rows else None)
+    if pairs > tuning.plain_join_factor * (index.posting_count + size):
+        scores = _best_score(scorer.by_prefixes(query_terms, k, tuning.max_prefix_terms))
+    elif len(index.doc_counts) > 1:
+        scores = _best_score(scorer.plainly(query_terms))
     else:
-        scores = _best_score(_score_by_prefixes(index, query_terms, k))
+        scores = scorer.plainly(query_terms)
 
     hits = _top(scores, "query", k).select("query", "hit_rank", "doc_id", "score")
     return skew_safe_join(keyed.drop("_tokens"), hits, ["query"]).drop("query")
 
 
-def _key(value: Column) -> Column:
-    """A short stand-in for a value of any length, to be carried through the large joins."""
-    return F.unhex(F.sha1(F.to_json(value)))
-
-
 def _query_terms(index: SearchIndex, keyed: DataFrame) -> DataFrame:
     """``query, field_name, term, repeats, doc_frequency`` for the query terms that are indexed."""
     tokens = F.col("_tokens")
-    counted = F.transform(
-        F.array_distinct(tokens),
-        lambda term: F.struct(
-            term.alias("term"), (F.size(tokens) - F.size(F.array_remove(tokens, term))).alias("repeats")
-        ),
-    )
-    terms = keyed.select("query", tokens).distinct().select("query", F.inline(counted))
+
+    def counted(term: Column) -> Column:
+        repeats = F.size(tokens) - F.size(F.array_remove(tokens, term))
+        return F.struct(term.alias("term"), repeats.alias("repeats"))
+
+    queries = keyed.select("query", tokens).distinct()
+    terms = queries.select("query", F.inline(F.transform(F.array_distinct(tokens), counted)))
     return skew_safe_join(terms, index.terms.drop("occurrence_count"), ["term"])
 
 
-def _weight(index: SearchIndex) -> Column:
-    """What one query term adds to a document's score in one field."""
-    field, frequency, count = F.col("field_name"), F.col("doc_frequency"), F.col("term_count")
-    documents = map_lookup(field, index.doc_counts)
-    relative_length = F.col("doc_length") / map_lookup(field, index.mean_lengths)
-    rarity = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
-    return F.col("repeats") * rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * relative_length))
-
-
-def _score_plainly(index: SearchIndex, query_terms: DataFrame) -> DataFrame:
-    """``query, doc_id, score`` for every field in which a document matches."""
-    return (
-        index.postings.join(query_terms, FIELD_TERM)
-        .groupBy("query", "doc_id", "field_name")
-        .agg(F.sum(_weight(index)).alias("score"))
-        .drop("field_name")
-    )
-
-
-def _score_by_prefixes(index: SearchIndex, query_terms: DataFrame, k: int) -> DataFrame:
-    """``query, doc_id, score`` rows among which each of a query's top ``k`` has its full score."""
-    terms = F.col("terms")
-    commonest_first = F.sort_array(F.collect_list(F.struct("doc_frequency", "term", "repeats")), False)
-    by_field = query_terms.groupBy("query", "field_name").agg(commonest_first.alias("terms"))
-    is_short = F.size(terms) <= MAX_PREFIX_TERMS
-
-    prefixes = (
-        by_field.where(is_short)
-        .withColumn("terms", F.explode(F.transform(terms, lambda _, last: F.slice(terms, 1, last + 1))))
-        .withColumn("prefix", _key(F.struct("field_name", "terms")))
-    )
-    probes = (
-        prefixes.drop("query")
-        .distinct()
-        .withColumn("term", F.element_at(terms, -1)["term"])
-        .join(index.postings.select(*FIELD_TERM, "doc_id"), FIELD_TERM)
-        .select("prefix", "field_name", "doc_id", F.inline(terms))
-    )
-    scored = (
-        probes.join(index.postings, [*FIELD_TERM, "doc_id"])
-        .groupBy("prefix", "doc_id")
-        .agg(F.sum(_weight(index)).alias("score"))
-    )
-    shortlist = skew_safe_join(prefixes.select("query", "prefix"), _top(scored, "prefix", k), ["prefix"])
-
-    long_queries = by_field.where(~is_short).select("query", "field_name", F.inline(terms))
-    return shortlist.select("query", "doc_id", "score").unionByName(_score_plainly(index, long_queries))
+@dataclass(frozen=True)
+class _Scorer:
+    """Turns query terms into ``query, doc_id, score`` rows, possibly several per document."""
+
+    index: SearchIndex
+    postings_per_shard: int | None
+
+    def plainly(self, query_terms: DataFrame) -> DataFrame:
+        """A row for every field in which a document matches a query."""
+        return (
+            self._with_postings(query_terms)
+            .groupBy("query", "doc_id", "field_name")
+            .agg(F.sum(self._weight()).alias("score"))
+            .drop("field_name")
+        )
+
+    def by_prefixes(self, query_terms: DataFrame, k: int, max_terms: int) -> DataFrame:
+        """Rows among which each of a query's top ``k`` documents has its full score."""
+        terms = F.col("terms")
+        listed = F.collect_list(F.struct("doc_frequency", "term", "repeats"))
+        by_field = query_terms.groupBy("query", "field_name").agg(
+            F.sort_array(listed, asc=False).alias("terms")
+        )
+        is_short = F.size(terms) <= max_terms
+        all_prefixes = F.transform(terms, lambda _, last: F.slice(terms, 1, last + 1))
+        prefixes = (
+            by_field.where(is_short)
+            .withColumn("terms", F.explode(all_prefixes))
+            .withColumn("prefix", _key(F.struct("field_name", "terms")))
+        )
+        best_of_prefix = _top(self._score_prefixes(prefixes.drop("query").distinct()), "prefix", k)
+        shortlist = skew_safe_join(prefixes.select("query", "prefix"), best_of_prefix, ["prefix"])
+
+        long_queries = by_field.where(~is_short).select("query", "field_name", F.inline(terms))
+        return shortlist.select("query", "doc_id", "score").unionByName(self.plainly(long_queries))
+
+    def _score_prefixes(self, prefixes: DataFrame) -> DataFrame:
+        """Each prefix's score for the documents that hold its last term."""
+        last_terms = prefixes.select("*", F.inline(F.slice("terms", -1, 1)))
+        return (
+            self._with_postings(last_terms)
+            .select("prefix", "field_name", "doc_id", F.inline("terms"))
+            .join(self.index.postings, [*FIELD_TERM, "doc_id"])
+            .groupBy("prefix", "doc_id")
+            .agg(F.sum(self._weight()).alias("score"))
+        )
+
+    def _with_postings(self, terms: DataFrame) -> DataFrame:
+        """Each row of ``terms`` with every posting of its term."""
+        if self.postings_per_shard is None:
+            return self.index.postings.join(terms, FIELD_TERM)
+        shards = F.ceil(F.col("doc_frequency") / self.postings_per_shard).cast("int")
+        wanted = terms.select(*FIELD_TERM, shards.alias("shards")).distinct()
+        postings = skew_safe_join(self.index.postings, wanted, FIELD_TERM)
+        return postings.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards")).join(
+            terms.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))),
+            [*FIELD_TERM, "shard"],
+        )
+
+    def _weight(self) -> Column:
+        """What one query term adds to a document's score in one field."""
+        field, frequency, count = F.col("field_name"), F.col("doc_frequency"), F.col("term_count")
+        documents = map_lookup(field, self.index.doc_counts)
+        relative_length = F.col("doc_length") / map_lookup(field, self.index.mean_lengths)
+        rarity = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
+        saturation = count * (K1 + 1) / (count + K1 * (1 - B + B * relative_length))
+        return F.col("repeats") * rarity * saturation
+
+
+def _key(value: Column) -> Column:
+    """A short stand-in for a value of any length, to be carried through the large joins."""
+    return F.unhex(F.sha1(F.to_json(value)))
 
 
 def _best_score(scores: DataFrame) -> DataFrame:

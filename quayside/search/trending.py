@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import period_number
@@ -119,7 +119,7 @@ def _exact_counts(
 ) -> DataFrame:
     """Each contender's ``search_count`` at each moment of its block at which it was asked for."""
 
-    def change(blocks_later: int, delay: timedelta, step: int):
+    def change(blocks_later: int, delay: timedelta, step: int) -> Column:
         return F.struct(
             (F.col("entry_block") + blocks_later).alias("block"),
             (F.col("logged_at") + delay).alias("moment"),
@@ -127,9 +127,9 @@ def _exact_counts(
         )
 
     entering_and_leaving = F.array(change(0, timedelta(0), 1), change(reach, lookback, -1))
+    steps = entries.select("user_name", "product_name", F.inline(entering_and_leaving))
     changes = (
-        entries.select("user_name", "product_name", F.inline(entering_and_leaving))
-        .join(contenders, _CONTENDER, "left_semi")
+        skew_safe_join(steps, contenders, _CONTENDER, "left_semi")
         .groupBy(*_CONTENDER, "moment")
         .agg(F.sum("step").alias("step"))
     )

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import types as T
+
+# The types that flat formats can hold only as JSON text.
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+
 # Spark writes milliseconds unless told otherwise.
 _MICROSECOND_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.errors import VerificationError
+from quayside.functions.hashing import checksum, row_hash
 from quayside.operators.partitioning import grouped_for_folders
 from quayside.session import listing_settings, materialize, scoped_settings
 from quayside.sinks.datasets import replace_partitions
@@ -82,11 +83,8 @@ def compact_archive(
     archived = chosen(archive, "json")
     replace_partitions(grouped_for_folders(archived.distinct(), TOPIC_DAY), target, TOPIC_DAY)
 
-    content = F.xxhash64(*archived.columns, F.isnull("msg_key"), F.isnull("msg_value"))
-    tally = [
-        F.count("*").alias("message_count"),
-        F.sum(F.col("content").cast("decimal(20,0)")).alias("checksum"),
-    ]
+    content = row_hash(archived.schema)
+    tally = [F.count("*").alias("message_count"), checksum("content").alias("checksum")]
     before = (
         archived.groupBy(*MESSAGE_ID, "archive_day", content.alias("content"))
         .count()

@@ -34,7 +34,7 @@ _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
 _LOG_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}"
 
 
-def read_log_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     """A stream of ``log_file`` (relative to ``root``) and ``message`` for every line of text.
 
     Each file is read once, from its first line, when it appears. Point this at the folder into
@@ -43,7 +43,7 @@ def read_log_files(spark: SparkSession, root: str, files_per_batch: int | None =
     root_length = len(re.sub(_SCHEME_AND_HOST, "", str(Location(spark, root))).rstrip("/"))
     escaped = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    lines = file_stream(spark, files_per_batch).text(root, recursiveFileLookup=True)
+    lines = file_stream(spark).text(root, recursiveFileLookup=True)
     return lines.select(
         F.substr(path, F.lit(root_length + 2)).alias("log_file"), F.col("value").alias("message")
     )

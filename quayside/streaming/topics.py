@@ -14,25 +14,25 @@ MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
 # A backlog of files is worked off in batches of about this much per task slot.
 _BATCH_BYTES_PER_SLOT = 256 << 20
+# By default Spark silently skips a new file whose time stamp is a week behind the newest one.
+_ANY_AGE = "36500d"
 
 # Change topics are named server.database.table.
 _THREE_PART_TOPIC = r"([^.]+)\.([^.]+)\.([^.]+)"
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files whose batches are bounded, by default by the cluster's size."""
-    if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    slots = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", slots * _BATCH_BYTES_PER_SLOT)
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files whose batches are bounded by the size of the cluster."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_SLOT
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
-def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, one file or a growing folder, as a stream."""
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     # A stream cannot be given a single file, but it can be given a pattern that matches one.
     pattern = f"{parent}{slash}{{{name}}}"
-    return file_stream(spark, files_per_batch).schema(spark.read.parquet(path).schema).parquet(pattern)
+    return file_stream(spark).schema(spark.read.parquet(path).schema).parquet(pattern)
 
 
 def read_topic(spark: SparkSession, source: str, topic: str | None = None) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.text import ascii_words
-from quayside.functions.times import HOUR, MINUTE, file_stamp, floor_time
+from quayside.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    file_stamp,
+    floor_time,
+    from_instant,
+    to_epoch_millis,
+)
 from quayside.operators.partitioning import grouped_for_folders
 from quayside.sinks.datasets import replace_partitions
 from quayside.storage.tables import ReducedTable
@@ -22,11 +30,40 @@ def tokenize_words(messages: DataFrame, column: str = "msg_value") -> DataFrame:
     return messages.withColumn("word", F.explode(ascii_words(column))).drop(column)
 
 
+def windowed_word_count(
+    messages: DataFrame, window: timedelta = MINUTE, lateness: str | None = None
+) -> DataFrame:
+    """``window_start, word, word_count`` over tumbling windows of ``ts``, for a table or stream.
+
+    With ``lateness``, such as ``"10 minutes"``, a stream closes a window once it has seen a
+    message that much later, and ignores the window's stragglers. ``WordCounts`` ignores none.
+    """
+    timed = messages.select(F.timestamp_millis(to_epoch_millis("ts")).alias("sent"), "msg_value")
+    if lateness:
+        timed = timed.withWatermark("sent", lateness)
+    return (
+        tokenize_words(timed)
+        .groupBy(F.window("sent", f"{window // SECOND} seconds"), "word")
+        .agg(F.count("*").alias("word_count"))
+        .select(from_instant("window.start").alias("window_start"), "word", "word_count")
+    )
+
+
 def count_line() -> Column:
     """``word count: n``"""
     return F.concat("word", F.lit(" count: "), F.col("word_count").cast("string"))
 
 
+def write_count_lines(counts: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    """Write a watermarked ``windowed_word_count`` as text, each window once when it closes."""
+
+    def write_batch(closed: DataFrame, token: str) -> None:
+        lines = closed.select(count_line(), F.lit(token).alias("batch"))
+        replace_partitions(lines, path, ["batch"], "text")
+
+    return run.start(counts, write_batch)
+
+
 class WordCounts:
     """Counts per window and word under ``path/counts``, and as text under ``path/lines``.
 
@@ -45,16 +82,15 @@ class WordCounts:
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Count the words of every message of a stream in the window of its ``ts``."""
-        windowed = messages.select(floor_time("ts", self._window).alias("window_start"), "msg_value")
         self._table.create("window_start timestamp_ntz, word string, word_count bigint")
-        return run.start(windowed, self._add_batch)
+        return run.start(messages.select("ts", "msg_value"), self._add_batch)
 
     def read(self) -> DataFrame:
         """``window_start, word, word_count``"""
         return self._table.read().select("window_start", "word", "word_count")
 
     def _add_batch(self, batch: DataFrame, token: str) -> None:
-        self._table.append(tokenize_words(batch).withColumn("word_count", F.lit(1)), token)
+        self._table.append(windowed_word_count(batch, self._window), token)
         lines = (
             self._table.read()
             .where(F.col("period").isin(self._table.last_written_partitions()))

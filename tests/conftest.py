@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from quayside.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +22,17 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request):
-    """The standard tables, and their copy with extra nulls and repeats where there is one."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("the data folder has no copy with odd rows")
+@pytest.fixture(scope="session")
+def smallest_tables():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "awkward"])
+def data_dir(request, tmp_path_factory):
+    """The standard tables, and a copy of them that is riddled with awkward values."""
+    standard = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    if request.param != "awkward":
+        return str(standard)
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(standard, folder)
     return str(folder)

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -99,6 +100,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_no_bottleneck(rows: DataFrame) -> None:
+    """No join of every row with every other, and no window over a whole table."""
+    plan = physical_plan(rows)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert not re.search(r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
 def _columns(rows: pa.Table) -> list[tuple]:
     return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in rows.schema]
 

@@ -130,6 +130,14 @@ def test_json_values_of_another_type_are_null(spark, data_type, expected):
     check(spark, field, expected)
 
 
+def test_json_text_may_be_longer_than_the_parsers_default_limit(spark):
+    def parsed_length(length):
+        document = F.concat(F.lit('"'), F.repeat(F.lit("x"), length), F.lit('"'))
+        return F.length(json_values.parse_json(document).cast("string"))
+
+    check(spark, parsed_length, {21_000_000: 21_000_000}, "int")
+
+
 def test_tag_rules(spark):
     values = [
         None,

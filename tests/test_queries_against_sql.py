@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from quayside.plans.registry import MODULES, queries_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_no_bottleneck
 
 
 def stated_queries(modules):
@@ -18,4 +18,6 @@ def stated_queries(modules):
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries(MODULES)))
 def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    result = query(spark, data_dir)
+    assert_no_bottleneck(result)
+    assert_matches_sql(result, sql, data_dir)

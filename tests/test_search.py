@@ -13,7 +13,7 @@ from quayside.search import requests, search_log, trending
 from quayside.search.analysis import DictionaryAnalyzer, StandardAnalyzer
 from quayside.search.index import build_index, open_index
 from quayside.search.morphemes import analyze_morphemes
-from quayside.search.scoring import MAX_PREFIX_TERMS, search
+from quayside.search.scoring import Tuning, search
 from tests.support import assert_rows, at, evaluate, table, tuples
 
 REQUEST = "request_id string, request_kind string, q string, requested_at timestamp_ntz"
@@ -72,18 +72,20 @@ def best_field_bm25(documents, query, k):
 
 
 @pytest.mark.parametrize("k", [1, 5])
-@pytest.mark.parametrize("plain_join_factor", [0, math.inf], ids=["by prefixes", "plain join"])
-def test_search_is_exact(spark, tmp_path, plain_join_factor, k):
+@pytest.mark.parametrize("unsharded_rows", [0, 10**9], ids=["sharded", "unsharded"])
+@pytest.mark.parametrize("plain_join_factor", [0, 10**9], ids=["by prefixes", "plain join"])
+def test_search_is_exact(spark, tmp_path, plain_join_factor, unsharded_rows, k):
+    tuning = Tuning(plain_join_factor, unsharded_rows=unsharded_rows, postings_per_shard=20)
     draw, vocabulary = random.Random(k), [f"w{n}" for n in range(80)]
 
     def text(most):
         return " ".join(draw.choices(vocabulary, [1 / n**1.3 for n in range(1, 81)], k=draw.randint(0, most)))
 
     documents = [(f"d{n}", text(3), text(25) or None) for n in range(300)]
-    queries = [text(6) for _ in range(150)] + ["unknown w0", " ".join(vocabulary[: MAX_PREFIX_TERMS + 9])]
+    queries = [text(6) for _ in range(150)] + ["unknown w0", " ".join(vocabulary[: tuning.max_prefix_terms + 9])]
     index = build_index(table(spark, documents, "doc_id string, a string, b string"), ["a", "b"], StandardAnalyzer(), tmp_path)
     asked = table(spark, [*enumerate(queries), (-1, None)], "n int, q string")
-    hits = search(index, StandardAnalyzer(), asked, "q", k, plain_join_factor)
+    hits = search(index, StandardAnalyzer(), asked, "q", k, tuning)
     expected = [(n, *hit) for n, query in enumerate(queries) for hit in best_field_bm25(documents, query, k)]
     assert_rows(hits.select("n", "hit_rank", "doc_id", "score"), expected)
 

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -16,7 +17,12 @@ from quayside.streaming.live_ranking import LiveRanking
 from quayside.streaming.polling import PolledTopic
 from quayside.streaming.runtime import StreamRun, drop_redeliveries
 from quayside.streaming.trackers import SubmissionTracker, track_red_alerts
-from quayside.streaming.word_counts import WordCounts, table_to_word_counts
+from quayside.streaming.word_counts import (
+    WordCounts,
+    table_to_word_counts,
+    windowed_word_count,
+    write_count_lines,
+)
 from tests.support import arrow_table, assert_rows, at, evaluate, make_tree, table, tree_contents
 
 MESSAGE = "topic string, partition_no int, msg_offset bigint, msg_key string, msg_value string, ts timestamp_ntz"
@@ -94,6 +100,16 @@ def test_word_counts_take_late_messages_and_skip_redelivered_ones(spark, tmp_pat
     assert text_lines(tmp_path / "out/lines") == sorted(f"{word} count: {n}" for _, word, n in expected)
 
 
+def test_with_a_lateness_bound_each_window_is_written_once_it_closes(spark, tmp_path, deliver):
+    def job(stream, run):
+        counts = windowed_word_count(stream, lateness="5 minutes")
+        write_count_lines(counts, f"{tmp_path}/lines", run)
+
+    times = ["12:00:10", "12:04:00", "12:00:20", "12:06:00", "12:07:00"]
+    deliver(job, MESSAGE, *[[message(1, "soap", f"2024-01-10 {time}")] for time in times])
+    assert text_lines(tmp_path / "lines") == ["soap count: 2"]
+
+
 def test_captured_changes_are_routed_and_unreadable_values_set_aside(spark, tmp_path, deliver):
     log = changes.ChangeLog(spark, f"{tmp_path}/out")
     cut_off = message(3, '{"source":{"db":"test"}')
@@ -206,6 +222,7 @@ def test_tailing_resumes_and_can_keep_running(spark, tmp_path):
     stored, checkpoint = StoredTable(spark, f"{tmp_path}/out"), f"{tmp_path}/checkpoint"
     logs.tail_logs(root, "log.demo", stored, StreamRun(checkpoint))
     make_tree(tmp_path / "my logs", {"2.log": "y\n"})
+    os.utime(f"{root}/2.log", (0, 1_000_000_000))
     running = logs.tail_logs(root, "log.demo", stored, StreamRun(checkpoint, every="1 second"))
     try:
         running.processAllAvailable()
