@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from quayside.plans.registry import all_queries
 from quayside.session import build_session
 
@@ -16,8 +18,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands.add_parser("list", help="name every query and say what it does")
     run = commands.add_parser("run", help="run one query")
     run.add_argument("query", choices=queries, metavar="QUERY")
-    run.add_argument("data_dir", metavar="DATA_DIR", help="the folder with one NAME.parquet per table")
-    run.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
+    run.add_argument(
+        "data_dir", metavar="DATA_DIR", help="the folder with one NAME.parquet per table"
+    )
+    run.add_argument(
+        "--output", help="write the result as Parquet to this new folder instead of showing it"
+    )
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 
@@ -25,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(queries.items()):
             print(f"{name:28}{query.__doc__}")
         return
-    result = queries[options.query](build_session(options.master), options.data_dir)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    result = queries[options.query](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

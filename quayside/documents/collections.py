@@ -40,7 +40,7 @@ class CollectionFamily:
         self._refresh_aliases()
 
     def read(self, prefix: str = "") -> DataFrame:
-        """The documents of the collections whose names begin with ``prefix``; no other is opened."""
+        """The documents of the collections that begin with ``prefix``; no other is opened."""
         return (
             self._table.read()
             .where(F.col(FOLDER).startswith(folder_stem(F.lit(prefix))))
@@ -90,8 +90,9 @@ def copy_collection(source: DataFrame, target: KeyedTable) -> DataFrame:
         .when(F.col("_is_copied"), "added")
         .otherwise("kept")
     )
+    copied_ids = source.select(*target.keys, F.lit(True).alias("_is_copied"))
     return (
-        stored.join(source.select(*target.keys, F.lit(True).alias("_is_copied")), target.keys, "left")
+        stored.join(copied_ids, target.keys, "left")
         .join(earlier_ids, target.keys, "left")
         .select(*map(named, stored.columns), outcome.alias("outcome"))
     )

@@ -19,16 +19,20 @@ DUMP_FILE_BYTES = 10 * 1024 * 1024
 
 
 def export_collection(
-    documents: DataFrame, folder: str, columns: Sequence[str] | None = None, mode: str = "errorifexists"
+    documents: DataFrame,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write all documents as CSV, with lists and other nested fields as JSON text."""
 
     def cell(field: T.StructField) -> Column:
         value = named(field.name)
-        is_nested = isinstance(field.dataType, NESTED_TYPES)
-        return (F.to_json(value, JSON_OPTIONS) if is_nested else value.cast("string")).alias(field.name)
+        if isinstance(field.dataType, NESTED_TYPES):
+            return F.to_json(value, JSON_OPTIONS)
+        return value.cast("string")
 
-    cells = [cell(documents.schema[name]) for name in columns or documents.columns]
+    cells = [cell(documents.schema[name]).alias(name) for name in columns or documents.columns]
     write_csv(documents.select(cells), folder, mode)
 
 
@@ -41,7 +45,9 @@ def read_export(
         cell = named(field.name)
         if isinstance(field.dataType, NESTED_TYPES):
             return F.from_json(cell, field.dataType, JSON_OPTIONS)
-        return (F.coalesce(cell, F.lit("")) if field.name == id_column else cell).cast(field.dataType)
+        if field.name == id_column:
+            cell = F.coalesce(cell, F.lit(""))
+        return cell.cast(field.dataType)
 
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     return read_csv(spark, folder, as_text).select([value(f).alias(f.name) for f in schema])
@@ -53,7 +59,9 @@ def dump_collections(
     """Write ``{"_index", "_id", "_source"}`` lines into files of at most ``max_bytes``."""
     fields = [named(name) for name in documents.columns if name not in (INDEX_NAME, id_column)]
     lines = documents.select(
-        F.col(INDEX_NAME).alias("_index"), named(id_column).alias("_id"), F.struct(*fields).alias("_source")
+        F.col(INDEX_NAME).alias("_index"),
+        named(id_column).alias("_id"),
+        F.struct(*fields).alias("_source"),
     )
     dump_json(lines, folder, max_bytes)
 
@@ -63,7 +71,14 @@ def read_dump(
 ) -> DataFrame:
     """Read a dump back under the ``schema`` that its documents had."""
     source = T.StructType([field for field in schema if field.name not in (INDEX_NAME, id_column)])
-    line = T.StructType().add("_index", "string").add("_id", schema[id_column].dataType).add("_source", source)
+    line = (
+        T.StructType()
+        .add("_index", "string")
+        .add("_id", schema[id_column].dataType)
+        .add("_source", source)
+    )
     lines = spark.read.load(folder, "json", line, recursiveFileLookup=True, **JSON_OPTIONS)
-    documents = lines.select(F.col("_index").alias(INDEX_NAME), F.col("_id").alias(id_column), "_source.*")
+    documents = lines.select(
+        F.col("_index").alias(INDEX_NAME), F.col("_id").alias(id_column), "_source.*"
+    )
     return documents.select(*map(named, schema.names))

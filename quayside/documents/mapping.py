@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, bind, evaluated_once
-from quayside.functions.json_values import is_absent, is_number, is_object, member, parse_json, typed
+from quayside.functions.json_values import (
+    is_absent,
+    is_number,
+    is_object,
+    member,
+    parse_json,
+    typed,
+)
 from quayside.functions.numbers import DIGITS, exact_integer, matches_whole
 from quayside.functions.times import log_stamp
 
@@ -119,7 +126,7 @@ def describe_fields(extra_fields: ColumnOrName) -> Column:
 
 
 def _undeclared(source: Column, document: Column, mapping: Mapping) -> Column:
-    """Values other than text are taken from the source; a variant would reorder and respell them."""
+    """Values other than text come from the source; a variant would reorder and respell them."""
     declared = [field.name for field in mapping.fields]
     others = F.map_filter(
         document.try_cast("map<string, variant>"),

@@ -49,7 +49,9 @@ class SnapshotRepository:
         self._spark = spark
         self._commits = CommitLog(spark, path)
 
-    def take(self, name: str, documents: DataFrame, collections: Collection[str] | None = None) -> None:
+    def take(
+        self, name: str, documents: DataFrame, collections: Collection[str] | None = None
+    ) -> None:
         """Snapshot the named collections, or all. One without documents is skipped."""
         if self._commits.has(name):
             raise FileExistsError(f"snapshot {name!r} exists")
@@ -58,7 +60,12 @@ class SnapshotRepository:
         self._store(name, documents, _summarize(documents))
 
     def take_due(
-        self, documents: DataFrame, time_column: str, prefix: str, now: datetime, min_age: timedelta = DAY
+        self,
+        documents: DataFrame,
+        time_column: str,
+        prefix: str,
+        now: datetime,
+        min_age: timedelta = DAY,
     ) -> None:
         """Snapshot, as of ``now``, each collection with ``prefix`` that has reached ``min_age``.
 
@@ -149,15 +156,15 @@ class SnapshotRepository:
                 for holder in sorted(holders or {name})
             )
         )
-        restored = target.read().groupBy(INDEX_NAME).count()
+        restored = target.read().groupBy(INDEX_NAME).agg(F.count("*").alias("found"))
         wrong = (
             manifest.join(restored, INDEX_NAME, "left")
-            .where(~F.col("doc_count").eqNullSafe(F.col("count")))
+            .where(~F.col("doc_count").eqNullSafe(F.col("found")))
             .first()
         )
         if wrong:
             raise VerificationError(
-                f"{wrong[INDEX_NAME]}: {wrong.doc_count} documents recorded, {wrong['count']} restored"
+                f"{wrong.index_name}: {wrong.doc_count} documents recorded, {wrong.found} restored"
             )
 
     def _store(self, name: str, documents: DataFrame, summary: DataFrame) -> None:
@@ -173,7 +180,8 @@ class SnapshotRepository:
         with self._commits.publishing(token=name) as folder:
             manifest = write_parquet(summary, f"{folder}/manifest", "errorifexists")
             changed = manifest.where(F.col("stored_by") == name).select(INDEX_NAME, FOLDER)
-            data = documents.join(changed, INDEX_NAME).select(*map(named, documents.columns), FOLDER)
+            columns = [*map(named, documents.columns), FOLDER]
+            data = documents.join(changed, INDEX_NAME).select(columns)
             data.write.parquet(f"{folder}/documents", partitionBy=FOLDER)
             ended = _utc_now()
             record = {

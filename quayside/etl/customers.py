@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.functions.columns import named
 from quayside.functions.numbers import SIGNED_INTEGER, exact_integer, without_leading_zeros
@@ -89,7 +88,7 @@ def clean_sort_etl(
     keep: Collection[str] = (GENDER,),
     order: str = SPENDING_SCORE,
 ) -> DataFrame:
-    """Catalog a CSV folder as ``table``, make integers of all but ``keep``, publish one sorted file."""
+    """Catalog CSV as ``table``, make integers of all but ``keep``, and publish one sorted file."""
     result = sort_rows(clean_cast(create_external_table(spark, table, source), keep), order)
     publish_csv(result, output_file)
     return read_csv(spark, output_file, result.schema)
@@ -104,8 +103,9 @@ def clean_parquet_etl(
 ) -> DataFrame:
     """Turn padded, backslash-escaped CSV into typed, renamed, distinct and sorted Parquet."""
     extract = read_csv(spark, source, dialect=BACKSLASH_PADDED)
-    typed = map_columns(clean_cast(extract, keep), lambda cell: empty_to_null(trim_ascii(cell)), keep)
-    return write_parquet(normalize_headers(sort_rows(typed.distinct(), order)), output)
+    trimmed = map_columns(extract, lambda cell: empty_to_null(trim_ascii(cell)), keep)
+    distinct = clean_cast(trimmed, keep).distinct()
+    return write_parquet(normalize_headers(sort_rows(distinct, order)), output)
 
 
 def external_table_etl(
@@ -117,7 +117,8 @@ def external_table_etl(
     order: str = "Spending_Score",
 ) -> DataFrame:
     """Declare ``table`` over CSV files in place, and convert it with ``tidy_table``."""
-    return tidy_table(create_external_table(spark, table, source), csv_output, parquet_output, order)
+    rows = create_external_table(spark, table, source)
+    return tidy_table(rows, csv_output, parquet_output, order)
 
 
 def tidy_table(rows: DataFrame, csv_output: str, parquet_output: str, order: str) -> DataFrame:
@@ -133,7 +134,8 @@ def tidy_table(rows: DataFrame, csv_output: str, parquet_output: str, order: str
     tidy = map_columns(trimmed, lambda cell: without_leading_zeros(empty_to_null(cell)))
     by_number = named(order).try_cast("double").asc_nulls_last()
     write_formatted_csv(sort_rows(tidy, by_number), csv_output, mode="overwrite")
-    return write_parquet(read_csv(rows.sparkSession, csv_output, tidy.schema).distinct(), parquet_output)
+    written = read_csv(rows.sparkSession, csv_output, tidy.schema)
+    return write_parquet(written.distinct(), parquet_output)
 
 
 def keyed_sort_etl(
@@ -155,7 +157,7 @@ def keyed_sort_etl(
     extract = read_csv(spark, source)
     numbers = [name for name in extract.columns if name not in keep]
 
-    def as_integer(cell):
+    def as_integer(cell: Column) -> Column:
         return exact_integer(trim_ascii(cell), SIGNED_INTEGER)
 
     is_rejected = named(key).isNull()

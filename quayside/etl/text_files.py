@@ -18,17 +18,25 @@ from quayside.transfer.trees import read_files, write_files
 
 
 def merge_csv_folders(
-    spark: SparkSession, folders: Sequence[str], header: Sequence[str], output_file: str, reports: str
+    spark: SparkSession,
+    folders: Sequence[str],
+    header: Sequence[str],
+    output_file: str,
+    reports: str,
 ) -> DataFrame:
     """Merge the CSV files found at any depth under ``folders``, as ``merge_csv_files`` does."""
     files = union_by_name(
-        read_files(spark, folder).withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
+        read_files(spark, folder).withColumn(
+            "file_path", F.concat(F.lit(f"{folder}/"), "file_path")
+        )
         for folder in folders
     )
     return merge_csv_files(files, header, output_file, reports)
 
 
-def merge_csv_files(files: DataFrame, header: Sequence[str], output_file: str, reports: str) -> DataFrame:
+def merge_csv_files(
+    files: DataFrame, header: Sequence[str], output_file: str, reports: str
+) -> DataFrame:
     """Merge the ``.csv`` files that have exactly ``header`` into one file, and return a scan of it.
 
     Repeated records stay. ``reports/left_out`` lists the other CSV files with the header that was
@@ -54,7 +62,7 @@ def merge_csv_files(files: DataFrame, header: Sequence[str], output_file: str, r
 
 
 def without_lines(files: DataFrame, pattern: str) -> DataFrame:
-    """A file table without the lines that contain a regular expression. Other lines keep their ends."""
+    """A file table without the lines that contain a regular expression; line ends are kept."""
     lines = F.regexp_extract_all(file_text(), F.lit(r"[^\n]*+\n|[^\n]++"), 0)
     kept = F.filter(lines, lambda line: ~without_line_end(line).rlike(pattern))
     return files.withColumn("file_bytes", F.array_join(kept, "").cast("binary"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -15,6 +16,11 @@ def to_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def to_struct(schema: StructType | str) -> StructType:
+    """A schema as it is, or the one that DDL text such as ``"id int, name string"`` declares."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -27,7 +27,10 @@ def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
         .join(goals, "node", "left_anti")
         .join(marked, "target", "left")
         .select(
-            "node", F.lit(1).alias("hops"), "target", F.col("is_route").isNotNull().alias("is_route")
+            "node",
+            F.lit(1).alias("hops"),
+            "target",
+            F.col("is_route").isNotNull().alias("is_route"),
         ),
         "links",
     )

@@ -19,9 +19,7 @@ def map_columns(
 ) -> DataFrame:
     """Replace the named columns, or all, by ``change`` of themselves in a single projection."""
     chosen = rows.columns if columns is None else [resolve_name(rows, name) for name in columns]
-    return rows.select(
-        [change(named(name)).alias(name) if name in chosen else named(name) for name in rows.columns]
-    )
+    return rows.withColumns({name: change(named(name)) for name in chosen})
 
 
 def resolve_name(rows: DataFrame, name: str) -> str:

@@ -50,9 +50,7 @@ def latest_per_key(
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*map(named, others)), F.struct(*order))
     latest = rows.groupBy(*map(named, keys)).agg(winner.alias("_winner"))
-    return latest.select(
-        [named(name) if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns]
-    )
+    return latest.select(*map(named, keys), "_winner.*").select(*map(named, rows.columns))
 
 
 def preview(rows: DataFrame, order: str, n: int = 10, tail: bool = False) -> DataFrame:

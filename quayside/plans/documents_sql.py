@@ -7,7 +7,8 @@ _LIVE_ACCOUNTS = bulk_accounts("live/bulk/accounts/")
 
 APPLY_MAPPING = f"""
 SELECT file_path, pair_no, doc_id, {json_text("document", "$.Name")} AS product_name, price,
-       {json_text("document", "$.Img_url")} AS img_url, {json_text("document", "$.PrdNo")} AS prd_no,
+       {json_text("document", "$.Img_url")} AS img_url,
+       {json_text("document", "$.PrdNo")} AS prd_no,
        CASE
            WHEN index_name IS DISTINCT FROM 'master_product' THEN 'action names another collection'
            WHEN doc_id IS NULL THEN 'action has no text id'
@@ -47,7 +48,7 @@ PRODUCTS_NAMED_IN_BULK = f"SELECT * FROM products SEMI JOIN {_PRODUCT_PAIRS} USI
 
 UPSERT_BACKUP_ACCOUNTS = f"""
 SELECT doc_id, account_name, file_path AS source_file
-FROM (SELECT * FROM {bulk_accounts("backup/bulk/accounts/")} UNION ALL SELECT * FROM {_LIVE_ACCOUNTS})
+FROM (FROM {bulk_accounts("backup/bulk/accounts/")} UNION ALL FROM {_LIVE_ACCOUNTS})
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY starts_with(file_path, 'live/') DESC) = 1
 """
 

@@ -50,7 +50,9 @@ def read_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer CSV with backslash escapes and padded cells; short and long records are kept."""
     records = delimited.csv_records(_under(spark, data_dir, "live/dialect/"), BACKSLASH_PADDED)
-    cells = [delimited.cell_at(position).alias(name) for position, name in enumerate(CUSTOMER_COLUMNS)]
+    cells = [
+        delimited.cell_at(position).alias(name) for position, name in enumerate(CUSTOMER_COLUMNS)
+    ]
     return records.select("file_path", *cells)
 
 
@@ -58,7 +60,9 @@ def scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table's type-tagged items as plain rows. Unreadable lines go to a report."""
     pages = _under(spark, data_dir, "live/keyed/")
     write_parquet(json_files.unreadable_items(pages), work_folder(spark, "unreadable-items"))
-    schema = ", ".join(f"`{name}` {'string' if name == GENDER else 'bigint'}" for name in CUSTOMER_HEADER)
+    schema = ", ".join(
+        f"`{name}` {'string' if name == GENDER else 'bigint'}" for name in CUSTOMER_HEADER
+    )
     return json_files.scan_items(pages, schema).toDF(*CUSTOMER_COLUMNS)
 
 
@@ -66,7 +70,9 @@ def merge_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer CSV files of several folders into one file, and return its rows."""
     work = work_folder(spark, "merge")
     extracts = _under(spark, data_dir, "live/merge/")
-    merged = text_files.merge_csv_files(extracts, CUSTOMER_HEADER, f"{work}/merged.csv", f"{work}/reports")
+    merged = text_files.merge_csv_files(
+        extracts, CUSTOMER_HEADER, f"{work}/merged.csv", f"{work}/reports"
+    )
     return merged.toDF(*CUSTOMER_COLUMNS)
 
 
@@ -79,8 +85,12 @@ def drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, distinct column name for every header cell of the crawled and merged files."""
-    headers = delimited.csv_headers(_under(spark, data_dir, f"{CRAWL_ROOT}/", "live/merge/", suffix=".csv"))
-    names = F.arrays_zip(F.col("header").alias("header_name"), clean_name_array("header").alias("column_name"))
+    headers = delimited.csv_headers(
+        _under(spark, data_dir, f"{CRAWL_ROOT}/", "live/merge/", suffix=".csv")
+    )
+    names = F.arrays_zip(
+        F.col("header").alias("header_name"), clean_name_array("header").alias("column_name")
+    )
     return headers.select("file_path", F.posexplode(names)).select(
         "file_path", (F.col("pos") + 1).alias("column_no"), "col.*"
     )
@@ -88,12 +98,14 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the CSV folders' schemas, register each as ``crawled_TABLE``, and list the columns."""
-    columns = crawler.crawl(_store(spark, data_dir), CRAWL_ROOT, work_folder(spark, "crawled"), "crawled_")
+    columns = crawler.crawl(
+        _store(spark, data_dir), CRAWL_ROOT, work_folder(spark, "crawled"), "crawled_"
+    )
     return columns.drop("position")
 
 
 def coerce_digits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the crawled columns that hold only digits. Views ``coerced_TABLE`` have them as integers."""
+    """Find the crawled columns of only digits. Views ``coerced_TABLE`` have them as integers."""
     store = _store(spark, data_dir)
     profile = materialize(crawler.digit_profile(store, CRAWL_ROOT), "digit-profile")
     for table, rows in crawler.coerced_tables(store, CRAWL_ROOT, profile).items():
@@ -123,13 +135,15 @@ def verify_file_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table's lines that its backup does not hold equally often. Totals go to a report."""
+    """The keyed table's lines that its backup holds more or less often. Totals go to a report."""
     source, target = (
-        files.read_lines(_under(spark, data_dir, f"{store}/keyed/")).select("line_text").where("line_text != ''")
+        files.read_lines(_under(spark, data_dir, f"{store}/keyed/"))
+        .select("line_text")
+        .where("line_text != ''")
         for store in ("live", "backup")
     )
     counts = materialize(occurrence_counts(source, target), "line-counts")
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("source_count", "target_count")]
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("source_count", "target_count")]
     write_parquet(counts.agg(*totals), work_folder(spark, "line-totals"))
     return counts.where(F.col("source_count") != F.col("target_count"))
 

@@ -11,12 +11,13 @@ from quayside.plans.shared_sql import (
 
 
 def _json_files(prefix: str) -> str:
-    return f"(SELECT file_path, modified_at, {parsed_json('content')} AS parsed FROM {file_texts(prefix)})"
+    return f"(SELECT *, {parsed_json('content')} AS parsed FROM {file_texts(prefix)})"
 
 
 def _object_members(prefix: str) -> str:
     return f"""(
-        SELECT file_path, unnest(json_keys(parsed)) AS key, unnest(json_extract(parsed, '$.*')) AS value
+        SELECT file_path, unnest(json_keys(parsed)) AS key,
+               unnest(json_extract(parsed, '$.*')) AS value
         FROM {_json_files(prefix)} WHERE json_type(parsed) = 'OBJECT'
     )"""
 

@@ -44,7 +44,9 @@ def missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource's tag keys in the normalized form that the rules see."""
-    return _inventory(spark, data_dir).select("resource_id", tags.tag_keys("resource_tags").alias("tag_keys"))
+    return _inventory(spark, data_dir).select(
+        "resource_id", tags.tag_keys("resource_tags").alias("tag_keys")
+    )
 
 
 def is_expired(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ def _samples(namespace: str, **dimensions: str) -> str:
             SELECT {values}, metric_name, metric_value, ts,
                    time_bucket(INTERVAL 5 MINUTE, ts) AS period_start
             FROM metric_points
-            WHERE metric_namespace = '{namespace}' AND isfinite(metric_value) AND len(dimensions) = 2
+            WHERE metric_namespace = '{namespace}' AND isfinite(metric_value)
+              AND len(dimensions) = 2
         ) WHERE {present}
     )"""
 

@@ -46,14 +46,18 @@ def replace_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the terms that find each product, equivalents of its tokens included."""
     analyzer = _analyzer(spark, data_dir)
-    terms = F.sort_array(F.array_distinct(analyzer.expand_synonyms(analyzer.tokens("product_name"))))
+    terms = F.sort_array(
+        F.array_distinct(analyzer.expand_synonyms(analyzer.tokens("product_name")))
+    )
     return _products(spark, data_dir).select("doc_id", terms.alias("terms"))
 
 
 def analyze_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default tokens of each film's title, plot, actors and directors."""
     movies, analyzer = read_table(spark, data_dir, "movies"), StandardAnalyzer()
-    tokens = [index.analyze(movies, field, analyzer).alias(field) for field in requests.MOVIE_FIELDS]
+    tokens = [
+        index.analyze(movies, field, analyzer).alias(field) for field in requests.MOVIE_FIELDS
+    ]
     return movies.select("doc_id", *tokens)
 
 
@@ -89,7 +93,9 @@ def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most relevant films for every film search, over four fields."""
-    films = requests.index_movies(read_table(spark, data_dir, "movies"), work_folder(spark, "movie-index"))
+    films = requests.index_movies(
+        read_table(spark, data_dir, "movies"), work_folder(spark, "movie-index")
+    )
     return requests.movie_search(films, _requests(spark, data_dir))
 
 
@@ -139,7 +145,9 @@ def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ranking request, its user's top ten products of the three hours before it."""
     asked = requests.requests_of_kind(_requests(spark, data_dir), "rank-list")
-    answers = trending.trending_at(_daily_entries(spark, data_dir), asked.withColumnRenamed("q", "user_name"))
+    answers = trending.trending_at(
+        _daily_entries(spark, data_dir), asked.withColumnRenamed("q", "user_name")
+    )
     return answers.select("request_id", "trend_rank", "product_name", "search_count")
 
 
@@ -160,7 +168,9 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and products in the search log, per day and overall."""
-    entries = read_table(spark, data_dir, "search_log").withColumn("period_name", day_label("logged_at"))
+    entries = read_table(spark, data_dir, "search_log").withColumn(
+        "period_name", day_label("logged_at")
+    )
     estimates = {"user_estimate": "user_name", "product_estimate": "product_name"}
     counts = aggregates.approx_distinct_with_total(entries, "period_name", estimates)
     return counts.withColumnRenamed("row_count", "search_count")
@@ -173,14 +183,18 @@ def guest_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log entries of the last three hours."""
-    return filters.time_range(read_table(spark, data_dir, "search_log"), "logged_at", NOW, trending.LOOKBACK)
+    return filters.time_range(
+        read_table(spark, data_dir, "search_log"), "logged_at", NOW, trending.LOOKBACK
+    )
 
 
 def split_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and the user of every shop search."""
     searches = requests.requests_of_kind(_requests(spark, data_dir), "search")
     parts = text.split_request("q")
-    return searches.select("request_id", parts["words"].alias("search_word"), parts["user"].alias("user_name"))
+    return searches.select(
+        "request_id", parts["words"].alias("search_word"), parts["user"].alias("user_name")
+    )
 
 
 def time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +209,9 @@ def result_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         PRODUCTS.index_name: labels.product_labels(_products(spark, data_dir), PRODUCT_LINK),
         "movies": labels.movie_labels(read_table(spark, data_dir, "movies"), MOVIE_LINK),
     }
-    return union_by_name(rows.select(F.lit(name).alias("index_name"), "*") for name, rows in collections.items())
+    return union_by_name(
+        rows.select(F.lit(name).alias("index_name"), "*") for name, rows in collections.items()
+    )
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,8 @@ _MOVIE_POSTINGS = f"""(
     SELECT field_name, term, doc_id, count(*) AS term_count, doc_length
     FROM (
         SELECT field_name, doc_id, len(tokens) AS doc_length, unnest(tokens) AS term
-        FROM ({ANALYZE_STANDARD}) UNPIVOT (tokens FOR field_name IN (title, plot, actors, directors))
+        FROM ({ANALYZE_STANDARD})
+        UNPIVOT (tokens FOR field_name IN (title, plot, actors, directors))
     ) GROUP BY ALL
 )"""
 
@@ -222,7 +223,9 @@ WHERE contains(q, '/')
 
 SEARCH_TO_TRENDING = f"""
 WITH added AS MATERIALIZED ({LOG_SEARCHES}), merged AS (
-    SELECT * FROM added UNION ALL BY NAME SELECT * FROM search_log ANTI JOIN added USING (request_id)
+    SELECT * FROM added
+    UNION ALL BY NAME
+    SELECT * FROM search_log ANTI JOIN added USING (request_id)
 )
 {_top_products(f"merged WHERE {_COUNTED} AND {_RECENT}", "user_name")}
 """
@@ -234,7 +237,8 @@ ANSWER_RANK_REQUESTS = _top_products(
         SELECT asked.request_id, product_name
         FROM (SELECT DISTINCT * FROM search_requests WHERE request_kind = 'rank-list') asked
         JOIN search_log ON user_name = q
-        WHERE {_COUNTED} AND logged_at >= requested_at - INTERVAL 3 HOUR AND logged_at < requested_at
+        WHERE {_COUNTED}
+          AND logged_at >= requested_at - INTERVAL 3 HOUR AND logged_at < requested_at
     )""",
     "request_id",
 )

@@ -30,7 +30,8 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of a topic counted per minute as it streams in, with the text lines written."""
     work = work_folder(spark, "word-counts")
     counts = word_counts.WordCounts(spark, work, period=DAY)
-    counts.follow(drop_redeliveries(_subscribe(spark, data_dir, POLLED_TOPIC), MESSAGE_ID), _run(work))
+    messages = drop_redeliveries(_subscribe(spark, data_dir, POLLED_TOPIC), MESSAGE_ID)
+    counts.follow(messages, _run(work))
     return counts.read().withColumn("count_line", word_counts.count_line())
 
 
@@ -51,14 +52,17 @@ def table_to_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of each distinct message of the polled topic."""
-    messages = _topic(spark, data_dir, POLLED_TOPIC).select("partition_no", "msg_offset", "msg_value")
+    messages = _topic(spark, data_dir, POLLED_TOPIC).select(
+        "partition_no", "msg_offset", "msg_value"
+    )
     return word_counts.tokenize_words(messages.distinct())
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least half a percent of a topic, from a fixed-size sketch."""
     words = word_counts.tokenize_words(_topic(spark, data_dir, POLLED_TOPIC))
-    return frequent_values(words, "word", share=0.005, error=0.001).withColumnRenamed("total", "total_words")
+    frequent = frequent_values(words, "word", share=0.005, error=0.001)
+    return frequent.withColumnRenamed("total", "total_words")
 
 
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +83,21 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the router sends each topic, and how many deliveries go that way."""
-    per_topic = read_table(spark, data_dir, _MESSAGES).groupBy("topic").agg(F.count("*").alias("delivery_count"))
-    return per_topic.select("topic", topics.route_topic("topic").alias("routed_topic"), "delivery_count")
+    per_topic = (
+        read_table(spark, data_dir, _MESSAGES)
+        .groupBy("topic")
+        .agg(F.count("*").alias("delivery_count"))
+    )
+    return per_topic.select(
+        "topic", topics.route_topic("topic").alias("routed_topic"), "delivery_count"
+    )
 
 
 def unwrap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that the rows of one database have had, flattened out of the envelopes."""
-    messages = drop_redeliveries(read_table(spark, data_dir, _MESSAGES).select(*MESSAGE_ID, "msg_value"), MESSAGE_ID)
-    return _with_event_time(changes.unwrap_changes(changes.read_changes(messages, TODO_ROW, [DATABASE])))
+    messages = read_table(spark, data_dir, _MESSAGES).select(*MESSAGE_ID, "msg_value")
+    parsed = changes.read_changes(drop_redeliveries(messages, MESSAGE_ID), TODO_ROW, [DATABASE])
+    return _with_event_time(changes.unwrap_changes(parsed))
 
 
 def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +121,13 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "topic-archive")
     archives.archive_topic(_subscribe(spark, data_dir, POLLED_TOPIC), f"{work}/archive", _run(work))
     archived = archives.read_archive(spark, f"{work}/archive", archives.ARCHIVED_MESSAGE)
-    return archived.select("partition_no", "msg_offset", "archive_day", "msg_key", "msg_value", "ts")
+    return archived.select(
+        "partition_no", "msg_offset", "archive_day", "msg_key", "msg_value", "ts"
+    )
 
 
 def archive_log_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the lines tagged ``log.**`` in one-minute slices, and return what the archive holds."""
+    """Archive the lines tagged ``log.**`` in one-minute slices, and return the archived lines."""
     work = work_folder(spark, "log-archive")
     lines = topics.stream_table(spark, table_path(data_dir, _LINES))
     logs.archive_log_slices(lines, f"{work}/archive", _run(work))
@@ -131,7 +144,8 @@ def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = topics.stream_table(spark, table_path(data_dir, _LINES))
     logs.ingest_lines(lines, list(outputs.values()), _run(work))
     return union_by_name(
-        table.read().select(F.lit(name).alias("output_name"), "*") for name, table in outputs.items()
+        table.read().select(F.lit(name).alias("output_name"), "*")
+        for name, table in outputs.items()
     )
 
 

@@ -3,7 +3,9 @@
 from quayside.plans.shared_sql import ascii_words, json_integer, json_text, parsed_json
 
 _POLLED = "(SELECT DISTINCT * FROM topic_messages WHERE topic = 'mytest.todo')"
-_ROUTED_TOPIC = "if(regexp_full_match(topic, '[^.]+[.][^.]+[.][^.]+'), split_part(topic, '.', 3), topic)"
+_ROUTED_TOPIC = (
+    "if(regexp_full_match(topic, '[^.]+[.][^.]+[.][^.]+'), split_part(topic, '.', 3), topic)"
+)
 _CHANGES = f"""(
     SELECT topic, partition_no, msg_offset,
            {json_text("envelope", "$.source.db")} AS database_name,
@@ -16,7 +18,7 @@ _CHANGES = f"""(
            {json_text("envelope", "$.after.title")} AS title,
            epoch_ms({json_integer("envelope", "$.after.EVENT_TIME")}) AS event_time,
            epoch_ms({json_integer("envelope", "$.ts_ms")}) AS changed_at
-    FROM (SELECT *, {parsed_json("msg_value")} AS envelope FROM (SELECT DISTINCT * FROM topic_messages))
+    FROM (SELECT DISTINCT *, {parsed_json("msg_value")} AS envelope FROM topic_messages)
 )"""
 _LINES = """(
     SELECT DISTINCT *, date_trunc('minute', ts) AS slice_start,
@@ -104,8 +106,8 @@ SELECT slice_start, if(is_parsed, pieces[2], '(unparsed)') AS logger,
        count(*) AS line_count, count(*) FILTER (is_late) AS late_count
 FROM (
     SELECT *, string_split(message, ' - ') AS pieces,
-           len(pieces) >= 4 AND regexp_full_match(pieces[1], '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d,\d{{3}}')
-               AS is_parsed
+           regexp_full_match(pieces[1], '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d,\d{{3}}')
+               AND len(pieces) >= 4 AS is_parsed
     FROM {_LINES}
 ) GROUP BY ALL
 """

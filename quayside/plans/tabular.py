@@ -42,7 +42,9 @@ def strip_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopper rows without outer white space or carriage returns in their cells."""
-    return projections.map_columns(_shoppers(spark, data_dir), text.clean_text, ["gender", *NUMBER_CELLS])
+    return projections.map_columns(
+        _shoppers(spark, data_dir), text.clean_text, ["gender", *NUMBER_CELLS]
+    )
 
 
 def project_expr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def number_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's Python function, here one that removes spaces, applied to four columns."""
     rows = _shoppers(spark, data_dir).drop("feed")
-    return user_functions.apply_udf(rows, NUMBER_CELLS, lambda cell: cell.replace(" ", ""), "string")
+    return user_functions.apply_udf(
+        rows, NUMBER_CELLS, lambda cell: cell.replace(" ", ""), "string"
+    )
 
 
 def flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,9 @@ def flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
         for word_no, word in enumerate(re.findall("[a-z0-9_]+", line["message"].lower()), start=1):
             yield line["log_file"], line["line_no"], word_no, word
 
-    lines = read_table(spark, data_dir, "log_lines").select("log_file", "line_no", "message").distinct()
+    lines = (
+        read_table(spark, data_dir, "log_lines").select("log_file", "line_no", "message").distinct()
+    )
     schema = "log_file string, line_no bigint, word_no int, word string"
     return user_functions.flat_map(lines, numbered_words, schema)
 
@@ -108,7 +114,9 @@ def best_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated films of each release year."""
     order = [F.desc("rating"), "doc_id"]
-    return ranking.top_k_per_group(_rated_films(spark, data_dir), ["release_year"], order, 10, "year_rank")
+    return ranking.top_k_per_group(
+        _rated_films(spark, data_dir), ["release_year"], order, 10, "year_rank"
+    )
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +160,9 @@ def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_formatted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the films as CSV with NaN for nulls and two decimals, and return the written cells."""
     running_hours = (F.col("running_time_secs") / 3600).alias("running_hours")
-    films = read_table(spark, data_dir, "movies").select("doc_id", "title", "release_year", "rating", running_hours)
+    films = read_table(spark, data_dir, "movies").select(
+        "doc_id", "title", "release_year", "rating", running_hours
+    )
     folder = work_folder(spark, "films-csv")
     delimited.write_formatted_csv(films, folder, null_text="NaN", decimals=2)
     return read_csv(spark, folder, ", ".join(f"{name} string" for name in films.columns)).fillna("")
@@ -163,11 +173,13 @@ def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ["annual_income", "spending_score"]
     cells = term_filter(_shoppers(spark, data_dir), "feed", "full").select("row_no", *features)
     points = projections.map_columns(
-        cells, lambda cell: exact_integer(text.strip_spaces(cell), "[0-9]{1,3}").cast("int"), features
+        cells,
+        lambda cell: exact_integer(text.strip_spaces(cell), "[0-9]{1,3}").cast("int"),
+        features,
     )
     segments = grid_kmeans(points.dropna(), features, SEGMENTS, grid=range(1000))
-    center = F.col("center")
-    return segments.withColumns({"center_income": center[0], "center_score": center[1]}).drop("center")
+    centers = {"center_income": F.col("center")[0], "center_score": F.col("center")[1]}
+    return segments.withColumns(centers).drop("center")
 
 
 def _shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,5 +187,7 @@ def _shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    films = read_table(spark, data_dir, "movies").select("doc_id", "title", "release_year", "rating")
+    films = read_table(spark, data_dir, "movies").select(
+        "doc_id", "title", "release_year", "rating"
+    )
     return films.dropna(subset="rating")

@@ -36,7 +36,8 @@ FROM lineitem
 """
 
 NUMBER_RANGE = """
-SELECT number, number + 10 AS plus_ten FROM (SELECT row_number() OVER () - 1 AS number FROM lineitem)
+SELECT number, number + 10 AS plus_ten
+FROM (SELECT row_number() OVER () - 1 AS number FROM lineitem)
 """
 
 APPLY_UDF = f"""
@@ -95,7 +96,9 @@ SELECT nullif(prd_no, '') AS prd_no, nullif(product_name, '') AS product_name, p
 WRITE_PARQUET = "SELECT DISTINCT * FROM log_lines"
 
 WRITE_FORMATTED_CSV = f"""
-SELECT doc_id, coalesce(title, 'NaN') AS title, coalesce(release_year::VARCHAR, 'NaN') AS release_year,
-       {_two_decimals("rating")} AS rating, {_two_decimals("running_time_secs / 3600")} AS running_hours
+SELECT doc_id, coalesce(title, 'NaN') AS title,
+       coalesce(release_year::VARCHAR, 'NaN') AS release_year,
+       {_two_decimals("rating")} AS rating,
+       {_two_decimals("running_time_secs / 3600")} AS running_hours
 FROM movies
 """

@@ -12,7 +12,8 @@ from quayside.operators.filters import term_filter
 from quayside.operators.ranking import random_pick
 from quayside.reports import rosters, weather
 from quayside.session import work_folder
-from quayside.sources.tables import read_table, table_path
+from quayside.sources import catalog
+from quayside.sources.tables import FileSet, read_table, table_path
 from quayside.streaming.runtime import StreamRun, drop_redeliveries
 from quayside.streaming.topics import MESSAGE_ID, read_topic
 from quayside.streaming.trackers import SubmissionTracker
@@ -25,12 +26,16 @@ PICK_SEED = 42
 
 def pending_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Wednesday digest of the members whose report is still missing."""
-    return rosters.pending_digest(_members(spark, data_dir), _submissions(spark, data_dir), DIGEST_TIME)
+    return rosters.pending_digest(
+        _members(spark, data_dir), _submissions(spark, data_dir), DIGEST_TIME
+    )
 
 
 def pending_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members behind the digest as one row each, for personal reminders."""
-    return rosters.pending_members(_members(spark, data_dir), _submissions(spark, data_dir), DIGEST_TIME)
+    return rosters.pending_members(
+        _members(spark, data_dir), _submissions(spark, data_dir), DIGEST_TIME
+    )
 
 
 def submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +60,13 @@ def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters.new_members(_members(spark, data_dir), files, "live/rosters", report)
 
 
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team members, registered in the catalog as ``roster_members`` and scanned by name."""
+    members = FileSet(table_path(data_dir, "team_members"), "parquet")
+    catalog.register_table(spark, "roster_members", members)
+    return catalog.scan_table(spark, "roster_members")
+
+
 def union_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams' rosters as one list of display names, without exempt members."""
     return rosters.union_rosters(_members(spark, data_dir))
@@ -68,12 +80,16 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_from_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that each member's address spells, family name first."""
-    return _members(spark, data_dir).select("team", "email", text.name_from_email("email").alias("full_name"))
+    return _members(spark, data_dir).select(
+        "team", "email", text.name_from_email("email").alias("full_name")
+    )
 
 
 def reminder_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member per team, picked at random but repeatably, to address in the reminder."""
-    return random_pick(rosters.due_members(_members(spark, data_dir)), "email", PICK_SEED, by=["team"])
+    return random_pick(
+        rosters.due_members(_members(spark, data_dir)), "email", PICK_SEED, by=["team"]
+    )
 
 
 def weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ USABLE_CLUSTER_STATES = ("STARTING", "BOOTSTRAPPING", "RUNNING", "WAITING")
 PLAUSIBLE_CREATION = (datetime(2000, 1, 1), datetime(3000, 1, 1))
 
 
-def active_resources(inventory: DataFrame, kinds: Collection[str] = MACHINES + DATABASES) -> DataFrame:
+def active_resources(
+    inventory: DataFrame, kinds: Collection[str] = MACHINES + DATABASES
+) -> DataFrame:
     """Running machines and available databases. An ``aurora`` instance is left to its cluster."""
     kind, state = F.col("resource_kind"), F.col("resource_state")
     is_standalone = (kind == "db_instance") & ~F.col("db_engine").eqNullSafe("aurora")
@@ -92,7 +94,9 @@ def first_active(
     return top_k_per_group(usable, name, [F.desc("created_at"), "resource_id"], 1).drop("rank")
 
 
-def _findings(inventory: DataFrame, now: datetime, kinds: Collection[str], *shown: Column) -> DataFrame:
+def _findings(
+    inventory: DataFrame, now: datetime, kinds: Collection[str], *shown: Column
+) -> DataFrame:
     """One row per active resource, with a boolean for each of ``REASONS``.
 
     Tags are judged before the join with the open groups, so only flags are shuffled.

@@ -39,12 +39,16 @@ def indirect_exposure(inventory: DataFrame, cidr: str = ANY_ADDRESS) -> DataFram
     """
     admissions = (
         _groups(inventory)
-        .select(F.col("group_id").alias("node"), F.explode("ip_permissions.source_groups").alias("listed"))
+        .select(
+            F.col("group_id").alias("node"),
+            F.explode("ip_permissions.source_groups").alias("listed"),
+        )
         .select("node", F.explode("listed").alias("target"))
     )
     distances = nearest_goal(admissions, open_groups(inventory, cidr).toDF("node"))
+    attached = _attachments(inventory).withColumnRenamed("group_id", "node")
     return (
-        skew_safe_join(_attachments(inventory), distances.withColumnRenamed("node", "group_id"), ["group_id"])
+        skew_safe_join(attached, distances, ["node"])
         .groupBy("resource_id")
         .agg(F.min(F.struct("hops", F.col("goal").alias("entry_group"))).alias("nearest"))
         .select("resource_id", "nearest.*")

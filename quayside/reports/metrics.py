@@ -85,7 +85,7 @@ def metric_statistics(
     statistics: Mapping[str, str] = DASHBOARD_STATISTICS,
     period: timedelta = PERIOD,
 ) -> DataFrame:
-    """Each series' ``stat_value`` and ``sample_count`` per period, by its metric's own statistic."""
+    """Each series' ``stat_value`` and ``sample_count`` per period, by its metric's statistic."""
     statistic = map_lookup("metric_name", statistics)
     values = [
         F.when(statistic == name, _AGGREGATES[name]("metric_value"))
@@ -163,7 +163,11 @@ def _value_if(metric: str) -> Column:
 
 
 def _side_by_side(
-    points: DataFrame, scope: MetricScope, metrics: Collection[str], period: timedelta, figures: list[Column]
+    points: DataFrame,
+    scope: MetricScope,
+    metrics: Collection[str],
+    period: timedelta,
+    figures: list[Column],
 ) -> DataFrame:
-    samples = scope.samples(points, metrics)
-    return samples.groupBy(*scope.keys, floor_time("ts", period).alias("period_start")).agg(*figures)
+    period_start = floor_time("ts", period).alias("period_start")
+    return scope.samples(points, metrics).groupBy(*scope.keys, period_start).agg(*figures)

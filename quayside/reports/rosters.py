@@ -27,13 +27,17 @@ def week_start(time: ColumnOrName) -> Column:
     return floor_time(time, WEEK, A_WEEK_START)
 
 
-def display_name(contact_name: ColumnOrName = "contact_name", email: ColumnOrName = "email") -> Column:
+def display_name(
+    contact_name: ColumnOrName = "contact_name", email: ColumnOrName = "email"
+) -> Column:
     """The start of the contact name or, without one, the name that the address spells."""
-    return F.coalesce(empty_to_null(F.substring(contact_name, 1, NAME_LENGTH)), name_from_email(email))
+    return F.coalesce(
+        empty_to_null(F.substring(contact_name, 1, NAME_LENGTH)), name_from_email(email)
+    )
 
 
 def display_names(users: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add a ``display_name`` to each row with an ``email``, from ``email, contact_name`` entries."""
+    """Add a ``display_name`` to rows with an ``email``, from ``email, contact_name`` entries."""
     entries = contacts.groupBy("email").agg(F.min(empty_to_null("contact_name")).alias("_contact"))
     return users.join(entries, "email", "left").select(
         *users.columns, display_name("_contact").alias("display_name")
@@ -70,7 +74,8 @@ def weekly_marks(members: DataFrame, submissions: DataFrame) -> DataFrame:
 
     The weeks are bounded by the calendar, not by the data's size, so they are listed in the plan.
     """
-    weeks = [row[0] for row in submissions.select(F.col("week_start").cast("string")).distinct().collect()]
+    distinct_weeks = submissions.select(F.col("week_start").cast("string")).distinct()
+    weeks = [week for (week,) in distinct_weeks.collect()]
     blanks = members.select(
         F.explode(F.lit(weeks).cast("array<timestamp_ntz>")), "email", F.lit(0), F.lit(True)
     )
@@ -90,7 +95,9 @@ def tally_submissions(marks: DataFrame) -> DataFrame:
 def with_status(tallies: DataFrame) -> DataFrame:
     """Add ``status``: ``O`` for an address that has submitted, else ``X``."""
     status = F.when(F.col("submission_count") > 0, SUBMITTED).otherwise(PENDING)
-    return tallies.select("week_start", "email", status.alias("status"), "submission_count", "is_member")
+    return tallies.select(
+        "week_start", "email", status.alias("status"), "submission_count", "is_member"
+    )
 
 
 def submission_status(members: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -100,10 +107,11 @@ def submission_status(members: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def pending_members(members: DataFrame, submissions: DataFrame, now: datetime) -> DataFrame:
-    """``team, email, display_name`` of due members with no submission yet in the week of ``now``."""
+    """``team, email, display_name`` of due members who have not submitted this week by ``now``."""
     moment = utc_literal(now)
     submitted = submissions.where((F.col("ts") >= week_start(moment)) & (F.col("ts") < moment))
-    pending = union_rosters(members).join(submitted.select("email").distinct(), "email", "left_anti")
+    submitters = submitted.select("email").distinct()
+    pending = union_rosters(members).join(submitters, "email", "left_anti")
     return pending.select("team", "email", "display_name")
 
 
@@ -118,11 +126,16 @@ def pending_digest(members: DataFrame, submissions: DataFrame, now: datetime) ->
         F.sort_array(F.collect_list(F.struct("display_name", "count"))).alias("tallies")
     )
     spelled_out = F.flatten(
-        F.transform("tallies", lambda tally: F.array_repeat(tally["display_name"], tally["count"].cast("int")))
+        F.transform(
+            "tallies",
+            lambda tally: F.array_repeat(tally["display_name"], tally["count"].cast("int")),
+        )
     )
     is_due = F.size("pending_names") > 0
     reminder = F.format_string(
-        "Team %s is still waiting for the weekly report of: %s", "team", F.array_join("pending_names", ", ")
+        "Team %s is still waiting for the weekly report of: %s",
+        "team",
+        F.array_join("pending_names", ", "),
     )
     all_clear = F.format_string("Team %s has handed in all its weekly reports.", "team")
     return (

@@ -95,7 +95,9 @@ class DictionaryAnalyzer:
             phrases.sort(key=lambda phrase: -phrase.count(" "))
             phrase = "|".join(map(re.escape, phrases))
             tokens = _matches(F.array_join(tokens, " "), f"(?:{phrase})(?![^ ])|[^ ]++")
-        return F.transform(tokens, lambda unit: F.coalesce(map_lookup(unit, self.replacements), unit))
+        return F.transform(
+            tokens, lambda unit: F.coalesce(map_lookup(unit, self.replacements), unit)
+        )
 
     def expand_synonyms(self, tokens: ColumnOrName) -> Column:
         """Each token replaced by all the terms it matches."""

@@ -57,14 +57,18 @@ def term_occurrences(documents: DataFrame, fields: Sequence[str], analyzer: Anal
     counted later without a distinct count.
     """
     analyzed = [
-        F.struct(F.lit(field).alias("field_name"), analyze(documents, field, analyzer).alias("tokens"))
+        F.struct(
+            F.lit(field).alias("field_name"), analyze(documents, field, analyzer).alias("tokens")
+        )
         for field in fields
     ]
     return (
         spread(documents, "doc_id")
         .select(F.col("doc_id").cast("string"), F.inline(F.array(*analyzed)))
         .withColumn("doc_length", F.size("tokens"))
-        .select("field_name", "doc_id", "doc_length", F.posexplode("tokens").alias("place", "token"))
+        .select(
+            "field_name", "doc_id", "doc_length", F.posexplode("tokens").alias("place", "token")
+        )
         .withColumn("term", F.explode(analyzer.matching_terms(F.col("token"))))
         .withColumn("opens_field", (F.col("place") == 0) & (F.col("term") == F.col("token")))
         .drop("place", "token")
@@ -76,7 +80,9 @@ def build_postings(documents: DataFrame, fields: Sequence[str], analyzer: Analyz
     return (
         term_occurrences(documents, fields, analyzer)
         .groupBy(*FIELD_TERM, "doc_id", "doc_length")
-        .agg(F.count("*").cast("int").alias("term_count"), F.max("opens_field").alias("opens_field"))
+        .agg(
+            F.count("*").cast("int").alias("term_count"), F.max("opens_field").alias("opens_field")
+        )
     )
 
 
@@ -87,12 +93,14 @@ def document_frequency(postings: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def build_index(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer, path: str) -> SearchIndex:
+def build_index(
+    documents: DataFrame, fields: Sequence[str], analyzer: Analyzer, path: str
+) -> SearchIndex:
     """Index documents with distinct ``doc_id``, and publish the build once all of it is stored."""
     spark, opens_field = documents.sparkSession, F.col("opens_field")
     with CommitLog(spark, path).publishing(replace_from=1) as folder:
         # Sorted files compress well and let a look-up of a few terms skip most of their pages.
-        postings = build_postings(documents, fields, analyzer).sortWithinPartitions("term", "field_name")
+        postings = build_postings(documents, fields, analyzer).sortWithinPartitions("term")
         terms = document_frequency(
             write_parquet(postings, f"{folder}/postings", "errorifexists"),
             F.count_if(opens_field).alias("documents"),

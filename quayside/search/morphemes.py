@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Collection
+from itertools import groupby, product
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,12 +58,19 @@ MAY_FOLLOW = {
 # The lengths, in syllables, that a learned noun may have.
 NOUN_LENGTHS = range(2, 9)
 
+_CLOSED = sorted((part, tag) for tag, listed in CLOSED_CLASSES.items() for part in listed.split())
+_CLOSED_BY_INITIAL = {
+    initial: list(entries) for initial, entries in groupby(_CLOSED, key=lambda entry: entry[0][0])
+}
 _STRETCH = ["stretch_key", "follows_word"]
 _MORPHEMES = "array<struct<text: string, tag: string>>"
 
 
 def analyze_morphemes(
-    documents: DataFrame, field: str, dictionary: DictionaryAnalyzer, keep: Collection[str] = INDEXED_TAGS
+    documents: DataFrame,
+    field: str,
+    dictionary: DictionaryAnalyzer,
+    keep: Collection[str] = INDEXED_TAGS,
 ) -> DataFrame:
     """``doc_id`` with the ``morphemes`` of a field in order and their ``pos_tags``.
 
@@ -79,7 +88,9 @@ def analyze_morphemes(
         skew_safe_join(pieces, _split_stretches(stretches), _STRETCH, "left")
         .groupBy("doc_id")
         .agg(F.flatten(in_order["kept"]).alias("found"))
-        .select("doc_id", F.col("found.text").alias("morphemes"), F.col("found.tag").alias("pos_tags"))
+        .select(
+            "doc_id", F.col("found.text").alias("morphemes"), F.col("found.tag").alias("pos_tags")
+        )
     )
 
 
@@ -117,7 +128,12 @@ def _split_stretches(stretches: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(syllables) - 1)))
         .withColumn("size", F.explode(F.lit(list(NOUN_LENGTHS))))
         .where(start + size <= F.size(syllables))
-        .select("stretch_key", "frequency", start, F.array_join(F.slice(syllables, start + 1, size), "").alias("noun"))
+        .select(
+            "stretch_key",
+            "frequency",
+            start,
+            F.array_join(F.slice(syllables, start + 1, size), "").alias("noun"),
+        )
     )
     lexicon = words.select(F.col("text").alias("noun"), F.col("frequency").alias("noun_frequency"))
     nouns = (
@@ -136,41 +152,52 @@ def _split_stretches(stretches: DataFrame) -> DataFrame:
     return (
         words.join(stretches.select(_STRETCH), "stretch_key")
         .join(nouns, "stretch_key", "left")
-        .select(*_STRETCH, F.coalesce(split("text", "follows_word", "nouns"), F.array(whole)).alias("morphemes"))
+        .select(
+            *_STRETCH,
+            F.coalesce(split("text", "follows_word", "nouns"), F.array(whole)).alias("morphemes"),
+        )
     )
 
 
-def best_split(text: str, follows_word: bool, nouns: list[dict] | None) -> list[tuple[str, str]] | None:
-    """The allowed spelling of ``text`` with the fewest and then commonest parts, if there is one."""
-    options = defaultdict(list)
-    for found in nouns or ():
-        options[found["start"]].append((found["noun"], "N", -math.log(found["noun_frequency"])))
-    # For each position, the best (parts, rarity, last part, step before) that ends there, by tag.
-    best = defaultdict(dict, {0: {"N" if follows_word else "start": (0, 0.0, None, None)}})
-    for start, syllable in enumerate(text):
-        if start not in best:
-            continue
-        closed = [(form, tag, 0.0) for form, tag in _CLOSED_BY_INITIAL.get(syllable, ()) if text.startswith(form, start)]
-        for form, tag, rarity in options[start] + closed:
-            for previous_tag, step in best[start].items():
-                rival = best[start + len(form)].get(tag)
-                longer = (step[0] + 1, step[1] + rarity, (form, tag), step)
-                if tag in MAY_FOLLOW[previous_tag] and (rival is None or longer[:3] < rival[:3]):
-                    best[start + len(form)][tag] = longer
-    endings = [step for tag, step in best[len(text)].items() if "end" in MAY_FOLLOW[tag]]
-    step, parts = min(endings, key=lambda ending: ending[:3], default=None), []
-    while step and step[2]:
-        parts.append(step[2])
-        step = step[3]
-    return parts[::-1] or None
+class _Spelling(NamedTuple):
+    """A way to spell the start of a stretch. Of two, the one with fewer, commoner parts is less."""
 
+    part_count: int
+    rarity: float
+    last_part: str
+    last_tag: str
+    before: _Spelling | None
 
-def _by_initial() -> dict[str, list[tuple[str, str]]]:
-    forms = defaultdict(list)
-    for tag, listed in CLOSED_CLASSES.items():
-        for form in listed.split():
-            forms[form[0]].append((form, tag))
-    return dict(forms)
+    def cost(self) -> tuple:
+        return self.part_count, self.rarity, self.last_part, self.last_tag
 
 
-_CLOSED_BY_INITIAL = _by_initial()
+def best_split(
+    text: str, follows_word: bool, nouns: list[dict] | None
+) -> list[tuple[str, str]] | None:
+    """The allowed spelling of ``text`` with the fewest and then commonest parts, or None."""
+    parts_at = defaultdict(list)
+    for found in nouns or ():
+        parts_at[found["start"]].append((found["noun"], "N", -math.log(found["noun_frequency"])))
+    for start, syllable in enumerate(text):
+        closed = _CLOSED_BY_INITIAL.get(syllable, ())
+        parts_at[start] += [
+            (part, tag, 0.0) for part, tag in closed if text.startswith(part, start)
+        ]
+
+    # Viterbi's algorithm: keep the best spelling for each end position and last tag.
+    first_tag = "N" if follows_word else "start"
+    best = defaultdict(dict, {0: {first_tag: _Spelling(0, 0.0, "", first_tag, None)}})
+    for start in range(len(text)):
+        for so_far, (part, tag, rarity) in product(best[start].values(), parts_at[start]):
+            if tag in MAY_FOLLOW[so_far.last_tag]:
+                longer = _Spelling(so_far.part_count + 1, so_far.rarity + rarity, part, tag, so_far)
+                rivals = best[start + len(part)]
+                rivals[tag] = min(rivals.get(tag, longer), longer, key=_Spelling.cost)
+
+    complete = [each for each in best[len(text)].values() if "end" in MAY_FOLLOW[each.last_tag]]
+    spelling, parts = min(complete, key=_Spelling.cost, default=None), []
+    while spelling and spelling.before:
+        parts.append((spelling.last_part, spelling.last_tag))
+        spelling = spelling.before
+    return parts[::-1] or None

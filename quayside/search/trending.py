@@ -29,7 +29,9 @@ def countable(entries: DataFrame) -> DataFrame:
 
 def rank_products(counts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """The ``k`` products with the highest ``search_count`` in each group; ties go by name."""
-    ranked = top_k_per_group(counts, group, [F.desc("search_count"), "product_name"], k, "trend_rank")
+    ranked = top_k_per_group(
+        counts, group, [F.desc("search_count"), "product_name"], k, "trend_rank"
+    )
     return ranked.select(*group, "trend_rank", "product_name", "search_count")
 
 
@@ -73,7 +75,7 @@ def trending_at(
 
 
 def _count_bounds(entries: DataFrame, moments: DataFrame, reach: int) -> DataFrame:
-    """Per user, block with requests and product: the least, most and opening count in that block."""
+    """A product's least, most and opening count in each block in which a user has requests."""
     block, entry_block, count = F.col("block"), F.col("entry_block"), F.col("count")
     per_block = (
         entries.groupBy("user_name", "product_name", "entry_block")
@@ -81,17 +83,19 @@ def _count_bounds(entries: DataFrame, moments: DataFrame, reach: int) -> DataFra
         .withColumn("stretch", F.floor(entry_block / reach))
     )
     # A lookback touches two stretches, so a count meets at most 2 * reach blocks in the join.
+    own_stretch = F.floor(block / reach)
     asked = (
         moments.select(*_USER_BLOCK)
         .distinct()
-        .withColumn("stretch", F.explode(F.array(F.floor(block / reach) - 1, F.floor(block / reach))))
+        .withColumn("stretch", F.explode(F.array(own_stretch - 1, own_stretch)))
     )
+    is_inner = entry_block.between(block - reach + 1, block - 1)
     return (
         per_block.join(asked, ["user_name", "stretch"])
         .where(entry_block.between(block - reach, block))
         .groupBy(*_CONTENDER)
         .agg(
-            F.sum(count * entry_block.between(block - reach + 1, block - 1).cast("int")).alias("least"),
+            F.sum(count * is_inner.cast("int")).alias("least"),
             F.sum(count * (entry_block < block).cast("int")).alias("opening"),
             F.sum(count).alias("most"),
         )
@@ -105,8 +109,8 @@ def _contenders(bounds: DataFrame, k: int) -> DataFrame:
         .where(F.col("rank") == k)
         .select(*_USER_BLOCK, F.col("least").alias("bar"), F.col("product_name").alias("bar_name"))
     )
-    most = F.col("most")
-    clears_bar = (most > F.col("bar")) | ((most == F.col("bar")) & (F.col("product_name") <= F.col("bar_name")))
+    wins_tie = (F.col("most") == F.col("bar")) & (F.col("product_name") <= F.col("bar_name"))
+    clears_bar = (F.col("most") > F.col("bar")) | wins_tie
     return (
         skew_safe_join(bounds, bar, _USER_BLOCK, "left")
         .where(F.col("bar").isNull() | clears_bar)

@@ -18,5 +18,10 @@ def replace_partitions(
 ) -> None:
     """Write the partitions for which there are rows anew, and leave all others as they are."""
     rows.write.save(
-        path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="dynamic", **options
+        path,
+        file_format,
+        "overwrite",
+        list(partition_by),
+        partitionOverwriteMode="dynamic",
+        **options,
     )

@@ -59,7 +59,11 @@ def publish_csv(rows: DataFrame, file: str, dialect: CsvDialect = RFC_4180) -> N
 
 
 def write_formatted_csv(
-    rows: DataFrame, folder: str, null_text: str = "NaN", decimals: int = 2, mode: str = "errorifexists"
+    rows: DataFrame,
+    folder: str,
+    null_text: str = "NaN",
+    decimals: int = 2,
+    mode: str = "errorifexists",
 ) -> None:
     """Write CSV with ``null_text`` for nulls and not-a-number, and floats to fixed decimals."""
 

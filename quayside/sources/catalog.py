@@ -31,10 +31,12 @@ def register_table(
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     schema = files.schema if isinstance(files.schema, StructType) else files.read(spark).schema
-    columns = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
     options = {**files.read_options(), "path": str(Location(spark, files.path))}
-    statement = f"CREATE TABLE {name} ({columns}) USING {_quoted(files.file_format)} OPTIONS ("
-    statement += ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items()) + ")"
+    listed = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items())
+    statement = (
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) "
+        f"USING {_quoted(files.file_format)} OPTIONS ({listed})"
+    )
     if partition_by:
         spark.sql(f"{statement} PARTITIONED BY ({', '.join(map(_quoted, partition_by))})")
         spark.catalog.recoverPartitions(name)

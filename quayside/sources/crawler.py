@@ -74,7 +74,9 @@ def crawl(files: DataFrame, root: str, warehouse: str, name_prefix: str = "") ->
 def catalog_name(folder: str) -> str:
     """A table name for a folder: the folder's own if catalogs accept it, else with a hash."""
     plain = re.sub("[^a-z0-9_]", "_", folder.lower())[:100]
-    return plain if plain == folder else f"{plain}_{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
+    return (
+        plain if plain == folder else f"{plain}_{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
+    )
 
 
 def digit_profile(files: DataFrame, root: str) -> DataFrame:
@@ -104,7 +106,9 @@ def coerced_tables(files: DataFrame, root: str, profile: DataFrame) -> dict[str,
     """Each table with tidied cells, and as integers the columns that ``profile`` found to be so."""
     column_type = F.when(F.col("is_integer"), "bigint").otherwise("string")
     schemas = _schemas(profile.withColumn("column_type", column_type))
-    return {table: _typed_table(files, root, table, types, _tidy) for table, types in schemas.items()}
+    return {
+        table: _typed_table(files, root, table, types, _tidy) for table, types in schemas.items()
+    }
 
 
 def _tidy(cell: Column) -> Column:
@@ -150,7 +154,11 @@ def _schemas(columns: DataFrame) -> dict[str, dict[str, str]]:
 
 
 def _typed_table(
-    files: DataFrame, root: str, table: str, types: dict[str, str], prepare: Callable[[Column], Column]
+    files: DataFrame,
+    root: str,
+    table: str,
+    types: dict[str, str],
+    prepare: Callable[[Column], Column],
 ) -> DataFrame:
     records = csv_records(under(_table_files(files, root), f"{root}/{table}/"))
     _, *names = distinct_names([PARTITION_COLUMN, *(header or "unnamed" for header in types)])

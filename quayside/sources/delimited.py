@@ -129,7 +129,9 @@ def _unquote(cell: Column, dialect: CsvDialect) -> Column:
     quote, escape = _mark(dialect.quote), _mark(dialect.escape)
     shape = rf"(?s)\A{opening}({body}){closing}(.*)"
     inside = F.regexp_replace(
-        F.regexp_extract(cell, shape, 1), f"(?:{quote}(?={quote})|{escape})([{quote}{escape}])", "$1"
+        F.regexp_extract(cell, shape, 1),
+        f"(?:{quote}(?={quote})|{escape})([{quote}{escape}])",
+        "$1",
     )
     after, bare = F.regexp_extract(cell, shape, 2), cell
     if dialect.trim:

@@ -36,7 +36,9 @@ def read_lines(files: DataFrame) -> DataFrame:
     """``file_path``, ``line_no`` (from 1) and ``line_text`` for every line of UTF-8 files."""
     lines = files.select("file_path", F.posexplode(split_lines(file_text())))
     return lines.select(
-        "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line_text")
+        "file_path",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        F.col("col").alias("line_text"),
     )
 
 

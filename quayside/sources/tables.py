@@ -47,7 +47,9 @@ class FileSet:
 def query_files(spark: SparkSession, sql: str, **tables: FileSet) -> DataFrame:
     """Run Spark SQL over files in place. Each keyword names a table for this query only."""
     taken = [name for name in tables if spark.catalog.tableExists(name)]
-    shadowed = {name: spark.table(name) for name in taken if spark.catalog.getTable(name).isTemporary}
+    shadowed = {
+        name: spark.table(name) for name in taken if spark.catalog.getTable(name).isTemporary
+    }
     try:
         for name, files in tables.items():
             files.read(spark).createOrReplaceTempView(name)

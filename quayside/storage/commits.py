@@ -76,7 +76,9 @@ class CommitLog:
         return any(commit.token_digest == _digest(token) for commit in self._published())
 
     @contextmanager
-    def publishing(self, token: str | None = None, replace_from: int | None = None) -> Iterator[str]:
+    def publishing(
+        self, token: str | None = None, replace_from: int | None = None
+    ) -> Iterator[str]:
         """Yield a new folder, and publish it as the next version if the block succeeds.
 
         With ``replace_from`` the folder also takes the place of all versions from that one on.

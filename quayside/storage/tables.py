@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.functions.columns import to_struct
 from quayside.operators.joins import union_by_name, upsert
 from quayside.storage.commits import Commit, CommitLog
 from quayside.storage.formats import JSON_OPTIONS
@@ -49,7 +50,7 @@ class StoredTable:
         """Declare the table, unless that has been done, so that it reads as empty until written."""
         declared = Location(self.spark, f"{self.path}/_schema.json")
         if not declared.exists():
-            declared.create((StructType.fromDDL(schema) if isinstance(schema, str) else schema).json())
+            declared.create(to_struct(schema).json())
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""

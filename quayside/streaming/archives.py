@@ -38,7 +38,9 @@ def archive_stream(
 
     def write_batch(batch: DataFrame, token: str) -> None:
         rows = grouped_for_folders(batch, folders).withColumn("batch", F.lit(token))
-        replace_partitions(rows, path, [*folders, "batch"], "json", compression=compression, **JSON_OPTIONS)
+        replace_partitions(
+            rows, path, [*folders, "batch"], "json", compression=compression, **JSON_OPTIONS
+        )
 
     return run.start(records, write_batch)
 
@@ -58,7 +60,7 @@ def read_archive(
 
 
 def archive_topic(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Archive each message once, as gzip JSON in folders by topic and the UTC day and hour of ``ts``."""
+    """Archive each message once, as gzip JSON in folders by topic, UTC day and hour."""
     records = drop_redeliveries(messages, MESSAGE_ID).withColumns(
         {"archive_day": F.col("ts").cast("date"), "hour": F.hour("ts")}
     )

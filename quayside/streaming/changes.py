@@ -58,8 +58,9 @@ class ChangeLog:
     ) -> StreamingQuery:
         """Store each change of the listed databases once, under its table's name."""
         readable = F.col("is_object")
+        distinct = drop_redeliveries(messages.dropna(subset="msg_value"), MESSAGE_ID)
         records = (
-            parse_changes(drop_redeliveries(messages.dropna(subset="msg_value"), MESSAGE_ID), row_schema)
+            parse_changes(distinct, row_schema)
             .where(~readable | F.col("database_name").isin(list(databases)))
             .withColumn("routed_topic", route_topic("topic"))
             .withColumn("route", safe_folder("routed_topic"))
@@ -85,7 +86,9 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str, key: str = "id"):
         self._key = key
-        self._table = ReducedTable(spark, path, lambda rows: latest_per_key(rows, [key], CHANGE_ORDER))
+        self._table = ReducedTable(
+            spark, path, lambda rows: latest_per_key(rows, [key], CHANGE_ORDER)
+        )
 
     def follow(self, messages: DataFrame, row_schema: str, run: StreamRun) -> StreamingQuery:
         """Merge each batch of a change stream into the table, creating it if it is absent."""
@@ -114,7 +117,9 @@ class DatabaseReplica:
             partition_by=["table_folder"],
         )
 
-    def follow(self, messages: DataFrame, row_schema: str, database: str, run: StreamRun) -> StreamingQuery:
+    def follow(
+        self, messages: DataFrame, row_schema: str, database: str, run: StreamRun
+    ) -> StreamingQuery:
         """Apply each batch of changes to the database's tables, creating those that are new."""
         changes = (
             read_changes(messages, row_schema, [database])

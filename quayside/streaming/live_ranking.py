@@ -73,4 +73,6 @@ class LiveRanking:
 
 
 def _add_up(counts: DataFrame, *by: str) -> DataFrame:
-    return counts.groupBy("user_name", "product_name", *by).agg(F.sum("search_count").alias("search_count"))
+    return counts.groupBy("user_name", "product_name", *by).agg(
+        F.sum("search_count").alias("search_count")
+    )

@@ -66,8 +66,10 @@ def tag_matches(tag: ColumnOrName, pattern: str) -> Column:
     return matches_whole(F.concat(F.lit("."), tag), f"(?s){parts}")
 
 
-def with_slices(lines: DataFrame, size: timedelta = MINUTE, wait: timedelta = SLICE_WAIT) -> DataFrame:
-    """Add ``slice_start``, and ``is_late`` if a line arrived over ``wait`` after its slice's end."""
+def with_slices(
+    lines: DataFrame, size: timedelta = MINUTE, wait: timedelta = SLICE_WAIT
+) -> DataFrame:
+    """Add ``slice_start``, and ``is_late`` if a line arrived over ``wait`` after its slice."""
     return lines.withColumn("slice_start", floor_time("ts", size)).withColumn(
         "is_late", F.col("arrived_at") > F.col("slice_start") + (size + wait)
     )
@@ -81,7 +83,7 @@ def archive_log_slices(
     size: timedelta = MINUTE,
     wait: timedelta = SLICE_WAIT,
 ) -> StreamingQuery:
-    """Archive each line with a matching tag once, by day and slice. Late lines are flagged and kept."""
+    """Archive each line with a matching tag once, by day and slice, flagging the late ones."""
     routed = drop_redeliveries(lines.where(tag_matches("log_tag", match)), LINE_ID)
     records = with_slices(routed, size, wait).withColumns(
         {"archive_day": F.col("slice_start").cast("date"), "slice": file_stamp("slice_start")}
@@ -89,7 +91,9 @@ def archive_log_slices(
     return archive_stream(records, path, ["archive_day", "slice"], run)
 
 
-def ingest_lines(lines: DataFrame, outputs: Sequence[StoredTable], run: StreamRun) -> StreamingQuery:
+def ingest_lines(
+    lines: DataFrame, outputs: Sequence[StoredTable], run: StreamRun
+) -> StreamingQuery:
     """Deliver each line once to every output, as ``log_file, line_no, message, ingested_at``.
 
     Each output remembers the batches it has, so a stop between two of them only makes the replay

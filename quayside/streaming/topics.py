@@ -46,7 +46,9 @@ def read_topic(spark: SparkSession, source: str, topic: str | None = None) -> Da
         return messages if topic is None else messages.where(F.col("topic") == topic)
     options = {"subscribePattern": ".*"} if topic is None else {"subscribe": topic}
     options["kafka.bootstrap.servers"] = source.removeprefix("kafka://")
-    return broker_messages(spark.readStream.load(format="kafka", startingOffsets="earliest", **options))
+    return broker_messages(
+        spark.readStream.load(format="kafka", startingOffsets="earliest", **options)
+    )
 
 
 def broker_messages(records: DataFrame) -> DataFrame:
@@ -61,6 +63,8 @@ def broker_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def route_topic(topic: ColumnOrName, pattern: str = _THREE_PART_TOPIC, replacement: str = "$3") -> Column:
+def route_topic(
+    topic: ColumnOrName, pattern: str = _THREE_PART_TOPIC, replacement: str = "$3"
+) -> Column:
     """Rename topics that match ``pattern`` as a whole, by default to their table's name."""
     return F.regexp_replace(topic, rf"\A(?:{pattern})\z", replacement)

@@ -19,7 +19,13 @@ from quayside.operators.joins import union_by_name
 from quayside.storage.location import Location
 from quayside.storage.task_files import COPY_BUFFER_BYTES, open_store, path_below
 from quayside.transfer.manifests import compare_manifests, directory_sizes
-from quayside.transfer.trees import TreeWriter, checksum_files, list_files, spread_by_size, write_tree
+from quayside.transfer.trees import (
+    TreeWriter,
+    checksum_files,
+    list_files,
+    spread_by_size,
+    write_tree,
+)
 
 
 def copy_files(
@@ -51,7 +57,11 @@ def migrate_files(spark: SparkSession, route: Mapping[str, str]) -> DataFrame:
     for name, target in hops:
         _copy_listed(expected, source, target, update=True)
         arrived = list_files(spark, target)
-        fault = compare_manifests(expected, arrived).where(~F.col("verdict").isin("same", "extra")).first()
+        fault = (
+            compare_manifests(expected, arrived)
+            .where(~F.col("verdict").isin("same", "extra"))
+            .first()
+        )
         if fault:
             raise VerificationError(f"{fault.relative_path} in {name}: {fault.verdict}")
         found.append(arrived.withColumn("location", F.lit(name)))
@@ -83,10 +93,12 @@ def _copy_listed(wanted: DataFrame, source: str, target: str, update: bool) -> D
         store, base = open_store(origin)
         for file in files:
             path, block = file["relative_path"], min(COPY_BUFFER_BYTES, file["size_bytes"] + 1)
-            with store.open_input_file(path_below(base, path)) as data, writer.new_file(path) as copy:
-                shutil.copyfileobj(data, copy, block)
+            original = store.open_input_file(path_below(base, path))
+            with original, writer.new_file(path) as copy:
+                shutil.copyfileobj(original, copy, block)
 
-    write_tree(spread_by_size(plan.where(F.col("outcome").isin("copied", "replaced"))), target, copy_all)
+    pending = plan.where(F.col("outcome").isin("copied", "replaced"))
+    write_tree(spread_by_size(pending), target, copy_all)
     return plan.select("relative_path", "outcome")
 
 

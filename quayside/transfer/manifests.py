@@ -64,7 +64,9 @@ def compare_manifests(source: DataFrame, target: DataFrame, by_content: bool = F
     def side(manifest: DataFrame, name: str) -> DataFrame:
         checksum = F.col("sha256") if by_content else F.lit("")
         return manifest.select(
-            "relative_path", F.col("size_bytes").alias(f"{name}_bytes"), checksum.alias(f"{name}_hash")
+            "relative_path",
+            F.col("size_bytes").alias(f"{name}_bytes"),
+            checksum.alias(f"{name}_hash"),
         )
 
     verdict = (

@@ -30,7 +30,9 @@ _OPEN_COST_BYTES = 1 << 20
 _BYTES_PER_BATCH = 32 << 20
 
 
-def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
     """A manifest of every file under ``root``: ``relative_path, size_bytes, modified_at``.
 
     A task walks its folders until it has seen ``entries_per_task`` entries and hands back the
@@ -44,7 +46,9 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_P
         waiting = deque(path for batch in batches for path in batch["relative_path"].to_pylist())
         assigned, seen, found = len(waiting), 0, []
         while waiting and (assigned > 0 or seen < entries_per_task):
-            folder = fs.FileSelector(f"{base}/{waiting.popleft()}".rstrip("/"), allow_not_found=True)
+            folder = fs.FileSelector(
+                f"{base}/{waiting.popleft()}".rstrip("/"), allow_not_found=True
+            )
             assigned -= 1
             for entry in store.get_file_info(folder):
                 seen += 1
@@ -72,7 +76,11 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_P
 
 
 def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
-    types = {"relative_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+    types = {
+        "relative_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us"),
+    }
     return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(types)))
 
 
@@ -83,8 +91,8 @@ def spread_by_size(manifest: DataFrame) -> DataFrame:
     return manifest.repartition(max(slots, work // _BYTES_PER_TASK), "relative_path")
 
 
-def read_files(spark: SparkSession, root: str, manifest: DataFrame | None = None) -> DataFrame:
-    """The file table of a tree, or of the files in ``manifest``, with paths relative to ``root``."""
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """The file table of a tree, with paths relative to ``root``."""
     location = str(Location(spark, root))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +108,7 @@ def read_files(spark: SparkSession, root: str, manifest: DataFrame | None = None
                     yield loaded.append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    listed = spread_by_size(list_files(spark, root) if manifest is None else manifest)
+    listed = spread_by_size(list_files(spark, root))
     return listed.select(F.col("relative_path").alias("file_path"), "modified_at").mapInArrow(
         load, "file_path string, modified_at timestamp_ntz, file_bytes binary"
     )

@@ -14,14 +14,45 @@ import pyarrow.parquet as pq
 
 from tests.support import at
 
-TEXTS = ["", " ", "NaN", "null", "007", "-0", "a/b", "a.b.c", "%_*", "=", "'", '"', "\\", '\\"', "#", ","]
-TEXTS += ["\t", "\r", "\n", "x\r\ny", "\x01", "\x0b7\x0c", "\N{NO-BREAK SPACE}7", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+TEXTS = [
+    "",
+    " ",
+    "NaN",
+    "null",
+    "007",
+    "-0",
+    "a/b",
+    "a.b.c",
+    "%_*",
+    "=",
+    "'",
+    '"',
+    "\\",
+    '\\"',
+    "#",
+    ",",
+]
+TEXTS += [
+    "\t",
+    "\r",
+    "\n",
+    "x\r\ny",
+    "\x01",
+    "\x0b7\x0c",
+    "\N{NO-BREAK SPACE}7",
+    "\N{GRINNING FACE}",
+    "\N{FULLWIDTH TILDE}",
+]
 TEXTS += ["rank_list-", "log.", "ku bel ku", "9" * 25, "x" * 150]
 AWKWARD = {
     pa.string(): TEXTS,
     pa.float64(): [math.nan, math.inf, -math.inf, 0.125, 2.675, -0.001],
     pa.int32(): [0, -1, 2**31 - 1, -(2**31)],
-    pa.timestamp("us"): [at("1969-12-31 23:59:58.5"), at("2023-03-12 02:30"), at("2023-11-05 01:30:00.999999")],
+    pa.timestamp("us"): [
+        at("1969-12-31 23:59:58.5"),
+        at("2023-03-12 02:30"),
+        at("2023-11-05 01:30:00.999999"),
+    ],
 }
 # By table: the columns that are left alone, and those that are never null.
 PROTECTED = {
@@ -65,5 +96,7 @@ def _spoil(value, data_type: pa.DataType, nullable: bool, draw: random.Random, s
     if isinstance(value, list):
         return [_spoil(item, data_type.value_type, True, draw, share / 2) for item in value]
     if isinstance(value, dict):
-        return {part.name: _spoil(value[part.name], part.type, True, draw, share) for part in data_type}
+        return {
+            part.name: _spoil(value[part.name], part.type, True, draw, share) for part in data_type
+        }
     return value

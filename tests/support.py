@@ -108,7 +108,9 @@ def assert_no_bottleneck(rows: DataFrame) -> None:
 
 
 def _columns(rows: pa.Table) -> list[tuple]:
-    return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in rows.schema]
+    return [
+        (field.name, str(getattr(field.type, "value_type", field.type))) for field in rows.schema
+    ]
 
 
 def _frozen(value):

@@ -7,7 +7,12 @@ import re
 import pytest
 
 from quayside.documents import export, loading
-from quayside.documents.collections import CollectionFamily, copy_collection, count_documents, open_collection
+from quayside.documents.collections import (
+    CollectionFamily,
+    copy_collection,
+    count_documents,
+    open_collection,
+)
 from quayside.documents.mapping import ACCOUNTS, PRODUCTS, Field, Mapping, apply_mapping
 from quayside.documents.snapshots import SnapshotRepository
 from quayside.errors import VerificationError
@@ -24,37 +29,75 @@ def bulk(index_name, *pairs) -> str:
 
 
 def test_prices_are_numbers_or_digits_within_32_bits(spark):
-    valid = {"12.9": 12, "-3.7": -3, "1e2": 100, '"007"': 7, "2147483647.9": 2**31 - 1, "null": None}
+    valid = {
+        "12.9": 12,
+        "-3.7": -3,
+        "1e2": 100,
+        '"007"': 7,
+        "2147483647.9": 2**31 - 1,
+        "null": None,
+    }
     invalid = ['"-1"', '"1.5"', '""', '" 1"', "true", "[1]", "2147483648", '"2147483648"', "1e400"]
-    rows = table(spark, [(p, f'{{"Price":{p}}}') for p in [*valid, *invalid]], "given string, source_json string")
+    rows = table(
+        spark,
+        [(p, f'{{"Price":{p}}}') for p in [*valid, *invalid]],
+        "given string, source_json string",
+    )
     mapped = apply_mapping(rows, PRODUCTS).select("given", "price", "problem")
     expected = [(given, price, None) for given, price in valid.items()]
-    assert_rows(mapped, expected + [(given, None, "Price is not a valid integer") for given in invalid])
+    assert_rows(
+        mapped, expected + [(given, None, "Price is not a valid integer") for given in invalid]
+    )
 
 
 def test_time_fields(spark):
     mapping = Mapping("log", [Field("@timestamp", "logged_at", "time")])
-    rows = table(spark, [(json.dumps({"@timestamp": t}),) for t in ("2024-03-10 02:30:00", "2024-03-10")], "source_json string")
+    rows = table(
+        spark,
+        [(json.dumps({"@timestamp": t}),) for t in ("2024-03-10 02:30:00", "2024-03-10")],
+        "source_json string",
+    )
     expected = [(at("2024-03-10 02:30"), None), (None, "@timestamp is not a valid time")]
     assert_rows(apply_mapping(rows, mapping).select("logged_at", "problem"), expected)
 
 
 def test_undeclared_fields_are_kept(spark):
-    source = '{"Name":"n","Password":"made-up","x":1,"x":"two","gone":1,"gone":null,"y": {"b": [1, "é"], "a": 1.0}}'
-    ((extra,),) = tuples(apply_mapping(table(spark, [(source,)], "source_json string"), ACCOUNTS).select("extra_fields"))
+    source = (
+        '{"Name":"n","Password":"made-up","x":1,"x":"two","gone":1,"gone":null,'
+        '"y": {"b": [1, "é"], "a": 1.0}}'
+    )
+    ((extra,),) = tuples(
+        apply_mapping(table(spark, [(source,)], "source_json string"), ACCOUNTS).select(
+            "extra_fields"
+        )
+    )
     assert dict(extra) == {"x": '"two"', "y": '{"b":[1,"é"],"a":1.0}'}
 
 
 def test_bulk_load_takes_the_last_accepted_document_and_can_be_repeated(spark, tmp_path):
     contents = {
-        "9.bulk": bulk("master_product", ("a", '{"Name":"third"}'), ("a", '{"Price":"free"}'), ("a", '{"Name":')),
-        "10.bulk": bulk("master_product", ("a", '{"Name":"first","Price":1}'), ("b", "{}"), ("b", '{"Price":2}'), (5, "{}")),
+        "9.bulk": bulk(
+            "master_product",
+            ("a", '{"Name":"third"}'),
+            ("a", '{"Price":"free"}'),
+            ("a", '{"Name":'),
+        ),
+        "10.bulk": bulk(
+            "master_product",
+            ("a", '{"Name":"first","Price":1}'),
+            ("b", "{}"),
+            ("b", '{"Price":2}'),
+            (5, "{}"),
+        ),
         "other.bulk": bulk("user_account", ("a", "{}")),
     }
     products = open_collection(spark, f"{tmp_path}/products")
     for _ in range(2):
         loading.load_bulk(file_table(spark, contents), PRODUCTS, products, f"{tmp_path}/rejects")
-        assert_rows(products.read().select("doc_id", "product_name", "price"), [("a", "third", None), ("b", None, 2)])
+        assert_rows(
+            products.read().select("doc_id", "product_name", "price"),
+            [("a", "third", None), ("b", None, 2)],
+        )
     assert_rows(
         spark.read.parquet(f"{tmp_path}/rejects").select("file_path", "pair_no", "problem"),
         [
@@ -67,14 +110,23 @@ def test_bulk_load_takes_the_last_accepted_document_and_can_be_repeated(spark, t
 
 
 def test_csv_documents_keep_repeats_and_their_ids(spark, tmp_path):
-    contents = {"a": "text,who\n비누,x\n\n비누,x\n".encode("euc-kr"), "b": "who\ny", "bad": b"who\n\xff", "none": ""}
-    stored, chats = file_table(spark, contents, {"a": "EUC-KR"}), open_collection(spark, f"{tmp_path}/chats")
+    contents = {
+        "a": "text,who\n비누,x\n\n비누,x\n".encode("euc-kr"),
+        "b": "who\ny",
+        "bad": b"who\n\xff",
+        "none": "",
+    }
+    stored, chats = file_table(spark, contents, {"a": "EUC-KR"}), open_collection(
+        spark, f"{tmp_path}/chats"
+    )
     runs = []
     for _ in range(2):
         loading.load_csv_documents(stored, ["who", "text"], chats, f"{tmp_path}/report")
         runs.append(tuples(chats.read()))
     assert_rows(*runs)
-    assert_rows([row[1:] for row in runs[0]], [("a", "x", "비누"), ("a", "x", "비누"), ("b", "y", None)])
+    assert_rows(
+        [row[1:] for row in runs[0]], [("a", "x", "비누"), ("a", "x", "비누"), ("b", "y", None)]
+    )
     report = spark.read.parquet(f"{tmp_path}/report")
     assert_rows(report, [("a", 2, False), ("b", 1, False), ("bad", None, True), ("none", 0, False)])
 
@@ -83,16 +135,32 @@ def test_a_load_that_stores_too_few_documents_fails(spark, tmp_path):
     records = table(spark, [("f", 1)], "file_path string, record_no int")
     counts = table(spark, [("f", 2)], "file_path string, record_count int")
     with pytest.raises(VerificationError, match="2 records read, 1 stored"):
-        loading.load_documents(records, counts, open_collection(spark, f"{tmp_path}/c"), f"{tmp_path}/report")
+        loading.load_documents(
+            records, counts, open_collection(spark, f"{tmp_path}/c"), f"{tmp_path}/report"
+        )
 
 
 def test_exports_and_dumps_load_again(spark, tmp_path):
     rows = [
-        ("", "i", ' a,"b"\\\r\n', ["", None, "x", "x", '"'], at("1901-02-03 04:05:06.000007"), math.nan),
+        (
+            "",
+            "i",
+            ' a,"b"\\\r\n',
+            ["", None, "x", "x", '"'],
+            at("1901-02-03 04:05:06.000007"),
+            math.nan,
+        ),
         ("doc_id", "", "index_name", [], at("2024-03-10 02:30"), -math.inf),
         ("c", "i", None, None, None, 0.1 + 0.2),
     ]
-    films = table(spark, rows, "doc_id string, index_name string, plot string, cast array<string>, day timestamp_ntz, x double")
+    films = (
+        table(
+            spark,
+            rows,
+            "doc_id string, index_name string, plot string, "
+            "cast array<string>, day timestamp_ntz, x double",
+        )
+    )
     export.export_collection(films, f"{tmp_path}/csv")
     empty_as_null = [(doc_id, name or None, *rest) for doc_id, name, *rest in rows]
     assert_rows(export.read_export(spark, f"{tmp_path}/csv", films.schema), empty_as_null)
@@ -104,7 +172,10 @@ def test_copy_collection_is_repeatable_and_checked(spark, tmp_path, monkeypatch)
     source = table(spark, [("a", None), ("b", 2)], "doc_id string, n int")
     target = open_collection(spark, tmp_path)
     target.append(table(spark, [("a", 1), ("c", 3)], "doc_id string, n int"))
-    assert_rows(copy_collection(source, target), [("a", None, "replaced"), ("b", 2, "added"), ("c", 3, "kept")])
+    assert_rows(
+        copy_collection(source, target),
+        [("a", None, "replaced"), ("b", 2, "added"), ("c", 3, "kept")],
+    )
     assert_rows(copy_collection(source, target).drop("outcome"), [("a", None), ("b", 2), ("c", 3)])
 
     monkeypatch.setattr(target, "append", lambda _: None)
@@ -121,9 +192,19 @@ def test_empty_collections_are_counted(spark):
 def test_an_alias_follows_new_collections_and_opens_no_others(spark, tmp_path):
     family = CollectionFamily(spark, tmp_path)
     family.add_alias("test_days", "day_")
-    family.put(table(spark, [("1", "day_1"), ("2", "dayX1"), ("3", "Day_1"), ("4", "")], "doc_id string, index_name string"))
-    assert re.search(r"PartitionFilters: \[[^]]*StartsWith\(collection", physical_plan(spark.table("test_days")))
-    family.put(table(spark, [("new", "day_/한", "5")], "added string, index_name string, doc_id string"))
+    family.put(
+        table(
+            spark,
+            [("1", "day_1"), ("2", "dayX1"), ("3", "Day_1"), ("4", "")],
+            "doc_id string, index_name string",
+        )
+    )
+    assert re.search(
+        r"PartitionFilters: \[[^]]*StartsWith\(collection", physical_plan(spark.table("test_days"))
+    )
+    family.put(
+        table(spark, [("new", "day_/한", "5")], "added string, index_name string, doc_id string")
+    )
     assert_rows(spark.table("test_days"), [("1", "day_1", None), ("5", "day_/한", "new")])
     assert family.read().count() == 5
 
@@ -136,13 +217,23 @@ def test_snapshots_write_only_what_changed_and_stay_restorable(spark, tmp_path):
         ("4", "", None, None, NOON),
         ("5", "removed", "x", "y", NOON),
     ]
-    second = [*first[1::-1], ("3", "Shifted", None, "x", NOON), ("4", "", "", None, NOON), ("6", "unasked", "x", "y", NOON)]
+    second = [
+        *first[1::-1],
+        ("3", "Shifted", None, "x", NOON),
+        ("4", "", "", None, NOON),
+        ("6", "unasked", "x", "y", NOON),
+    ]
     SnapshotRepository(spark, f"{tmp_path}/repository").take("one", table(spark, first, ENTRY))
     repository = SnapshotRepository(spark, f"{tmp_path}/repository")
     repository.take("two", table(spark, second, ENTRY), ["same", "Shifted", "", "removed"])
 
-    listed = repository.listing().where("snapshot_name = 'two' AND state = 'SUCCESS' AND started_at <= ended_at")
-    assert_rows(listed.select("index_name", "doc_count", "is_written"), [("same", 2, False), ("Shifted", 1, True), ("", 1, True)])
+    listed = repository.listing().where(
+        "snapshot_name = 'two' AND state = 'SUCCESS' AND started_at <= ended_at"
+    )
+    assert_rows(
+        listed.select("index_name", "doc_count", "is_written"),
+        [("same", 2, False), ("Shifted", 1, True), ("", 1, True)],
+    )
     assert len(list(tmp_path.rglob("collection=same"))) == 1
 
     def restored(name, collections=None):
@@ -159,7 +250,9 @@ def test_snapshots_write_only_what_changed_and_stay_restorable(spark, tmp_path):
 
 
 def test_a_stopped_snapshot_is_not_listed(spark, tmp_path, monkeypatch):
-    repository, entries = SnapshotRepository(spark, tmp_path), table(spark, [("1", "c", "x", "y", NOON)], ENTRY)
+    repository, entries = SnapshotRepository(spark, tmp_path), table(
+        spark, [("1", "c", "x", "y", NOON)], ENTRY
+    )
 
     def lose_connection(*_):
         raise ConnectionError
@@ -182,8 +275,15 @@ def test_a_restore_checks_its_counts(spark, tmp_path):
 
 
 def test_the_policy_takes_each_collection_once(spark, tmp_path):
-    times = {"1": ("day-1", "01 12:00"), "2": ("day-1", "02 12:00"), "3": ("day-2", "01 12:01"), "4": ("other", "01 00:00")}
-    entries = table(spark, [(n, name, "x", "y", at(f"2024-01-{t}")) for n, (name, t) in times.items()], ENTRY)
+    times = {
+        "1": ("day-1", "01 12:00"),
+        "2": ("day-1", "02 12:00"),
+        "3": ("day-2", "01 12:01"),
+        "4": ("other", "01 00:00"),
+    }
+    entries = table(
+        spark, [(n, name, "x", "y", at(f"2024-01-{t}")) for n, (name, t) in times.items()], ENTRY
+    )
     runs = [at("2024-01-01"), at("2024-01-02 12:00"), at("2024-01-02 12:00"), at("2024-01-09")]
     for now in runs:
         SnapshotRepository(spark, tmp_path).take_due(entries, "logged_at", "day-", now)

@@ -12,12 +12,22 @@ HEADER = "CustomerID,Gender,Age,Annual Income (k$),Spending Score (1-100)\n"
 
 
 def test_customer_join_appends_or_overwrites(spark, tmp_path):
-    profiles = make_tree(tmp_path / "profiles", {"1.csv": "customerid,gender\n10,old\n9,F\n,nobody\n", "2.csv": "customerid,gender\n10,\nx,M\n"})
-    spending = make_tree(tmp_path / "spending", {"1.csv": 'CustomerID,score\n10,1\n10,1\n09,2\n9," 3\n"\nx,4\n,5\n'})
+    profiles = make_tree(
+        tmp_path / "profiles",
+        {
+            "1.csv": "customerid,gender\n10,old\n9,F\n,nobody\n",
+            "2.csv": "customerid,gender\n10,\nx,M\n",
+        },
+    )
+    spending = make_tree(
+        tmp_path / "spending", {"1.csv": 'CustomerID,score\n10,1\n10,1\n09,2\n9," 3\n"\nx,4\n,5\n'}
+    )
 
     def run(mode):
         paths = {name: f"{tmp_path}/{name}" for name in ("items_path", "export_path", "output")}
-        return customers.customer_join_etl(spark, profiles, spending, table="test_joined", mode=mode, single_file=True, **paths)
+        return customers.customer_join_etl(
+            spark, profiles, spending, table="test_joined", mode=mode, single_file=True, **paths
+        )
 
     expected = [(None, "M", "4"), (9, "F", " 3\n"), (10, None, "1"), (10, None, "1")]
     assert_rows(run("append"), expected)
@@ -25,11 +35,16 @@ def test_customer_join_appends_or_overwrites(spark, tmp_path):
     assert_rows(run("overwrite"), expected)
     (published,) = (tmp_path / "output").glob("*.csv")
     assert published.read_text() == 'customerid,gender,score\n,M,4\n9,F," 3\n"\n10,,1\n10,,1\n'
-    assert any(b'{"customerid":"10"}' in content for content in tree_contents(tmp_path / "items_path").values())
+    assert any(
+        b'{"customerid":"10"}' in content
+        for content in tree_contents(tmp_path / "items_path").values()
+    )
 
 
 def test_clean_sort_keeps_every_row_and_replaces_its_output(spark, tmp_path):
-    source = make_tree(tmp_path / "in", {"a.csv": HEADER + "1, f ,4 2,3.7,10\n,,,,\n2,M,x,1e2,9\n2,M,x,1e2,9\n"})
+    source = make_tree(
+        tmp_path / "in", {"a.csv": HEADER + "1, f ,4 2,3.7,10\n,,,,\n2,M,x,1e2,9\n2,M,x,1e2,9\n"}
+    )
     for _ in range(2):
         customers.clean_sort_etl(spark, source, f"{tmp_path}/out.csv", "test_raw")
     assert (tmp_path / "out.csv").read_text() == HEADER + ",,,,\n2,M,,,9\n2,M,,,9\n1, f ,42,3,10\n"
@@ -37,9 +52,17 @@ def test_clean_sort_keeps_every_row_and_replaces_its_output(spark, tmp_path):
 
 def test_clean_parquet_keeps_malformed_records(spark, tmp_path):
     records = ' 1 ," a\\"\nb ",4 2,3.7,10\n01,"a\\"\nb",42,3,10,surplus\n2," "\n3,M,1,1,9\n'
-    customers.clean_parquet_etl(spark, make_tree(tmp_path / "in", {"a.csv": HEADER + records}), f"{tmp_path}/out")
+    customers.clean_parquet_etl(
+        spark, make_tree(tmp_path / "in", {"a.csv": HEADER + records}), f"{tmp_path}/out"
+    )
     written = pq.read_table(tmp_path / "out")
-    assert written.column_names == ["CustomerID", "Gender", "Age", "Annual_Income", "Spending_Score"]
+    assert written.column_names == [
+        "CustomerID",
+        "Gender",
+        "Age",
+        "Annual_Income",
+        "Spending_Score",
+    ]
     assert [tuple(row.values()) for row in written.to_pylist()] == [
         (2, None, None, None, None),
         (3, "M", 1, 1, 9),
@@ -48,44 +71,82 @@ def test_clean_parquet_keeps_malformed_records(spark, tmp_path):
 
 
 def test_external_table_with_the_header_as_a_line_or_as_a_row(spark, tmp_path):
-    source = make_tree(tmp_path / "in", {"a.csv": HEADER + "007,\u3000F,,-01,100\n7,F, ,-01,0100\n", "b.csv": HEADER + "00,f,4 2,3.70,9\n"})
+    source = make_tree(
+        tmp_path / "in",
+        {
+            "a.csv": HEADER + "007,\u3000F,,-01,100\n7,F, ,-01,0100\n",
+            "b.csv": HEADER + "00,f,4 2,3.70,9\n",
+        },
+    )
     expected = [("0", "f", "4 2", "3.70", "9"), ("7", "F", "NaN", "-01", "100")]
     outputs = f"{tmp_path}/csv", f"{tmp_path}/parquet"
     assert_rows(customers.external_table_etl(spark, source, *outputs, "test_in_place"), expected)
     assert_rows(customers.tidy_table(spark.read.csv(source), *outputs, "Spending_Score"), expected)
-    lines = [line for file in sorted((tmp_path / "csv").glob("*.csv")) for line in file.read_text().splitlines()[1:]]
+    lines = [
+        line
+        for file in sorted((tmp_path / "csv").glob("*.csv"))
+        for line in file.read_text().splitlines()[1:]
+    ]
     assert lines == ["0,f,4 2,3.70,9", "7,F,NaN,-01,100", "7,F,NaN,-01,100"]
 
 
 def test_keyed_sort_sets_rejected_rows_aside(spark, tmp_path):
-    source = make_tree(tmp_path / "in", {"a.csv": HEADER + "1,F,20,5,50\n01,,, +6 ,10\n1,M,3.7,1,1\n,F,1,1,1\n2,M, ,1,1\n3,M,1,1,9\n"})
+    source = make_tree(
+        tmp_path / "in",
+        {
+            "a.csv": HEADER
+            + "1,F,20,5,50\n01,,, +6 ,10\n1,M,3.7,1,1\n,F,1,1,1\n2,M, ,1,1\n3,M,1,1,9\n"
+        },
+    )
     for _ in range(2):
         customers.keyed_sort_etl(
-            spark, source, items_path=f"{tmp_path}/items", rejects_path=f"{tmp_path}/rejects", output_file=f"{tmp_path}/out.csv"
+            spark,
+            source,
+            items_path=f"{tmp_path}/items",
+            rejects_path=f"{tmp_path}/rejects",
+            output_file=f"{tmp_path}/out.csv",
         )
     assert (tmp_path / "out.csv").read_text() == HEADER + "3,M,1,1,9\n1,,,6,10\n"
     assert spark.read.csv(f"{tmp_path}/rejects", header=True).count() == 3
 
 
 def test_merging_folders_reports_what_it_left_out(spark, tmp_path):
-    east = make_tree(tmp_path / "east", {"1.csv": "a,b\r\n1, x\r\n\r\n2\r\n", "swapped.csv": "b,a\n1,2\n", "_DONE": ""})
+    east = make_tree(
+        tmp_path / "east",
+        {"1.csv": "a,b\r\n1, x\r\n\r\n2\r\n", "swapped.csv": "b,a\n1,2\n", "_DONE": ""},
+    )
     west = make_tree(tmp_path / "west", {"old/1.csv": '"a",b\n1, x,surplus', "empty.csv": ""})
-    merged = text_files.merge_csv_folders(spark, [east, west], ["a", "b"], f"{tmp_path}/all.csv", f"{tmp_path}/reports")
+    merged = text_files.merge_csv_folders(
+        spark, [east, west], ["a", "b"], f"{tmp_path}/all.csv", f"{tmp_path}/reports"
+    )
     assert_rows(merged, [("1", " x"), ("1", " x"), ("2", None)])
     assert (tmp_path / "all.csv").read_text().count("a,b") == 1
-    assert_rows(spark.read.parquet(f"{tmp_path}/reports/left_out"), [(f"{east}/swapped.csv", ["b", "a"]), (f"{west}/empty.csv", None)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/reports/folders"), [(east, 2, 1), (west, 1, 0), (f"{west}/old", 1, 1)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/reports/left_out"),
+        [(f"{east}/swapped.csv", ["b", "a"]), (f"{west}/empty.csv", None)],
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/reports/folders"),
+        [(east, 2, 1), (west, 1, 0), (f"{west}/old", 1, 1)],
+    )
 
 
 def test_drop_lines(spark, tmp_path):
     notes = {"a/1.txt": "Test\r\nlatest\n\nkept\r\r\ntesting", "2.txt": "test\n", "3.txt": "no end"}
     text_files.drop_lines(file_table(spark, notes), "test", f"{tmp_path}/out")
-    assert tree_contents(tmp_path / "out") == {"a/1.txt": b"Test\r\n\nkept\r\r\n", "2.txt": b"", "3.txt": b"no end"}
+    assert tree_contents(tmp_path / "out") == {
+        "a/1.txt": b"Test\r\n\nkept\r\r\n",
+        "2.txt": b"",
+        "3.txt": b"no end",
+    }
 
 
 def test_importing_connections_twice(spark, tmp_path):
     # The password is made up for the test.
-    current = {"db": {"host": "old", "port": 1, "password": "made-up"}, "DB": {"host": "", "port": "2"}}
+    current = {
+        "db": {"host": "old", "port": 1, "password": "made-up"},
+        "DB": {"host": "", "port": "2"},
+    }
     contents = {
         "c/dev/current.json": json.dumps(current),
         "c/dev/import.json": '{"db": {"host": "first"}, "db": {"host": "new"}, "web": {}}',
@@ -100,7 +161,9 @@ def test_importing_connections_twice(spark, tmp_path):
         ("prod", "DB", "kept", "", None),
     ]
     for _ in range(2):
-        merged = workflows.import_connections(file_table(spark, contents), "c", f"{tmp_path}/store", f"{tmp_path}/report")
+        merged = workflows.import_connections(
+            file_table(spark, contents), "c", f"{tmp_path}/store", f"{tmp_path}/report"
+        )
         assert_rows(merged.select("env", "conn_id", "outcome", "host", "port"), expected)
     assert "password" not in merged.columns
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), [("c/prod/import.json",)])
@@ -112,16 +175,40 @@ def reply(output: str) -> bytes:
 
 def test_the_latest_listing_of_a_run_wins(spark):
     def listing(*runs):
-        return reply(json.dumps([{"dag_id": dag, "run_id": "r", "state": state, "execution_date": date} for dag, state, date in runs]))
+        return reply(
+            json.dumps(
+                [
+                    {"dag_id": dag, "run_id": "r", "state": state, "execution_date": date}
+                    for dag, state, date in runs
+                ]
+            )
+        )
 
     rows = [
-        ("z", at("2024-01-01"), None, listing(("load", "queued", ""), ("sync", "failed", "2024-01-01T09:00:00.5+09:00"))),
+        (
+            "z",
+            at("2024-01-01"),
+            None,
+            listing(("load", "queued", ""), ("sync", "failed", "2024-01-01T09:00:00.5+09:00")),
+        ),
         ("a", at("2024-01-02"), None, listing(("load", "running", ""))),
-        ("b", at("2024-01-02"), None, listing(("load", "running", ""), ("load", "success", "soon"), (None, "x", ""))),
+        (
+            "b",
+            at("2024-01-02"),
+            None,
+            listing(("load", "running", ""), ("load", "success", "soon"), (None, "x", "")),
+        ),
         ("c", at("2024-01-03"), None, reply("error")),
     ]
     listings = table(spark, rows, FILE_TABLE)
-    load, sync = ("load", "r", "success", None, None, None), ("sync", "r", "failed", at("2024-01-01 00:00:00.5"), None, None)
+    load, sync = ("load", "r", "success", None, None, None), (
+        "sync",
+        "r",
+        "failed",
+        at("2024-01-01 00:00:00.5"),
+        None,
+        None,
+    )
     assert_rows(workflows.run_history(listings), [load, sync])
     assert_rows(workflows.run_history(listings, workflow="load"), [load])
     assert_rows(workflows.run_history(listings, at=sync[3]), [sync])
@@ -129,7 +216,12 @@ def test_the_latest_listing_of_a_run_wins(spark):
 
 def test_decoding_replies(spark):
     dated = "at 2024-1-5 24:0:0+00:00 or 2024-1-5 7:3:2+09:00\nsuccess\n"
-    replies = {"dated": reply(dated), "short": reply("ok"), "unpadded": '{"stdout":"YQ"}', "cut": '{"stdout":"YQ=="'}
+    replies = {
+        "dated": reply(dated),
+        "short": reply("ok"),
+        "unpadded": '{"stdout":"YQ"}',
+        "cut": '{"stdout":"YQ=="',
+    }
     assert_rows(
         workflows.decode_run_output(file_table(spark, replies)),
         [

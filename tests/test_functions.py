@@ -39,39 +39,93 @@ def test_lines_end_at_lf_or_crlf_only(spark):
 
 
 def test_words_are_ascii_runs_after_lower_casing(spark):
-    expected = {'{"EVENT_TIME":17}': ["event_time", "17"], "caféX 한": ["caf", "x"], "\u212a1": ["k1"]}
+    expected = {
+        '{"EVENT_TIME":17}': ["event_time", "17"],
+        "caféX 한": ["caf", "x"],
+        "\u212a1": ["k1"],
+    }
     check(spark, text.ascii_words, expected)
 
 
 def test_only_padded_standard_base64_is_decoded(spark):
-    expected = {"7ZWc": "한", "": "", "YQ==": "a", "/w==": "\ufffd", "YQ": None, "YQ==\n": None, "_w==": None}
+    expected = {
+        "7ZWc": "한",
+        "": "",
+        "YQ==": "a",
+        "/w==": "\ufffd",
+        "YQ": None,
+        "YQ==\n": None,
+        "_w==": None,
+    }
     check(spark, text.decode_base64, expected)
     assert evaluate(spark, text.decode_base64, ["YWFh" * 200_000]) == ["a" * 600_000]
 
 
 def test_requests_and_addresses_are_split(spark):
-    check(spark, lambda q: text.split_request(q)["user"], {"a/b/c": "b", "a/": "", "a": None, "": None})
+    check(
+        spark,
+        lambda q: text.split_request(q)["user"],
+        {"a/b/c": "b", "a/": "", "a": None, "": None},
+    )
     check(spark, lambda q: text.split_request(q)["words"], {"/b": "", "a": "a", "": "", None: None})
-    expected = {"mi.na@x.example": "na mi", "A.B.C@x": "B A", "solo@x.y": "solo", "a.b": "b a", "a.@x": " a", "": ""}
+    expected = {
+        "mi.na@x.example": "na mi",
+        "A.B.C@x": "B A",
+        "solo@x.y": "solo",
+        "a.b": "b a",
+        "a.@x": " a",
+        "": "",
+    }
     check(spark, text.name_from_email, expected)
 
 
 def test_truncated_integer(spark):
-    accepted = {"3.7": 3, "-3.7": -3, " +01\r\n": 1, "5.": 5, "-2147483648": -(2**31), "0" * 30 + "7": 7}
+    accepted = {
+        "3.7": 3,
+        "-3.7": -3,
+        " +01\r\n": 1,
+        "5.": 5,
+        "-2147483648": -(2**31),
+        "0" * 30 + "7": 7,
+    }
     refused = dict.fromkeys(["2147483648", "1e2", ".5", "4 2", "１２", "", "n/a", "\u00a01", None])
     check(spark, numbers.truncated_integer, accepted | refused)
 
 
 def test_exact_integer_and_leading_zeros(spark):
-    check(spark, numbers.exact_integer, {"-007": -7, "7\n": None, "+7": None, " 7": None, "9" * 19: None})
-    expected = {"007": "7", "00": "0", "0": "0", "0" + "9" * 40: "9" * 40, "-01": "-01", "01a": "01a"}
+    check(
+        spark,
+        numbers.exact_integer,
+        {"-007": -7, "7\n": None, "+7": None, " 7": None, "9" * 19: None},
+    )
+    expected = {
+        "007": "7",
+        "00": "0",
+        "0": "0",
+        "0" + "9" * 40: "9" * 40,
+        "-01": "-01",
+        "01a": "01a",
+    }
     check(spark, numbers.without_leading_zeros, expected)
 
 
 def test_fixed_point_starts_from_the_exact_binary_value(spark):
     values = [2.675, 0.125, 0.375, 0.005, 7.0, 1e23, math.inf, -math.inf, math.nan, None]
-    expected = ["2.67", "0.12", "0.38", "0.01", "7.00", "99999999999999991611392.00", "inf", "-inf", None, None]
-    assert evaluate(spark, lambda value: numbers.fixed_point(value, 2), values, "double") == expected
+    expected = [
+        "2.67",
+        "0.12",
+        "0.38",
+        "0.01",
+        "7.00",
+        "99999999999999991611392.00",
+        "inf",
+        "-inf",
+        None,
+        None,
+    ]
+    assert (
+        evaluate(spark, lambda value: numbers.fixed_point(value, 2), values, "double") == expected
+    )
     assert evaluate(spark, lambda value: numbers.fixed_point(value, 2), [None], "double") == [None]
 
 
@@ -81,8 +135,18 @@ def test_times_ignore_the_session_zone(spark):
     check(spark, lambda time: times.floor_time(time, timedelta(minutes=5)), starts, "timestamp_ntz")
     check(spark, times.file_stamp, {in_gap: "2024-03-10T02-34-56"}, "timestamp_ntz")
     check(spark, times.to_epoch_millis, {in_gap: 1710038096789, before_epoch: -1}, "timestamp_ntz")
-    check(spark, lambda time: times.day_label(time, 2), {at("2024-12-30 23:59"): "2025-01-01"}, "timestamp_ntz")
-    check(spark, times.from_epoch_millis, {1710038096789: at("2024-03-10 02:34:56.789"), 2**62: None}, "bigint")
+    check(
+        spark,
+        lambda time: times.day_label(time, 2),
+        {at("2024-12-30 23:59"): "2025-01-01"},
+        "timestamp_ntz",
+    )
+    check(
+        spark,
+        times.from_epoch_millis,
+        {1710038096789: at("2024-03-10 02:34:56.789"), 2**62: None},
+        "bigint",
+    )
 
 
 def test_iso_times_need_an_offset(spark):
@@ -104,7 +168,16 @@ def test_a_period_must_be_whole_seconds(spark):
 
 def test_only_one_complete_json_object_is_an_object(spark):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}', '{"a":1}]', "{'a':1}", '{"a":01}', '{"a":NaN}']
+    broken = [
+        '{"a":1',
+        '{"a":1} x',
+        '{"a":1}{"a":2}',
+        '{"a":1},{}',
+        '{"a":1}]',
+        "{'a':1}",
+        '{"a":01}',
+        '{"a":NaN}',
+    ]
     others = ['{"a":1,}', "[{}]", "null", '"{}"', "", " ", None]
     complete = ["{}", ' {"a": [1]}\r\n', '{"a":1,"a":2}']
     expected = dict.fromkeys(broken + others, False) | dict.fromkeys(complete, True)
@@ -115,7 +188,15 @@ def test_only_one_complete_json_object_is_an_object(spark):
     ("data_type", "expected"),
     [
         ("string", {'"x"': "x", '""': "", "1": None, "true": None, '["x"]': None, "null": None}),
-        ("bigint", {"-9223372036854775808": -(2**63), "9223372036854775808": None, '"1"': None, "1.5": None}),
+        (
+            "bigint",
+            {
+                "-9223372036854775808": -(2**63),
+                "9223372036854775808": None,
+                '"1"': None,
+                "1.5": None,
+            },
+        ),
         ("int", {"5": 5, "2147483648": None, "true": None}),
         ("double", {"1": 1.0, "1.5": 1.5, "1e2": 100.0, '"1"': None}),
         ("array<string>", {'["a",1,null]': ["a", None, None], "[]": [], '"a"': None}),
@@ -149,7 +230,10 @@ def test_tag_rules(spark):
     keys = [[], ["name"], ["expiry-date", "name", "owner"], ["old-expiry-date"], ["expiry-date"]]
     assert evaluate(spark, tags.tag_keys, values, TAGS) == keys
     assert evaluate(spark, tags.missing_tags, values[1:3], TAGS) == [["expiry-date", "owner"], []]
-    assert evaluate(spark, lambda value: tags.tag_value(value, "owner"), values[1:3], TAGS) == [None, "Kim"]
+    assert evaluate(spark, lambda value: tags.tag_value(value, "owner"), values[1:3], TAGS) == [
+        None,
+        "Kim",
+    ]
 
     def expired_at(moment):
         return evaluate(spark, lambda value: tags.is_expired(value, at(moment)), values, TAGS)
@@ -164,15 +248,37 @@ def test_path_pieces(spark):
 
 
 def test_safe_folders_are_distinct_even_without_case(spark):
-    names = ["rank_list-2024-01-10", "Rank", "rank", "_ank", "", "a/b", "a_b", "한", "글", "x" * 300, "x" * 301]
+    names = [
+        "rank_list-2024-01-10",
+        "Rank",
+        "rank",
+        "_ank",
+        "",
+        "a/b",
+        "a_b",
+        "한",
+        "글",
+        "x" * 300,
+        "x" * 301,
+    ]
     folders = evaluate(spark, paths.safe_folder, names)
     assert folders[0] == names[0]
     assert len({folder.lower() for folder in folders}) == len(names)
-    assert all(folder.isascii() and "/" not in folder and 0 < len(folder) < 200 for folder in folders)
+    assert all(
+        folder.isascii() and "/" not in folder and 0 < len(folder) < 200 for folder in folders
+    )
 
 
 def test_clean_names():
-    given_headers = ["Annual Income (k$)", "coupon_no", "매장 이름", "Days (1-30)", "days  (late)", "days_2", "DAYS"]
+    given_headers = [
+        "Annual Income (k$)",
+        "coupon_no",
+        "매장 이름",
+        "Days (1-30)",
+        "days  (late)",
+        "days_2",
+        "DAYS",
+    ]
     expected = ["Annual_Income", "coupon_no", "매장_이름", "Days", "days_2", "days_2_2", "DAYS_3"]
     assert headers.clean_names(given_headers) == expected
 

@@ -16,7 +16,11 @@ from tests.support import assert_rows, at, table, tuples
 
 
 def test_clean_cast_handles_awkward_column_names(spark):
-    rows = table(spark, [("4 2", " F", "3.7"), ("x", None, None)], "`a.b` string, Gender string, `c``d` string")
+    rows = table(
+        spark,
+        [("4 2", " F", "3.7"), ("x", None, None)],
+        "`a.b` string, Gender string, `c``d` string",
+    )
     assert_rows(projections.clean_cast(rows, keep=["gender"]), [(42, " F", 3), (None, None, None)])
 
 
@@ -29,14 +33,20 @@ def test_cast_column_gives_null_for_bad_values(spark):
 
 
 def test_coerce_digits_decides_per_column(spark):
-    rows = table(spark, [(" 007\r", "1", None, 1), ("", "-1", " ", 2)], "a string, b string, c string, d int")
+    rows = table(
+        spark, [(" 007\r", "1", None, 1), ("", "-1", " ", 2)], "a string, b string, c string, d int"
+    )
     coerced = projections.coerce_digits(rows)
     assert dict(coerced.dtypes) == {"a": "bigint", "b": "string", "c": "string", "d": "int"}
     assert_rows(coerced, [(7, "1", None, 1), (None, "-1", None, 2)])
 
 
 def test_promote_header(spark):
-    rows = table(spark, [(3, "1", None), (1, "id", "ID"), (4, "id", "ID"), (2, None, None)], "n int, a string, b string")
+    rows = table(
+        spark,
+        [(3, "1", None), (1, "id", "ID"), (4, "id", "ID"), (2, None, None)],
+        "n int, a string, b string",
+    )
     promoted = projections.promote_header(rows, order="n")
     assert promoted.columns == ["n", "id", "ID_2"]
     assert_rows(promoted, [(2, None, None), (3, "1", None)])
@@ -44,20 +54,37 @@ def test_promote_header(spark):
 
 
 def test_time_range_is_half_open(spark):
-    moments = [at("2024-01-10 12:59:59.999999"), at("2024-01-10 13:00"), at("2024-01-10 16:00"), None]
+    moments = [
+        at("2024-01-10 12:59:59.999999"),
+        at("2024-01-10 13:00"),
+        at("2024-01-10 16:00"),
+        None,
+    ]
     rows = table(spark, [(moment,) for moment in moments], "ts timestamp_ntz")
-    assert_rows(filters.time_range(rows, "ts", at("2024-01-11 01:00+09:00"), timedelta(hours=3)), [(moments[1],)])
+    assert_rows(
+        filters.time_range(rows, "ts", at("2024-01-11 01:00+09:00"), timedelta(hours=3)),
+        [(moments[1],)],
+    )
 
 
 def test_lookup_by_values_or_table(spark):
     rows = table(spark, [(1, "a"), (2, "b")], "n int, id string")
     assert_rows(filters.lookup_by_id(rows, "id", ["b", "c"]), [(2, "b")])
-    assert_rows(filters.lookup_by_id(rows, "id", table(spark, [("b",), ("b",), (None,)], "q string")), [(2, "b")])
+    assert_rows(
+        filters.lookup_by_id(rows, "id", table(spark, [("b",), ("b",), (None,)], "q string")),
+        [(2, "b")],
+    )
 
 
 def test_roles_only_add_rows_and_fields(spark):
-    rows = table(spark, [(1, 9, "x", "s"), (2, 1, "y", "s"), (3, None, "z", "s")], "id int, a int, b string, c string")
-    high, named_y = filters.Role("high", "a > 5", ["a"]), filters.Role("y", F.col("b") == "y", ["b", "a"])
+    rows = table(
+        spark,
+        [(1, 9, "x", "s"), (2, 1, "y", "s"), (3, None, "z", "s")],
+        "id int, a int, b string, c string",
+    )
+    high, named_y = filters.Role("high", "a > 5", ["a"]), filters.Role(
+        "y", F.col("b") == "y", ["b", "a"]
+    )
     assert_rows(filters.role_view(rows, [], ["id"]), [])
     assert_rows(filters.role_view(rows, [high], ["id"]), [(1, 9)])
     assert_rows(filters.role_view(rows, [high, named_y], ["id"]), [(1, 9, "x"), (2, 1, "y")])
@@ -94,7 +121,9 @@ def test_reconcile_counts_repeats_and_nulls(spark):
 
 
 def test_latest_per_key_keeps_the_winners_nulls(spark):
-    rows = table(spark, [("a", 1, "x"), ("a", 2, None), (None, 1, "y")], "k string, n int, `v.w` string")
+    rows = table(
+        spark, [("a", 1, "x"), ("a", 2, None), (None, 1, "y")], "k string, n int, `v.w` string"
+    )
     assert_rows(ranking.latest_per_key(rows, ["k"], ["n"]), [("a", 2, None), (None, 1, "y")])
 
 
@@ -111,7 +140,10 @@ def test_random_pick_is_repeatable_and_fair(spark):
     assert_rows(ranking.random_pick(rows.repartition(5), "name", 1, ["team"]), picks)
     assert all(420 < wins < 580 for wins in Counter(name for *_, name in picks).values())
     one_team = rows.where("team = 0")
-    assert {ranking.random_pick(one_team, "name", seed).first().name for seed in range(20)} == set("abcd")
+    assert (
+        {ranking.random_pick(one_team, "name", seed).first().name for seed in range(20)}
+        == set("abcd")
+    )
 
 
 def test_top_terms(spark):
@@ -124,27 +156,44 @@ def test_distinct_estimates_count_empty_text_but_not_null(spark):
     rows = table(spark, [("x", ""), ("x", "a"), ("y", "a"), ("z", None)], "day string, user string")
     expected = [("x", 2, 2), ("y", 1, 1), ("z", 1, 0), ("all", 4, 2)]
     assert_rows(aggregates.approx_distinct_with_total(rows, "day", {"users": "user"}), expected)
-    assert_rows(aggregates.approx_distinct_with_total(rows.limit(0), "day", {"users": "user"}), [("all", 0, 0)])
+    assert_rows(
+        aggregates.approx_distinct_with_total(rows.limit(0), "day", {"users": "user"}),
+        [("all", 0, 0)],
+    )
 
 
 def test_distinct_estimates_hold_for_many_values(spark):
-    rows = spark.range(600_000).select((F.col("id") % 2).cast("string").alias("day"), (F.col("id") % 200_001).alias("v"))
+    rows = spark.range(600_000).select(
+        (F.col("id") % 2).cast("string").alias("day"), (F.col("id") % 200_001).alias("v")
+    )
     for *_, estimate in tuples(aggregates.approx_distinct_with_total(rows, "day", {"values": "v"})):
         assert estimate == pytest.approx(200_001, rel=0.05)
 
 
 def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark):
     slot = F.col("id") % 10_000
-    value = F.when(slot < 3000, "hot").when(slot < 3050, "at the bar").when(slot < 3089, "just under")
-    rows = spark.range(1_000_000, numPartitions=40).select(value.otherwise(F.col("id").cast("string")).alias("v"))
-    found = {value: count for value, count, _ in tuples(aggregates.frequent_values(rows, "v", 0.005, 0.001))}
-    assert found == {"hot": pytest.approx(300_000, abs=1000), "at the bar": pytest.approx(5000, abs=1000)}
+    value = (
+        F.when(slot < 3000, "hot").when(slot < 3050, "at the bar").when(slot < 3089, "just under")
+    )
+    rows = spark.range(1_000_000, numPartitions=40).select(
+        value.otherwise(F.col("id").cast("string")).alias("v")
+    )
+    found = {
+        value: count
+        for value, count, _ in tuples(aggregates.frequent_values(rows, "v", 0.005, 0.001))
+    }
+    assert found == {
+        "hot": pytest.approx(300_000, abs=1000),
+        "at the bar": pytest.approx(5000, abs=1000),
+    }
 
 
 def test_user_functions(spark):
     rows = table(spark, [("a b", 2), (None, 0), ("c", 50_000)], "s string, n int")
     assert_rows(user_functions.apply_udf(rows, ["s"], len, "int"), [(3, 2), (None, 0), (1, 50_000)])
-    repeated = user_functions.flat_map(rows, lambda row: [(row["s"], i) for i in range(row["n"])], "s string, i int")
+    repeated = user_functions.flat_map(
+        rows, lambda row: [(row["s"], i) for i in range(row["n"])], "s string, i int"
+    )
     assert_rows(repeated, [("a b", 0), ("a b", 1), *(("c", i) for i in range(50_000))])
 
 
@@ -163,16 +212,25 @@ def breadth_first(edges, goals):
 @pytest.mark.parametrize("edges_per_node", [1.1, 2.5])
 def test_nearest_goal_in_random_graphs(spark, edges_per_node):
     draw = random.Random(7)
-    edges = [(draw.randrange(400), draw.choice([None, *range(420)])) for _ in range(int(400 * edges_per_node))]
+    edges = [
+        (draw.randrange(400), draw.choice([None, *range(420)]))
+        for _ in range(int(400 * edges_per_node))
+    ]
     edges += [(500, 501), (501, 502), (502, 500), (5, 5), *edges[:20]]
     goals = draw.sample(range(400), 12)
-    found = nearest_goal(table(spark, edges, "node int, target int"), table(spark, [(g,) for g in goals], "node int"))
+    found = nearest_goal(
+        table(spark, edges, "node int, target int"), table(spark, [(g,) for g in goals], "node int")
+    )
     assert_rows(found, breadth_first(edges, goals))
 
 
 def test_nearest_goal_along_a_long_chain(spark):
-    chain = spark.range(1, 3001).select(F.col("id").alias("node"), (F.col("id") - 1).alias("target"))
-    assert_rows(nearest_goal(chain, spark.range(1).toDF("node")), [(node, node, 0) for node in range(3001)])
+    chain = spark.range(1, 3001).select(
+        F.col("id").alias("node"), (F.col("id") - 1).alias("target")
+    )
+    assert_rows(
+        nearest_goal(chain, spark.range(1).toDF("node")), [(node, node, 0) for node in range(3001)]
+    )
     assert_rows(nearest_goal(chain, spark.range(0).toDF("node")), [])
 
 
@@ -184,9 +242,15 @@ def test_kmeans_is_near_the_best_partition(spark):
         groups = [points[np.array(labels) == label] for label in set(labels)]
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
-    rows = table(spark, [(n, *point) for n, point in enumerate(points.tolist())], "n int, x int, y int")
-    labels = [label for _, _, _, label, _ in sorted(tuples(grid_kmeans(rows, ["x", "y"], 3, range(100))))]
-    assert error(labels) == pytest.approx(min(error((0, *rest, 0)) for rest in itertools.product(range(3), repeat=8)))
+    rows = table(
+        spark, [(n, *point) for n, point in enumerate(points.tolist())], "n int, x int, y int"
+    )
+    labels = [
+        label for _, _, _, label, _ in sorted(tuples(grid_kmeans(rows, ["x", "y"], 3, range(100))))
+    ]
+    assert error(labels) == pytest.approx(
+        min(error((0, *rest, 0)) for rest in itertools.product(range(3), repeat=8))
+    )
 
 
 def test_kmeans_with_few_points(spark):

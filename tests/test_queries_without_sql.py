@@ -24,7 +24,9 @@ def texts(data_dir, prefix, suffix=""):
     for file in load(data_dir, "stored_files"):
         if file["file_path"].startswith(prefix) and file["file_path"].endswith(suffix):
             try:
-                found[file["file_path"]] = file["file_bytes"].decode(file["text_encoding"] or "utf-8")
+                found[file["file_path"]] = file["file_bytes"].decode(
+                    file["text_encoding"] or "utf-8"
+                )
             except UnicodeError:
                 found[file["file_path"]] = None
     return found
@@ -53,7 +55,9 @@ def backslash_records(text):
         elif character == '"' and not cell.strip():
             cell, in_quotes, was_quoted = "", True, True
         elif character in ",\n":
-            is_empty_line = character == "\n" and not cells and not was_quoted and cell in ("", "\r")
+            is_empty_line = (
+                character == "\n" and not cells and not was_quoted and cell in ("", "\r")
+            )
             cells.append(cell if was_quoted else cell.strip(" \t\r\v\f"))
             cell, was_quoted = "", False
             if character == "\n":
@@ -115,19 +119,25 @@ def test_normalize_headers(spark, data_dir):
     expected = []
     for path, text in texts(data_dir, ("live/crawl/", "live/merge/"), ".csv").items():
         header, _ = header_and_records(text)
-        expected += [(path, n, *names) for n, names in enumerate(zip(header, clean_names(header)), 1)]
+        expected += [
+            (path, n, *names) for n, names in enumerate(zip(header, clean_names(header)), 1)
+        ]
     assert_rows(files.normalize_headers(spark, data_dir), expected)
 
 
 def test_crawl_tables(spark, data_dir):
     def column_type(values):
-        if values and all(re.fullmatch("-?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in values):
+        if values and all(
+            re.fullmatch("-?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in values
+        ):
             return "bigint"
         is_decimal = values and all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v) for v in values)
         return "double" if is_decimal else "string"
 
     cells, days = crawled_cells(data_dir)
-    expected = [(*key, column_type(values), len(values), len(days[key])) for key, values in cells.items()]
+    expected = [
+        (*key, column_type(values), len(values), len(days[key])) for key, values in cells.items()
+    ]
     assert_rows(files.crawl_tables(spark, data_dir), expected)
     for table, column, data_type, count, _ in expected:
         registered = spark.table(f"crawled_{table}").select(f"`{column}`")
@@ -154,7 +164,9 @@ def test_load_csv_documents(spark, data_dir):
     expected = []
     for path, text in texts(data_dir, "live/chats/").items():
         header, records = header_and_records(text)
-        expected += [(path, *map(dict(zip(header, cells)).get, documents.CHAT_FIELDS)) for cells in records]
+        expected += [
+            (path, *map(dict(zip(header, cells)).get, documents.CHAT_FIELDS)) for cells in records
+        ]
     assert_rows(without_ids(documents.load_csv_documents(spark, data_dir)), expected)
 
 
@@ -174,7 +186,10 @@ def test_analyze_morphemes(spark, data_dir):
     for doc_id, morphemes, tags in analyzed:
         assert len(morphemes) == len(tags) and set(tags) <= set(INDEXED_TAGS)
         assert re.search(".*".join(morphemes), names[doc_id], re.DOTALL)
-        assert [m for m, tag in zip(morphemes, tags) if tag == "SN"] == re.findall("[0-9]+", names[doc_id])
+        assert (
+            [m for m, tag in zip(morphemes, tags) if tag == "SN"]
+            == re.findall("[0-9]+", names[doc_id])
+        )
 
 
 def test_approx_distinct_searchers(spark, data_dir):
@@ -185,16 +200,25 @@ def test_approx_distinct_searchers(spark, data_dir):
     estimated = tuples(search.approx_distinct_searchers(spark, data_dir))
     assert sorted(row[0] for row in estimated) == sorted(periods)
     for period, count, *estimates in estimated:
-        exact = [len({e[name] for e in periods[period]} - {None}) for name in ("user_name", "product_name")]
+        exact = [
+            len({e[name] for e in periods[period]} - {None})
+            for name in ("user_name", "product_name")
+        ]
         assert count == len(periods[period])
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_approx_frequent_words(spark, data_dir):
-    values = [m["msg_value"] or "" for m in load(data_dir, "topic_messages") if m["topic"] == "mytest.todo"]
+    values = [
+        m["msg_value"] or ""
+        for m in load(data_dir, "topic_messages")
+        if m["topic"] == "mytest.todo"
+    ]
     exact = Counter(re.findall("[a-z0-9_]+", " ".join(values).lower()))
     reported = tuples(streams.approx_frequent_words(spark, data_dir))
-    assert {word for word, n in exact.items() if n >= 0.005 * exact.total()} <= {row[0] for row in reported}
+    assert {word for word, n in exact.items() if n >= 0.005 * exact.total()} <= {
+        row[0] for row in reported
+    }
     for word, estimate, total in reported:
         assert total == exact.total() and exact[word] >= 0.004 * total
         assert abs(estimate - exact[word]) <= 0.001 * total
@@ -205,14 +229,18 @@ def test_metric_percentiles(spark, data_dir):
     for point in load(data_dir, "metric_points"):
         if point["metric_value"] is not None and math.isfinite(point["metric_value"]):
             hour = point["ts"].replace(minute=0, second=0, microsecond=0)
-            groups[point["metric_namespace"], point["metric_name"], hour].append(point["metric_value"])
+            groups[point["metric_namespace"], point["metric_name"], hour].append(
+                point["metric_value"]
+            )
     estimated = tuples(monitoring.metric_percentiles(spark, data_dir))
     assert sorted(row[:3] for row in estimated) == sorted(groups)
     for row in estimated:
         values, n = sorted(groups[row[:3]]), row[3]
         assert n == len(values)
         for q, estimate in zip((0.5, 0.95, 0.99), row[4:]):
-            assert estimate in values[max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)]
+            assert estimate in values[
+                max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)
+            ]
 
 
 def test_reminder_pick(spark, data_dir):
@@ -221,7 +249,9 @@ def test_reminder_pick(spark, data_dir):
         if not member["is_exempt"]:
             candidates[member["team"]].add(member["email"])
     picks = tuples(teams.reminder_pick(spark, data_dir))
-    assert_rows([pick[:2] for pick in picks], [(team, len(emails)) for team, emails in candidates.items()])
+    assert_rows(
+        [pick[:2] for pick in picks], [(team, len(emails)) for team, emails in candidates.items()]
+    )
     assert all(email in candidates[team] for team, _, email in picks)
 
 

@@ -77,18 +77,27 @@ def test_a_hot_folder_is_written_by_many_tasks(skewed):
 
 
 def test_groups_are_reduced_before_they_are_shuffled(skewed):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(top_k_per_group(skewed, ["key"], ["id"], 25)))
-    assert re.search(r"Exchange.*\n.*partial_max_by", physical_plan(latest_per_key(skewed, ["key"], ["id"])))
+    assert re.search(
+        r"Exchange.*\n.*WindowGroupLimit.*Partial",
+        physical_plan(top_k_per_group(skewed, ["key"], ["id"], 25)),
+    )
+    assert re.search(
+        r"Exchange.*\n.*partial_max_by", physical_plan(latest_per_key(skewed, ["key"], ["id"]))
+    )
 
 
 def test_only_mid_sized_input_is_spread(spark):
-    shuffled = ["Exchange" in physical_plan(spread(spark.range(n), "id")) for n in (10, 10**6, 10**13)]
+    shuffled = [
+        "Exchange" in physical_plan(spread(spark.range(n), "id")) for n in (10, 10**6, 10**13)
+    ]
     assert shuffled == [False, True, False]
 
 
 def test_a_word_in_every_query_and_document_does_not_pair_them_all(spark, tmp_path):
     size = 3_000
-    texts = spark.range(size).select(F.col("id").alias("doc_id"), F.format_string("the soap w%d", "id").alias("text"))
+    texts = spark.range(size).select(
+        F.col("id").alias("doc_id"), F.format_string("the soap w%d", "id").alias("text")
+    )
     index = build_index(texts, ["text"], StandardAnalyzer(), tmp_path)
     hits = search_index(index, StandardAnalyzer(), texts.toDF("request_id", "q"), "q", 10)
     assert most_rows_in_any_step(hits) < 30 * size
@@ -97,12 +106,16 @@ def test_a_word_in_every_query_and_document_does_not_pair_them_all(spark, tmp_pa
 
 def test_a_busy_users_requests_are_not_paired_with_their_entries(spark):
     def of_one_user(count, time_column):
-        time = F.expr(f"timestampadd(SECOND, id * 7919 % 36000, TIMESTAMP_NTZ '2024-01-10') AS {time_column}")
+        time = F.expr(
+            f"timestampadd(SECOND, id * 7919 % 36000, TIMESTAMP_NTZ '2024-01-10') AS {time_column}"
+        )
         return spark.range(count).select("id", F.lit("guest").alias("user_name"), time)
 
     popularity = F.floor(F.pow(2000, F.pmod(F.hash("id"), F.lit(10_000)) / 10_000))
     entries = of_one_user(ROWS, "logged_at").withColumn("product_name", popularity.cast("string"))
-    assert most_rows_in_any_step(trending_at(entries, of_one_user(5_000, "requested_at"))) < 3 * ROWS
+    assert (
+        most_rows_in_any_step(trending_at(entries, of_one_user(5_000, "requested_at"))) < 3 * ROWS
+    )
 
 
 @pytest.mark.parametrize(

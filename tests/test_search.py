@@ -29,17 +29,32 @@ def test_user_words_are_cut_leftmost_then_longest(spark):
 
 
 def test_one_way_synonyms_apply_in_one_pass(spark):
-    analyzer = DictionaryAnalyzer(synonyms=[" a b , x => p", "a=>q", "b c,a a=>r", "x=>late", "p=>again", "u,v"])
-    expected = {"a b c": ["p", "c"], "a a a": ["r", "q"], "a bb x p": ["q", "bb", "p", "again"], "aa b A u": ["aa", "b", "A", "u"]}
+    analyzer = DictionaryAnalyzer(
+        synonyms=[" a b , x => p", "a=>q", "b c,a a=>r", "x=>late", "p=>again", "u,v"]
+    )
+    expected = {
+        "a b c": ["p", "c"],
+        "a a a": ["r", "q"],
+        "a bb x p": ["q", "bb", "p", "again"],
+        "aa b A u": ["aa", "b", "A", "u"],
+    }
     assert evaluate(spark, analyzer.tokens, list(expected)) == list(expected.values())
 
 
 def test_equivalence_does_not_chain_or_lengthen_documents(spark, tmp_path):
     products = table(spark, [("1", "a a b", 0, ""), ("2", "c", 0, ""), ("3", "!", 0, "")], PRODUCT)
-    index = requests.index_products(products, DictionaryAnalyzer(synonyms=["a,b", "b, c", "b,a"]), tmp_path).index
+    index = requests.index_products(
+        products, DictionaryAnalyzer(synonyms=["a,b", "b, c", "b,a"]), tmp_path
+    ).index
     assert_rows(
         index.postings_with_frequency().drop("field_name"),
-        [("a", "1", 3, 3, 1), ("b", "1", 3, 3, 2), ("c", "1", 1, 3, 2), ("b", "2", 1, 1, 2), ("c", "2", 1, 1, 2)],
+        [
+            ("a", "1", 3, 3, 1),
+            ("b", "1", 3, 3, 2),
+            ("c", "1", 1, 3, 2),
+            ("b", "2", 1, 1, 2),
+            ("c", "2", 1, 1, 2),
+        ],
     )
     assert (index.doc_counts, index.mean_lengths) == ({"product_name": 2}, {"product_name": 2.0})
 
@@ -48,7 +63,12 @@ def test_a_failed_rebuild_leaves_the_old_index(spark, tmp_path):
     documents = table(spark, [("1", "soap")], "doc_id string, text string")
     build_index(documents, ["text"], StandardAnalyzer(), tmp_path)
     with pytest.raises(Exception, match="lost"):
-        build_index(documents.withColumn("text", F.raise_error("lost").cast("string")), ["text"], StandardAnalyzer(), tmp_path)
+        build_index(
+            documents.withColumn("text", F.raise_error("lost").cast("string")),
+            ["text"],
+            StandardAnalyzer(),
+            tmp_path,
+        )
     assert_rows(open_index(spark, tmp_path).terms, [("text", "soap", 1, 1)])
 
 
@@ -79,28 +99,51 @@ def test_search_is_exact(spark, tmp_path, plain_join_factor, unsharded_rows, k):
     draw, vocabulary = random.Random(k), [f"w{n}" for n in range(80)]
 
     def text(most):
-        return " ".join(draw.choices(vocabulary, [1 / n**1.3 for n in range(1, 81)], k=draw.randint(0, most)))
+        return " ".join(
+            draw.choices(vocabulary, [1 / n**1.3 for n in range(1, 81)], k=draw.randint(0, most))
+        )
 
     documents = [(f"d{n}", text(3), text(25) or None) for n in range(300)]
-    queries = [text(6) for _ in range(150)] + ["unknown w0", " ".join(vocabulary[: tuning.max_prefix_terms + 9])]
-    index = build_index(table(spark, documents, "doc_id string, a string, b string"), ["a", "b"], StandardAnalyzer(), tmp_path)
+    queries = [text(6) for _ in range(150)] + [
+        "unknown w0",
+        " ".join(vocabulary[: tuning.max_prefix_terms + 9]),
+    ]
+    index = build_index(
+        table(spark, documents, "doc_id string, a string, b string"),
+        ["a", "b"],
+        StandardAnalyzer(),
+        tmp_path,
+    )
     asked = table(spark, [*enumerate(queries), (-1, None)], "n int, q string")
     hits = search(index, StandardAnalyzer(), asked, "q", k, tuning)
-    expected = [(n, *hit) for n, query in enumerate(queries) for hit in best_field_bm25(documents, query, k)]
+    expected = [
+        (n, *hit) for n, query in enumerate(queries) for hit in best_field_bm25(documents, query, k)
+    ]
     assert_rows(hits.select("n", "hit_rank", "doc_id", "score"), expected)
 
 
 def test_searching_an_empty_catalog(spark, tmp_path):
     shop = requests.index_products(table(spark, [], PRODUCT), DictionaryAnalyzer(), tmp_path)
-    assert_rows(requests.product_search(shop, table(spark, [("r", "search", "soap", at("2024-01-01"))], REQUEST)), [])
+    assert_rows(
+        requests.product_search(
+            shop, table(spark, [("r", "search", "soap", at("2024-01-01"))], REQUEST)
+        ),
+        [],
+    )
 
 
 def test_a_replayed_search_is_logged_once(spark, tmp_path):
-    products = table(spark, [("2", "soap", 1, "02"), ("10", "soap", 1, "010"), ("3", "kim", 1, "03")], PRODUCT)
+    products = table(
+        spark, [("2", "soap", 1, "02"), ("10", "soap", 1, "010"), ("3", "kim", 1, "03")], PRODUCT
+    )
     shop = requests.index_products(products, DictionaryAnalyzer(), f"{tmp_path}/index")
     log = search_log.open_search_log(spark, f"{tmp_path}/log")
     late, next_day = at("2024-01-01 23:59:59.9"), at("2024-01-02")
-    first = [("a", "search", "soap/kim/x", late), ("b", "search", "soap", late), ("c", "search", "none/kim", late)]
+    first = [
+        ("a", "search", "soap/kim/x", late),
+        ("b", "search", "soap", late),
+        ("c", "search", "none/kim", late),
+    ]
     for batch in (first, [*first, ("d", "search", " soap/", next_day)]):
         search_log.log_searches(shop, table(spark, batch * 2, REQUEST), log)
     assert_rows(
@@ -114,17 +157,25 @@ def test_a_replayed_search_is_logged_once(spark, tmp_path):
 
 @pytest.mark.parametrize("block_seconds", [1, 10, 30, 60])
 def test_trending_at_is_exact_for_any_block(spark, block_seconds):
-    draw, start, lookback = random.Random(block_seconds), at("1969-12-31 23:58"), timedelta(seconds=60)
+    draw, start, lookback = (
+        random.Random(block_seconds), at("1969-12-31 23:58"), timedelta(seconds=60)
+    )
 
     def moment():
-        return start + timedelta(seconds=draw.choice([draw.randrange(480) / 2, draw.randrange(100, 104)]))
+        return start + timedelta(
+            seconds=draw.choice([draw.randrange(480) / 2, draw.randrange(100, 104)])
+        )
 
     users, products = ["busy"] * 6 + ["quiet", "", None], [*"abcdefghijklmnop", *"aab", "", None]
     entries = [(draw.choice(users), draw.choice(products), moment()) for _ in range(900)]
     asked = [(n, draw.choice([*users, "stranger"]), moment()) for n in range(250)]
     expected = []
     for n, user, now in asked:
-        counts = Counter(p for u, p, t in entries if u == user and None not in (u, p) and now - lookback <= t < now)
+        counts = Counter(
+            p
+            for u, p, t in entries
+            if u == user and None not in (u, p) and now - lookback <= t < now
+        )
         best = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:3]
         expected += [(n, rank, *item) for rank, item in enumerate(best, 1)]
     answers = trending.trending_at(
@@ -140,7 +191,10 @@ def test_trending_at_is_exact_for_any_block(spark, block_seconds):
 def morphemes_of(spark, names, user_words=(), **options):
     documents = table(spark, enumerate(names), "doc_id int, name string")
     analyzed = analyze_morphemes(documents, "name", DictionaryAnalyzer(user_words), **options)
-    return [" ".join(map("/".join, zip(morphemes, tags))) for _, morphemes, tags in sorted(tuples(analyzed))]
+    return [
+        " ".join(map("/".join, zip(morphemes, tags)))
+        for _, morphemes, tags in sorted(tuples(analyzed))
+    ]
 
 
 def test_morphemes_are_tagged_and_filtered(spark):
@@ -153,7 +207,10 @@ def test_morphemes_are_tagged_and_filtered(spark):
         "": "",
         None: "",
     }
-    assert morphemes_of(spark, [*expected, *corpus], ["비누"])[: len(expected)] == list(expected.values())
+    assert (
+        morphemes_of(spark, [*expected, *corpus], ["비누"])[: len(expected)]
+        == list(expected.values())
+    )
     assert morphemes_of(spark, ["좋은 비누!"], ["비누"], keep=["V", "E", "S"]) == ["좋/V 은/E !/S"]
 
 

@@ -16,7 +16,23 @@ from quayside.sources.delimited import read_csv
 from quayside.storage.formats import CsvDialect
 from tests.support import assert_rows, make_tree, table
 
-AWKWARD_CELLS = ["a\rb", "a\r\nb", "\n", " x ", '"', '""', "\\", 'a\\"b', "a,\\", "#x", "a\x00b", "\ufeffx", "\t", "한", None]
+AWKWARD_CELLS = [
+    "a\rb",
+    "a\r\nb",
+    "\n",
+    " x ",
+    '"',
+    '""',
+    "\\",
+    'a\\"b',
+    "a,\\",
+    "#x",
+    "a\x00b",
+    "\ufeffx",
+    "\t",
+    "한",
+    None,
+]
 
 
 def csv_rows(file) -> list[list[str]]:
@@ -50,8 +66,13 @@ def test_write_modes(spark, tmp_path, single_file):
 
 
 def test_a_published_file_is_sorted_and_has_one_header(spark, tmp_path):
-    scores = spark.range(5000).select(F.nullif(F.col("id") * 7919 % 101, F.lit(0)).alias("score"), "id")
-    many_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "50"}
+    scores = spark.range(5000).select(
+        F.nullif(F.col("id") * 7919 % 101, F.lit(0)).alias("score"), "id"
+    )
+    many_parts = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": "50",
+    }
     with scoped_settings(spark, many_parts):
         delimited.publish_csv(sort_rows(scores, "score"), f"{tmp_path}/scores.csv")
     header, *records = csv_rows(tmp_path / "scores.csv")
@@ -66,7 +87,9 @@ def test_publishing_replaces_the_file_only_on_success(spark, tmp_path):
         delimited.publish_csv(spark.range(count), file)
         assert_rows(read_csv(spark, file, "id int"), [(n,) for n in range(count)])
     with pytest.raises(Exception, match="lost"):
-        delimited.publish_csv(spark.range(1).select(F.raise_error("lost").cast("int").alias("id")), file)
+        delimited.publish_csv(
+            spark.range(1).select(F.raise_error("lost").cast("int").alias("id")), file
+        )
     assert csv_rows(file) == [["id"], ["0"], ["1"], ["2"]]
     assert [path.name for path in tmp_path.iterdir()] == ["ids.csv"]
 
@@ -78,7 +101,9 @@ def test_pieces_can_be_streamed_together(spark, tmp_path):
 
 
 def test_formatted_csv(spark, tmp_path):
-    rows = table(spark, [("", 1, 0.0625), (None, None, math.nan)], "s string, n int, x double").coalesce(1)
+    rows = table(
+        spark, [("", 1, 0.0625), (None, None, math.nan)], "s string, n int, x double"
+    ).coalesce(1)
     delimited.write_formatted_csv(rows, f"{tmp_path}/out", null_text="-", decimals=3)
     (file,) = (tmp_path / "out").glob("*.csv")
     assert csv_rows(file) == [["s", "n", "x"], ["", "1", "0.062"], ["-", "-", "-"]]
@@ -88,9 +113,15 @@ def test_dumped_files_are_full_but_within_the_limit(spark, tmp_path):
     draw = random.Random(1)
     rows = [(n, "한" * draw.choice([0, 1, 5, 20, 20, 200])) for n in range(400)]
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        dump_json(table(spark, rows, "n int, s string").coalesce(1), f"{tmp_path}/out", max_bytes=500)
-    dumped = sorted((tmp_path / "out").glob("*/part-*"), key=lambda file: int(file.parent.name.split("=")[1]))
+        dump_json(
+            table(spark, rows, "n int, s string").coalesce(1), f"{tmp_path}/out", max_bytes=500
+        )
+    dumped = sorted(
+        (tmp_path / "out").glob("*/part-*"), key=lambda file: int(file.parent.name.split("=")[1])
+    )
     contents = [file.read_bytes() for file in dumped]
     assert all(len(content) <= 500 or content.count(b"\n") == 1 for content in contents)
-    assert all(len(this) + later.index(b"\n") + 1 > 500 for this, later in zip(contents, contents[1:]))
+    assert all(
+        len(this) + later.index(b"\n") + 1 > 500 for this, later in zip(contents, contents[1:])
+    )
     assert [tuple(json.loads(line).values()) for line in b"".join(contents).splitlines()] == rows

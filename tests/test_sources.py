@@ -40,11 +40,17 @@ def test_cells_may_be_of_any_length(spark):
 
 def test_backslash_dialect(spark):
     content = 'h\r\n  a\t, " b\\"\\\\\\n,\r\n" ,c\\\r\n\r\n"",  ,"\\\\"\n   \n'
-    assert records_of(spark, content, BACKSLASH_PADDED) == [["a", ' b"\\\\n,\r\n', "c\\"], ["", "", "\\"], [""]]
+    assert records_of(spark, content, BACKSLASH_PADDED) == [
+        ["a", ' b"\\\\n,\r\n', "c\\"],
+        ["", "", "\\"],
+        [""],
+    ]
 
 
 def test_other_separators_and_quotes(spark):
-    assert records_of(spark, "h\n'a|^'b'|\"c\"|", CsvDialect("|", "'", "^")) == [["a|'b", '"c"', ""]]
+    assert (
+        records_of(spark, "h\n'a|^'b'|\"c\"|", CsvDialect("|", "'", "^")) == [["a|'b", '"c"', ""]]
+    )
     assert records_of(spark, 'h\n\t "a"\tb', CsvDialect("\t", trim=True)) == [["", "a", "b"]]
     with pytest.raises(ValueError):
         CsvDialect(separator="||")
@@ -52,18 +58,29 @@ def test_other_separators_and_quotes(spark):
 
 def test_headers_of_empty_and_quoted_files(spark):
     stored = file_table(spark, {"empty": "", "blank": "\r\n\n", "quoted": '\n"a,\nb",,c\r\n1'})
-    assert_rows(delimited.csv_headers(stored), [("empty", None), ("blank", None), ("quoted", ["a,\nb", "", "c"])])
+    assert_rows(
+        delimited.csv_headers(stored),
+        [("empty", None), ("blank", None), ("quoted", ["a,\nb", "", "c"])],
+    )
 
 
 def test_load_order_follows_files_and_lines(spark, tmp_path):
     numbers = iter(range(3000))
-    contents = {f"{name}.csv": "n\n" + "".join(f"{next(numbers)}\n" for _ in range(size)) for name, size in [("a", 10), ("b", 2000), ("c", 990)]}
-    ordered = delimited.with_load_order(delimited.read_csv(spark, make_tree(tmp_path, contents), "n int"))
+    contents = {
+        f"{name}.csv": "n\n" + "".join(f"{next(numbers)}\n" for _ in range(size))
+        for name, size in [("a", 10), ("b", 2000), ("c", 990)]
+    }
+    ordered = delimited.with_load_order(
+        delimited.read_csv(spark, make_tree(tmp_path, contents), "n int")
+    )
     assert tuples(ordered.orderBy("load_order").select("n")) == [(n,) for n in range(3000)]
 
 
 def test_undecodable_bytes_in_lines_are_replaced(spark):
-    assert_rows(files.read_lines(file_table(spark, {"f": b"a\xff\r\n\n", "g": b""})), [("f", 1, "a\ufffd"), ("f", 2, "")])
+    assert_rows(
+        files.read_lines(file_table(spark, {"f": b"a\xff\r\n\n", "g": b""})),
+        [("f", 1, "a\ufffd"), ("f", 2, "")],
+    )
 
 
 def test_files_are_decoded_strictly_by_their_own_encoding(spark):
@@ -77,7 +94,9 @@ def test_files_are_decoded_strictly_by_their_own_encoding(spark):
     }
     encodings = {"korean": "EUC-KR", "wide": "UTF-16", "unknown": "runic", "not text": "base64"}
     decoded = dict(tuples(files.read_encoded(file_table(spark, contents, encodings))))
-    assert decoded == dict.fromkeys(["korean", "wide", "marked"], "비누") | dict.fromkeys(["invalid", "unknown", "not text"])
+    assert decoded == dict.fromkeys(["korean", "wide", "marked"], "비누") | dict.fromkeys(
+        ["invalid", "unknown", "not text"]
+    )
 
 
 def test_only_complete_arrays_of_objects_are_read(spark):
@@ -94,22 +113,52 @@ def test_only_complete_arrays_of_objects_are_read(spark):
 
 
 def test_keyed_json(spark):
-    stored = file_table(spark, {"good": '{"a": "X", "A": null, "a": "O"}', "cut": '{"b": "O"', "list": "[]", "none": "{}"})
-    assert_rows(json_files.read_keyed_json(stored, "string"), [("good", "a", "O"), ("good", "A", None)])
+    stored = file_table(
+        spark,
+        {"good": '{"a": "X", "A": null, "a": "O"}', "cut": '{"b": "O"', "list": "[]", "none": "{}"},
+    )
+    assert_rows(
+        json_files.read_keyed_json(stored, "string"), [("good", "a", "O"), ("good", "A", None)]
+    )
     assert_rows(json_files.non_object_files(stored), [("cut",), ("list",)])
 
 
 def test_a_bad_bulk_line_does_not_shift_later_pairs(spark):
-    lines = ['{"index":{"_index":"i","_id":"1"}}', " \t", '{"a":', "oops", ' {"a":1} ', "", '{"index":{"_id":2}}', "[]", "{}"]
-    pairs = json_files.read_bulk(file_table(spark, {"f": "\r\n".join(lines), "g": "", "h": "{}"})).drop("document")
-    expected = [("f", 1, "i", "1", '{"a":', False), ("f", 2, None, None, ' {"a":1} ', True), ("f", 3, None, None, "[]", False)]
+    lines = [
+        '{"index":{"_index":"i","_id":"1"}}',
+        " \t",
+        '{"a":',
+        "oops",
+        ' {"a":1} ',
+        "",
+        '{"index":{"_id":2}}',
+        "[]",
+        "{}",
+    ]
+    pairs = json_files.read_bulk(
+        file_table(spark, {"f": "\r\n".join(lines), "g": "", "h": "{}"})
+    ).drop("document")
+    expected = [
+        ("f", 1, "i", "1", '{"a":', False),
+        ("f", 2, None, None, ' {"a":1} ', True),
+        ("f", 3, None, None, "[]", False),
+    ]
     assert_rows(pairs, expected)
 
 
 def test_type_tagged_items(spark):
-    lines = ['{"n":{"S":"-07"},"s":{"N":"1"}}', '{"n":{"N":"3.5"},"s":{"NULL":true}}', '{"n":{"N":3},"s":"x"}', "", '{"n":', "[]"]
+    lines = [
+        '{"n":{"S":"-07"},"s":{"N":"1"}}',
+        '{"n":{"N":"3.5"},"s":{"NULL":true}}',
+        '{"n":{"N":3},"s":"x"}',
+        "",
+        '{"n":',
+        "[]",
+    ]
     stored = file_table(spark, {"f": "\n".join(lines)})
-    assert_rows(json_files.scan_items(stored, "n bigint, s string"), [(-7, "1"), (None, None), (None, None)])
+    assert_rows(
+        json_files.scan_items(stored, "n bigint, s string"), [(-7, "1"), (None, None), (None, None)]
+    )
     assert_rows(json_files.unreadable_items(stored), [("f", 5, '{"n":'), ("f", 6, "[]")])
 
 
@@ -121,17 +170,27 @@ def test_crawling_registers_typed_partitioned_tables(spark, tmp_path):
         "in/Sales 1/03/empty.csv": "",
         "in/Sales 1/too-shallow.csv": "other\n1\n",
     }
-    columns = crawler.crawl(file_table(spark, contents), "in", str(tmp_path), "test_").drop("table_name", "position")
+    columns = crawler.crawl(file_table(spark, contents), "in", str(tmp_path), "test_").drop(
+        "table_name", "position"
+    )
     assert_rows(
         columns,
-        [("id", "bigint", 3, 2), ("Sum, k$", "double", 2, 1), ("ID", "string", 1, 1), ("note", "string", 1, 1), ("unused", "string", 0, 1)],
+        [
+            ("id", "bigint", 3, 2),
+            ("Sum, k$", "double", 2, 1),
+            ("ID", "string", 1, 1),
+            ("note", "string", 1, 1),
+            ("unused", "string", 0, 1),
+        ],
     )
     name = "test_" + crawler.catalog_name("Sales 1")
     assert spark.table(name).columns == ["id", "note", "unused", "Sum, k$", "ID_2", "partition_0"]
     assert_rows(spark.table(name).where("partition_0 = '02'"), [(3, " 1", None, None, None, "02")])
 
     known = {each.name for each in spark.catalog.listTables()}
-    crawler.crawl(file_table(spark, {"in/Sales 1/04/d.csv": "id\nx\n"}), "in", str(tmp_path), "test_")
+    crawler.crawl(
+        file_table(spark, {"in/Sales 1/04/d.csv": "id\nx\n"}), "in", str(tmp_path), "test_"
+    )
     assert {each.name for each in spark.catalog.listTables()} == known
     assert_rows(spark.table(name), [("x", "04")])
 
@@ -143,7 +202,10 @@ def test_digit_columns_are_offered_as_integers(spark):
         profile.drop("table_name", "position"),
         [("a", 1, 0, True, 7, 7), ("b", 1, 1, False, None, None), ("c", 0, 0, False, None, None)],
     )
-    assert_rows(crawler.coerced_tables(stored, "in", profile)["t"], [(7, "1", None, "d"), (None, "1.5", None, "d")])
+    assert_rows(
+        crawler.coerced_tables(stored, "in", profile)["t"],
+        [(7, "1", None, "d"), (None, "1.5", None, "d")],
+    )
 
 
 def test_an_external_table_leaves_its_files_in_place(spark, tmp_path):

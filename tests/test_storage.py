@@ -18,7 +18,9 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
     stored.append(spark.range(2))
     with pytest.raises(Exception, match="lost"):
-        stored.replace(spark.range(100).select(F.when(F.col("id") < 99, 7).otherwise(F.raise_error("lost"))))
+        stored.replace(
+            spark.range(100).select(F.when(F.col("id") < 99, 7).otherwise(F.raise_error("lost")))
+        )
     assert_rows(stored.read(), [(0,), (1,)])
 
 
@@ -59,14 +61,22 @@ def test_keyed_table_agrees_with_a_dict_across_merges(spark, tmp_path):
 
 
 def test_reduced_table_keeps_sums_across_merges(spark, tmp_path):
-    stored = ReducedTable(spark, tmp_path, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    stored = ReducedTable(
+        spark, tmp_path, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    )
     for version in range(MERGE_FAN_IN + 1):
-        stored.append(table(spark, [("all", 1), ("all", 1), (f"k{version % 2}", 1)], "k string, n bigint"))
+        stored.append(
+            table(spark, [("all", 1), ("all", 1), (f"k{version % 2}", 1)], "k string, n bigint")
+        )
     assert_rows(stored.read(), [("all", 18), ("k0", 5), ("k1", 4)])
 
 
 def test_json_tables_keep_microseconds_and_empty_text(spark, tmp_path):
-    rows = [("", at("1969-12-31 23:59:59.000001")), (None, None), ('"\\\n한', at("2024-03-10 02:30"))]
+    rows = [
+        ("", at("1969-12-31 23:59:59.000001")),
+        (None, None),
+        ('"\\\n한', at("2024-03-10 02:30")),
+    ]
     stored = StoredTable(spark, tmp_path, file_format="json")
     stored.append(table(spark, rows, "s string, t timestamp_ntz"))
     assert_rows(stored.read(), rows)
@@ -113,7 +123,11 @@ def test_scoped_settings_are_undone(spark):
 
 
 def test_task_paths():
-    assert open_store("file:/data/a b%20/")[1] == open_store("file:///data/a b%20")[1] == "/data/a b%20"
+    assert (
+        open_store("file:/data/a b%20/")[1]
+        == open_store("file:///data/a b%20")[1]
+        == "/data/a b%20"
+    )
     for escaping in ("../x", "a/../../x", "/x", ""):
         with pytest.raises(ValueError):
             path_below("/root", escaping)

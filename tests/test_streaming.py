@@ -25,11 +25,18 @@ from quayside.streaming.word_counts import (
 )
 from tests.support import arrow_table, assert_rows, at, evaluate, make_tree, table, tree_contents
 
-MESSAGE = "topic string, partition_no int, msg_offset bigint, msg_key string, msg_value string, ts timestamp_ntz"
-LINE = "log_file string, line_no bigint, log_tag string, message string, ts timestamp_ntz, arrived_at timestamp_ntz"
+MESSAGE = (
+    "topic string, partition_no int, msg_offset bigint, "
+    "msg_key string, msg_value string, ts timestamp_ntz"
+)
+LINE = (
+    "log_file string, line_no bigint, log_tag string, message string, "
+    "ts timestamp_ntz, arrived_at timestamp_ntz"
+)
 POINT = (
     "metric_namespace string, metric_name string, "
-    "dimensions array<struct<dim_name: string, dim_value: string>>, ts timestamp_ntz, metric_value double"
+    "dimensions array<struct<dim_name: string, dim_value: string>>, "
+    "ts timestamp_ntz, metric_value double"
 )
 ROW = "id bigint, title string"
 
@@ -67,16 +74,31 @@ def message(offset, value, time="2024-01-10 12:00", topic="db.test.todo", partit
 
 
 def change(offset, row_id, title, table_name="todo", database="test", **position):
-    images = {"after": {"id": row_id, "title": title}} if title != "deleted" else {"before": {"id": row_id}, "after": None}
-    return message(offset, json.dumps({**images, "source": {"db": database, "table": table_name}}), **position)
+    images = (
+        {"after": {"id": row_id, "title": title}}
+        if title != "deleted"
+        else {"before": {"id": row_id}, "after": None}
+    )
+    return message(
+        offset, json.dumps({**images, "source": {"db": database, "table": table_name}}), **position
+    )
 
 
 def line(number, time, arrived, tag="log.web"):
-    return "host/app.log", number, tag, f"line {number}", at(f"2024-01-10 {time}"), at(f"2024-01-10 {arrived}")
+    return (
+        "host/app.log",
+        number,
+        tag,
+        f"line {number}",
+        at(f"2024-01-10 {time}"),
+        at(f"2024-01-10 {arrived}"),
+    )
 
 
 def text_lines(folder):
-    return sorted(line for file in folder.rglob("part-*.txt") for line in file.read_text().splitlines())
+    return sorted(
+        line for file in folder.rglob("part-*.txt") for line in file.read_text().splitlines()
+    )
 
 
 def test_word_counts_take_late_messages_and_skip_redelivered_ones(spark, tmp_path, deliver):
@@ -97,7 +119,9 @@ def test_word_counts_take_late_messages_and_skip_redelivered_ones(spark, tmp_pat
         (at("2001-01-01"), "oldest", 1),
     ]
     assert_rows(counts.read(), expected)
-    assert text_lines(tmp_path / "out/lines") == sorted(f"{word} count: {n}" for _, word, n in expected)
+    assert text_lines(tmp_path / "out/lines") == sorted(
+        f"{word} count: {n}" for _, word, n in expected
+    )
 
 
 def test_with_a_lateness_bound_each_window_is_written_once_it_closes(spark, tmp_path, deliver):
@@ -119,7 +143,10 @@ def test_captured_changes_are_routed_and_unreadable_values_set_aside(spark, tmp_
         [change(1, 1, "a"), change(2, 1, "b", database="stage"), cut_off],
         [change(1, 1, "a"), change(1, 2, "deleted", topic="a.b"), message(4, None), cut_off],
     )
-    assert_rows(log.changes().select("routed_topic", "before.id", "after.title"), [("todo", None, "a"), ("a.b", 2, None)])
+    assert_rows(
+        log.changes().select("routed_topic", "before.id", "after.title"),
+        [("todo", None, "a"), ("a.b", 2, None)],
+    )
     assert_rows(log.unreadable().select("msg_offset", "msg_value"), [(3, cut_off[4])])
 
 
@@ -134,9 +161,18 @@ def test_an_older_change_never_wins_an_upsert(spark, tmp_path, deliver):
         lambda stream, run: target.follow(stream, ROW, run),
         MESSAGE,
         [change(5, 1, "new"), change(1, 2, "set"), change(7, 3, "first partition")],
-        [change(4, 1, "old"), change(6, 1, "deleted"), change(2, 2, None), change(7, 3, "second", partition=1), change(8, "4", "text id")],
+        [
+            change(4, 1, "old"),
+            change(6, 1, "deleted"),
+            change(2, 2, None),
+            change(7, 3, "second", partition=1),
+            change(8, "4", "text id"),
+        ],
+    )
+    assert_rows(
+        target.read().select("id", "title", "msg_offset"),
+        [(1, "new", 5), (2, None, 2), (3, "second", 7)],
     )
-    assert_rows(target.read().select("id", "title", "msg_offset"), [(1, "new", 5), (2, None, 2), (3, "second", 7)])
 
 
 def test_a_late_change_does_not_revive_a_deleted_row(spark, tmp_path, deliver):
@@ -153,25 +189,40 @@ def test_a_late_change_does_not_revive_a_deleted_row(spark, tmp_path, deliver):
 
 def test_topic_archive_and_its_compaction(spark, tmp_path, deliver):
     archive, compacted = f"{tmp_path}/archive", f"{tmp_path}/compacted"
-    sent = [message(1, "", "2024-03-10 01:59:59.999999", key=""), message(2, None, "2024-03-10 02:00"), message(3, "{", "2024-03-01")]
-    deliver(lambda stream, run: archives.archive_topic(stream, archive, run), MESSAGE, sent[:2], sent)
+    sent = [
+        message(1, "", "2024-03-10 01:59:59.999999", key=""),
+        message(2, None, "2024-03-10 02:00"),
+        message(3, "{", "2024-03-01"),
+    ]
+    deliver(
+        lambda stream, run: archives.archive_topic(stream, archive, run), MESSAGE, sent[:2], sent
+    )
     stored = archives.read_archive(spark, archive, archives.ARCHIVED_MESSAGE)
-    assert_rows(stored.select("topic", "partition_no", "msg_offset", "msg_key", "msg_value", "ts"), sent)
+    assert_rows(
+        stored.select("topic", "partition_no", "msg_offset", "msg_key", "msg_value", "ts"), sent
+    )
     files = list((tmp_path / "archive").glob("topic=db.test.todo/archive_day=*/**/*.json.gz"))
     assert len(files) == 3
-    assert all(f"archive_day={json.loads(gzip.decompress(f.read_bytes()))['ts'][:10]}" in f.parts for f in files)
+    assert all(
+        f"archive_day={json.loads(gzip.decompress(f.read_bytes()))['ts'][:10]}" in f.parts
+        for f in files
+    )
 
     archives.compact_archive(spark, archive, compacted)
     other_day = tmp_path / "compacted/topic=db.test.todo/archive_day=2024-03-10"
     before = tree_contents(other_day)
     report = archives.compact_archive(spark, archive, compacted, days=[date(2024, 3, 1)])
     assert_rows(report, [("db.test.todo", date(2024, 3, 1), 1, 1, 1, sent[2][5], sent[2][5])])
-    assert before and tree_contents(other_day) == before and spark.read.parquet(compacted).count() == 3
+    assert (
+        before and tree_contents(other_day) == before and spark.read.parquet(compacted).count() == 3
+    )
 
 
 def test_late_lines_are_added_to_their_slice(spark, tmp_path, deliver):
     archive = f"{tmp_path}/archive"
-    on_time, late = line(1, "00:00:59", "00:01:10"), line(2, "00:00:00", "00:01:10.000001", tag="log")
+    on_time, late = line(1, "00:00:59", "00:01:10"), line(
+        2, "00:00:00", "00:01:10.000001", tag="log"
+    )
     deliver(
         lambda stream, run: logs.archive_log_slices(stream, archive, run),
         LINE,
@@ -179,7 +230,10 @@ def test_late_lines_are_added_to_their_slice(spark, tmp_path, deliver):
         [on_time, late],
     )
     stored = archives.read_archive(spark, archive, logs.ARCHIVED_LINE)
-    assert_rows(stored.select("line_no", "slice_start", "is_late"), [(1, at("2024-01-10"), False), (2, at("2024-01-10"), True)])
+    assert_rows(
+        stored.select("line_no", "slice_start", "is_late"),
+        [(1, at("2024-01-10"), False), (2, at("2024-01-10"), True)],
+    )
 
 
 def test_tag_patterns(spark):
@@ -189,15 +243,26 @@ def test_tag_patterns(spark):
         verdicts = evaluate(spark, lambda tag: logs.tag_matches(tag, pattern), tags)
         return [tag for tag, matches in zip(tags, verdicts) if matches]
 
-    assert [matching("log.**"), matching("log.*"), matching("**.log")] == [tags[:3], ["log.a"], ["log", "a.log"]]
+    assert [matching("log.**"), matching("log.*"), matching("**.log")] == [
+        tags[:3],
+        ["log.a"],
+        ["log", "a.log"],
+    ]
 
 
 def test_a_stop_between_two_outputs_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
-    outputs = [StoredTable(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/b", file_format="json")]
+    outputs = [
+        StoredTable(spark, f"{tmp_path}/a"),
+        StoredTable(spark, f"{tmp_path}/b", file_format="json"),
+    ]
     pq.write_table(arrow_table([line(1, "00:00", "00:01")] * 2, LINE), tmp_path / "lines.parquet")
 
     def ingest():
-        logs.ingest_lines(topics.stream_table(spark, f"{tmp_path}/lines.parquet"), outputs, StreamRun(f"{tmp_path}/checkpoint"))
+        logs.ingest_lines(
+            topics.stream_table(spark, f"{tmp_path}/lines.parquet"),
+            outputs,
+            StreamRun(f"{tmp_path}/checkpoint"),
+        )
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(outputs[1], "append", lambda *_: 1 / 0)
@@ -211,9 +276,15 @@ def test_a_stop_between_two_outputs_loses_and_doubles_nothing(spark, tmp_path, m
 def test_a_stream_goes_on_after_a_replayed_batch(spark, tmp_path, deliver):
     output = StoredTable(spark, f"{tmp_path}/out")
     lines = [line(number, "00:00", "00:01") for number in range(3)]
-    deliver(lambda stream, run: logs.ingest_lines(stream, [output], run), LINE, lines[:1], lines[:2])
+    deliver(
+        lambda stream, run: logs.ingest_lines(stream, [output], run), LINE, lines[:1], lines[:2]
+    )
     pq.write_table(arrow_table(lines, LINE), tmp_path / "source/later.parquet")
-    logs.ingest_lines(topics.stream_table(spark, f"{tmp_path}/source"), [output], StreamRun(f"{tmp_path}/checkpoint"))
+    logs.ingest_lines(
+        topics.stream_table(spark, f"{tmp_path}/source"),
+        [output],
+        StreamRun(f"{tmp_path}/checkpoint"),
+    )
     assert_rows(output.read().select("line_no"), [(0,), (1,), (2,)])
 
 
@@ -233,14 +304,20 @@ def test_tailing_resumes_and_can_keep_running(spark, tmp_path):
 
 
 def test_polling_resumes_from_its_position(spark, tmp_path, monkeypatch):
-    rows = [("a", at("2024-01-01 00:00:00.000001")), ("b", None), ("c", at("2024-01-01 00:00:00.000002"))]
+    rows = [
+        ("a", at("2024-01-01 00:00:00.000001")),
+        ("b", None),
+        ("c", at("2024-01-01 00:00:00.000002")),
+    ]
     rows += [rows[2], ("too late", rows[2][1])]
     counts = WordCounts(spark, f"{tmp_path}/counts")
 
     def run_chain(visible):
         topic = PolledTopic(spark, f"{tmp_path}/topics", "todo", "db.")
         source = table(spark, rows[:visible], "v string, changed timestamp_ntz")
-        table_to_word_counts(source, "changed", topic, counts, f"{tmp_path}/checkpoint", F.struct("v"))
+        table_to_word_counts(
+            source, "changed", topic, counts, f"{tmp_path}/checkpoint", F.struct("v")
+        )
         return topic
 
     run_chain(0)
@@ -250,7 +327,10 @@ def test_polling_resumes_from_its_position(spark, tmp_path, monkeypatch):
         run_chain(4)
     run_chain(4)
     published = run_chain(5).read().drop("ts")
-    assert_rows(published, [("db.todo", 2, '{"v":"a"}'), ("db.todo", 3, '{"v":"c"}'), ("db.todo", 3, '{"v":"c"}')])
+    assert_rows(
+        published,
+        [("db.todo", 2, '{"v":"a"}'), ("db.todo", 3, '{"v":"c"}'), ("db.todo", 3, '{"v":"c"}')],
+    )
     assert_rows(counts.read().drop("window_start"), [("v", 3), ("a", 1), ("c", 2)])
 
 
@@ -272,13 +352,19 @@ def test_live_ranking_lets_old_entries_go(spark, tmp_path, deliver):
 
 
 def test_submissions_count_for_their_own_week(spark, tmp_path, deliver):
-    tracker, members = SubmissionTracker(spark, f"{tmp_path}/out"), table(spark, [("a",), ("a",), ("b",)], "email string")
+    tracker, members = SubmissionTracker(spark, f"{tmp_path}/out"), table(
+        spark, [("a",), ("a",), ("b",)], "email string"
+    )
     on_reset = message(1, "", "2024-01-05 01:00", key="a")
     deliver(
         lambda stream, run: tracker.follow(stream, members, run),
         MESSAGE,
         [on_reset, message(2, "", "2024-02-01")],
-        [on_reset, message(3, "", "2024-01-11", key="a"), message(4, "", "2024-01-05 00:59:59", key="B")],
+        [
+            on_reset,
+            message(3, "", "2024-01-11", key="a"),
+            message(4, "", "2024-01-05 00:59:59", key="B"),
+        ],
     )
     this_week, last_week = at("2024-01-05 01:00"), at("2023-12-29 01:00")
     assert_rows(
@@ -297,7 +383,13 @@ def test_a_late_sample_joins_two_alerts(spark, tmp_path, deliver):
     alerts = StoredTable(spark, f"{tmp_path}/out")
 
     def red(time, value=1.0):
-        return "AWS/ES", "ClusterStatus.red", [("DomainName", "d"), ("ClientId", "c")], at(f"2024-01-10 {time}"), value
+        return (
+            "AWS/ES",
+            "ClusterStatus.red",
+            [("DomainName", "d"), ("ClientId", "c")],
+            at(f"2024-01-10 {time}"),
+            value,
+        )
 
     deliver(
         lambda stream, run: track_red_alerts(stream, alerts, run),
@@ -307,7 +399,10 @@ def test_a_late_sample_joins_two_alerts(spark, tmp_path, deliver):
     )
     assert_rows(
         alerts.read(),
-        [("c", "d", at("2024-01-10 13:00"), at("2024-01-10 13:15"), 3), ("c", "d", at("2024-01-10 13:20"), at("2024-01-10 13:25"), 2)],
+        [
+            ("c", "d", at("2024-01-10 13:00"), at("2024-01-10 13:15"), 3),
+            ("c", "d", at("2024-01-10 13:20"), at("2024-01-10 13:25"), 2),
+        ],
     )
 
 
@@ -316,4 +411,6 @@ def test_broker_records_become_messages(spark):
         "SELECT 't' AS topic, 1 AS partition, 2L AS offset, CAST(NULL AS BINARY) AS key, "
         "X'61FF' AS value, TIMESTAMP '2024-03-10 02:30:00Z' AS timestamp"
     )
-    assert_rows(topics.broker_messages(records), [("t", 1, 2, None, "a\ufffd", at("2024-03-10 02:30"))])
+    assert_rows(
+        topics.broker_messages(records), [("t", 1, 2, None, "a\ufffd", at("2024-03-10 02:30"))]
+    )

@@ -28,7 +28,9 @@ def test_listing_finds_every_file(spark, tmp_path, entries_per_task):
     for path in TREE:
         os.utime(f"{root}/{path}", (0, 1710037800))
     listed = trees.list_files(spark, root + "/", entries_per_task)
-    assert_rows(listed, [(path, len(content), at("2024-03-10 02:30")) for path, content in TREE.items()])
+    assert_rows(
+        listed, [(path, len(content), at("2024-03-10 02:30")) for path, content in TREE.items()]
+    )
 
 
 def test_a_missing_root_has_no_files(spark, tmp_path):
@@ -63,8 +65,12 @@ def test_a_failed_writer_leaves_no_half_written_file(spark, tmp_path):
 
 
 def test_exclusion_is_by_exact_case(spark, tmp_path):
-    copying.copy_files(spark, make_tree(tmp_path / "source", TREE), f"{tmp_path}/target", exclude="*.pyc")
-    assert tree_contents(tmp_path / "target") == {path: TREE[path] for path in TREE.keys() - {"b/c/d/job.pyc"}}
+    copying.copy_files(
+        spark, make_tree(tmp_path / "source", TREE), f"{tmp_path}/target", exclude="*.pyc"
+    )
+    assert tree_contents(tmp_path / "target") == {
+        path: TREE[path] for path in TREE.keys() - {"b/c/d/job.pyc"}
+    }
 
 
 def test_update_copies_by_size_and_only_once(spark, tmp_path):
@@ -73,7 +79,10 @@ def test_update_copies_by_size_and_only_once(spark, tmp_path):
     outcomes = dict(tuples(copying.copy_files(spark, source, target)))
     assert outcomes == {"new": "copied", "grown": "replaced", "edited": "skipped", "old": "extra"}
     assert tree_contents(target) == {"new": b"1", "grown": b"22", "edited": b"xy", "old": b"0"}
-    assert {outcome for _, outcome in tuples(copying.copy_files(spark, source, target))} == {"skipped", "extra"}
+    assert {outcome for _, outcome in tuples(copying.copy_files(spark, source, target))} == {
+        "skipped",
+        "extra",
+    }
 
     damaged = copying.verify_copy(spark, source, target).where("verdict != 'same'")
     assert_rows(damaged, [("edited", "content_differs", 2, 2), ("old", "extra", None, 1)])
@@ -88,11 +97,16 @@ def test_migration_continues_after_a_stop(spark, tmp_path):
         "target": f"{tmp_path}/target",
     }
     figures = [("", 2, 3), ("a", 3, 21), ("b", 4, 24)]
-    assert_rows(copying.migrate_files(spark, route), [(name, *row) for name in route for row in figures])
+    assert_rows(
+        copying.migrate_files(spark, route), [(name, *row) for name in route for row in figures]
+    )
     assert tree_contents(route["target"]) == TREE
 
 
 def test_migration_stops_when_a_hop_loses_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(copying, "write_tree", lambda *_: None)
     with pytest.raises(VerificationError, match="in staging: missing"):
-        copying.migrate_files(spark, {"source": make_tree(tmp_path / "source", TREE), "staging": f"{tmp_path}/staging"})
+        copying.migrate_files(
+            spark,
+            {"source": make_tree(tmp_path / "source", TREE), "staging": f"{tmp_path}/staging"},
+        )
