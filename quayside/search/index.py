@@ -37,7 +37,6 @@ class SearchIndex:
     terms: DataFrame
     doc_counts: dict[str, int]
     mean_lengths: dict[str, float]
-    posting_count: int
 
     def postings_with_frequency(self) -> DataFrame:
         """The postings, each with its term's ``doc_frequency``."""
@@ -109,13 +108,12 @@ def build_index(
         per_field = (
             write_parquet(terms, f"{folder}/terms", "errorifexists")
             .groupBy("field_name")
-            .agg(F.sum("documents"), F.sum("tokens"), F.sum("doc_frequency"))
+            .agg(F.sum("documents"), F.sum("tokens"))
             .collect()
         )
         statistics = {
-            "doc_counts": {field: count for field, count, _, _ in per_field},
-            "mean_lengths": {field: tokens / count for field, count, tokens, _ in per_field},
-            "posting_count": sum(size for *_, size in per_field),
+            "doc_counts": {field: count for field, count, _ in per_field},
+            "mean_lengths": {field: tokens / count for field, count, tokens in per_field},
         }
         Location(spark, f"{folder}/statistics.json").create(json.dumps(statistics))
     return open_index(spark, path)

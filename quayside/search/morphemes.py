@@ -115,7 +115,7 @@ def _pieces(documents: DataFrame, field: str, dictionary: DictionaryAnalyzer) ->
         spread(documents, "doc_id")
         .select("doc_id", cut.alias("pieces"))
         .select("doc_id", F.inline_outer(F.filter(in_context, lambda piece: piece["text"] != " ")))
-        .withColumns({"tag": tag.when(text.isNotNull(), "S"), "stretch_key": F.unhex(F.sha1(text))})
+        .withColumns({"tag": tag.when(text.isNotNull(), "S"), "stretch_key": F.md5(text)})
     )
 
 

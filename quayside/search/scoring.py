@@ -1,16 +1,17 @@
 """Exact BM25 top-k for a whole table of requests.
 
 Joining requests to postings on the term would pair every request that holds a common word with
-every document that holds it. Three exact measures prevent that:
-
-* Requests with the same tokens are one *query*, which is scored once.
-* When the join would still be much larger than the index, a query is answered through its
-  *prefixes*. Order its terms from the commonest to the rarest, t1 to tn. A document whose rarest
-  query term is tj scores the same for the query as for t1..tj, and adding terms never lowers the
-  score of a rival. So the query's top k lie among the top k of each prefix t1..tj *over the
-  documents that hold tj*. Queries share their prefixes, so the long list of a common term is
-  walked once in all, and otherwise only probed for the documents that rarer terms bring in.
-* In a large search, long lists are cut into *shards* by document, so that no term is one task's.
+every document that holds it. Requests with the same tokens are therefore one *query*, which is
+scored once. If the join would still be large, three more measures apply, all of them exact:
+
+* *Prefixes.* Order a query's terms from the commonest to the rarest, t1 to tn. A document whose
+  rarest query term is tj scores the same for the query as for t1..tj, and adding terms never
+  lowers the score of a rival. So the query's top k lie among the top k of each prefix t1..tj
+  over the documents that hold tj. Queries share their prefixes, so the long list of a common term
+  is walked once for all, and otherwise only probed for the documents that rarer terms bring in.
+* *Bounds*, as in MaxScore (Turtle and Flood, 1995). If one term alone gives k documents some
+  score, a prefix whose terms cannot add up to that score even at their best is left out.
+* *Shards.* Long lists are cut by document, so that no term is the work of one task.
 
 BM25 is that of Robertson and Zaragoza (2009), with an inverse frequency that is never negative.
 """
@@ -19,11 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, map_lookup
-from quayside.operators.joins import skew_safe_join
+from quayside.operators.joins import skew_safe_join, union_by_name
 from quayside.operators.ranking import top_k_per_group
 from quayside.search.analysis import Analyzer
 from quayside.search.index import FIELD_TERM, SearchIndex
@@ -39,12 +40,12 @@ RANKING_DECIMALS = 6
 class Tuning:
     """When to take which way to the result. None of these can change the result itself."""
 
-    # The plain join is used while it yields at most this many rows per posting and query term.
-    plain_join_factor: float = 32
+    # Up to this many rows the plain join is run as it is; avoiding it would take longer.
+    small_join_rows: int = 10_000_000
+    # What one probe costs, in rows of the plain join. The cheaper of the two ways is taken.
+    probe_cost: float = 2
     # Probing is quadratic in a query's length, so longer queries always take the plain join.
     max_prefix_terms: int = 32
-    # Lists are sharded once the plain join would yield more rows than suit a single task.
-    unsharded_rows: int = 20_000_000
     postings_per_shard: int = 10_000
 
 
@@ -64,16 +65,7 @@ def search(
     tokens = F.sort_array(analyzer.tokens(text))
     keyed = requests.withColumn("_tokens", tokens).withColumn("query", _key(F.col("_tokens")))
     query_terms = materialize(_query_terms(index, keyed), "query-terms")
-
-    pairs, size = query_terms.agg(F.zeroifnull(F.sum("doc_frequency")), F.count("*")).first()
-    scorer = _Scorer(index, tuning.postings_per_shard if pairs > tuning.unsharded_rows else None)
-    if pairs > tuning.plain_join_factor * (index.posting_count + size):
-        scores = _best_score(scorer.by_prefixes(query_terms, k, tuning.max_prefix_terms))
-    elif len(index.doc_counts) > 1:
-        scores = _best_score(scorer.plainly(query_terms))
-    else:
-        scores = scorer.plainly(query_terms)
-
+    scores = _Scorer(index, k, tuning).score(query_terms)
     hits = _top(scores, "query", k).select("query", "hit_rank", "doc_id", "score")
     return skew_safe_join(keyed.drop("_tokens"), hits, ["query"]).drop("query")
 
@@ -93,56 +85,89 @@ def _query_terms(index: SearchIndex, keyed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Turns query terms into ``query, doc_id, score`` rows, possibly several per document."""
-
     index: SearchIndex
-    postings_per_shard: int | None
-
-    def plainly(self, query_terms: DataFrame) -> DataFrame:
-        """A row for every field in which a document matches a query."""
+    k: int
+    tuning: Tuning
+
+    def score(self, query_terms: DataFrame) -> DataFrame:
+        """``query, doc_id, score`` rows among which each query's top ``k`` have their score."""
+        all_rows = _total(query_terms, F.col("doc_frequency"))
+        if all_rows <= self.tuning.small_join_rows:
+            return self._add_up(self.index.postings.join(query_terms, FIELD_TERM))
+
+        length = F.count("*").over(Window.partitionBy("query", "field_name"))
+        sized = query_terms.withColumn("is_long", length > self.tuning.max_prefix_terms)
+        short, long = sized.where(~F.col("is_long")), sized.where("is_long")
+        prefixes = materialize(self._promising_prefixes(short), "prefixes")
+        distinct = prefixes.drop("query").distinct()
+        probes = _total(distinct, F.size("terms") * F.col("doc_frequency"))
+        short_rows = _total(short, F.col("doc_frequency"))
+        if probes * self.tuning.probe_cost > short_rows:
+            return self._add_up(self._sharded_join(query_terms))
+
+        best = _top(self._score_prefixes(distinct), "prefix", self.k)
+        candidates = skew_safe_join(prefixes.select("query", "prefix"), best, ["prefix"])
+        if short_rows < all_rows:
+            candidates = union_by_name([candidates, self._add_up(self._sharded_join(long))])
+        return candidates.groupBy("query", "doc_id").agg(F.max("score").alias("score"))
+
+    def _add_up(self, matches: DataFrame) -> DataFrame:
+        """Each document's score for each query, from the postings of all the query's terms."""
+        field_scores = [
+            F.sum(F.when(F.col("field_name") == field, F.col("weight")))
+            for field in self.index.doc_counts
+        ]
         return (
-            self._with_postings(query_terms)
-            .groupBy("query", "doc_id", "field_name")
-            .agg(F.sum(self._weight()).alias("score"))
-            .drop("field_name")
+            matches.withColumn("weight", self._weight())
+            .groupBy("query", "doc_id")
+            .agg(F.array_max(F.array(F.lit(0.0), *field_scores)).alias("score"))
         )
 
-    def by_prefixes(self, query_terms: DataFrame, k: int, max_terms: int) -> DataFrame:
-        """Rows among which each of a query's top ``k`` documents has its full score."""
-        terms = F.col("terms")
-        listed = F.collect_list(F.struct("doc_frequency", "term", "repeats"))
-        by_field = query_terms.groupBy("query", "field_name").agg(
-            F.sort_array(listed, asc=False).alias("terms")
-        )
-        is_short = F.size(terms) <= max_terms
-        all_prefixes = F.transform(terms, lambda _, last: F.slice(terms, 1, last + 1))
-        prefixes = (
-            by_field.where(is_short)
-            .withColumn("terms", F.explode(all_prefixes))
+    def _promising_prefixes(self, query_terms: DataFrame) -> DataFrame:
+        """The prefixes that may reach a query's top ``k``, with their ``terms`` and last term."""
+        so_far = Window.partitionBy("query", "field_name").orderBy(F.desc("doc_frequency"), "term")
+        repeats = F.col("repeats")
+        columns = {
+            "assured": F.max(repeats * F.col("kth_weight")).over(Window.partitionBy("query")),
+            "attainable": F.sum(repeats * F.col("best_weight")).over(so_far),
+            "terms": F.collect_list(F.struct("term", "doc_frequency", repeats)).over(so_far),
+        }
+        return (
+            skew_safe_join(query_terms, self._weight_bounds(query_terms), FIELD_TERM)
+            .withColumns(columns)
+            .where(F.col("attainable") >= F.col("assured") - 2 * 10**-RANKING_DECIMALS)
             .withColumn("prefix", _key(F.struct("field_name", "terms")))
+            .select("query", "prefix", "terms", *FIELD_TERM, "doc_frequency")
         )
-        best_of_prefix = _top(self._score_prefixes(prefixes.drop("query").distinct()), "prefix", k)
-        shortlist = skew_safe_join(prefixes.select("query", "prefix"), best_of_prefix, ["prefix"])
 
-        long_queries = by_field.where(~is_short).select("query", "field_name", F.inline(terms))
-        return shortlist.select("query", "doc_id", "score").unionByName(self.plainly(long_queries))
+    def _weight_bounds(self, query_terms: DataFrame) -> DataFrame:
+        """Each term's ``best_weight`` in any document and its ``kth_weight``, or 0 without one."""
+        terms = query_terms.select(*FIELD_TERM, "doc_frequency").distinct()
+        weights = (
+            skew_safe_join(self.index.postings, terms, FIELD_TERM)
+            .withColumn("repeats", F.lit(1))
+            .select(*FIELD_TERM, self._weight().alias("weight"))
+        )
+        kth = F.when(F.col("rank") == self.k, F.col("weight")).otherwise(0.0)
+        return (
+            top_k_per_group(weights, FIELD_TERM, [F.desc("weight")], self.k)
+            .groupBy(FIELD_TERM)
+            .agg(F.max("weight").alias("best_weight"), F.max(kth).alias("kth_weight"))
+        )
 
     def _score_prefixes(self, prefixes: DataFrame) -> DataFrame:
         """Each prefix's score for the documents that hold its last term."""
-        last_terms = prefixes.select("*", F.inline(F.slice("terms", -1, 1)))
         return (
-            self._with_postings(last_terms)
+            self._sharded_join(prefixes)
             .select("prefix", "field_name", "doc_id", F.inline("terms"))
             .join(self.index.postings, [*FIELD_TERM, "doc_id"])
             .groupBy("prefix", "doc_id")
             .agg(F.sum(self._weight()).alias("score"))
         )
 
-    def _with_postings(self, terms: DataFrame) -> DataFrame:
+    def _sharded_join(self, terms: DataFrame) -> DataFrame:
         """Each row of ``terms`` with every posting of its term."""
-        if self.postings_per_shard is None:
-            return self.index.postings.join(terms, FIELD_TERM)
-        shards = F.ceil(F.col("doc_frequency") / self.postings_per_shard).cast("int")
+        shards = F.ceil(F.col("doc_frequency") / self.tuning.postings_per_shard).cast("int")
         wanted = terms.select(*FIELD_TERM, shards.alias("shards")).distinct()
         postings = skew_safe_join(self.index.postings, wanted, FIELD_TERM)
         return postings.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards")).join(
@@ -161,12 +186,12 @@ class _Scorer:
 
 
 def _key(value: Column) -> Column:
-    """A short stand-in for a value of any length, to be carried through the large joins."""
-    return F.unhex(F.sha1(F.to_json(value)))
+    """A short stand-in for a value of any length. It is text, which sorts faster than bytes."""
+    return F.base64(F.unhex(F.sha1(F.to_json(value))))
 
 
-def _best_score(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("query", "doc_id").agg(F.max("score").alias("score"))
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
 def _top(scores: DataFrame, group: str, k: int) -> DataFrame:

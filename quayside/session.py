@@ -50,10 +50,17 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to plan for at once. A cluster that grows on demand may still be tiny."""
+    context = spark.sparkContext
+    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List many paths with one task per slot, where Spark would start one per path."""
-    slots = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.session import listing_settings, scoped_settings
+from quayside.session import listing_settings, scoped_settings, task_slots
 
 # A source can only redeliver what it still retains; a week is the usual retention of a broker.
 REDELIVERY_HORIZON = "7 days"
@@ -51,7 +51,9 @@ class StreamRun:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
-        defaults = _STREAM_DEFAULTS | listing_settings(spark)
+        # State partitions are never merged at run time, so by default there is one per slot.
+        partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
+        defaults = _STREAM_DEFAULTS | partitions | listing_settings(spark)
         unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
         with scoped_settings(spark, unset):
             query = writer.start(checkpointLocation=str(self.checkpoint))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from quayside.functions.columns import ColumnOrName
 from quayside.functions.text import utf8_text
 from quayside.functions.times import from_instant
+from quayside.session import task_slots
 
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
@@ -23,7 +24,7 @@ _THREE_PART_TOPIC = r"([^.]+)\.([^.]+)\.([^.]+)"
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files whose batches are bounded by the size of the cluster."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_SLOT
+    batch_bytes = task_slots(spark) * _BATCH_BYTES_PER_SLOT
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 

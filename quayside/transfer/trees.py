@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import union_by_name
-from quayside.session import materialize
+from quayside.session import materialize, task_slots
 from quayside.storage.location import Location
 from quayside.storage.task_files import COPY_BUFFER_BYTES, for_each_row, open_store, path_below
 
@@ -72,7 +72,7 @@ def list_files(
         folders = passes[-1].where(is_folder).select("relative_path")
         if folders.isEmpty():
             return union_by_name(passes).where(~is_folder)
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "relative_path")
+        folders = folders.repartition(task_slots(spark), "relative_path")
 
 
 def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
@@ -87,7 +87,7 @@ def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
 def spread_by_size(manifest: DataFrame) -> DataFrame:
     """Deal a manifest out by the size of its files, where Spark would go by that of its rows."""
     work = manifest.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    slots = manifest.sparkSession.sparkContext.defaultParallelism
+    slots = task_slots(manifest.sparkSession)
     return manifest.repartition(max(slots, work // _BYTES_PER_TASK), "relative_path")
 
 

@@ -91,11 +91,16 @@ def best_field_bm25(documents, query, k):
     return [(rank, doc_id, best[doc_id]) for rank, doc_id in enumerate(ranked[:k], 1)]
 
 
-@pytest.mark.parametrize("k", [1, 5])
-@pytest.mark.parametrize("unsharded_rows", [0, 10**9], ids=["sharded", "unsharded"])
-@pytest.mark.parametrize("plain_join_factor", [0, 10**9], ids=["by prefixes", "plain join"])
-def test_search_is_exact(spark, tmp_path, plain_join_factor, unsharded_rows, k):
-    tuning = Tuning(plain_join_factor, unsharded_rows=unsharded_rows, postings_per_shard=20)
+WAYS = {
+    "small join": Tuning(),
+    "sharded join": Tuning(small_join_rows=0, probe_cost=10**9, postings_per_shard=20),
+    "prefixes": Tuning(small_join_rows=0, probe_cost=0, postings_per_shard=20),
+}
+
+
+@pytest.mark.parametrize("k", [1, 5, 40])
+@pytest.mark.parametrize("tuning", WAYS.values(), ids=WAYS)
+def test_search_is_exact(spark, tmp_path, tuning, k):
     draw, vocabulary = random.Random(k), [f"w{n}" for n in range(80)]
 
     def text(most):
