@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(queries.items()):
             print(f"{name:28}{query.__doc__}")
         return
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     result = queries[options.query](spark, options.data_dir)
     if options.output:

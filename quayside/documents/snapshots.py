@@ -23,12 +23,18 @@ from quayside.sinks.datasets import write_parquet
 from quayside.storage.commits import CommitLog
 from quayside.storage.location import Location
 
+_STATUS = pa.schema(
+    dict.fromkeys(["name", "state", "started_at", "ended_at"], pa.string())
+    | {"duration_ms": pa.int64()}
+)
+
 
 class Snapshot(NamedTuple):
     """The record of a finished snapshot. Times are ISO text in UTC, schemas are JSON."""
 
     folder: str
     name: str
+    state: str
     started_at: str
     ended_at: str
     duration_ms: int
@@ -106,20 +112,14 @@ class SnapshotRepository:
         A snapshot without collections has one row, whose ``index_name`` is null.
         """
         snapshots = self.snapshots()
-        status = pa.table(
-            {
-                "snapshot_name": pa.array([each.name for each in snapshots], pa.string()),
-                "started_at": pa.array([each.started_at for each in snapshots], pa.string()),
-                "ended_at": pa.array([each.ended_at for each in snapshots], pa.string()),
-                "duration_ms": pa.array([each.duration_ms for each in snapshots], pa.int64()),
-            }
-        )
+        status = pa.Table.from_pylist([each._asdict() for each in snapshots], _STATUS)
         return (
             self._spark.createDataFrame(status)
+            .withColumnRenamed("name", "snapshot_name")
             .join(self._manifests(snapshots), "snapshot_name", "left")
             .select(
                 "snapshot_name",
-                F.lit("SUCCESS").alias("state"),
+                "state",
                 F.col("started_at").cast("timestamp_ntz"),
                 F.col("ended_at").cast("timestamp_ntz"),
                 "duration_ms",
@@ -186,6 +186,7 @@ class SnapshotRepository:
             ended = _utc_now()
             record = {
                 "name": name,
+                "state": "SUCCESS",
                 "started_at": started.isoformat(),
                 "ended_at": ended.isoformat(),
                 "duration_ms": (ended - started) // timedelta(milliseconds=1),

@@ -1,4 +1,4 @@
-"""Jobs over trees of text files: merging CSV folders and dropping lines."""
+"""Jobs over trees of text files: merging CSV folders, dropping lines and comparing them."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from quayside.functions.paths import parent_folder
 from quayside.functions.text import without_line_end
-from quayside.operators.joins import union_by_name
+from quayside.operators.joins import occurrence_counts, union_by_name
+from quayside.session import materialize
 from quayside.sinks.datasets import write_parquet
 from quayside.sinks.delimited import publish_csv
 from quayside.sources.delimited import cell_at, csv_headers, csv_records, read_csv
-from quayside.sources.files import file_text
+from quayside.sources.files import file_text, read_lines
 from quayside.transfer.trees import read_files, write_files
 
 
@@ -71,3 +72,18 @@ def without_lines(files: DataFrame, pattern: str) -> DataFrame:
 def drop_lines(files: DataFrame, pattern: str, output: str) -> None:
     """Write each file to its path below ``output``, without the lines that contain ``pattern``."""
     write_files(without_lines(files, pattern), output)
+
+
+def reconcile_lines(source: DataFrame, target: DataFrame, report_path: str) -> DataFrame:
+    """The non-empty lines that two file tables do not hold equally often, in whichever files.
+
+    Returns ``line_text, source_count, target_count``. Both sides' totals are saved as the report.
+    """
+
+    def lines(files: DataFrame) -> DataFrame:
+        return read_lines(files).select("line_text").where(F.col("line_text") != "")
+
+    counts = materialize(occurrence_counts(lines(source), lines(target)), "line-counts")
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("source_count", "target_count")]
+    write_parquet(counts.agg(*totals), report_path)
+    return counts.where(F.col("source_count") != F.col("target_count"))

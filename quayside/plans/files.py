@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quayside.etl import text_files, workflows
 from quayside.etl.customers import CUSTOMER_HEADER, GENDER
 from quayside.functions.headers import clean_name_array, clean_names
-from quayside.operators.joins import occurrence_counts
 from quayside.plans.documents import POST
 from quayside.session import materialize, work_folder
 from quayside.sinks.datasets import write_parquet
@@ -136,16 +135,8 @@ def verify_file_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table's lines that its backup holds more or less often. Totals go to a report."""
-    source, target = (
-        files.read_lines(_under(spark, data_dir, f"{store}/keyed/"))
-        .select("line_text")
-        .where("line_text != ''")
-        for store in ("live", "backup")
-    )
-    counts = materialize(occurrence_counts(source, target), "line-counts")
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("source_count", "target_count")]
-    write_parquet(counts.agg(*totals), work_folder(spark, "line-totals"))
-    return counts.where(F.col("source_count") != F.col("target_count"))
+    live, backup = _under(spark, data_dir, "live/keyed/"), _under(spark, data_dir, "backup/keyed/")
+    return text_files.reconcile_lines(live, backup, work_folder(spark, "line-totals"))
 
 
 def import_connections(spark: SparkSession, data_dir: str) -> DataFrame:

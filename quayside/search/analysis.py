@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, map_lookup, to_column
+from quayside.search.lookups import cut_out_words, replace_phrases
 
-# A dictionary is configuration: it is compiled into the expressions that every task runs.
-MAX_RULES = 20_000
+# A dictionary is configuration that every task holds, so its size is checked.
+MAX_RULES = 500_000
+# Up to this many entries of a kind are compiled into JVM expressions; more are looked up by hash.
+MAX_COMPILED_ENTRIES = 500
 
 HANGUL = "[가-힣]"
 
@@ -47,7 +50,13 @@ class DictionaryAnalyzer:
     several lines for one source the first wins. A line ``a,b,c`` makes its terms match each other.
     """
 
-    def __init__(self, words: Iterable[str] = (), synonyms: Sequence[str] = ()):
+    def __init__(
+        self,
+        words: Iterable[str] = (),
+        synonyms: Sequence[str] = (),
+        max_compiled: int = MAX_COMPILED_ENTRIES,
+    ):
+        self._max_compiled = max_compiled
         self.words = sorted(
             {word for word in words if re.fullmatch(f"{HANGUL}+", word)}, key=lambda w: (-len(w), w)
         )
@@ -75,21 +84,23 @@ class DictionaryAnalyzer:
             [text for _, kind, text in lines if kind in in_force],
         )
 
-    def segment(self, text: ColumnOrName) -> Column:
+    def segment(self, text: ColumnOrName, others: str = "[A-Za-z]++|[0-9]++") -> Column:
         """Runs of Hangul, ASCII letters or digits, with user words cut out of the Hangul runs.
 
         The leftmost and then longest word wins; what lies between words stays one token.
+        ``others`` is the pattern for the tokens that are not Hangul.
         """
-        return _matches(text, f"{self.hangul_pattern()}|[A-Za-z]++|[0-9]++")
-
-    def hangul_pattern(self) -> str:
-        """A pattern for one user word, or one stretch of syllables up to the next."""
-        word = "|".join(self.words)
-        return f"{word}|(?:(?!{word}){HANGUL})++" if word else f"{HANGUL}++"
+        if 0 < len(self.words) <= self._max_compiled:
+            word = "|".join(self.words)
+            return _matches(text, f"{word}|(?:(?!{word}){HANGUL})++|{others}")
+        runs = _matches(text, f"{HANGUL}++|{others}")
+        return cut_out_words(runs, self.words) if self.words else runs
 
     def replace_synonyms(self, tokens: ColumnOrName) -> Column:
         """Apply the one-way rules in one pass from the left, longer sources first."""
         tokens = to_column(tokens)
+        if len(self.replacements) > self._max_compiled:
+            return replace_phrases(tokens, {old: [new] for old, new in self.replacements.items()})
         phrases = [source for source in self.replacements if " " in source]
         if phrases:
             phrases.sort(key=lambda phrase: -phrase.count(" "))
@@ -101,10 +112,15 @@ class DictionaryAnalyzer:
 
     def expand_synonyms(self, tokens: ColumnOrName) -> Column:
         """Each token replaced by all the terms it matches."""
+        if len(self.equivalents) > self._max_compiled:
+            single = {term: group for term, group in self.equivalents.items() if " " not in term}
+            return replace_phrases(to_column(tokens), single)
         return F.flatten(F.transform(tokens, lambda token: self.matching_terms(token)))
 
     def tokens(self, text: ColumnOrName) -> Column:
         return self.replace_synonyms(self.segment(text))
 
     def matching_terms(self, token: Column) -> Column:
+        if len(self.equivalents) > self._max_compiled:
+            return self.expand_synonyms(F.array(token))
         return F.coalesce(map_lookup(token, self.equivalents), F.array(token))

@@ -110,7 +110,7 @@ def _pieces(documents: DataFrame, field: str, dictionary: DictionaryAnalyzer) ->
             F.coalesce(F.get(pieces, place - 1).rlike(HANGUL), F.lit(False)).alias("follows_word"),
         ),
     )
-    cut = F.regexp_extract_all(field, F.lit(f"(?s){dictionary.hangul_pattern()}|{runs}|."), 0)
+    cut = dictionary.segment(field, others=f"{runs}|(?s:.)")
     return (
         spread(documents, "doc_id")
         .select("doc_id", cut.alias("pieces"))

@@ -57,23 +57,31 @@ class CommitLog:
     def live(self) -> list[Commit]:
         """The commits that no later one has taken the place of, oldest first."""
         newest_first: list[Commit] = []
-        for commit in sorted(self._published(), key=lambda c: (-c.last, c.first)):
+        for commit in sorted(_commits_in(self._markers), key=lambda c: (-c.last, c.first)):
             if not newest_first or commit.last < newest_first[-1].first:
                 newest_first.append(commit)
         return newest_first[::-1]
 
     def superseded(self) -> list[str]:
-        """The folders, replaced or never published, that a retention job may remove."""
-        live = {commit.name for commit in self.live()}
-        data = Location(self._spark, f"{self._path}/data")
-        return [f"{data}/{name}" for name in data.names() if name not in live]
+        """The markers and folders, replaced or abandoned, that a retention job may remove.
+
+        The folder of a write that may still be running is not among them.
+        """
+        live = self.live()
+        newest = live[-1].last if live else 0
+        return [
+            f"{parent}/{commit.name}"
+            for parent in (self._markers, Location(self._spark, f"{self._path}/data"))
+            for commit in _commits_in(parent)
+            if commit.last <= newest and commit not in live
+        ]
 
     def next_version(self) -> int:
-        return max((commit.last for commit in self._published()), default=0) + 1
+        return max((commit.last for commit in _commits_in(self._markers)), default=0) + 1
 
     def has(self, token: str) -> bool:
         """Whether a write was published under this token, as that of a replayed batch was."""
-        return any(commit.token_digest == _digest(token) for commit in self._published())
+        return any(commit.token_digest == _digest(token) for commit in _commits_in(self._markers))
 
     @contextmanager
     def publishing(
@@ -89,9 +97,6 @@ class CommitLog:
         (self._markers / commit.name).create()
         self._release_own_folders(commit)
 
-    def _published(self) -> list[Commit]:
-        return [Commit.parse(name) for name in self._markers.names() if not name.startswith(".")]
-
     def _release_own_folders(self, newest: Commit) -> None:
         """Keep a long-running writer from piling up the folders that it made and then replaced."""
         now = time.monotonic()
@@ -106,5 +111,9 @@ class CommitLog:
         self._own_superseded_at[newest] = None
 
 
+def _commits_in(folder: Location) -> list[Commit]:
+    return [Commit.parse(name) for name in folder.names() if not name.startswith(".")]
+
+
 def _digest(token: str) -> str:
     return hashlib.sha256(token.encode()).hexdigest()[:20]

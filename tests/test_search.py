@@ -2,34 +2,44 @@
 
 import math
 import random
+import shutil
 import unicodedata
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.plans import search as plans
 from quayside.search import requests, search_log, trending
-from quayside.search.analysis import DictionaryAnalyzer, StandardAnalyzer
+from quayside.search.analysis import MAX_COMPILED_ENTRIES, DictionaryAnalyzer, StandardAnalyzer
 from quayside.search.index import build_index, open_index
 from quayside.search.morphemes import analyze_morphemes
 from quayside.search.scoring import Tuning, search
-from tests.support import assert_rows, at, evaluate, table, tuples
+from tests.support import assert_rows, at, evaluate, load, table, tuples
 
 REQUEST = "request_id string, request_kind string, q string, requested_at timestamp_ntz"
 PRODUCT = "doc_id string, product_name string, price int, prd_no string"
 
 
-def test_user_words_are_cut_leftmost_then_longest(spark):
-    analyzer = DictionaryAnalyzer(["실버", "실버문", "문수건", "g", "a|b"])
+@pytest.fixture(params=[MAX_COMPILED_ENTRIES, 0], ids=["compiled", "by hash"])
+def dictionary(request):
+    return partial(DictionaryAnalyzer, max_compiled=request.param)
+
+
+def test_user_words_are_cut_leftmost_then_longest(spark, dictionary):
+    analyzer = dictionary(["실버", "실버문", "문수건", "g", "a|b"])
     names = ["큰실버문수건 1.2kg", "실버실버g", "GOLD", unicodedata.normalize("NFD", "실버!"), None]
     expected = [["큰", "실버문", "수건", "1", "2", "kg"], ["실버", "실버", "g"], ["GOLD"], [], []]
     assert evaluate(spark, analyzer.segment, names) == expected
     assert evaluate(spark, DictionaryAnalyzer().tokens, names[:1]) == [["큰실버문수건", "1", "2", "kg"]]
 
 
-def test_one_way_synonyms_apply_in_one_pass(spark):
-    analyzer = DictionaryAnalyzer(
+def test_one_way_synonyms_apply_in_one_pass(spark, dictionary):
+    analyzer = dictionary(
         synonyms=[" a b , x => p", "a=>q", "b c,a a=>r", "x=>late", "p=>again", "u,v"]
     )
     expected = {
@@ -41,11 +51,10 @@ def test_one_way_synonyms_apply_in_one_pass(spark):
     assert evaluate(spark, analyzer.tokens, list(expected)) == list(expected.values())
 
 
-def test_equivalence_does_not_chain_or_lengthen_documents(spark, tmp_path):
+def test_equivalence_does_not_chain_or_lengthen_documents(spark, tmp_path, dictionary):
     products = table(spark, [("1", "a a b", 0, ""), ("2", "c", 0, ""), ("3", "!", 0, "")], PRODUCT)
-    index = requests.index_products(
-        products, DictionaryAnalyzer(synonyms=["a,b", "b, c", "b,a"]), tmp_path
-    ).index
+    analyzer = dictionary(synonyms=["a,b", "b, c", "b,a"])
+    index = requests.index_products(products, analyzer, tmp_path).index
     assert_rows(
         index.postings_with_frequency().drop("field_name"),
         [
@@ -59,6 +68,29 @@ def test_equivalence_does_not_chain_or_lengthen_documents(spark, tmp_path):
     assert (index.doc_counts, index.mean_lengths) == ({"product_name": 2}, {"product_name": 2.0})
 
 
+def test_a_large_dictionary_gives_the_same_results(spark, smallest_tables, tmp_path):
+    def unused(number):
+        return "".join(chr(0xD700 + int(digit)) for digit in f"{number:05}")
+
+    rules = load(smallest_tables, "analyzer_rules")
+    for number in range(1000, 1000 + 3 * (MAX_COMPILED_ENTRIES + 1), 3):
+        a, b, c = map(unused, range(number, number + 3))
+        for offset, (kind, text) in enumerate(
+            [("word", a), ("synonym", f"{a} {b}=>{c}"), ("synonym", f"{b},{c}")]
+        ):
+            rules.append({"rule_no": number + offset, "rule_kind": kind, "rule_text": text})
+    pq.write_table(pa.Table.from_pylist(rules), tmp_path / "analyzer_rules.parquet")
+    for name in ("products.parquet", "search_requests.parquet"):
+        shutil.copyfile(f"{smallest_tables}/{name}", tmp_path / name)
+    for query in (
+        plans.product_search,
+        plans.zero_hit_queries,
+        plans.expand_synonyms,
+        plans.analyze_morphemes,
+    ):
+        assert_rows(query(spark, str(tmp_path)), tuples(query(spark, smallest_tables)))
+
+
 def test_a_failed_rebuild_leaves_the_old_index(spark, tmp_path):
     documents = table(spark, [("1", "soap")], "doc_id string, text string")
     build_index(documents, ["text"], StandardAnalyzer(), tmp_path)

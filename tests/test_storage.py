@@ -37,7 +37,10 @@ def test_readers_keep_the_version_they_opened(spark, tmp_path):
     stored.replace(opened.select((F.col("id") + 10).alias("id")))
     assert_rows(opened, [(0,), (1,)])
     assert_rows(stored.read(), [(10,), (11,)])
-    assert len(stored.commits.superseded()) == 1
+    with stored.commits.publishing() as unfinished:
+        Location(spark, f"{unfinished}/data").create()
+        marker, folder = map(Path, stored.commits.superseded())
+    assert marker.name == folder.name and all(folder.name in file for file in opened.inputFiles())
 
 
 def test_a_table_must_be_declared_or_written_to_be_read(spark, tmp_path):
