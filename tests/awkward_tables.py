@@ -72,6 +72,9 @@ PROTECTED = {
 
 def write_awkward_tables(source: Path, target: Path, share: float = 0.12, seed: int = 0) -> None:
     for file in source.glob("*.parquet"):
+        if file.stem == "stored_files":
+            pq.write_table(_damage_files(pq.read_table(file), seed), target / file.name)
+            continue
         if file.stem not in PROTECTED:
             shutil.copyfile(file, target / file.name)
             continue
@@ -87,6 +90,21 @@ def write_awkward_tables(source: Path, target: Path, share: float = 0.12, seed:
         pq.write_table(pa.Table.from_pylist(rows, original.schema), target / file.name)
 
 
+def _damage_files(files: pa.Table, seed: int) -> pa.Table:
+    """Cut off, double, re-end or empty about half of the UTF-8 files."""
+    draw, rows = random.Random(seed), files.to_pylist()
+    for row in rows:
+        text = row["file_bytes"].decode("utf-8", "replace")
+        if text.encode() != row["file_bytes"] or row["text_encoding"] or draw.random() < 0.5:
+            continue
+        variants = [text * 2, text.replace("\r", "").replace("\n", "\r\n\n"), f"\n{text}\n\n", ""]
+        # The backslash dialect does not define how a quote that is never closed is read.
+        if "/dialect/" not in row["file_path"]:
+            variants.append(text[: draw.randint(0, len(text))].rstrip("\r"))
+        row["file_bytes"] = draw.choice(variants).encode()
+    return pa.Table.from_pylist(rows, files.schema)
+
+
 def _spoil(value, data_type: pa.DataType, nullable: bool, draw: random.Random, share: float):
     if draw.random() < share:
         if nullable and draw.random() < 0.25:

@@ -1,5 +1,6 @@
 """Column functions on odd values."""
 
+import json
 import math
 from datetime import timedelta
 
@@ -211,6 +212,30 @@ def test_json_values_of_another_type_are_null(spark, data_type, expected):
     check(spark, field, expected)
 
 
+JSON_PIECES = st.sampled_from(
+    [*'{}[],:" \\', '"a"', '"a":', "{}", "[]", "1", "-", ".5", "null", "\n"]
+)
+
+
+@settings(max_examples=6, deadline=None, database=None)
+@given(st.lists(st.lists(JSON_PIECES, max_size=7).map("".join), min_size=100, max_size=200))
+def test_json_validity_agrees_with_the_standard_library(spark, candidates):
+    def kinds(candidate):
+        try:
+            value = json.loads(candidate)
+        except ValueError:
+            return [False] * 3
+        return [True, isinstance(value, list), isinstance(value, dict)]
+
+    def parsed(value):
+        parsers = json_values.parse_json, json_values.parse_array, json_values.parse_object
+        is_null = F.btrim(value, F.lit(" \n")) == "null"
+        first, *others = [parse(value).isNotNull() for parse in parsers]
+        return F.array(first | is_null, *others)
+
+    assert evaluate(spark, parsed, candidates) == [kinds(each) for each in candidates]
+
+
 def test_json_text_may_be_longer_than_the_parsers_default_limit(spark):
     def parsed_length(length):
         document = F.concat(F.lit('"'), F.repeat(F.lit("x"), length), F.lit('"'))
