@@ -26,6 +26,7 @@ from quayside.sinks.datasets import write_parquet
 from quayside.sinks.delimited import publish_csv, write_csv, write_formatted_csv
 from quayside.sources.catalog import create_external_table, register_table, scan_table
 from quayside.sources.delimited import read_csv, with_load_order
+from quayside.sources.large_csv import read_large_csv
 from quayside.sources.tables import FileSet
 from quayside.storage.formats import BACKSLASH_PADDED
 from quayside.storage.tables import KeyedTable
@@ -91,7 +92,7 @@ def clean_sort_etl(
     """Catalog CSV as ``table``, make integers of all but ``keep``, and publish one sorted file."""
     result = sort_rows(clean_cast(create_external_table(spark, table, source), keep), order)
     publish_csv(result, output_file)
-    return read_csv(spark, output_file, result.schema)
+    return read_large_csv(spark, output_file, result.schema)
 
 
 def clean_parquet_etl(
@@ -168,4 +169,4 @@ def keyed_sort_etl(
     accepted = map_columns(with_load_order(extract).where(~is_rejected), as_integer, numbers)
     items = put_items(accepted, items_path, key).read()
     publish_csv(sort_rows(items, order), output_file)
-    return read_csv(spark, output_file, items.schema)
+    return read_large_csv(spark, output_file, items.schema)

@@ -13,8 +13,9 @@ from quayside.operators.joins import occurrence_counts, union_by_name
 from quayside.session import materialize
 from quayside.sinks.datasets import write_parquet
 from quayside.sinks.delimited import publish_csv
-from quayside.sources.delimited import cell_at, csv_headers, csv_records, read_csv
+from quayside.sources.delimited import cell_at, csv_headers, csv_records
 from quayside.sources.files import file_text, read_lines
+from quayside.sources.large_csv import read_large_csv
 from quayside.transfer.trees import read_files, write_files
 
 
@@ -59,7 +60,7 @@ def merge_csv_files(
         .select([cell_at(position).alias(name) for position, name in enumerate(header)])
     )
     publish_csv(merged, output_file)
-    return read_csv(files.sparkSession, output_file, merged.schema)
+    return read_large_csv(files.sparkSession, output_file, merged.schema)
 
 
 def without_lines(files: DataFrame, pattern: str) -> DataFrame:

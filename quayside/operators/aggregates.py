@@ -15,6 +15,7 @@ from quayside.operators.ranking import top_k_per_group
 _HLL_PRECISION = 14
 # A frequent-items sketch with m counters errs by less than this factor times total / m.
 _FREQUENT_ITEMS_ERROR_FACTOR = 4
+_SKETCH_MERGERS = 512
 
 
 def top_terms(rows: DataFrame, fields: Sequence[str], size: int = 10) -> DataFrame:
@@ -77,12 +78,19 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
         raise ValueError("expected 0 < error < share <= 1")
     counters = math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / (error / 2))
     most_possible = math.ceil(1 / (share - error))
-    sketch = F.call_function("approx_top_k", named(column), F.lit(most_possible), F.lit(counters))
-    summary = rows.where(named(column).isNotNull()).agg(
-        sketch.alias("frequent"), F.count("*").alias("total")
-    )
+    sketch = F.call_function("approx_top_k_accumulate", named(column), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_possible))
+    # The tasks' sketches are merged in two steps, so that no one task has to read them all.
+    # Grouping by a constant skips the second step, which cannot merge nothing, for empty input.
     return (
-        summary.select(F.inline("frequent"), "total")
+        rows.where(named(column).isNotNull())
+        .withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("_merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("total").alias("total"))
+        .select(F.inline("frequent"), "total")
         .toDF(column, "count_estimate", "total")
         .where(F.col("count_estimate") >= F.col("total") * (share - error / 2))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ def csv_headers(files: DataFrame, dialect: CsvDialect = RFC_4180) -> DataFrame:
     """``file_path`` and ``header``, the cells of the first record; null for an empty file."""
     first = empty_to_null(F.regexp_extract(file_text(), _record_pattern(dialect), 1))
     return files.select("file_path", first.alias("record")).select(
-        "file_path", _cells(F.col("record"), dialect).alias("header")
+        "file_path", split_cells(F.col("record"), dialect).alias("header")
     )
 
 
@@ -48,6 +49,20 @@ def split_records(text: ColumnOrName, dialect: CsvDialect = RFC_4180) -> Column:
     return F.regexp_extract_all(text, F.lit(_record_pattern(dialect)), 1)
 
 
+def split_cells(record: Column, dialect: CsvDialect = RFC_4180) -> Column:
+    """The cells of one record, with their quotes and escapes resolved."""
+    separator = _mark(dialect.separator)
+    raw = F.regexp_extract_all(
+        F.concat(F.lit(dialect.separator), record),
+        F.lit(f"(?s){separator}({_cell_pattern(dialect)})"),
+        1,
+    )
+    plain = F.split(record, re.escape(dialect.separator))
+    return F.when(
+        record.contains(dialect.quote), F.transform(raw, lambda cell: _unquote(cell, dialect))
+    ).otherwise(F.transform(plain, trim_ascii) if dialect.trim else plain)
+
+
 def csv_records(
     files: DataFrame,
     dialect: CsvDialect = RFC_4180,
@@ -64,13 +79,13 @@ def csv_records(
     content = file_text() if text is None else text
     return (
         files.select("file_path", split_records(content, dialect).alias("records"))
-        .withColumn("header", _cells(F.get(records, 0), dialect))
+        .withColumn("header", split_cells(F.get(records, 0), dialect))
         .select("file_path", "header", explode(F.slice(records, 2, F.size(records))))
         .select(
             "file_path",
             "header",
             (F.col("pos") + 1).alias("record_no"),
-            _cells(F.col("col"), dialect).alias("cells"),
+            split_cells(F.col("col"), dialect).alias("cells"),
         )
     )
 
@@ -108,20 +123,9 @@ def _cell_pattern(dialect: CsvDialect) -> str:
 
 def _record_pattern(dialect: CsvDialect) -> str:
     cell = _cell_pattern(dialect)
-    return rf"(?s)(?!\r?\n|\z)({cell}(?:{_mark(dialect.separator)}{cell})*+)(?:\r?\n|\z)"
-
-
-def _cells(record: Column, dialect: CsvDialect) -> Column:
-    separator = _mark(dialect.separator)
-    raw = F.regexp_extract_all(
-        F.concat(F.lit(dialect.separator), record),
-        F.lit(f"(?s){separator}({_cell_pattern(dialect)})"),
-        1,
-    )
-    plain = F.split(record, separator)
-    return F.when(
-        record.contains(dialect.quote), F.transform(raw, lambda cell: _unquote(cell, dialect))
-    ).otherwise(F.transform(plain, trim_ascii) if dialect.trim else plain)
+    # Most records have no quote, and can be taken in one stride instead of cell by cell.
+    plain = rf"[^{_mark(dialect.quote)}\r\n]++"
+    return rf"(?s)(?!\r?\n|\z)({plain}|{cell}(?:{_mark(dialect.separator)}{cell})*+)(?:\r?\n|\z)"
 
 
 def _unquote(cell: Column, dialect: CsvDialect) -> Column:

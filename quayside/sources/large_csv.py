@@ -1,0 +1,88 @@
+"""Read one very large CSV file with many tasks, even though its cells may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot tell
+whether it is inside quotes. In well-formed RFC 4180 that depends only on whether the number of
+quotes before it is odd. So a first pass counts the quotes of every block, which tells where each
+block's first record starts, and a second pass parses the pieces between those starts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.functions.columns import to_struct
+from quayside.sources.delimited import cell_at, read_csv, split_cells, split_records
+from quayside.sources.files import file_text
+from quayside.storage.location import Location
+from quayside.storage.task_files import open_store
+
+BLOCK_BYTES = 16 << 20
+
+
+def read_large_csv(
+    spark: SparkSession, file: str, schema: StructType | str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The records after the header of a UTF-8 file in which quotes occur only in quoted cells."""
+    location = Location(spark, file)
+    path, size = str(location), location.size()
+    if size <= block_bytes:
+        return read_csv(spark, file, schema)
+    cuts = np.append(_record_starts(spark, path, size, block_bytes), size)
+
+    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _ids(batches):
+            yield pa.record_batch({"file_bytes": [_read_range(path, *cuts[piece : piece + 2])]})
+
+    return (
+        spark.range(len(cuts) - 1, numPartitions=len(cuts))
+        .mapInArrow(read_pieces, "file_bytes binary")
+        .select(F.explode(split_records(file_text())).alias("record"))
+        .select(split_cells(F.col("record")).alias("cells"))
+        .select(
+            [
+                cell_at(position).try_cast(field.dataType).alias(field.name)
+                for position, field in enumerate(to_struct(schema))
+            ]
+        )
+    )
+
+
+def _record_starts(spark: SparkSession, path: str, size: int, block_bytes: int) -> np.ndarray:
+    """The offset after the first record end in each block that has one."""
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for offset in _ids(batches):
+            data = np.frombuffer(
+                _read_range(path, offset, min(offset + block_bytes, size)), np.uint8
+            )
+            quotes, line_ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+            follows_odd = np.searchsorted(quotes, line_ends) % 2 == 1
+            # The first record start if the block begins outside quotes, and if it begins inside.
+            starts = [offset + 1 + line_ends[among][:1] for among in (~follows_odd, follows_odd)]
+            yield pa.record_batch({"offset": [offset], "quotes": [len(quotes)], "starts": [starts]})
+
+    blocks = spark.range(0, size, block_bytes, numPartitions=size // block_bytes + 1)
+    inspected = blocks.mapInArrow(
+        inspect, "offset bigint, quotes bigint, starts array<array<bigint>>"
+    )
+    found, quotes_before = [], 0
+    for block in sorted(inspected.collect()):
+        found += block.starts[quotes_before % 2]
+        quotes_before += block.quotes
+    return np.array(found, np.int64)
+
+
+def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+    return (number for batch in batches for number in batch["id"].to_pylist())
+
+
+def _read_range(path: str, start: int, end: int) -> bytes:
+    store, inner_path = open_store(path)
+    with store.open_input_file(inner_path) as source:
+        return source.read_at(end - start, start)

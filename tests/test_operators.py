@@ -188,6 +188,11 @@ def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark):
     }
 
 
+def test_nothing_is_frequent_in_an_empty_column(spark):
+    nulls = table(spark, [(None,)], "v string")
+    assert_rows(aggregates.frequent_values(nulls, "v", 0.005, 0.001), [])
+
+
 def test_user_functions(spark):
     rows = table(spark, [("a b", 2), (None, 0), ("c", 50_000)], "s string, n int")
     assert_rows(user_functions.apply_udf(rows, ["s"], len, "int"), [(3, 2), (None, 0), (1, 50_000)])
