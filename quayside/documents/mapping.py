@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, bind, evaluated_once
 from quayside.functions.json_values import (
+    STRICT_OPTIONS,
     is_absent,
     is_number,
     is_object,
@@ -141,4 +142,4 @@ def _undeclared(source: Column, document: Column, mapping: Mapping) -> Column:
 
         return F.transform_values(others, value_of)
 
-    return bind(F.map_entries(F.from_json(source, "map<string, string>")), as_json)
+    return bind(F.map_entries(F.from_json(source, "map<string, string>", STRICT_OPTIONS)), as_json)

@@ -178,7 +178,7 @@ class SnapshotRepository:
         summary = summary.withColumn(FOLDER, safe_folder(INDEX_NAME))
 
         with self._commits.publishing(token=name) as folder:
-            manifest = write_parquet(summary, f"{folder}/manifest", "errorifexists")
+            manifest = write_parquet(summary, f"{folder}/manifest")
             changed = manifest.where(F.col("stored_by") == name).select(INDEX_NAME, FOLDER)
             columns = [*map(named, documents.columns), FOLDER]
             data = documents.join(changed, INDEX_NAME).select(columns)

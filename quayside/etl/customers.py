@@ -24,6 +24,7 @@ from quayside.operators.projections import (
 from quayside.operators.ranking import latest_per_key, sort_rows
 from quayside.sinks.datasets import write_parquet
 from quayside.sinks.delimited import publish_csv, write_csv, write_formatted_csv
+from quayside.sinks.reports import save_report
 from quayside.sources.catalog import create_external_table, register_table, scan_table
 from quayside.sources.delimited import read_csv, with_load_order
 from quayside.sources.large_csv import read_large_csv
@@ -106,7 +107,7 @@ def clean_parquet_etl(
     extract = read_csv(spark, source, dialect=BACKSLASH_PADDED)
     trimmed = map_columns(extract, lambda cell: empty_to_null(trim_ascii(cell)), keep)
     distinct = clean_cast(trimmed, keep).distinct()
-    return write_parquet(normalize_headers(sort_rows(distinct, order)), output)
+    return write_parquet(normalize_headers(sort_rows(distinct, order)), output, "overwrite")
 
 
 def external_table_etl(
@@ -136,7 +137,7 @@ def tidy_table(rows: DataFrame, csv_output: str, parquet_output: str, order: str
     by_number = named(order).try_cast("double").asc_nulls_last()
     write_formatted_csv(sort_rows(tidy, by_number), csv_output, mode="overwrite")
     written = read_csv(rows.sparkSession, csv_output, tidy.schema)
-    return write_parquet(written.distinct(), parquet_output)
+    return write_parquet(written.distinct(), parquet_output, "overwrite")
 
 
 def keyed_sort_etl(
@@ -153,7 +154,7 @@ def keyed_sort_etl(
     """Load an extract into a keyed table, the last row per key winning, and export it sorted.
 
     All cells but ``keep`` are 64-bit integers. A row without a key, or with a cell that is no
-    such integer, is written to ``rejects_path`` and replaces nothing.
+    such integer, is reported under ``rejects_path`` and replaces nothing.
     """
     extract = read_csv(spark, source)
     numbers = [name for name in extract.columns if name not in keep]
@@ -164,7 +165,7 @@ def keyed_sort_etl(
     is_rejected = named(key).isNull()
     for cell in map(named, numbers):
         is_rejected |= cell.isNotNull() & as_integer(cell).isNull()
-    write_csv(extract.where(is_rejected), rejects_path, "overwrite")
+    save_report(extract.where(is_rejected), rejects_path)
 
     accepted = map_columns(with_load_order(extract).where(~is_rejected), as_integer, numbers)
     items = put_items(accepted, items_path, key).read()

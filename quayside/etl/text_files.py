@@ -11,8 +11,8 @@ from quayside.functions.paths import parent_folder
 from quayside.functions.text import without_line_end
 from quayside.operators.joins import occurrence_counts, union_by_name
 from quayside.session import materialize
-from quayside.sinks.datasets import write_parquet
 from quayside.sinks.delimited import publish_csv
+from quayside.sinks.reports import save_report
 from quayside.sources.delimited import cell_at, csv_headers, csv_records
 from quayside.sources.files import file_text, read_lines
 from quayside.sources.large_csv import read_large_csv
@@ -48,11 +48,11 @@ def merge_csv_files(
     has_header = F.col("header").eqNullSafe(F.lit(list(header)))
 
     checked = csv_headers(candidates)
-    write_parquet(checked.where(~has_header), f"{reports}/left_out")
+    save_report(checked.where(~has_header), f"{reports}/left_out")
     per_folder = checked.groupBy(parent_folder("file_path").alias("folder")).agg(
         F.count("*").alias("file_count"), F.count_if(has_header).alias("merged_count")
     )
-    write_parquet(per_folder, f"{reports}/folders")
+    save_report(per_folder, f"{reports}/folders")
 
     merged = (
         csv_records(candidates)
@@ -86,5 +86,5 @@ def reconcile_lines(source: DataFrame, target: DataFrame, report_path: str) -> D
 
     counts = materialize(occurrence_counts(lines(source), lines(target)), "line-counts")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("source_count", "target_count")]
-    write_parquet(counts.agg(*totals), report_path)
+    save_report(counts.agg(*totals), report_path)
     return counts.where(F.col("source_count") != F.col("target_count"))

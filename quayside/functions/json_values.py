@@ -15,7 +15,7 @@ from quayside.functions.columns import ColumnOrName, bind, to_column
 
 Step = str | int
 
-_STRICT = {
+STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
@@ -39,17 +39,20 @@ def parse_array(text: ColumnOrName) -> Column:
 
 def parse_object(text: ColumnOrName) -> Column:
     """The ``key, value`` members of one complete JSON object; null for any other text."""
+    parsed = _parse_completely(text, "map<string, variant>", '{"":%s}')
+    return bind(F.map_entries(parsed), _last_of_each_key)
 
-    def last_of_each_key(members: Column) -> Column:
-        def is_last(entry: Column, place: Column) -> Column:
-            return ~F.array_contains(F.slice(members["key"], place + 2, count), entry["key"])
 
-        count = F.size(members)
-        has_repeats = F.size(F.array_distinct(members["key"])) < count
-        return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+def _last_of_each_key(members: Column) -> Column:
+    def last_ones(ordered: Column) -> Column:
+        ends = F.filter(ordered, lambda this, at: ~this.key.eqNullSafe(F.get(ordered, at + 1).key))
+        return F.transform(ends, lambda end: F.get(members, end.place))
 
-    parsed = _parse_completely(text, "map<string, variant>", '{"":%s}')
-    return bind(F.map_entries(parsed), last_of_each_key)
+    places = F.transform(
+        members, lambda entry, at: F.struct(entry.key.alias("key"), at.alias("place"))
+    )
+    has_repeats = F.size(F.array_distinct(members.key)) < F.size(members)
+    return F.when(has_repeats, bind(F.sort_array(places), last_ones)).otherwise(members)
 
 
 def _parse_completely(text: ColumnOrName, data_type: str, seal_format: str) -> Column:
@@ -65,7 +68,7 @@ def _parse_completely(text: ColumnOrName, data_type: str, seal_format: str) -> C
         seal = F.xxhash64(whole).cast("string")
         sealed = F.concat(F.lit("["), whole, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
         return bind(
-            F.from_json(sealed, f"array<{data_type}>", _STRICT),
+            F.from_json(sealed, f"array<{data_type}>", STRICT_OPTIONS),
             lambda pair: F.when(F.get(pair, 1).cast("string").contains(seal), F.get(pair, 0)),
         )
 

@@ -10,7 +10,7 @@ from quayside.etl.customers import CUSTOMER_HEADER, GENDER
 from quayside.functions.headers import clean_name_array, clean_names
 from quayside.plans.documents import POST
 from quayside.session import materialize, work_folder
-from quayside.sinks.datasets import write_parquet
+from quayside.sinks.reports import save_report
 from quayside.sources import crawler, delimited, files, json_files
 from quayside.sources.tables import read_table
 from quayside.storage.formats import BACKSLASH_PADDED
@@ -58,7 +58,7 @@ def read_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table's type-tagged items as plain rows. Unreadable lines go to a report."""
     pages = _under(spark, data_dir, "live/keyed/")
-    write_parquet(json_files.unreadable_items(pages), work_folder(spark, "unreadable-items"))
+    save_report(json_files.unreadable_items(pages), work_folder(spark, "unreadable-items"))
     schema = ", ".join(
         f"`{name}` {'string' if name == GENDER else 'bigint'}" for name in CUSTOMER_HEADER
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import ColumnOrName
 from quayside.functions.text import empty_to_null, name_from_email
 from quayside.functions.times import floor_time, utc_literal
-from quayside.sinks.datasets import write_parquet
+from quayside.sinks.reports import save_report
 from quayside.sources.files import under
 from quayside.sources.json_files import non_object_files, read_keyed_json
 
@@ -60,7 +60,7 @@ def new_members(members: DataFrame, files: DataFrame, folder: str, report_path:
     A missing or unreadable roster counts as empty. Unreadable files are listed in the report.
     """
     rosters = under(files, f"{folder}/", suffix=".json")
-    write_parquet(non_object_files(rosters), report_path)
+    save_report(non_object_files(rosters), report_path)
     saved = read_keyed_json(rosters, "string").select("file_path", F.col("key").alias("email"))
     return (
         members.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "team", F.lit(".json")))

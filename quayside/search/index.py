@@ -101,12 +101,12 @@ def build_index(
         # Sorted files compress well and let a look-up of a few terms skip most of their pages.
         postings = build_postings(documents, fields, analyzer).sortWithinPartitions("term")
         terms = document_frequency(
-            write_parquet(postings, f"{folder}/postings", "errorifexists"),
+            write_parquet(postings, f"{folder}/postings"),
             F.count_if(opens_field).alias("documents"),
             F.sum(F.when(opens_field, F.col("doc_length"))).alias("tokens"),
         )
         per_field = (
-            write_parquet(terms, f"{folder}/terms", "errorifexists")
+            write_parquet(terms, f"{folder}/terms")
             .groupBy("field_name")
             .agg(F.sum("documents"), F.sum("tokens"))
             .collect()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet dataset and return a scan of it."""
     rows.write.parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -50,7 +50,7 @@ class PolledTopic:
             time.cast("timestamp_ntz").alias("ts"),
         )
         staging = self._folder / f"_polling-{uuid.uuid4().hex}"
-        written = write_parquet(messages, str(staging), "errorifexists")
+        written = write_parquet(messages, str(staging))
         newest = written.agg(F.max("ts").cast("string")).first()[0]
         (staging / "_position").create(newest or position or "")
         staging.move_to(self._folder / f"poll-{poll_no:09d}")

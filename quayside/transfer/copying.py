@@ -84,6 +84,7 @@ def _copy_listed(wanted: DataFrame, source: str, target: str, update: bool) -> D
         .when((verdict == "same") & F.lit(update), "skipped")
         .otherwise("replaced")
     )
+    Location(spark, target).make_folder()
     plan = compare_manifests(wanted, list_files(spark, target)).select(
         "relative_path", outcome.alias("outcome"), F.col("source_bytes").alias("size_bytes")
     )

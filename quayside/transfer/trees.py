@@ -37,8 +37,10 @@ def list_files(
 
     A task walks its folders until it has seen ``entries_per_task`` entries and hands back the
     sub-folders it did not reach, which are dealt out over the cluster for the next pass. A small
-    tree takes one pass and a large one fans out. A missing root has no files.
+    tree takes one pass and a large one fans out.
     """
+    if not Location(spark, root).is_folder():
+        raise FileNotFoundError(f"no folder at {root}")
     location = str(Location(spark, root))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,9 +48,7 @@ def list_files(
         waiting = deque(path for batch in batches for path in batch["relative_path"].to_pylist())
         assigned, seen, found = len(waiting), 0, []
         while waiting and (assigned > 0 or seen < entries_per_task):
-            folder = fs.FileSelector(
-                f"{base}/{waiting.popleft()}".rstrip("/"), allow_not_found=True
-            )
+            folder = fs.FileSelector(f"{base}/{waiting.popleft()}".rstrip("/"))
             assigned -= 1
             for entry in store.get_file_info(folder):
                 seen += 1
@@ -175,6 +175,7 @@ def write_tree(
     a stopped job leaves half a file in the tree.
     """
     spark = rows.sparkSession
+    Location(spark, root).make_folder()
     location = str(Location(spark, root))
     staging = f"{location}.incoming-{uuid.uuid4().hex}"
     try:

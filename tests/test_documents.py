@@ -16,6 +16,7 @@ from quayside.documents.collections import (
 from quayside.documents.mapping import ACCOUNTS, PRODUCTS, Field, Mapping, apply_mapping
 from quayside.documents.snapshots import SnapshotRepository
 from quayside.errors import VerificationError
+from quayside.sinks.reports import read_report
 from quayside.storage.location import Location
 from tests.support import assert_rows, at, file_table, physical_plan, table, tuples
 
@@ -99,7 +100,7 @@ def test_bulk_load_takes_the_last_accepted_document_and_can_be_repeated(spark, t
             [("a", "third", None), ("b", None, 2)],
         )
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/rejects").select("file_path", "pair_no", "problem"),
+        read_report(spark, f"{tmp_path}/rejects").select("file_path", "pair_no", "problem"),
         [
             ("9.bulk", 2, "Price is not a valid integer"),
             ("9.bulk", 3, "document is not a JSON object"),
@@ -127,7 +128,7 @@ def test_csv_documents_keep_repeats_and_their_ids(spark, tmp_path):
     assert_rows(
         [row[1:] for row in runs[0]], [("a", "x", "비누"), ("a", "x", "비누"), ("b", "y", None)]
     )
-    report = spark.read.parquet(f"{tmp_path}/report")
+    report = read_report(spark, f"{tmp_path}/report")
     assert_rows(report, [("a", 2, False), ("b", 1, False), ("bad", None, True), ("none", 0, False)])
 
 

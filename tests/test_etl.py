@@ -6,6 +6,7 @@ import json
 import pyarrow.parquet as pq
 
 from quayside.etl import customers, text_files, workflows
+from quayside.sinks.reports import read_report
 from tests.support import FILE_TABLE, assert_rows, at, file_table, make_tree, table, tree_contents
 
 HEADER = "CustomerID,Gender,Age,Annual Income (k$),Spending Score (1-100)\n"
@@ -107,7 +108,7 @@ def test_keyed_sort_sets_rejected_rows_aside(spark, tmp_path):
             output_file=f"{tmp_path}/out.csv",
         )
     assert (tmp_path / "out.csv").read_text() == HEADER + "3,M,1,1,9\n1,,,6,10\n"
-    assert spark.read.csv(f"{tmp_path}/rejects", header=True).count() == 3
+    assert read_report(spark, f"{tmp_path}/rejects").count() == 3
 
 
 def test_merging_folders_reports_what_it_left_out(spark, tmp_path):
@@ -122,11 +123,11 @@ def test_merging_folders_reports_what_it_left_out(spark, tmp_path):
     assert_rows(merged, [("1", " x"), ("1", " x"), ("2", None)])
     assert (tmp_path / "all.csv").read_text().count("a,b") == 1
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/reports/left_out"),
+        read_report(spark, f"{tmp_path}/reports/left_out"),
         [(f"{east}/swapped.csv", ["b", "a"]), (f"{west}/empty.csv", None)],
     )
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/reports/folders"),
+        read_report(spark, f"{tmp_path}/reports/folders"),
         [(east, 2, 1), (west, 1, 0), (f"{west}/old", 1, 1)],
     )
 
@@ -166,7 +167,7 @@ def test_importing_connections_twice(spark, tmp_path):
         )
         assert_rows(merged.select("env", "conn_id", "outcome", "host", "port"), expected)
     assert "password" not in merged.columns
-    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [("c/prod/import.json",)])
+    assert_rows(read_report(spark, f"{tmp_path}/report"), [("c/prod/import.json",)])
 
 
 def reply(output: str) -> bytes:

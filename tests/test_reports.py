@@ -5,6 +5,7 @@ import math
 import pytest
 
 from quayside.reports import compliance, exposure, metrics, rosters, weather
+from quayside.sinks.reports import read_report
 from tests.support import assert_rows, at, file_table, table
 
 NOW = at("2024-01-10 16:00")
@@ -148,7 +149,7 @@ def test_an_unreadable_roster_is_empty_and_reported(spark, tmp_path):
     saved = file_table(spark, {"r/ok.json": '{"a": null, "left": "X"}', "r/cut.json": '{"a": "O"'})
     new = rosters.new_members(members, saved, "r", f"{tmp_path}/report")
     assert_rows(new, [("cut", "a"), ("none", "a")])
-    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [("r/cut.json",)])
+    assert_rows(read_report(spark, f"{tmp_path}/report"), [("r/cut.json",)])
 
 
 def test_weather_advice_needs_an_exact_category_in_a_complete_reply(spark):

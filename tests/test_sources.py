@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 
 import pytest
@@ -139,6 +140,12 @@ def test_keyed_json(spark):
     assert_rows(json_files.non_object_files(stored), [("cut",), ("list",)])
 
 
+def test_a_repeated_key_in_a_very_large_object(spark):
+    content = json.dumps({f"k{n}": n for n in range(100_000)})[:-1] + ', "k7": -1}'
+    entries = json_files.read_keyed_json(file_table(spark, {"f": content}), "int")
+    assert_rows(entries.drop("file_path"), [(f"k{n}", -1 if n == 7 else n) for n in range(100_000)])
+
+
 def test_a_bad_bulk_line_does_not_shift_later_pairs(spark):
     lines = [
         '{"index":{"_index":"i","_id":"1"}}',

@@ -33,10 +33,11 @@ def test_listing_finds_every_file(spark, tmp_path, entries_per_task):
     )
 
 
-def test_a_missing_root_has_no_files(spark, tmp_path):
-    manifest = trees.list_files(spark, f"{tmp_path}/absent")
-    assert_rows(manifests.count_files(manifest), [("*", 0)])
-    assert_rows(trees.read_files(spark, f"{tmp_path}/absent"), [])
+def test_an_empty_root_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert_rows(manifests.count_files(trees.list_files(spark, tmp_path)), [("*", 0)])
+    assert_rows(trees.read_files(spark, tmp_path), [])
+    with pytest.raises(FileNotFoundError):
+        copying.copy_files(spark, f"{tmp_path}/misspelt", f"{tmp_path}/target")
 
 
 def test_a_file_table_survives_writing_and_reading(spark, tmp_path):
