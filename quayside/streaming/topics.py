@@ -14,7 +14,7 @@ from quayside.session import task_slots
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
 # A backlog of files is worked off in batches of about this much per task slot.
-_BATCH_BYTES_PER_SLOT = 256 << 20
+BATCH_BYTES_PER_SLOT = 256 << 20
 # By default Spark silently skips a new file whose time stamp is a week behind the newest one.
 _ANY_AGE = "36500d"
 
@@ -24,7 +24,7 @@ _THREE_PART_TOPIC = r"([^.]+)\.([^.]+)\.([^.]+)"
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files whose batches are bounded by the size of the cluster."""
-    batch_bytes = task_slots(spark) * _BATCH_BYTES_PER_SLOT
+    batch_bytes = task_slots(spark) * BATCH_BYTES_PER_SLOT
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 

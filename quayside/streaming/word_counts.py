@@ -19,6 +19,7 @@ from quayside.functions.times import (
     to_epoch_millis,
 )
 from quayside.operators.partitioning import grouped_for_folders
+from quayside.session import scoped_settings
 from quayside.sinks.datasets import replace_partitions
 from quayside.storage.tables import ReducedTable
 from quayside.streaming.polling import PolledTopic
@@ -61,7 +62,10 @@ def write_count_lines(counts: DataFrame, path: str, run: StreamRun) -> Streaming
         lines = closed.select(count_line(), F.lit(token).alias("batch"))
         replace_partitions(lines, path, ["batch"], "text")
 
-    return run.start(counts, write_batch)
+    # A window that the last message closes must not wait for another message to be written.
+    flush = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    with scoped_settings(counts.sparkSession, flush):
+        return run.start(counts, write_batch)
 
 
 class WordCounts:

@@ -1,7 +1,7 @@
 """A copy of the standard tables in which many cells are swapped for awkward values.
 
-The values are made up for the tests. Columns that identify a row are left alone, required
-columns get no nulls, and rows that were copies of each other stay copies.
+The values, and the damage done to stored files, are made up for the tests. Columns that identify a
+row are left alone, required columns get no nulls, and rows that were copies stay copies.
 """
 
 import math

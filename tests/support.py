@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import importlib
 import math
 import re
 from collections import Counter
@@ -83,6 +84,12 @@ def assert_rows(actual: DataFrame | pa.Table | list, expected) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def statement_of(query) -> str | None:
+    """The SQL that stands beside a query under its name in capitals, if there is any."""
+    statements = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(statements, query.__name__.upper(), None)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives over the standard tables."""
     with duckdb.connect() as database:

@@ -1,4 +1,7 @@
-"""Loading, exporting, copying and snapshotting collections. All accounts here are made up."""
+"""Loading, exporting, copying and snapshotting collections.
+
+The accounts, chats and broken files here are made up for the tests.
+"""
 
 import json
 import math

@@ -1,4 +1,4 @@
-"""The file-to-file jobs, run on small hand-written extracts."""
+"""The file-to-file jobs, on small extracts that are made up for the tests, faults and all."""
 
 import base64
 import json

@@ -1,23 +1,13 @@
 """Every ready-made query that has a statement in SQL gives the rows of that statement."""
 
-import importlib
-
 import pytest
 
-from quayside.plans.registry import MODULES, queries_of
-from tests.support import assert_matches_sql, assert_no_bottleneck
-
-
-def stated_queries(modules):
-    for module in modules:
-        statements = vars(importlib.import_module(f"{module.__name__}_sql"))
-        for name, query in queries_of(module).items():
-            if name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+from quayside.plans.registry import all_queries
+from tests.support import assert_matches_sql, assert_no_bottleneck, statement_of
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries(MODULES)))
-def test_query_matches_sql(spark, data_dir, query, sql):
+@pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
+def test_query_matches_sql(spark, data_dir, query):
     result = query(spark, data_dir)
     assert_no_bottleneck(result)
-    assert_matches_sql(result, sql, data_dir)
+    assert_matches_sql(result, statement_of(query), data_dir)

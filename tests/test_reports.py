@@ -1,4 +1,4 @@
-"""The rules of the operational reports, on cases worked out by hand."""
+"""The rules of the operational reports, on cases made up for the tests and worked out by hand."""
 
 import math
 

@@ -129,13 +129,14 @@ def test_with_a_lateness_bound_each_window_is_written_once_it_closes(spark, tmp_
         counts = windowed_word_count(stream, lateness="5 minutes")
         write_count_lines(counts, f"{tmp_path}/lines", run)
 
-    times = ["12:00:10", "12:04:00", "12:00:20", "12:06:00", "12:07:00"]
+    times = ["12:00:10", "12:04:00", "12:00:20", "12:06:00"]
     deliver(job, MESSAGE, *[[message(1, "soap", f"2024-01-10 {time}")] for time in times])
     assert text_lines(tmp_path / "lines") == ["soap count: 2"]
 
 
 def test_captured_changes_are_routed_and_unreadable_values_set_aside(spark, tmp_path, deliver):
     log = changes.ChangeLog(spark, f"{tmp_path}/out")
+    # A cut-off envelope, made up for the test.
     cut_off = message(3, '{"source":{"db":"test"}')
     deliver(
         lambda stream, run: log.capture(stream, ROW, ["test"], run),
