@@ -19,10 +19,16 @@ from quayside.functions.hashing import checksum, row_hash
 from quayside.functions.paths import safe_folder
 from quayside.functions.times import DAY, utc_literal
 from quayside.operators.joins import union_by_name
+from quayside.session import materialize
 from quayside.sinks.datasets import write_parquet
 from quayside.storage.commits import CommitLog
 from quayside.storage.location import Location
 
+# The last two columns are filled only by the policy.
+_MANIFEST = (
+    "snapshot_name string, index_name string, collection string, doc_count bigint, "
+    "fingerprint string, stored_by string, created_at timestamp_ntz, snapshot_at timestamp_ntz"
+)
 _STATUS = pa.schema(
     dict.fromkeys(["name", "state", "started_at", "ended_at"], pa.string())
     | {"duration_ms": pa.int64()}
@@ -30,7 +36,7 @@ _STATUS = pa.schema(
 
 
 class Snapshot(NamedTuple):
-    """The record of a finished snapshot. Times are ISO text in UTC, schemas are JSON."""
+    """The record of a finished snapshot. Times are ISO text in UTC; the schema is JSON."""
 
     folder: str
     name: str
@@ -39,7 +45,6 @@ class Snapshot(NamedTuple):
     ended_at: str
     duration_ms: int
     document_schema: dict
-    manifest_schema: dict
 
 
 class SnapshotRepository:
@@ -76,28 +81,25 @@ class SnapshotRepository:
         """Snapshot, as of ``now``, each collection with ``prefix`` that has reached ``min_age``.
 
         A collection is as old as its earliest document. The repository remembers which ones this
-        policy has taken, so each is taken once, and running again at the same time does nothing.
+        policy has taken, so each is taken once, and a run that finds none due leaves no trace.
         """
-        name = f"policy {prefix}* {now.isoformat()}"
-        if self._commits.has(name):
-            return
         visible = documents.where(
             F.col(INDEX_NAME).startswith(prefix) & (named(time_column) < utc_literal(now))
         )
-        if self._policy_snapshots():
-            visible = visible.join(self.taken_by_policy(), INDEX_NAME, "left_anti")
-        due = (
-            _summarize(visible, F.min(named(time_column)).alias("created_at"))
+        not_taken = visible.join(self.taken_by_policy(), INDEX_NAME, "left_anti")
+        due = materialize(
+            _summarize(not_taken, F.min(named(time_column)).alias("created_at"))
             .where(F.col("created_at") <= utc_literal(now - min_age))
-            .withColumn("snapshot_at", utc_literal(now))
+            .withColumn("snapshot_at", utc_literal(now)),
+            "due-collections",
         )
-        self._store(name, visible, due)
+        if not due.isEmpty():
+            self._store(f"policy-{self._commits.next_version()}", visible, due)
 
     def taken_by_policy(self) -> DataFrame:
         """``index_name, created_at, snapshot_at, doc_count`` of what ``take_due`` has taken."""
-        return self._manifests(self._policy_snapshots()).select(
-            INDEX_NAME, "created_at", "snapshot_at", "doc_count"
-        )
+        taken = self._manifests(*self.snapshots()).dropna(subset="snapshot_at")
+        return taken.select(INDEX_NAME, "created_at", "snapshot_at", "doc_count")
 
     def snapshots(self) -> list[Snapshot]:
         """The finished snapshots, oldest first."""
@@ -116,7 +118,7 @@ class SnapshotRepository:
         return (
             self._spark.createDataFrame(status)
             .withColumnRenamed("name", "snapshot_name")
-            .join(self._manifests(snapshots), "snapshot_name", "left")
+            .join(self._manifests(*snapshots), "snapshot_name", "left")
             .select(
                 "snapshot_name",
                 "state",
@@ -125,7 +127,7 @@ class SnapshotRepository:
                 "duration_ms",
                 INDEX_NAME,
                 "doc_count",
-                "is_written",
+                (F.col("stored_by") == F.col("snapshot_name")).alias("is_written"),
             )
         )
 
@@ -140,7 +142,7 @@ class SnapshotRepository:
         snapshots = {each.name: each for each in self.snapshots()}
         if name not in snapshots:
             raise FileNotFoundError(f"no snapshot {name!r} among {list(snapshots)}")
-        manifest = self._manifest(snapshots[name])
+        manifest = self._manifests(snapshots[name])
         is_wanted = F.lit(True)
         if collections is not None:
             manifest = manifest.where(F.col(INDEX_NAME).isin(list(collections)))
@@ -168,15 +170,13 @@ class SnapshotRepository:
             )
 
     def _store(self, name: str, documents: DataFrame, summary: DataFrame) -> None:
-        started, earlier = _utc_now(), self.snapshots()
-        content = [INDEX_NAME, "doc_count", "fingerprint"]
-        if earlier:
-            reusable = self._manifest(earlier[-1]).select(*content, "stored_by")
-            summary = summary.join(reusable, content, "left").fillna({"stored_by": name})
-        else:
-            summary = summary.withColumn("stored_by", F.lit(name))
-        summary = summary.withColumn(FOLDER, safe_folder(INDEX_NAME))
-
+        started, content = _utc_now(), [INDEX_NAME, "doc_count", "fingerprint"]
+        reusable = self._manifests(*self.snapshots()[-1:]).select(*content, "stored_by")
+        summary = (
+            summary.join(reusable, content, "left")
+            .fillna({"stored_by": name})
+            .withColumns({"snapshot_name": F.lit(name), FOLDER: safe_folder(INDEX_NAME)})
+        )
         with self._commits.publishing(token=name) as folder:
             manifest = write_parquet(summary, f"{folder}/manifest")
             changed = manifest.where(F.col("stored_by") == name).select(INDEX_NAME, FOLDER)
@@ -191,40 +191,19 @@ class SnapshotRepository:
                 "ended_at": ended.isoformat(),
                 "duration_ms": (ended - started) // timedelta(milliseconds=1),
                 "document_schema": data.schema.jsonValue(),
-                "manifest_schema": manifest.schema.jsonValue(),
             }
             self._record_file(folder).create(json.dumps(record))
 
     def _record_file(self, folder: str) -> Location:
         return Location(self._spark, f"{folder}/snapshot.json")
 
-    def _policy_snapshots(self) -> list[Snapshot]:
-        return [
-            each
-            for each in self.snapshots()
-            if "snapshot_at" in StructType.fromJson(each.manifest_schema).names
-        ]
-
-    def _manifests(self, snapshots: list[Snapshot]) -> DataFrame:
-        if not snapshots:
-            return self._spark.createDataFrame(
-                [],
-                "snapshot_name string, index_name string, doc_count bigint, is_written boolean, "
-                "created_at timestamp_ntz, snapshot_at timestamp_ntz",
-            )
-        manifests = union_by_name(
-            self._manifest(each).withColumn("snapshot_name", F.lit(each.name)) for each in snapshots
-        )
-        return manifests.withColumn("is_written", F.col("stored_by") == F.col("snapshot_name"))
-
-    def _manifest(self, snapshot: Snapshot) -> DataFrame:
-        return self._read(f"{snapshot.folder}/manifest", snapshot.manifest_schema)
+    def _manifests(self, *snapshots: Snapshot) -> DataFrame:
+        folders = [f"{snapshot.folder}/manifest" for snapshot in snapshots]
+        return self._spark.read.schema(_MANIFEST).parquet(*folders)
 
     def _documents(self, snapshot: Snapshot) -> DataFrame:
-        return self._read(f"{snapshot.folder}/documents", snapshot.document_schema)
-
-    def _read(self, path: str, schema: dict) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(schema)).parquet(path)
+        schema = StructType.fromJson(snapshot.document_schema)
+        return self._spark.read.schema(schema).parquet(f"{snapshot.folder}/documents")
 
 
 def _summarize(documents: DataFrame, *more: Column) -> DataFrame:

@@ -32,10 +32,12 @@ def write_csv(
     if not single_file:
         rows.write.save(folder, "csv", mode, **dialect.write_options())
         return
-    # Spark applies the mode to the folder; a partitioned write of no rows leaves no file in it.
-    no_rows = rows.sparkSession.range(0).withColumn("part", F.lit(0))
-    no_rows.write.save(folder, "csv", mode, partitionBy="part")
-    publish_csv(rows, f"{folder}/part-{uuid.uuid4().hex}.csv", dialect)
+    location = Location(rows.sparkSession, folder)
+    file = location / f"all-{uuid.uuid4().hex}.csv"
+    if mode == "append":
+        publish_csv(rows, str(file), dialect)
+    else:
+        _write_spliced(rows, location, mode, file, dialect)
 
 
 def publish_csv(rows: DataFrame, file: str, dialect: CsvDialect = RFC_4180) -> None:
@@ -48,12 +50,7 @@ def publish_csv(rows: DataFrame, file: str, dialect: CsvDialect = RFC_4180) -> N
     target = Location(spark, file)
     staging = Location(spark, f"{str(target).rpartition('/')[0]}/_publish-{uuid.uuid4().hex}")
     try:
-        rows.write.save(str(staging), "csv", **{**dialect.write_options(), "header": "false"})
-        names = [name for name in staging.names() if name.startswith("part-")]
-        header = staging / "header.csv"
-        header.create(_header_line(rows.columns, dialect))
-        parts = [staging / name for name in sorted(names, key=_part_order)]
-        splice_files(spark, header, parts).move_to(target, replace=True)
+        _write_spliced(rows, staging, "errorifexists", target, dialect)
     finally:
         staging.discard()
 
@@ -76,6 +73,19 @@ def write_formatted_csv(
     write_csv(rows.select([cell(field) for field in rows.schema]), folder, mode)
 
 
+def _write_spliced(
+    rows: DataFrame, folder: Location, mode: str, file: Location, dialect: CsvDialect
+) -> None:
+    """Write parts as the only content of ``folder``, and turn those parts into ``file``."""
+    rows.write.save(str(folder), "csv", mode, **{**dialect.write_options(), "header": "false"})
+    names = sorted((name for name in folder.names() if name.startswith("part-")), key=_part_order)
+    header, parts = folder / "_header.csv", [folder / name for name in names]
+    header.create(_header_line(rows.columns, dialect))
+    splice_files(rows.sparkSession, header, parts).move_to(file, replace=True)
+    for piece in (header, *parts):
+        piece.discard()
+
+
 def _part_order(name: str) -> tuple[int, int]:
     """The task and file numbers in a name like ``part-00012-<job id>-c003.csv``."""
     pieces = name.removesuffix(".csv").split("-")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,17 +51,21 @@ class StreamRun:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
-        # State partitions are never merged at run time, so by default there is one per slot.
-        partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
-        defaults = _STREAM_DEFAULTS | partitions | listing_settings(spark)
-        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-        with scoped_settings(spark, unset):
-            query = writer.start(checkpointLocation=str(self.checkpoint))
-        if not self.every:
-            query.awaitTermination()
+        # A file source lists with the caller's session, not with the stream's own copy of it.
+        with scoped_settings(spark, listing_settings(spark)):
+            with scoped_settings(spark, _unset_defaults(spark)):
+                query = writer.start(checkpointLocation=str(self.checkpoint))
+            if not self.every:
+                query.awaitTermination()
         return query
 
 
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    # State partitions are never merged at run time, so by default there is one per slot.
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_slots(spark))}
+    return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+
+
 def drop_redeliveries(
     records: DataFrame, identity: Sequence[str], horizon: str = REDELIVERY_HORIZON
 ) -> DataFrame:

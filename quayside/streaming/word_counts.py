@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,31 +83,40 @@ class WordCounts:
     ):
         self.lines_path = f"{path}/lines"
         self._window, self._period = window, period
-        self._table = ReducedTable(spark, f"{path}/counts", self._add_up, partition_by=["period"])
+        self._table = ReducedTable(spark, f"{path}/counts", _add_up, partition_by=["period"])
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Count the words of every message of a stream in the window of its ``ts``."""
-        self._table.create("window_start timestamp_ntz, word string, word_count bigint")
+        self._table.create(
+            "window_start timestamp_ntz, word string, word_count bigint, period string"
+        )
         return run.start(messages.select("ts", "msg_value"), self._add_batch)
 
-    def read(self) -> DataFrame:
-        """``window_start, word, word_count``"""
-        return self._table.read().select("window_start", "word", "word_count")
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """``window_start, word, word_count``, of all periods or from the named folders alone."""
+        return self._counts_of(periods).drop("period")
+
+    def _counts_of(self, periods: Collection[str] | None) -> DataFrame:
+        counts = self._table.read()
+        return counts if periods is None else counts.where(F.col("period").isin(list(periods)))
 
     def _add_batch(self, batch: DataFrame, token: str) -> None:
-        self._table.append(windowed_word_count(batch, self._window), token)
+        period = file_stamp(floor_time("window_start", self._period))
+        counts = windowed_word_count(batch, self._window).withColumn("period", period)
+        self._table.append(counts, token)
         lines = (
-            self._table.read()
-            .where(F.col("period").isin(self._table.last_written_partitions()))
+            self._counts_of(self._table.last_written_partitions())
             .sortWithinPartitions("period", "window_start", "word")
             .select(count_line().alias("line"), "period")
         )
         replace_partitions(lines, self.lines_path, ["period"], "text")
 
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("window_start", "word").agg(F.sum("word_count").alias("word_count"))
-        period = file_stamp(floor_time("window_start", self._period))
-        return grouped_for_folders(totals.withColumn("period", period), ["period"])
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    total = F.sum("word_count").alias("word_count")
+    return grouped_for_folders(
+        counts.groupBy("period", "window_start", "word").agg(total), ["period"]
+    )
 
 
 def table_to_word_counts(

@@ -295,3 +295,4 @@ def test_the_policy_takes_each_collection_once(spark, tmp_path):
         SnapshotRepository(spark, tmp_path).taken_by_policy(),
         [("day-1", NOON, runs[1], 1), ("day-2", at("2024-01-01 12:01"), runs[3], 1)],
     )
+    assert len(SnapshotRepository(spark, tmp_path).snapshots()) == 2

@@ -23,7 +23,16 @@ from quayside.streaming.word_counts import (
     windowed_word_count,
     write_count_lines,
 )
-from tests.support import arrow_table, assert_rows, at, evaluate, make_tree, table, tree_contents
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    at,
+    evaluate,
+    make_tree,
+    physical_plan,
+    table,
+    tree_contents,
+)
 
 MESSAGE = (
     "topic string, partition_no int, msg_offset bigint, "
@@ -119,6 +128,10 @@ def test_word_counts_take_late_messages_and_skip_redelivered_ones(spark, tmp_pat
         (at("2001-01-01"), "oldest", 1),
     ]
     assert_rows(counts.read(), expected)
+    one_hour = counts.read(["2024-01-10T12-00-00"])
+    # Both batches that had words are pruned; the one without any wrote no folder.
+    assert physical_plan(one_hour).count("PartitionFilters: [isnotnull(period") == 2
+    assert_rows(one_hour, expected[:3])
     assert text_lines(tmp_path / "out/lines") == sorted(
         f"{word} count: {n}" for _, word, n in expected
     )
