@@ -28,6 +28,14 @@ class Analyzer(Protocol):
     def matching_terms(self, token: Column) -> Column:
         """The terms under which a document's token is indexed, each once."""
 
+    def settings(self) -> dict:
+        """What ``restore_analyzer`` needs to make this analyzer again, as JSON values."""
+
+
+def restore_analyzer(settings: dict) -> Analyzer:
+    """The analyzer that gave these settings."""
+    return DictionaryAnalyzer(**settings) if settings else StandardAnalyzer()
+
 
 def _matches(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(to_column(text), F.lit("")), F.lit(pattern), 0)
@@ -42,6 +50,9 @@ class StandardAnalyzer:
     def matching_terms(self, token: Column) -> Column:
         return F.array(token)
 
+    def settings(self) -> dict:
+        return {}
+
 
 class DictionaryAnalyzer:
     """Segments mixed Korean and Latin names with user words, then applies synonyms. Case is kept.
@@ -56,7 +67,7 @@ class DictionaryAnalyzer:
         synonyms: Sequence[str] = (),
         max_compiled: int = MAX_COMPILED_ENTRIES,
     ):
-        self._max_compiled = max_compiled
+        self._synonyms, self._max_compiled = list(synonyms), max_compiled
         self.words = sorted(
             {word for word in words if re.fullmatch(f"{HANGUL}+", word)}, key=lambda w: (-len(w), w)
         )
@@ -124,3 +135,6 @@ class DictionaryAnalyzer:
         if len(self.equivalents) > self._max_compiled:
             return self.expand_synonyms(F.array(token))
         return F.coalesce(map_lookup(token, self.equivalents), F.array(token))
+
+    def settings(self) -> dict:
+        return {"words": self.words, "synonyms": self._synonyms, "max_compiled": self._max_compiled}

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from quayside.functions.columns import named
 from quayside.operators.joins import skew_safe_join
 from quayside.operators.partitioning import spread
-from quayside.search.analysis import Analyzer
+from quayside.search.analysis import Analyzer, restore_analyzer
 from quayside.sinks.datasets import write_parquet
 from quayside.storage.commits import CommitLog
 from quayside.storage.location import Location
@@ -30,11 +30,13 @@ class SearchIndex:
 
     ``postings`` has ``field_name, term, doc_id, term_count, doc_length`` and ``terms`` has
     ``field_name, term, doc_frequency, occurrence_count``. The counts and mean lengths are per
-    field, over the documents with at least one token in it.
+    field, over the documents with at least one token in it. The analyzer is stored with the build,
+    so queries are always read by the rules that the documents were.
     """
 
     postings: DataFrame
     terms: DataFrame
+    analyzer: Analyzer
     doc_counts: dict[str, int]
     mean_lengths: dict[str, float]
 
@@ -111,11 +113,12 @@ def build_index(
             .agg(F.sum("documents"), F.sum("tokens"))
             .collect()
         )
-        statistics = {
+        description = {
+            "analyzer": analyzer.settings(),
             "doc_counts": {field: count for field, count, _ in per_field},
             "mean_lengths": {field: tokens / count for field, count, tokens in per_field},
         }
-        Location(spark, f"{folder}/statistics.json").create(json.dumps(statistics))
+        Location(spark, f"{folder}/index.json").create(json.dumps(description))
     return open_index(spark, path)
 
 
@@ -126,10 +129,13 @@ def open_index(spark: SparkSession, path: str) -> SearchIndex:
     if not builds:
         raise FileNotFoundError(f"no index at {path}")
     folder = commits.folder(builds[-1])
+    description = json.loads(Location(spark, f"{folder}/index.json").read_text())
     return SearchIndex(
         spark.read.schema(_POSTINGS).parquet(f"{folder}/postings"),
         spark.read.schema(_TERMS).parquet(f"{folder}/terms"),
-        **json.loads(Location(spark, f"{folder}/statistics.json").read_text()),
+        restore_analyzer(description["analyzer"]),
+        description["doc_counts"],
+        description["mean_lengths"],
     )
 
 

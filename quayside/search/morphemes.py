@@ -16,8 +16,9 @@ from collections.abc import Collection
 from itertools import groupby, product
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import skew_safe_join
@@ -110,7 +111,7 @@ def _pieces(documents: DataFrame, field: str, dictionary: DictionaryAnalyzer) ->
             F.coalesce(F.get(pieces, place - 1).rlike(HANGUL), F.lit(False)).alias("follows_word"),
         ),
     )
-    cut = dictionary.segment(field, others=f"{runs}|(?s:.)")
+    cut = dictionary.segment(_composed(field), others=f"{runs}|(?s:.)")
     return (
         spread(documents, "doc_id")
         .select("doc_id", cut.alias("pieces"))
@@ -119,6 +120,16 @@ def _pieces(documents: DataFrame, field: str, dictionary: DictionaryAnalyzer) ->
     )
 
 
+def _composed(field: str) -> Column:
+    """Text in Unicode's composed form, in which letters stored one by one become syllables."""
+
+    @F.pandas_udf("string")
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return compose(field)
+
+
 def _split_stretches(stretches: DataFrame) -> DataFrame:
     """The ``morphemes`` of each distinct stretch."""
     words = stretches.dropna().groupBy("stretch_key", "text").agg(F.sum("count").alias("frequency"))

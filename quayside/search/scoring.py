@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import ColumnOrName, map_lookup
 from quayside.operators.joins import skew_safe_join, union_by_name
 from quayside.operators.ranking import top_k_per_group
-from quayside.search.analysis import Analyzer
 from quayside.search.index import FIELD_TERM, SearchIndex
 from quayside.session import materialize
 
@@ -50,19 +49,14 @@ class Tuning:
 
 
 def search(
-    index: SearchIndex,
-    analyzer: Analyzer,
-    requests: DataFrame,
-    text: ColumnOrName,
-    k: int,
-    tuning: Tuning = Tuning(),
+    index: SearchIndex, requests: DataFrame, text: ColumnOrName, k: int, tuning: Tuning = Tuning()
 ) -> DataFrame:
     """Each request with its ``k`` best hits as ``hit_rank``, ``doc_id`` and ``score``.
 
     Any matching token makes a hit, a repeated token counts again, and a document scores what its
     best field does. Ties go to the lesser ``doc_id``. A request without hits gives no rows.
     """
-    tokens = F.sort_array(analyzer.tokens(text))
+    tokens = F.sort_array(index.analyzer.tokens(text))
     keyed = requests.withColumn("_tokens", tokens).withColumn("query", _key(F.col("_tokens")))
     query_terms = materialize(_query_terms(index, keyed), "query-terms")
     scores = _Scorer(index, k, tuning).score(query_terms)

@@ -25,7 +25,8 @@ def write_csv(
     """Write UTF-8 CSV into a folder, with one header in each file and every cell unchanged.
 
     ``mode`` is ``errorifexists``, ``append`` or ``overwrite``. With ``single_file`` the rows
-    arrive as one file, made as by ``publish_csv``.
+    arrive as one file, made as by ``publish_csv``. As with any overwrite in Spark, the folder's
+    old content is gone once the write starts; ``publish_csv`` replaces only on success.
     """
     if mode not in ("errorifexists", "append", "overwrite"):
         raise ValueError(f"unknown mode {mode!r}")

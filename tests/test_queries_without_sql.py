@@ -5,6 +5,7 @@ import io
 import json
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -185,7 +186,8 @@ def test_analyze_morphemes(spark, data_dir):
     assert sorted(row[0] for row in analyzed) == sorted(names)
     for doc_id, morphemes, tags in analyzed:
         assert len(morphemes) == len(tags) and set(tags) <= set(INDEXED_TAGS)
-        assert re.search(".*".join(morphemes), names[doc_id], re.DOTALL)
+        composed = unicodedata.normalize("NFC", names[doc_id])
+        assert re.search(".*".join(morphemes), composed, re.DOTALL)
         assert (
             [m for m, tag in zip(morphemes, tags) if tag == "SN"]
             == re.findall("[0-9]+", names[doc_id])

@@ -99,7 +99,7 @@ def test_a_word_in_every_query_and_document_does_not_pair_them_all(spark, tmp_pa
         F.col("id").alias("doc_id"), F.format_string("the soap w%d", "id").alias("text")
     )
     index = build_index(texts, ["text"], StandardAnalyzer(), tmp_path)
-    hits = search_index(index, StandardAnalyzer(), texts.toDF("request_id", "q"), "q", 10)
+    hits = search_index(index, texts.toDF("request_id", "q"), "q", 10)
     assert most_rows_in_any_step(hits) < 30 * size
     assert hits.count() == 10 * size
 

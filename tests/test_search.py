@@ -91,6 +91,16 @@ def test_a_large_dictionary_gives_the_same_results(spark, smallest_tables, tmp_p
         assert_rows(query(spark, str(tmp_path)), tuples(query(spark, smallest_tables)))
 
 
+def test_each_build_is_searched_with_its_own_synonyms(spark, tmp_path):
+    products = table(spark, [("1", "비누", 0, "")], PRODUCT)
+    requests.index_products(products, DictionaryAnalyzer(), tmp_path)
+    old = open_index(spark, tmp_path)
+    requests.index_products(products, DictionaryAnalyzer(synonyms=["soap=>비누"]), tmp_path)
+    asked = table(spark, [("soap",)], "q string")
+    assert search(old, asked, "q", 1).isEmpty()
+    assert_rows(search(open_index(spark, tmp_path), asked, "q", 1).select("doc_id"), [("1",)])
+
+
 def test_a_failed_rebuild_leaves_the_old_index(spark, tmp_path):
     documents = table(spark, [("1", "soap")], "doc_id string, text string")
     build_index(documents, ["text"], StandardAnalyzer(), tmp_path)
@@ -152,7 +162,7 @@ def test_search_is_exact(spark, tmp_path, tuning, k):
         tmp_path,
     )
     asked = table(spark, [*enumerate(queries), (-1, None)], "n int, q string")
-    hits = search(index, StandardAnalyzer(), asked, "q", k, tuning)
+    hits = search(index, asked, "q", k, tuning)
     expected = [
         (n, *hit) for n, query in enumerate(queries) for hit in best_field_bm25(documents, query, k)
     ]
@@ -241,6 +251,7 @@ def test_morphemes_are_tagged_and_filtered(spark):
         "좋은 비누를 大": "비누/N 를/J 大/SH",
         "수건이었다": "수건/N 이/VCP 었/EP",
         "무세제 퓨롱비누": "무/XP 세제/N 퓨롱/UNK 비누/N",
+        unicodedata.normalize("NFD", "주방비누"): "주방/N 비누/N",
         "": "",
         None: "",
     }
