@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from quayside.session import materialize
 
 LOOKBACK = timedelta(hours=3)
 TOP_PRODUCTS = 10
+BLOCKS = (timedelta(minutes=5), timedelta(seconds=15), timedelta(seconds=1))
 
 _USER_BLOCK = ["user_name", "block"]
 _CONTENDER = [*_USER_BLOCK, "product_name"]
@@ -49,7 +51,8 @@ def trending_at(
     requests: DataFrame,
     lookback: timedelta = LOOKBACK,
     k: int = TOP_PRODUCTS,
-    block: timedelta = timedelta(minutes=5),
+    blocks: Sequence[timedelta] = BLOCKS,
+    refinement_cost: float = 1,
 ) -> DataFrame:
     """Each request (``user_name``, ``requested_at``) with that user's top ``k`` just before it.
 
@@ -57,20 +60,33 @@ def trending_at(
     cut into blocks. All requests of one block see the same whole blocks and differ only in the two
     at the edges, which bounds every product's count from below and above. Only the few products
     whose upper bound reaches the k-th best lower bound can be in a top k, and only those are
-    counted exactly, by a running sum over the edges. The result does not depend on ``block``.
+    counted exactly, by a running sum over the edges.
+
+    A burst can leave many products in contention for many requests. Those requests are tried again
+    with the next, finer size of ``blocks`` where that is less work, weighted by
+    ``refinement_cost``. Neither setting changes the result.
     """
-    if lookback % block:
+    if any(lookback % block for block in blocks):
         raise ValueError("the lookback must be a whole number of blocks")
-    moments = (
-        requests.select("user_name", "requested_at")
-        .distinct()
-        .withColumn("block", period_number("requested_at", block))
-    )
-    entries = countable(entries).withColumn("entry_block", period_number("logged_at", block))
-    bounds = _count_bounds(entries, moments, lookback // block)
-    contenders = materialize(_contenders(bounds, k), "contenders")
-    counts = _exact_counts(contenders, entries, moments, lookback, lookback // block)
-    ranking = rank_products(counts, ["user_name", "requested_at"], k)
+    entries = countable(entries)
+    moments = requests.select("user_name", "requested_at").distinct()
+    counts = []
+    for block, finer in zip_longest(blocks, blocks[1:]):
+        moments = moments.withColumn("block", period_number("requested_at", block))
+        entries = entries.withColumn("entry_block", period_number("logged_at", block))
+        reach = lookback // block
+        contenders = materialize(
+            _contenders(_count_bounds(entries, moments, reach), k), "contenders"
+        )
+        crowded = _crowded_blocks(contenders, k, refinement_cost * block / finer) if finer else None
+        if crowded is None:
+            counts.append(_exact_counts(contenders, entries, moments, lookback, reach))
+            break
+        settled = skew_safe_join(contenders, crowded, _USER_BLOCK, "left_anti")
+        counts.append(_exact_counts(settled, entries, moments, lookback, reach))
+        moments = skew_safe_join(moments, crowded, _USER_BLOCK, "left_semi")
+        entries = entries.join(crowded.select("user_name"), "user_name", "left_semi")
+    ranking = rank_products(union_by_name(counts), ["user_name", "requested_at"], k)
     return skew_safe_join(requests, ranking, ["user_name", "requested_at"])
 
 
@@ -85,15 +101,15 @@ def _count_bounds(entries: DataFrame, moments: DataFrame, reach: int) -> DataFra
     # A lookback touches two stretches, so a count meets at most 2 * reach blocks in the join.
     own_stretch = F.floor(block / reach)
     asked = (
-        moments.select(*_USER_BLOCK)
-        .distinct()
+        moments.groupBy(_USER_BLOCK)
+        .agg(F.count("*").alias("moment_count"))
         .withColumn("stretch", F.explode(F.array(own_stretch - 1, own_stretch)))
     )
     is_inner = entry_block.between(block - reach + 1, block - 1)
     return (
         per_block.join(asked, ["user_name", "stretch"])
         .where(entry_block.between(block - reach, block))
-        .groupBy(*_CONTENDER)
+        .groupBy(*_CONTENDER, "moment_count")
         .agg(
             F.sum(count * is_inner.cast("int")).alias("least"),
             F.sum(count * (entry_block < block).cast("int")).alias("opening"),
@@ -109,15 +125,29 @@ def _contenders(bounds: DataFrame, k: int) -> DataFrame:
         .where(F.col("rank") == k)
         .select(*_USER_BLOCK, F.col("least").alias("bar"), F.col("product_name").alias("bar_name"))
     )
+    totals = bounds.groupBy(_USER_BLOCK).agg(F.sum("most").alias("entry_count"))
     wins_tie = (F.col("most") == F.col("bar")) & (F.col("product_name") <= F.col("bar_name"))
     clears_bar = (F.col("most") > F.col("bar")) | wins_tie
     return (
-        skew_safe_join(bounds, bar, _USER_BLOCK, "left")
+        skew_safe_join(bounds, totals.join(bar, _USER_BLOCK, "left"), _USER_BLOCK)
         .where(F.col("bar").isNull() | clears_bar)
-        .select(*_CONTENDER, "opening")
+        .select(*_CONTENDER, "moment_count", "entry_count", "opening")
     )
 
 
+def _crowded_blocks(contenders: DataFrame, k: int, cost_per_entry: float) -> DataFrame | None:
+    """The blocks whose surplus contenders cost more to count than their entries to bound again.
+
+    None if together they are the smaller part of all the counting, and so not worth another pass.
+    """
+    moments, count = F.col("moment_count"), F.col("count")
+    is_crowded = (count - k) * moments > cost_per_entry * F.col("entry_count")
+    blocks = contenders.groupBy(*_USER_BLOCK, "moment_count", "entry_count").count()
+    work = F.when(is_crowded, count * moments).otherwise(-count * moments)
+    outweighs_rest = blocks.agg(F.sum(work) > 0).first()[0]
+    return blocks.where(is_crowded) if outweighs_rest else None
+
+
 def _exact_counts(
     contenders: DataFrame, entries: DataFrame, moments: DataFrame, lookback: timedelta, reach: int
 ) -> DataFrame:

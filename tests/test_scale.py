@@ -104,18 +104,26 @@ def test_a_word_in_every_query_and_document_does_not_pair_them_all(spark, tmp_pa
     assert hits.count() == 10 * size
 
 
-def test_a_busy_users_requests_are_not_paired_with_their_entries(spark):
+def rankings_of_one_user(spark, seconds):
+    """5,000 requests over ``ROWS`` entries for 2,000 products, all within so many seconds."""
+
     def of_one_user(count, time_column):
-        time = F.expr(
-            f"timestampadd(SECOND, id * 7919 % 36000, TIMESTAMP_NTZ '2024-01-10') AS {time_column}"
-        )
-        return spark.range(count).select("id", F.lit("guest").alias("user_name"), time)
+        time = F.expr(f"timestampadd(SECOND, id * 7919 % {seconds}, TIMESTAMP_NTZ '2024-01-10')")
+        return spark.range(count).withColumns({"user_name": F.lit("guest"), time_column: time})
 
     popularity = F.floor(F.pow(2000, F.pmod(F.hash("id"), F.lit(10_000)) / 10_000))
     entries = of_one_user(ROWS, "logged_at").withColumn("product_name", popularity.cast("string"))
-    assert (
-        most_rows_in_any_step(trending_at(entries, of_one_user(5_000, "requested_at"))) < 3 * ROWS
-    )
+    all_distinct = F.timestamp_add("MICROSECOND", "id", "requested_at")
+    requests = of_one_user(5_000, "requested_at").withColumn("requested_at", all_distinct)
+    return trending_at(entries, requests)
+
+
+def test_a_busy_users_requests_are_not_paired_with_their_entries(spark):
+    assert most_rows_in_any_step(rankings_of_one_user(spark, 36_000)) < 3 * ROWS
+
+
+def test_requests_in_a_burst_are_not_paired_with_all_its_products(spark):
+    assert most_rows_in_any_step(rankings_of_one_user(spark, 300)) < 3 * ROWS
 
 
 @pytest.mark.parametrize(

@@ -202,10 +202,10 @@ def test_a_replayed_search_is_logged_once(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("block_seconds", [1, 10, 30, 60])
-def test_trending_at_is_exact_for_any_block(spark, block_seconds):
+@pytest.mark.parametrize("block_seconds", [[1], [10], [30], [60], [30, 4, 1]], ids=str)
+def test_trending_at_is_exact_for_any_blocks(spark, block_seconds):
     draw, start, lookback = (
-        random.Random(block_seconds), at("1969-12-31 23:58"), timedelta(seconds=60)
+        random.Random(sum(block_seconds)), at("1969-12-31 23:58"), timedelta(seconds=60)
     )
 
     def moment():
@@ -230,7 +230,8 @@ def test_trending_at_is_exact_for_any_block(spark, block_seconds):
         table(spark, asked, "n int, user_name string, requested_at timestamp_ntz"),
         lookback,
         k=3,
-        block=timedelta(seconds=block_seconds),
+        blocks=[timedelta(seconds=seconds) for seconds in block_seconds],
+        refinement_cost=0.1,
     )
     assert_rows(answers.select("n", "trend_rank", "product_name", "search_count"), expected)
 
