@@ -55,7 +55,7 @@ def merge_csv_files(
     save_report(per_folder, f"{reports}/folders")
 
     merged = (
-        csv_records(candidates)
+        csv_records(candidates, keep_order=True)
         .where(has_header)
         .select([cell_at(position).alias(name) for position, name in enumerate(header)])
     )

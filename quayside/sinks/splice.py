@@ -27,7 +27,7 @@ def splice_files(spark: SparkSession, head: Location, parts: Sequence[Location])
             head.absorb(rest)
         return head
     whole = f"{head}.spliced"
-    if whole.startswith("file:"):
+    if head.is_mounted():
         copy_to_offsets(spark, {str(piece): size for piece, size in sizes.items()}, whole)
     else:
         stream_together(spark, [str(piece) for piece in sizes], whole)

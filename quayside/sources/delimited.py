@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import ColumnOrName
 from quayside.functions.text import empty_to_null, trim_ascii
+from quayside.operators.partitioning import spread
 from quayside.sources.files import file_text
 from quayside.storage.formats import RFC_4180, CsvDialect
 
@@ -68,25 +69,27 @@ def csv_records(
     dialect: CsvDialect = RFC_4180,
     text: ColumnOrName | None = None,
     keep_empty: bool = False,
+    keep_order: bool = False,
 ) -> DataFrame:
     """``file_path``, ``header``, ``record_no`` (from 1) and ``cells`` for every data record.
 
     ``text`` stands in for the files' UTF-8 content. With ``keep_empty``, a file without data
-    records gives one row whose ``record_no`` and ``cells`` are null.
+    records gives one row whose ``record_no`` and ``cells`` are null. Unless ``keep_order`` is set,
+    the records of one large file may be shared out among tasks.
     """
     records = F.col("records")
     explode = F.posexplode_outer if keep_empty else F.posexplode
     content = file_text() if text is None else text
-    return (
+    unparsed = (
         files.select("file_path", split_records(content, dialect).alias("records"))
         .withColumn("header", split_cells(F.get(records, 0), dialect))
         .select("file_path", "header", explode(F.slice(records, 2, F.size(records))))
-        .select(
-            "file_path",
-            "header",
-            (F.col("pos") + 1).alias("record_no"),
-            split_cells(F.col("col"), dialect).alias("cells"),
-        )
+    )
+    return (unparsed if keep_order else spread(unparsed, "file_path", "pos")).select(
+        "file_path",
+        "header",
+        (F.col("pos") + 1).alias("record_no"),
+        split_cells(F.col("col"), dialect).alias("cells"),
     )
 
 

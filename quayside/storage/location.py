@@ -30,6 +30,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary path of the operating system, local or on a network mount."""
+        return self._files.getScheme() == "file"
+
     def size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
@@ -69,7 +73,7 @@ class Location:
 
     def can_absorb(self) -> bool:
         """Whether the file system can join files without copying their bytes, as HDFS can."""
-        return self._files.getScheme() != "file" and self._files.hasPathCapability(
+        return not self.is_mounted() and self._files.hasPathCapability(
             self._path, "fs.capability.paths.concat"
         )
 

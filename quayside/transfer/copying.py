@@ -1,7 +1,8 @@
 """Distributed copies between folder trees, also on different file systems.
 
 Only manifests are joined and shuffled. The bytes go straight from source to target inside tasks,
-in blocks, so files may be of any size.
+in blocks, so files may be of any size. Where the target is a mounted file system, a large file is
+copied in ranges by several tasks; HDFS and object stores allow only one writer per file.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from quayside.transfer.trees import (
     write_tree,
 )
 
+RANGE_BYTES = 128 << 20
+
 
 def copy_files(
     spark: SparkSession, source: str, target: str, update: bool = True, exclude: str | None = None
@@ -88,19 +91,31 @@ def _copy_listed(wanted: DataFrame, source: str, target: str, update: bool) -> D
     plan = compare_manifests(wanted, list_files(spark, target)).select(
         "relative_path", outcome.alias("outcome"), F.col("source_bytes").alias("size_bytes")
     )
-    origin = str(Location(spark, source))
+    _copy_bytes(plan.where(F.col("outcome").isin("copied", "replaced")), source, target)
+    return plan.select("relative_path", "outcome")
 
-    def copy_all(files: Iterator[dict], writer: TreeWriter) -> None:
+
+def _copy_bytes(files: DataFrame, source: str, target: str) -> None:
+    spark, size = files.sparkSession, F.col("size_bytes")
+    origin = str(Location(spark, source))
+    step = F.lit(RANGE_BYTES) if Location(spark, target).is_mounted() else size + 1
+    ranges = files.select(
+        "relative_path",
+        size,
+        (size <= step).alias("is_whole"),
+        F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)).alias("offset"),
+    ).withColumn("size_bytes", F.least(step, size - F.col("offset")))
+
+    def copy_all(pieces: Iterator[dict], writer: TreeWriter) -> None:
         store, base = open_store(origin)
-        for file in files:
-            path, block = file["relative_path"], min(COPY_BUFFER_BYTES, file["size_bytes"] + 1)
-            original = store.open_input_file(path_below(base, path))
-            with original, writer.new_file(path) as copy:
-                shutil.copyfileobj(original, copy, block)
-
-    pending = plan.where(F.col("outcome").isin("copied", "replaced"))
-    write_tree(spread_by_size(pending), target, copy_all)
-    return plan.select("relative_path", "outcome")
+        for piece in pieces:
+            path, offset, length = piece["relative_path"], piece["offset"], piece["size_bytes"]
+            output = writer.new_file(path) if piece["is_whole"] else writer.file_range(path, offset)
+            with store.open_input_file(path_below(base, path)) as original, output as copy:
+                block = min(COPY_BUFFER_BYTES, length + 1)
+                shutil.copyfileobj(original.get_stream(offset, length), copy, block)
+
+    write_tree(spread_by_size(ranges, "offset"), target, copy_all)
 
 
 def _matches_glob(path: str, glob: str) -> Column:

@@ -7,10 +7,13 @@ whole listing in one process. A copy or an audit can afford neither, so tasks do
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +31,7 @@ ENTRIES_PER_TASK = 20_000
 _BYTES_PER_TASK = 1 << 30
 _OPEN_COST_BYTES = 1 << 20
 _BYTES_PER_BATCH = 32 << 20
+_SHARED_FILES = "shared"
 
 
 def list_files(
@@ -84,11 +88,11 @@ def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(types)))
 
 
-def spread_by_size(manifest: DataFrame) -> DataFrame:
+def spread_by_size(manifest: DataFrame, *more_keys: str) -> DataFrame:
     """Deal a manifest out by the size of its files, where Spark would go by that of its rows."""
     work = manifest.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
     slots = task_slots(manifest.sparkSession)
-    return manifest.repartition(max(slots, work // _BYTES_PER_TASK), "relative_path")
+    return manifest.repartition(max(slots, work // _BYTES_PER_TASK), "relative_path", *more_keys)
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
@@ -151,19 +155,44 @@ class TreeWriter:
 
     def __init__(self, root: str, staging: str):
         self._store, self._root = open_store(root)
-        self._staging = f"{open_store(staging)[1]}/{uuid.uuid4().hex}"
+        self._partial = f"{open_store(staging)[1]}/{uuid.uuid4().hex}/partial"
+        self._shared = f"{open_store(staging)[1]}/{_SHARED_FILES}"
         self._folders: set[str] = set()
 
     @contextmanager
     def new_file(self, relative_path: str) -> Iterator[pa.NativeFile]:
         """An output stream whose content takes the place of the file once it is closed."""
-        partial, final = f"{self._staging}/partial", path_below(self._root, relative_path)
-        for folder in {self._staging, final.rpartition("/")[0]} - self._folders:
+        final = self._with_parent(path_below(self._root, relative_path))
+        with self._store.open_output_stream(
+            self._with_parent(self._partial), compression=None
+        ) as output:
+            yield output
+        self._store.move(self._partial, final)
+
+    @contextmanager
+    def file_range(self, relative_path: str, offset: int) -> Iterator[BinaryIO]:
+        """An output stream into a file that several tasks fill, on a mounted file system only.
+
+        The file is put in place when all tasks have finished.
+        """
+        path = self._with_parent(path_below(self._shared, relative_path))
+        with open(os.open(path, os.O_CREAT | os.O_WRONLY, 0o666), "wb") as output:
+            output.seek(offset)
+            yield output
+
+    def put_in_place(self, files: Iterator[dict]) -> None:
+        """Move files filled through ``file_range`` into the tree, if no earlier attempt has."""
+        for path in (file["relative_path"] for file in files):
+            filled = path_below(self._shared, path)
+            if os.path.exists(filled):
+                os.replace(filled, self._with_parent(path_below(self._root, path)))
+
+    def _with_parent(self, path: str) -> str:
+        folder = path.rpartition("/")[0]
+        if folder not in self._folders:
             self._store.create_dir(folder)
             self._folders.add(folder)
-        with self._store.open_output_stream(partial, compression=None) as output:
-            yield output
-        self._store.move(partial, final)
+        return path
 
 
 def write_tree(
@@ -175,10 +204,15 @@ def write_tree(
     a stopped job leaves half a file in the tree.
     """
     spark = rows.sparkSession
-    Location(spark, root).make_folder()
-    location = str(Location(spark, root))
-    staging = f"{location}.incoming-{uuid.uuid4().hex}"
+    location = Location(spark, root)
+    location.make_folder()
+    staging = Location(spark, f"{location}.incoming-{uuid.uuid4().hex}")
+    new_writer, shared = partial(TreeWriter, str(location), str(staging)), staging / _SHARED_FILES
     try:
-        for_each_row(rows, lambda partition: write(partition, TreeWriter(location, staging)))
+        for_each_row(rows, lambda partition: write(partition, new_writer()))
+        if shared.exists():
+            for_each_row(
+                list_files(spark, str(shared)), lambda files: new_writer().put_in_place(files)
+            )
     finally:
-        Location(spark, staging).discard()
+        staging.discard()

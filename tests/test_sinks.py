@@ -14,6 +14,7 @@ from quayside.sinks import delimited, splice
 from quayside.sinks.json_lines import dump_json
 from quayside.sources.delimited import read_csv
 from quayside.storage.formats import CsvDialect
+from quayside.storage.location import Location
 from tests.support import assert_rows, make_tree, table
 
 AWKWARD_CELLS = [
@@ -94,6 +95,12 @@ def test_publishing_replaces_the_file_only_on_success(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["ids.csv"]
 
 
+def test_publishing_to_a_store_with_one_writer_per_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "is_mounted", lambda _: False)
+    delimited.publish_csv(spark.range(20), f"{tmp_path}/ids.csv")
+    assert csv_rows(tmp_path / "ids.csv") == [["id"], *([str(n)] for n in range(20))]
+
+
 def test_pieces_can_be_streamed_together(spark, tmp_path):
     root = make_tree(tmp_path, {"b": "first,", "a": "second"})
     splice.stream_together(spark, [f"file:{root}/b", f"file:{root}/a"], f"file:{root}/whole.gz")

@@ -1,10 +1,12 @@
 """Listing and copying real folder trees."""
 
 import os
+import random
 
 import pytest
 
 from quayside.errors import VerificationError
+from quayside.storage.location import Location
 from quayside.transfer import copying, manifests, trees
 from tests.support import assert_rows, at, file_table, make_tree, tree_contents, tuples
 
@@ -74,6 +76,18 @@ def test_exclusion_is_by_exact_case(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["in ranges", "one writer per file"])
+def test_large_files_are_copied_whole(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(Location, "is_mounted", lambda _: is_mounted)
+    monkeypatch.setattr(copying, "RANGE_BYTES", 100)
+    draw = random.Random(2)
+    contents = {f"a b/_{size}": draw.randbytes(size) for size in (0, 99, 100, 101, 200, 5_003)}
+    make_tree(tmp_path / "stores/target", {"a b/_101": b"longer before" * 50})
+    copying.copy_files(spark, make_tree(tmp_path / "source", contents), f"{tmp_path}/stores/target")
+    expected = {f"target/{path}": content for path, content in contents.items()}
+    assert tree_contents(tmp_path / "stores") == expected
+
+
 def test_update_copies_by_size_and_only_once(spark, tmp_path):
     source = make_tree(tmp_path / "source", {"new": "1", "grown": "22", "edited": "ab"})
     target = make_tree(tmp_path / "target", {"grown": "2", "edited": "xy", "old": "0"})
