@@ -49,7 +49,8 @@ def create_external_table(
 ) -> DataFrame:
     """Declare an all-text table over CSV files, named by their header line, and scan it."""
     schema = read_csv(spark, path, dialect=dialect).schema
-    register_table(spark, table, FileSet(path, "csv", schema, dialect.read_options()))
+    options = dialect.read_options(check_headers=True)
+    register_table(spark, table, FileSet(path, "csv", schema, options))
     return scan_table(spark, table)
 
 

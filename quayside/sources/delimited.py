@@ -22,9 +22,13 @@ def read_csv(
     schema: StructType | str | None = None,
     dialect: CsvDialect = RFC_4180,
 ) -> DataFrame:
-    """Read header CSV. Without a schema every column is text; malformed records are kept."""
+    """Read header CSV, keeping malformed records.
+
+    A schema is applied by position. Without one every column is text and named by the header,
+    which must then be the same in all files: a file with swapped columns fails the read.
+    """
     paths = paths if isinstance(paths, str) else list(paths)
-    return spark.read.load(paths, "csv", schema, **dialect.read_options())
+    return spark.read.load(paths, "csv", schema, **dialect.read_options(check_headers=not schema))
 
 
 def with_load_order(scan: DataFrame, name: str = "load_order") -> DataFrame:

@@ -37,11 +37,12 @@ class CsvDialect:
         if any(len(mark) != 1 for mark in (self.separator, self.quote, self.escape)):
             raise ValueError("separator, quote and escape must each be one character")
 
-    def read_options(self) -> dict[str, str]:
+    def read_options(self, check_headers: bool = False) -> dict[str, str]:
         return {
             **self._options(self.trim),
             "multiLine": str(self.quoted_line_breaks).lower(),
             "mode": "PERMISSIVE",
+            "enforceSchema": str(not check_headers).lower(),
         }
 
     def write_options(self) -> dict[str, str]:

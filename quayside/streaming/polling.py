@@ -6,9 +6,10 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from quayside.functions.columns import named
+from quayside.functions.times import from_instant
 from quayside.sinks.datasets import write_parquet
 from quayside.storage.formats import JSON_OPTIONS
 from quayside.storage.location import Location
@@ -38,16 +39,16 @@ class PolledTopic:
         time: that is the price of polling by time alone.
         """
         time, position = named(time_column), self.position()
-        is_new = time.isNotNull()
-        if position:
-            is_new = time > F.lit(position).cast(rows.schema[time_column].dataType)
+        time_type = rows.schema[time_column].dataType
+        in_utc = from_instant(time) if isinstance(time_type, TimestampType) else time
+        is_new = time > F.lit(f"{position}Z").cast(time_type) if position else time.isNotNull()
         poll_no = len(self._polls()) + 1
         value = F.struct("*") if message is None else message
         messages = rows.where(is_new).select(
             F.lit(self.name).alias("topic"),
             F.lit(poll_no).alias("poll_no"),
             F.to_json(value, {**JSON_OPTIONS, "ignoreNullFields": "false"}).alias("msg_value"),
-            time.cast("timestamp_ntz").alias("ts"),
+            in_utc.cast("timestamp_ntz").alias("ts"),
         )
         staging = self._folder / f"_polling-{uuid.uuid4().hex}"
         written = write_parquet(messages, str(staging))
@@ -56,7 +57,7 @@ class PolledTopic:
         staging.move_to(self._folder / f"poll-{poll_no:09d}")
 
     def position(self) -> str | None:
-        """The greatest time published so far, as text."""
+        """The greatest time published so far, as text in UTC."""
         polls = self._polls()
         return (polls and (self._folder / polls[-1] / "_position").read_text()) or None
 

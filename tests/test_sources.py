@@ -81,6 +81,18 @@ def test_a_large_file_is_read_in_blocks_despite_quoted_line_breaks(spark, tmp_pa
     assert (again.rdd.getNumPartitions() > 1) == (block_bytes < 10**6)
 
 
+def test_a_file_with_swapped_columns_is_not_read_silently(spark, tmp_path):
+    source = make_tree(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "A,B\n3,4\n"})
+    assert_rows(delimited.read_csv(spark, source).select("b"), [("2",), ("4",)])
+    make_tree(tmp_path, {"3.csv": "b,a\n6,5\n"})
+    for rows in (
+        delimited.read_csv(spark, source),
+        catalog.create_external_table(spark, "test_swapped", source),
+    ):
+        with pytest.raises(Exception, match="header does not conform"):
+            rows.collect()
+
+
 def test_load_order_follows_files_and_lines(spark, tmp_path):
     numbers = iter(range(3000))
     contents = {

@@ -348,6 +348,14 @@ def test_polling_resumes_from_its_position(spark, tmp_path, monkeypatch):
     assert_rows(counts.read().drop("window_start"), [("v", 3), ("a", 1), ("c", 2)])
 
 
+def test_polling_a_zoned_column_through_the_hour_that_clocks_repeat(spark, tmp_path):
+    topic = PolledTopic(spark, str(tmp_path), "todo")
+    rows = spark.sql("SELECT TIMESTAMP '2023-11-05 06:30:00Z' AS changed")
+    for _ in range(2):
+        topic.poll(rows, "changed")
+    assert_rows(topic.read().select("poll_no", "ts"), [(1, at("2023-11-05 06:30"))])
+
+
 def test_live_ranking_lets_old_entries_go(spark, tmp_path, deliver):
     ranking = LiveRanking(spark, f"{tmp_path}/out")
 
