@@ -11,6 +11,7 @@ from quayside.functions import text
 from quayside.functions.times import day_label
 from quayside.operators import aggregates, filters
 from quayside.operators.joins import union_by_name
+from quayside.operators.partitioning import spread
 from quayside.plans import NOW
 from quayside.search import index, labels, morphemes, requests, search_log, trending
 from quayside.search.analysis import DictionaryAnalyzer, StandardAnalyzer
@@ -28,7 +29,7 @@ MOVIE_LINK = "https://films.example/title/"
 def analyze_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product name cut into tokens by script and by the user dictionary."""
     tokens = _analyzer(spark, data_dir).segment("product_name")
-    return _products(spark, data_dir).select("doc_id", tokens.alias("tokens"))
+    return spread(_products(spark, data_dir), "doc_id").select("doc_id", tokens.alias("tokens"))
 
 
 def analyze_morphemes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def analyze_morphemes(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product name's tokens after the one-way synonym rules."""
     tokens = _analyzer(spark, data_dir).tokens("product_name")
-    return _products(spark, data_dir).select("doc_id", tokens.alias("tokens"))
+    return spread(_products(spark, data_dir), "doc_id").select("doc_id", tokens.alias("tokens"))
 
 
 def expand_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def expand_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = F.sort_array(
         F.array_distinct(analyzer.expand_synonyms(analyzer.tokens("product_name")))
     )
-    return _products(spark, data_dir).select("doc_id", terms.alias("terms"))
+    return spread(_products(spark, data_dir), "doc_id").select("doc_id", terms.alias("terms"))
 
 
 def analyze_standard(spark: SparkSession, data_dir: str) -> DataFrame:
