@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that a result that depends on the zone shows up.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

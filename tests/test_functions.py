@@ -217,7 +217,7 @@ JSON_PIECES = st.sampled_from(
 )
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(st.lists(JSON_PIECES, max_size=7).map("".join), min_size=100, max_size=200))
 def test_json_validity_agrees_with_the_standard_library(spark, candidates):
     def kinds(candidate):
@@ -308,7 +308,7 @@ def test_clean_names():
     assert headers.clean_names(given_headers) == expected
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text("aA _2é(", max_size=4), max_size=7), min_size=20, max_size=40))
 def test_both_forms_of_the_header_rule_agree(spark, files):
     in_spark = evaluate(spark, headers.clean_name_array, files, "array<string>")

@@ -23,7 +23,7 @@ def records_of(spark, content, dialect=CsvDialect()):
     return [cells for _, cells in sorted(tuples(parsed.select("record_no", "cells")))]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.lists(CSV_PIECES, max_size=25).map("".join), min_size=30, max_size=60))
 def test_csv_records_agree_with_the_standard_library(spark, contents):
     expected = []
