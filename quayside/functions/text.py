@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def trim_unicode(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(UNICODE_SPACE))
 
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def clean_text(text: ColumnOrName) -> Column:
     """Remove outer Unicode white space and every carriage return."""
     return F.replace(trim_unicode(text), F.lit("\r"), F.lit(""))

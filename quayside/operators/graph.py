@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import skew_safe_join
-from quayside.session import materialize
+from quayside.session import Passes
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
@@ -17,12 +17,13 @@ def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
 
     This is Bellman-Ford with pointer jumping. Every pass lets each node inherit its targets'
     best routes, and lengthens its links past targets that have only one way on. Links never grow
-    in number, and a chain of n nodes takes about log2(n) passes instead of n. Each pass is
-    written to the shared folder.
+    in number, and a chain of n nodes takes about log2(n) passes instead of n. Each pass takes
+    the place of the one before it in the shared folder.
     """
     goals = goals.select("node")
     marked = goals.select(F.col("node").alias("target"), F.lit(True).alias("is_route"))
-    links = materialize(
+    passes = Passes("links")
+    links = passes.store(
         edges.where(F.col("node") != F.col("target"))
         .join(goals, "node", "left_anti")
         .join(marked, "target", "left")
@@ -31,12 +32,11 @@ def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
             F.lit(1).alias("hops"),
             "target",
             F.col("is_route").isNotNull().alias("is_route"),
-        ),
-        "links",
+        )
     )
     improved = True
     while improved:
-        links = materialize(_relax(links), "links")
+        links = passes.store(_relax(links))
         improved = not links.where(F.col("is_route") & F.col("is_new")).isEmpty()
     routes = links.where("is_route").select("node", "hops", F.col("target").alias("goal"))
     return routes.union(goals.select("node", F.lit(0), "node"))

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.storage.location import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
@@ -96,7 +98,26 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
 
     The copy cuts the lineage, outlives lost executors and gives the planner a true size.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, label)
+    return _stored_at(rows, work_folder(rows.sparkSession, label))
+
+
+class Passes:
+    """Materializes the passes of an iteration, and keeps the files of the latest one only."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: Location | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. ``rows`` may read the pass before, which is deleted afterwards."""
+        path = work_folder(rows.sparkSession, self._label)
+        stored = _stored_at(rows, path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = Location(rows.sparkSession, path)
+        return stored
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

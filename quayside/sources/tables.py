@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from quayside.functions.columns import to_struct
 from quayside.storage.formats import JSON_OPTIONS, RFC_4180
 
 _DEFAULT_OPTIONS = {"csv": RFC_4180.read_options(), "json": JSON_OPTIONS}
@@ -28,6 +31,17 @@ def number_range(spark: SparkSession, n: int, name: str = "number") -> DataFrame
     return spark.range(n).toDF(name)
 
 
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """Settings, such as rules, as a table that is part of the plan and starts no Python worker."""
+    schema = to_struct(schema)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(text), ArrayType(schema)))
+    )
+
+
 @dataclass(frozen=True)
 class FileSet:
     """Files that hold one table. CSV is read by RFC 4180 unless ``options`` say otherwise."""
