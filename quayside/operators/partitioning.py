@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 
 from quayside.session import task_slots
 
-# A scan task reads up to this much, so smaller inputs cannot occupy every task slot.
-_SPLIT_BYTES = 128 << 20
 # Below this, a shuffle costs more than the work that it would share out.
 _TRIVIAL_BYTES = 256 << 10
 
@@ -20,9 +18,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Compressed text is read in few splits, and analyzing it takes far longer than reading it. An
     input that is large enough to fill the cluster anyway is returned as it is, without a shuffle.
     """
-    slots = task_slots(rows.sparkSession)
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    is_mid_sized = _TRIVIAL_BYTES < size < slots * _SPLIT_BYTES
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
+    slots, scans = task_slots(spark), plan.collectLeaves()
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    scanned = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    is_mid_sized = int(plan.stats().sizeInBytes()) > _TRIVIAL_BYTES and scanned < slots * split_bytes
     return rows.repartition(slots, *keys) if is_mid_sized else rows
 
 
