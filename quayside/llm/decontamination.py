@@ -6,8 +6,8 @@ are *consistent*: what the item calls by one value, the document also calls by o
 Windows are also keyed by their plain words, so that a copy is still found when a change of letter
 case has turned words into names or names into words.
 
-Only windows that pass a Bloom filter of the benchmark leave the task that reads them. The filter has
-a bounded size and merely saves work: the join decides, for a benchmark of any size.
+Only windows that pass a Bloom filter of the benchmark leave the task that reads them. The filter
+has a bounded size and merely saves work: the join decides, for a benchmark of any size.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """License scanning by diagonal voting, with DataFrame operations only.
 
-Every run of a few words in a document is hashed and joined to the places where a template has it.
-A match votes for a *diagonal*: its place in the document less its place in the template. A copy puts
-all its votes on one diagonal, and each inserted or deleted word moves the rest to a neighbouring one.
-Neighbouring diagonals are merged, and the span that they cover is then verified word by word.
+Every run of a few words in a document is hashed and joined to the places where a template has it. A
+match votes for a *diagonal*: its place in the document less its place in the template. A copy puts
+all its votes on one diagonal, and each inserted or deleted word moves the rest to a neighbouring
+one. Neighbouring diagonals are merged, and the span that they cover is then verified word by word.
 
 Texts are never shuffled; only the few matches are.
 """
@@ -78,9 +78,9 @@ def license_report(
     """One row per row of ``docs`` with its ``n_words``, all its ``labels`` and its best ``score``.
 
     For those of the templates that are in ``base`` it also has the number of places, ``n_base``,
-    their least and greatest start, ``first_word`` and ``last_word``, and the ``base_labels``. Labels
-    are distinct, sorted and joined by commas. Without a finding, as for a null or empty text, the
-    labels are empty, the starts null and the score 0.
+    their least and greatest start, ``first_word`` and ``last_word``, and the ``base_labels``.
+    Labels are distinct, sorted and joined by commas. Without a finding, as for a null or empty
+    text, the labels are empty, the starts null and the score 0.
     """
     is_base = F.col("template").isin([i for i, known in enumerate(templates) if known in base])
     base_start = F.when(is_base, F.col("first_word").cast("long"))

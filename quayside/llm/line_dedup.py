@@ -52,7 +52,7 @@ _FEWEST_SHARDS = 16
 
 @dataclass(frozen=True)
 class LineRule:
-    """A key of at least ``min_length`` code points is repeated if ``min_docs`` documents hold it."""
+    """A key of ``min_length`` or more code points is repeated once ``min_docs`` hold it."""
 
     min_length: int = 20
     min_docs: int = 3
@@ -62,7 +62,8 @@ class LineIndex:
     """The lines of a changing set of documents, stored under ``path``.
 
     The rule and the number of ``shards`` are fixed by the first insertion. By default the shards
-    are sized for that one, so name more if the corpus will grow a hundredfold. One writer at a time.
+    are sized for that one, so name more if the corpus will grow a hundredfold. One writer at a
+    time.
     """
 
     def __init__(
@@ -82,7 +83,7 @@ class LineIndex:
                 raise ValueError(f"the index at {path} was built with {stored}")
 
     def insert(self, docs: DataFrame) -> None:
-        """Add documents. They replace those with the same ids, so a repeated call changes nothing."""
+        """Add documents in place of any with the same ids, so a repeated call changes nothing."""
         added = self._lines(docs).select(*_KEY, "doc_id").distinct().withColumn("change", F.lit(1))
         self._apply(added.union(self._withdrawals(docs)) if self._folders() else added)
 
@@ -109,9 +110,9 @@ class LineIndex:
         """Drop the lines with a repeated key, except in the indexed document with the largest id.
 
         Each input row gives ``document``, a struct of all its columns with the remaining lines as
-        ``text``, along with ``n_lines`` (before) and ``n_dropped``. A null or empty text is one empty
-        line, and a text that loses no line is returned as it is. Rows that share an id count as one
-        document, and each is cleaned by its own text.
+        ``text``, along with ``n_lines`` (before) and ``n_dropped``. A null or empty text is one
+        empty line, and a text that loses no line is returned as it is. Rows that share an id count
+        as one document, and each is cleaned by its own text.
         """
         folders = self._folders()
         suspects = self._passing_filters(self._lines(docs), folders, max_broadcast_bytes)
@@ -195,7 +196,7 @@ class LineIndex:
         return updated.where(~is_full).union(rebuilt)
 
     def _passing_filters(self, lines: DataFrame, folders: list[str], max_bytes: int) -> DataFrame:
-        """The lines that may be repeated. Filters too large to send out get the keys sent to them."""
+        """The lines that may be repeated. Keys travel to filters that are too large to send."""
         filters = self._latest("filters", ["shard"], folders).select("shard", "slots")
         lines = self._sharded(lines)
         if (filters.agg(F.sum(F.octet_length("slots"))).first()[0] or 0) <= max_bytes:

@@ -1,9 +1,9 @@
 """Packing token pieces into training sequences by best-two-fit (Friesen and Langston, 1991).
 
 A sequence is filled greedily with the longest pieces that fit. Its shortest piece is then taken out
-again if two unpacked pieces fill the widened gap more tightly. Pieces are dealt by hash into lots of
-bounded size that are packed independently. Every lot is a fair sample of the lengths, so little is
-lost against packing them all at once. Only lengths go to the packer, never tokens.
+again if two unpacked pieces fill the widened gap more tightly. Pieces are dealt by hash into lots
+of bounded size that are packed independently. Every lot is a fair sample of the lengths, so little
+is lost against packing them all at once. Only lengths go to the packer, never tokens.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def pack(pieces: DataFrame, capacity: int, lot_size: int = LOT_SIZE) -> DataFram
     numbered = materialize(numbered, "pieces")
     sizes = numbered.select("n", "row.doc_id", "row.piece", F.col("row.length").cast("long"))
     sizes = sizes.toDF("n", "doc_id", "piece", "length")
-    total, fitting = sizes.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    total, fitting = sizes.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces do not have a length from 1 to {capacity}")
     lots = max(1, math.ceil(total / lot_size))
@@ -59,8 +60,8 @@ def pack(pieces: DataFrame, capacity: int, lot_size: int = LOT_SIZE) -> DataFram
         .applyInArrow(pack_lot, "n long, sequence_id long, offset long")
     )
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    placed = numbered.join(places, "n").select(row.withField("offset", F.col("offset")).alias("row"))
-    return placed.select("row.*")
+    row = row.withField("offset", F.col("offset"))
+    return numbered.join(places, "n").select(row.alias("row")).select("row.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
         while length := stock.longest_within(gap):
             sequence.append(stock.take(length))
             gap -= length
-        # A piece on its own stays: it is the longest one left, and would be no easier to place later.
+        # A piece on its own stays: as the longest one left, it would be no easier to place later.
         if gap and len(sequence) > 1:
             if pair := stock.tightest_pair(above=sequence[-1], within=sequence[-1] + gap):
                 stock.put_back(sequence.pop())

@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def close_pairs(distinct: DataFrame, radius: int = 2, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each pair ``(one, other)`` of distinct ``fingerprint`` values within ``radius`` bits, once."""
+    """The pairs ``(one, other)`` of distinct ``fingerprint`` values within ``radius`` bits."""
     grid = _Grid.for_corpus(distinct.count(), radius, tile_size)
     placed = distinct.select("fingerprint", grid.cell(F.col("fingerprint")).alias("cell"))
     cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts"))

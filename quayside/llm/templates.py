@@ -1,9 +1,9 @@
 """Texts as templates: their words in lower case, with typed placeholders for the slots.
 
-A *slot* is a number (in digits, with any currency sign or attached unit, or spelled out), a unit, or
-a name, which is any capitalized word that is not a common sentence opener. Punctuation is dropped,
-and pronouns lose their gender because they change along with names. The word lists are English;
-digits and capitals work in any language that has them.
+A *slot* is a number (in digits, with any currency sign or attached unit, or spelled out), a unit,
+or a name, which is any capitalized word that is not a common sentence opener. Punctuation is
+dropped, and pronouns lose their gender because they change along with names. The word lists are
+English; digits and capitals work in any language that has them.
 """
 
 from __future__ import annotations

@@ -98,7 +98,7 @@ def _stretches(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """One task's tokenizer. Where it is safe, it encodes each distinct word once and reuses that."""
+    """One task's tokenizer. Where it is safe, it encodes each distinct word only once."""
 
     def __init__(self, definition: Broadcast, can_cut: bool):
         self._definition, self._can_cut = definition, can_cut

@@ -82,7 +82,7 @@ def filter_urls(
 
 
 def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct row of ``places`` with the ``rule`` and ``action`` for its ``host`` and ``path``.
+    """The distinct ``places`` with the ``rule`` and ``action`` for their ``host`` and ``path``.
 
     Both joins are on equal keys: a host's domains fetch the lengths of their rules' paths, and the
     path's prefixes of those lengths fetch the rules. So the rules may be millions, and a site's

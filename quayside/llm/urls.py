@@ -14,7 +14,7 @@ _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; else empty."""
+    """From the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased; else empty."""
     return lower_ascii(_part(url, r"://([^/?#]*)"))
 
 

@@ -103,7 +103,8 @@ def quality_counts(text):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     seen = Counter(windows(words, 3))
-    repeated = {i + k for i, three in enumerate(windows(words, 3)) if seen[three] > 1 for k in range(3)}
+    starts = [start for start, three in enumerate(windows(words, 3)) if seen[three] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -137,7 +138,8 @@ def least_reachable(nodes, edges):
 
 def simhash_groups(docs, radius=2):
     prints = {doc_id: fingerprint(text) for doc_id, text in docs}
-    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius]
     least = least_reachable(prints, links)
     return [(doc_id, value, least[doc_id]) for doc_id, value in prints.items()]
 

@@ -21,7 +21,8 @@ def test_the_query_matches_brute_force_without_python(spark, corpus_dir):
     report = queries.license_scan(spark, corpus_dir)
     assert_base_findings(report, documents_in(corpus_dir))
     assert not report.where("labels = 'gpl'").isEmpty()
-    assert not any(name in physical_plan(report) for name in ("Python", "Arrow", "RDD", "NestedLoop"))
+    plan = physical_plan(report)
+    assert not any(name in plan for name in ("Python", "Arrow", "RDD", "NestedLoop"))
 
 
 def test_every_place_of_a_phrase_counts(spark):

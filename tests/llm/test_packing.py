@@ -28,7 +28,7 @@ def plain_pieces(rows, tokenizer_file, capacity):
 def sequence_sizes(packed):
     """How full each sequence is, after checking that its pieces lie end to end."""
     sequences = defaultdict(list)
-    for sequence_id, offset, length in sorted(tuples(packed.select("sequence_id", "offset", "length"))):
+    for sequence_id, offset, length in sorted(tuples(packed["sequence_id", "offset", "length"])):
         sequences[sequence_id].append((offset, length))
     for parts in sequences.values():
         offsets, lengths = zip(*parts)

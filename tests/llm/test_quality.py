@@ -31,7 +31,8 @@ def assert_counts(result, rows):
 def test_the_model_is_the_textbook_one_and_sums_to_one(spark, order, min_count):
     texts = [prose(seed, 200) for seed in range(40)]
     rows = table(spark, [(0, text, "xx") for text in texts], WITH_LANGUAGE)
-    model, textbook = KneserNey.train(rows, order, min_count), plain.kneser_ney(texts, order, min_count)
+    model = KneserNey.train(rows, order, min_count)
+    textbook = plain.kneser_ney(texts, order, min_count)
 
     words = f"{texts[0][:200]} unknown {prose('other', 50)}".split()
     expected = [textbook(word, words[:place]) for place, word in enumerate(words)]
@@ -48,10 +49,12 @@ def test_the_query_counts_like_brute_force(spark, corpus_dir):
 
 
 def test_accuracy_on_held_out_labels(spark, corpus_dir):
-    docs, labels = read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "labels")
+    docs = read_table(spark, corpus_dir, "documents")
+    labels = read_table(spark, corpus_dir, "labels")
     model = train_model(docs, labels.where("quality = 1 AND doc_id % 3 > 0"))
     unseen = labels.where("quality = 0 OR doc_id % 3 = 0")
-    verdicts = tuples(judge(docs, model).where("NOT base_failed").join(unseen, "doc_id")["quality", "kept"])
+    judged = judge(docs, model).where("NOT base_failed").join(unseen, "doc_id")
+    verdicts = tuples(judged["quality", "kept"])
     assert np.mean([kept for quality, kept in verdicts if quality]) >= 0.98
     assert np.mean([not kept for quality, kept in verdicts if not quality]) >= 0.9
 

@@ -36,7 +36,9 @@ def test_a_new_shard_takes_little_more_than_its_share(spark):
     assert 1800 < sum(new == "new" for _, _, new in moves) <= len(moves) < 2500
 
 
-@pytest.mark.parametrize("shards, slots", [([], 7), (["a", "a"], 7), ({"a": 0}, 7), (NAMES, 7), (NAMES, 91)])
+@pytest.mark.parametrize(
+    "shards, slots", [([], 7), (["a", "a"], 7), ({"a": 0}, 7), (NAMES, 7), (NAMES, 91)]
+)
 def test_bad_settings_are_refused(shards, slots):
     with pytest.raises(ValueError):
         ShardTable(shards, slots)

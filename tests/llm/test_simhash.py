@@ -47,7 +47,7 @@ def test_components_of_chains_stars_and_cycles(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    groups = {doc_id: (signed(value), least) for doc_id, value, least in plain.simhash_groups(ODD_ROWS)}
+    groups = {i: (signed(value), least) for i, value, least in plain.simhash_groups(ODD_ROWS)}
     assert_rows(near_duplicates(odd_table(spark)), [(i, *groups[i]) for i, _ in ODD_ROWS])
     kept = drop_near_duplicates(odd_table(spark))
     assert_rows(kept.select("doc_id"), {(least,) for _, least in groups.values()})

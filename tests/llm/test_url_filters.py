@@ -40,15 +40,17 @@ def test_blocks_reach_aliases_unless_they_are_allowed(spark):
         (7, "http://loop.test/b", canonical("a")),
         (8, None, canonical("http://bad.test/")),
     ]
-    hops = [("http://b.test/", "http://c.test/"), ("http://c.test/", "http://x.bad.test/"), (None, "")]
-    result = filter_urls(table(spark, pages, PAGES), rules, table(spark, hops, "a string, b string"))
+    hops = [("http://b.test/", "http://c.test/"), ("http://c.test/", "http://x.bad.test/")]
+    redirects = table(spark, [*hops, (None, "")], "a string, b string")
+    result = filter_urls(table(spark, pages, PAGES), rules, redirects)
     expected = [(i, "block", "x.bad.test/") if i <= 3 else (i, "allow", None) for i in range(1, 9)]
     assert_rows(result.select("page_id", "verdict", "blocked_alias"), expected)
     assert result.select("alias_group").distinct().count() == 4
 
 
 def test_links_are_read_from_real_tags_only(spark):
-    html = """<!-- <link rel=canonical href=/comment> --><script>"<link rel=canonical href=/js>"</script>
+    html = """<!-- <link rel=canonical href=/comment> -->
+        <script>"<link rel=canonical href=/js>"</script>
         <LINK href='/a?x=1&amp;y=2' REL='Canonical'/><link rel="stylesheet" href="/style">
         <meta content="5;URL='/b'" http-equiv=Refresh><meta http-equiv="refresh" content="30">"""
     assert evaluate(spark, declared_links, [html, "<link " * 50_000]) == [["/a?x=1&y=2", "/b"], []]
@@ -56,7 +58,7 @@ def test_links_are_read_from_real_tags_only(spark):
 
 def test_relative_links_resolve_as_in_a_browser(spark):
     base = "http://a.test/b/c/d?q"
-    links = ["g", "./g/", "/g", "//g.test/x", "?y", "g?y#s", ".", "..", "../g", "../../../g", "g/../h"]
+    links = "g ./g/ /g //g.test/x ?y g?y#s . .. ../g ../../../g g/../h".split()
     resolved = evaluate(spark, lambda link: resolve(F.lit(base), link), links)
     assert resolved == [urljoin(base, link).removeprefix("http") for link in links]
 
