@@ -19,6 +19,7 @@ from quayside.functions.hashing import checksum, row_hash
 from quayside.functions.paths import safe_folder
 from quayside.functions.times import DAY, utc_literal
 from quayside.operators.joins import union_by_name
+from quayside.operators.partitioning import grouped_for_folders
 from quayside.session import materialize
 from quayside.sinks.datasets import write_parquet
 from quayside.storage.commits import CommitLog
@@ -181,8 +182,12 @@ class SnapshotRepository:
             manifest = write_parquet(summary, f"{folder}/manifest")
             changed = manifest.where(F.col("stored_by") == name).select(INDEX_NAME, FOLDER)
             columns = [*map(named, documents.columns), FOLDER]
-            data = documents.join(changed, INDEX_NAME).select(columns)
-            data.write.parquet(f"{folder}/documents", partitionBy=FOLDER)
+            # The range reaches the scan, and rules it out altogether if nothing has changed.
+            names = changed.agg(F.min(INDEX_NAME), F.max(INDEX_NAME)).first()
+            candidates = documents.where(F.col(INDEX_NAME).between(*names))
+            data = candidates.join(changed, INDEX_NAME).select(columns)
+            grouped = grouped_for_folders(data, [FOLDER])
+            grouped.write.parquet(f"{folder}/documents", partitionBy=FOLDER)
             ended = _utc_now()
             record = {
                 "name": name,

@@ -3,3 +3,7 @@
 
 class VerificationError(RuntimeError):
     """What a load, copy or restore stored does not match what it was given."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table during this write, which is therefore not part of it."""

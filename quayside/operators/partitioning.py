@@ -22,7 +22,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     slots, scans = task_slots(spark), plan.collectLeaves()
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     scanned = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    is_mid_sized = int(plan.stats().sizeInBytes()) > _TRIVIAL_BYTES and scanned < slots * split_bytes
+    is_trivial = int(plan.stats().sizeInBytes()) <= _TRIVIAL_BYTES
+    is_mid_sized = not is_trivial and scanned < slots * split_bytes
     return rows.repartition(slots, *keys) if is_mid_sized else rows
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+REPEATED_JSON_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 _log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_JSON_KEYS_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -39,6 +41,23 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def enable_json(spark: SparkSession) -> None:
+    """Set up a session that ``build_session`` did not make for the jobs that parse JSON.
+
+    This lets a key be repeated within an object, where Spark would take the object for malformed.
+    """
+    spark.conf.set(REPEATED_JSON_KEYS_SETTING, "true")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all the actions in a ``with`` block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the old values back."""

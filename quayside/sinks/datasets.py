@@ -6,6 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quayside.session import scoped_settings
+
+# Opening a folder costs more than writing a few rows to it, so even small writes use every slot.
+_IN_ALL_SLOTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet dataset and return a scan of it."""
@@ -13,15 +18,17 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_folders(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet", **options
+) -> None:
+    """Write a dataset with one level of folders per ``partition_by`` column, if there are any."""
+    with scoped_settings(rows.sparkSession, _IN_ALL_SLOTS if partition_by else {}):
+        rows.write.save(path, file_format, partitionBy=list(partition_by), **options)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet", **options
 ) -> None:
     """Write the partitions for which there are rows anew, and leave all others as they are."""
-    rows.write.save(
-        path,
-        file_format,
-        "overwrite",
-        list(partition_by),
-        partitionOverwriteMode="dynamic",
-        **options,
-    )
+    replacing = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+    write_folders(rows, path, partition_by, file_format, **replacing, **options)

@@ -14,6 +14,7 @@ from quayside.functions.headers import distinct_names
 from quayside.functions.numbers import DECIMAL, DIGITS, exact_integer, matches_whole
 from quayside.functions.paths import folder_at, relative_to
 from quayside.functions.text import clean_text, empty_to_null
+from quayside.operators.partitioning import grouped_for_folders
 from quayside.session import materialize
 from quayside.sources.catalog import register_table
 from quayside.sources.delimited import cell_under, csv_records
@@ -64,7 +65,8 @@ def crawl(files: DataFrame, root: str, warehouse: str, name_prefix: str = "") ->
     for table, types in _schemas(columns).items():
         rows, name = _typed_table(files, root, table, types, lambda cell: cell), catalog_name(table)
         with CommitLog(spark, f"{warehouse}/{name}").publishing(replace_from=1) as folder:
-            rows.write.parquet(folder, partitionBy=PARTITION_COLUMN)
+            grouped = grouped_for_folders(rows, [PARTITION_COLUMN])
+            grouped.write.parquet(folder, partitionBy=PARTITION_COLUMN)
         register_table(
             spark, name_prefix + name, FileSet(folder, "parquet", rows.schema), [PARTITION_COLUMN]
         )

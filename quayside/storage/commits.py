@@ -2,8 +2,8 @@
 
 Data is written to a new folder under ``data/``. It counts from the moment an empty marker file
 of the same name appears under ``commits/``. Creating a file is atomic on every store, so readers
-never see half a write and a stopped write is simply never published. There is one writer at a
-time.
+never see half a write and a stopped write is simply never published. Of two overlapping
+writers, the one that finishes second fails.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from quayside.errors import ConcurrentWriteError
 from quayside.storage.location import Location
 
 # How long a reader may go on using a folder after a later one has taken its place.
@@ -48,6 +49,7 @@ class CommitLog:
         self._spark = spark
         self._path = str(path).rstrip("/")
         self._markers = Location(spark, f"{self._path}/commits")
+        self._claims = Location(spark, f"{self._path}/claims")
         self._grace_seconds = grace_seconds
         self._own_superseded_at: dict[Commit, float | None] = {}
 
@@ -76,8 +78,13 @@ class CommitLog:
             if commit.last <= newest and commit not in live
         ]
 
+    def latest_version(self) -> int:
+        return max((commit.last for commit in _commits_in(self._markers)), default=0)
+
     def next_version(self) -> int:
-        return max((commit.last for commit in _commits_in(self._markers)), default=0) + 1
+        """The first free version. One that a writer claimed just before it stopped is skipped."""
+        claimed = [int(name) for name in self._claims.names() if name.isdigit()]
+        return max([self.latest_version(), *claimed]) + 1
 
     def has(self, token: str) -> bool:
         """Whether a write was published under this token, as that of a replayed batch was."""
@@ -85,18 +92,35 @@ class CommitLog:
 
     @contextmanager
     def publishing(
-        self, token: str | None = None, replace_from: int | None = None
+        self, token: str | None = None, replace_from: int | None = None, based_on: int | None = None
     ) -> Iterator[str]:
         """Yield a new folder, and publish it as the next version if the block succeeds.
 
         With ``replace_from`` the folder also takes the place of all versions from that one on.
+        Raises ``ConcurrentWriteError`` if anything else was published since the block began, or
+        since the version that its content is ``based_on``.
         """
+        based_on = self.latest_version() if based_on is None else based_on
         version, attempt = self.next_version(), uuid.uuid4().hex[:12]
         commit = Commit(replace_from or version, version, _digest(token or attempt), attempt)
         yield self.folder(commit)
-        (self._markers / commit.name).create()
+        if not self._publish(commit, based_on):
+            Location(self._spark, self.folder(commit)).discard()
+            raise ConcurrentWriteError(f"another writer has changed {self._path}")
         self._release_own_folders(commit)
 
+    def _publish(self, commit: Commit, based_on: int) -> bool:
+        claim = self._claims / str(commit.last)
+        if not claim.claim():
+            return False
+        try:
+            is_next = self.latest_version() == based_on and self.next_version() == commit.last + 1
+            if is_next:
+                (self._markers / commit.name).create()
+            return is_next
+        finally:
+            claim.discard()
+
     def _release_own_folders(self, newest: Commit) -> None:
         """Keep a long-running writer from piling up the folders that it made and then replaced."""
         now = time.monotonic()

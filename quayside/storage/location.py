@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -61,6 +63,21 @@ class Location:
         finally:
             stream.close()
 
+    def claim(self) -> bool:
+        """Create an empty file, unless it exists. Of several rivals, exactly one is told True."""
+        try:
+            if self.is_mounted():
+                # Hadoop would look first and create afterwards, and let two rivals through.
+                self._files.mkdirs(self._path.getParent())
+                Path(self._path.toUri().getPath()).touch(exist_ok=False)
+            else:
+                self.create()
+        except (FileExistsError, Py4JJavaError) as error:
+            if not isinstance(error, FileExistsError) and not self.exists():
+                raise
+            return False
+        return True
+
     def move_to(self, target: Location, replace: bool = False) -> None:
         """Rename, in one step where the file system can."""
         jvm = self._spark._jvm

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import to_struct
 from quayside.operators.joins import union_by_name, upsert
+from quayside.operators.partitioning import grouped_for_folders
+from quayside.sinks.datasets import write_folders
 from quayside.storage.commits import Commit, CommitLog
 from quayside.storage.formats import JSON_OPTIONS
 from quayside.storage.location import Location
@@ -26,6 +28,9 @@ class StoredTable:
     An append costs only its own rows. Writes are merged in tiers as they accumulate, so a read
     meets few of them and a row is rewritten a logarithmic number of times. A write that names a
     ``token`` is skipped if that token was committed before, which makes replays harmless.
+
+    Rows are grouped by ``partition_by`` before they are written, so a folder gets few files, and
+    ordered by ``sort_by`` within each file, so that a filter can skip most of it.
     """
 
     def __init__(
@@ -34,12 +39,13 @@ class StoredTable:
         path: str,
         *,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = str(path)
         self.commits = CommitLog(spark, path)
-        self._partition_by = list(partition_by)
+        self._partition_by, self._sort_by = list(partition_by), list(sort_by)
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
 
@@ -63,13 +69,15 @@ class StoredTable:
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows to the table, creating it if it is absent."""
-        version, span = self.commits.next_version(), 1
+        live = self.commits.live()
+        latest = live[-1].last if live else 0
+        version, span = latest + 1, 1
         while version % (span * MERGE_FAN_IN) == 0:
             span *= MERGE_FAN_IN
-        absorbed = [commit for commit in self.commits.live() if commit.first > version - span]
+        absorbed = [commit for commit in live if commit.first > version - span]
         if absorbed:
             rows = self._merge([*map(self._read_commit, absorbed), rows])
-        self._write(rows, token, absorbed[0].first if absorbed else None)
+        self._write(rows, token, absorbed[0].first if absorbed else None, based_on=latest)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows``, which may be computed from this very table, its whole content."""
@@ -85,13 +93,21 @@ class StoredTable:
         """Combine writes, given oldest first."""
         return union_by_name(parts)
 
-    def _write(self, rows: DataFrame, token: str | None, replace_from: int | None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        token: str | None,
+        replace_from: int | None,
+        based_on: int | None = None,
+    ) -> None:
         if token is not None and self.commits.has(token):
-            # A stream saves its state while its batch is computed, so a replay must be run too.
-            rows.write.save(format="noop", mode="append")
             return
-        with self.commits.publishing(token, replace_from) as folder:
-            rows.write.save(folder, self._format, partitionBy=self._partition_by, **self._options)
+        if self._partition_by:
+            rows = grouped_for_folders(rows, self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        with self.commits.publishing(token, replace_from, based_on) as folder:
+            write_folders(rows, folder, self._partition_by, self._format, **self._options)
             Location(self.spark, f"{folder}/_schema.json").create(rows.schema.json())
 
     def _read_commit(self, commit: Commit) -> DataFrame:
@@ -104,10 +120,7 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table in which an appended row replaces, whole, the earlier row with the same key.
-
-    Each append must hold a key at most once.
-    """
+    """A table in which the rows that an append has for a key replace all earlier ones with it."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout):
         super().__init__(spark, path, **layout)
@@ -132,5 +145,9 @@ class ReducedTable(StoredTable):
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         super().append(self._reducer(rows), token)
 
+    def unreduced(self) -> DataFrame:
+        """The rows of all writes so far, for a reader that selects a few before it reduces them."""
+        return union_by_name(map(self._read_commit, self.commits.live()))
+
     def _merge(self, parts: list[DataFrame]) -> DataFrame:
         return self._reducer(union_by_name(parts))

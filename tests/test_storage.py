@@ -6,7 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.session import SHARED_FOLDER_SETTING, materialize, scoped_settings, shared_folder
+from quayside.errors import ConcurrentWriteError
+from quayside.session import (
+    SHARED_FOLDER_SETTING,
+    Passes,
+    materialize,
+    scoped_settings,
+    shared_folder,
+)
 from quayside.storage.commits import CommitLog
 from quayside.storage.location import Location
 from quayside.storage.tables import MERGE_FAN_IN, KeyedTable, ReducedTable, StoredTable
@@ -98,6 +105,36 @@ def test_a_writer_releases_only_what_it_made_itself(spark, tmp_path):
     assert [folder.exists() for folder in folders] == [False, True, True]
 
 
+def test_the_second_of_two_overlapping_writers_fails(spark, tmp_path):
+    one, other = CommitLog(spark, tmp_path), CommitLog(spark, tmp_path)
+    with pytest.raises(ConcurrentWriteError), one.publishing("slow"), other.publishing("fast"):
+        pass
+    assert (one.has("slow"), one.has("fast"), len(one.live())) == (False, True, 1)
+
+
+def test_a_version_goes_to_whoever_claims_it_even_if_they_stop(spark, tmp_path):
+    commits = CommitLog(spark, tmp_path)
+    with pytest.raises(ConcurrentWriteError), commits.publishing():
+        assert Location(spark, f"{tmp_path}/claims/1").claim()
+    with commits.publishing():
+        pass
+    assert commits.latest_version() == 2
+
+
+def test_a_partitioned_write_makes_one_file_per_small_folder(spark, tmp_path):
+    stored = StoredTable(spark, tmp_path, partition_by=["folder"])
+    stored.append(spark.range(20_000, numPartitions=16).withColumn("folder", F.col("id") % 30))
+    assert len(stored.read().inputFiles()) == 30
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes("test")
+    first = passes.store(spark.range(3))
+    second = passes.store(first.where("id > 0"))
+    assert_rows(second, [(1,), (2,)])
+    assert not any(Location(spark, file).exists() for file in first.inputFiles())
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     shared = str(Location(spark, shared_folder(spark)))
     files = [str(Location(spark, file)) for file in materialize(spark.range(3)).inputFiles()]
