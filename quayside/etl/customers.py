@@ -23,11 +23,10 @@ from quayside.operators.projections import (
 )
 from quayside.operators.ranking import latest_per_key, sort_rows
 from quayside.sinks.datasets import write_parquet
-from quayside.sinks.delimited import publish_csv, write_csv, write_formatted_csv
+from quayside.sinks.delimited import replace_csv, write_csv, write_formatted_csv
 from quayside.sinks.reports import save_report
 from quayside.sources.catalog import create_external_table, register_table, scan_table
 from quayside.sources.delimited import read_csv, with_load_order
-from quayside.sources.large_csv import read_large_csv
 from quayside.sources.tables import FileSet
 from quayside.storage.formats import BACKSLASH_PADDED
 from quayside.storage.tables import KeyedTable
@@ -85,15 +84,15 @@ def customer_join_etl(
 def clean_sort_etl(
     spark: SparkSession,
     source: str,
-    output_file: str,
+    output: str,
     table: str,
     keep: Collection[str] = (GENDER,),
     order: str = SPENDING_SCORE,
+    single_file: bool = True,
 ) -> DataFrame:
-    """Catalog CSV as ``table``, make integers of all but ``keep``, and publish one sorted file."""
+    """Catalog CSV as ``table``, make integers of all but ``keep``, and publish it sorted."""
     result = sort_rows(clean_cast(create_external_table(spark, table, source), keep), order)
-    publish_csv(result, output_file)
-    return read_large_csv(spark, output_file, result.schema)
+    return replace_csv(result, output, single_file)
 
 
 def clean_parquet_etl(
@@ -146,10 +145,11 @@ def keyed_sort_etl(
     *,
     items_path: str,
     rejects_path: str,
-    output_file: str,
+    output: str,
     key: str = CUSTOMER_ID,
     keep: Collection[str] = (GENDER,),
     order: str = SPENDING_SCORE,
+    single_file: bool = True,
 ) -> DataFrame:
     """Load an extract into a keyed table, the last row per key winning, and export it sorted.
 
@@ -169,5 +169,4 @@ def keyed_sort_etl(
 
     accepted = map_columns(with_load_order(extract).where(~is_rejected), as_integer, numbers)
     items = put_items(accepted, items_path, key).read()
-    publish_csv(sort_rows(items, order), output_file)
-    return read_large_csv(spark, output_file, items.schema)
+    return replace_csv(sort_rows(items, order), output, single_file)

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from quayside.functions.paths import parent_folder
 from quayside.functions.text import without_line_end
 from quayside.operators.joins import occurrence_counts, union_by_name
-from quayside.session import materialize
-from quayside.sinks.delimited import publish_csv
+from quayside.session import cached, materialize
+from quayside.sinks.delimited import replace_csv
 from quayside.sinks.reports import save_report
-from quayside.sources.delimited import cell_at, csv_headers, csv_records
+from quayside.sources.delimited import cell_at, csv_records, header_cells
 from quayside.sources.files import file_text, read_lines
-from quayside.sources.large_csv import read_large_csv
 from quayside.transfer.trees import read_files, write_files
 
 
@@ -23,8 +22,9 @@ def merge_csv_folders(
     spark: SparkSession,
     folders: Sequence[str],
     header: Sequence[str],
-    output_file: str,
+    output: str,
     reports: str,
+    single_file: bool = True,
 ) -> DataFrame:
     """Merge the CSV files found at any depth under ``folders``, as ``merge_csv_files`` does."""
     files = union_by_name(
@@ -33,34 +33,31 @@ def merge_csv_folders(
         )
         for folder in folders
     )
-    return merge_csv_files(files, header, output_file, reports)
+    return merge_csv_files(files, header, output, reports, single_file)
 
 
 def merge_csv_files(
-    files: DataFrame, header: Sequence[str], output_file: str, reports: str
+    files: DataFrame, header: Sequence[str], output: str, reports: str, single_file: bool = True
 ) -> DataFrame:
-    """Merge the ``.csv`` files that have exactly ``header`` into one file, and return a scan of it.
+    """Merge the ``.csv`` files with exactly ``header`` into ``output``, and return a scan of it.
 
     Repeated records stay. ``reports/left_out`` lists the other CSV files with the header that was
     found, and ``reports/folders`` has each folder's ``file_count`` and ``merged_count``.
+    ``single_file`` is ``replace_csv``'s. The files are read once, and only the merged ones split.
     """
     candidates = files.where(F.col("file_path").endswith(".csv"))
     has_header = F.col("header").eqNullSafe(F.lit(list(header)))
 
-    checked = csv_headers(candidates)
-    save_report(checked.where(~has_header), f"{reports}/left_out")
-    per_folder = checked.groupBy(parent_folder("file_path").alias("folder")).agg(
-        F.count("*").alias("file_count"), F.count_if(has_header).alias("merged_count")
-    )
-    save_report(per_folder, f"{reports}/folders")
-
-    merged = (
-        csv_records(candidates, keep_order=True)
-        .where(has_header)
-        .select([cell_at(position).alias(name) for position, name in enumerate(header)])
-    )
-    publish_csv(merged, output_file)
-    return read_large_csv(files.sparkSession, output_file, merged.schema)
+    checked = candidates.select("file_path", "file_bytes", header_cells().alias("header"))
+    with cached(checked):
+        save_report(checked.where(~has_header).drop("file_bytes"), f"{reports}/left_out")
+        per_folder = checked.groupBy(parent_folder("file_path").alias("folder")).agg(
+            F.count("*").alias("file_count"), F.count_if(has_header).alias("merged_count")
+        )
+        save_report(per_folder, f"{reports}/folders")
+        cells = [cell_at(position).alias(name) for position, name in enumerate(header)]
+        merged = csv_records(checked.where(has_header), keep_order=True).select(cells)
+        return replace_csv(merged, output, single_file)
 
 
 def without_lines(files: DataFrame, pattern: str) -> DataFrame:

@@ -18,7 +18,6 @@ from quayside.session import work_folder
 from quayside.sinks import datasets, delimited
 from quayside.sources import tables
 from quayside.sources.delimited import read_csv
-from quayside.sources.large_csv import read_large_csv
 from quayside.sources.tables import read_table
 
 NUMBER_CELLS = ("customer_id", "age", "annual_income", "spending_score")
@@ -148,8 +147,7 @@ def publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the price list as one sorted CSV file with a fixed name, and return its rows."""
     prices = read_table(spark, data_dir, "products").select("prd_no", "product_name", "price")
     file = f"{work_folder(spark, 'price-list')}/prices.csv"
-    delimited.publish_csv(ranking.sort_rows(prices, "price"), file)
-    return read_large_csv(spark, file, prices.schema)
+    return delimited.replace_csv(ranking.sort_rows(prices, "price"), file)
 
 
 def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from quayside.functions.columns import named
 from quayside.functions.numbers import fixed_point
 from quayside.sinks.splice import splice_files
+from quayside.sources.delimited import read_csv
 from quayside.storage.formats import RFC_4180, CsvDialect
 from quayside.storage.location import Location
 
@@ -56,6 +57,19 @@ def publish_csv(rows: DataFrame, file: str, dialect: CsvDialect = RFC_4180) -> N
         staging.discard()
 
 
+def replace_csv(rows: DataFrame, output: str, single_file: bool = True) -> DataFrame:
+    """Publish ``output`` as one file, or as a folder of ordered parts, and return a scan of it.
+
+    Choose parts for very large results. Spark gives a file whose cells may hold line breaks to one
+    task, and on an object store one task has to put such a file together.
+    """
+    if single_file:
+        publish_csv(rows, output)
+    else:
+        write_csv(rows, output, "overwrite")
+    return read_csv(rows.sparkSession, output, rows.schema)
+
+
 def write_formatted_csv(
     rows: DataFrame,
     folder: str,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import ColumnOrName
+from quayside.functions.columns import ColumnOrName, bind
 from quayside.functions.text import empty_to_null, trim_ascii
 from quayside.operators.partitioning import spread
 from quayside.sources.files import file_text
@@ -43,10 +43,13 @@ def with_load_order(scan: DataFrame, name: str = "load_order") -> DataFrame:
 
 def csv_headers(files: DataFrame, dialect: CsvDialect = RFC_4180) -> DataFrame:
     """``file_path`` and ``header``, the cells of the first record; null for an empty file."""
-    first = empty_to_null(F.regexp_extract(file_text(), _record_pattern(dialect), 1))
-    return files.select("file_path", first.alias("record")).select(
-        "file_path", split_cells(F.col("record"), dialect).alias("header")
-    )
+    return files.select("file_path", header_cells(dialect).alias("header"))
+
+
+def header_cells(dialect: CsvDialect = RFC_4180) -> Column:
+    """The cells of each file's first record, found without splitting the rest of it."""
+    first = F.regexp_extract(file_text(), _record_pattern(dialect), 1)
+    return bind(first, lambda record: split_cells(empty_to_null(record), dialect))
 
 
 def split_records(text: ColumnOrName, dialect: CsvDialect = RFC_4180) -> Column:
@@ -78,20 +81,22 @@ def csv_records(
     """``file_path``, ``header``, ``record_no`` (from 1) and ``cells`` for every data record.
 
     ``text`` stands in for the files' UTF-8 content. With ``keep_empty``, a file without data
-    records gives one row whose ``record_no`` and ``cells`` are null. Unless ``keep_order`` is set,
-    the records of one large file may be shared out among tasks.
+    records gives one row whose ``record_no`` and ``cells`` are null, and all rows have their file's
+    ``record_count``, which is null for a null text. Unless ``keep_order`` is set, the records of
+    one large file may be shared out among tasks.
     """
     records = F.col("records")
     explode = F.posexplode_outer if keep_empty else F.posexplode
     content = file_text() if text is None else text
+    count = F.when(records.isNotNull(), F.greatest(F.size(records) - 1, F.lit(0)))
+    per_file = ["file_path", "header", *(["record_count"] if keep_empty else [])]
     unparsed = (
         files.select("file_path", split_records(content, dialect).alias("records"))
-        .withColumn("header", split_cells(F.get(records, 0), dialect))
-        .select("file_path", "header", explode(F.slice(records, 2, F.size(records))))
+        .withColumns({"header": split_cells(F.get(records, 0), dialect), "record_count": count})
+        .select(*per_file, explode(F.slice(records, 2, F.size(records))))
     )
     return (unparsed if keep_order else spread(unparsed, "file_path", "pos")).select(
-        "file_path",
-        "header",
+        *per_file,
         (F.col("pos") + 1).alias("record_no"),
         split_cells(F.col("col"), dialect).alias("cells"),
     )
@@ -107,6 +112,20 @@ def cell_under(header_name: str) -> Column:
     return cell_at(F.array_position("header", header_name).cast("int") - 1)
 
 
+def record_as_json() -> Column:
+    """A record as an object of its header's names. Missing cells are null, and empty ones empty.
+
+    Surplus cells are dropped, and of cells under the same name the last one counts.
+    """
+    header, names = F.col("header"), F.array_distinct("header")
+
+    def last_cell(name: Column) -> Column:
+        from_end = F.array_position(F.reverse(header), name).cast("int")
+        return F.get("cells", F.size(header) - from_end)
+
+    return F.to_json(F.map_from_arrays(names, F.transform(names, last_cell)))
+
+
 def _mark(character: str) -> str:
     return rf"\x{{{ord(character):x}}}"
 

@@ -105,7 +105,7 @@ def test_keyed_sort_sets_rejected_rows_aside(spark, tmp_path):
             source,
             items_path=f"{tmp_path}/items",
             rejects_path=f"{tmp_path}/rejects",
-            output_file=f"{tmp_path}/out.csv",
+            output=f"{tmp_path}/out.csv",
         )
     assert (tmp_path / "out.csv").read_text() == HEADER + "3,M,1,1,9\n1,,,6,10\n"
     assert read_report(spark, f"{tmp_path}/rejects").count() == 3

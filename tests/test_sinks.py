@@ -132,3 +132,15 @@ def test_dumped_files_are_full_but_within_the_limit(spark, tmp_path):
         len(this) + later.index(b"\n") + 1 > 500 for this, later in zip(contents, contents[1:])
     )
     assert [tuple(json.loads(line).values()) for line in b"".join(contents).splitlines()] == rows
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_awkward_cells_come_back_from_one_file_or_from_parts(spark, tmp_path, single_file):
+    draw, pieces = random.Random(1), ["한", '"', '""', "\n", '"\n', ",", "1,x\n", " "]
+    rows = [
+        (n, "".join(draw.choices(pieces, k=draw.choice([0, 2, 4, 60]))) or None) for n in range(60)
+    ]
+    for written in (rows[:5], rows):
+        cells = table(spark, written, "n int, text string").repartition(3)
+        assert_rows(delimited.replace_csv(cells, f"{tmp_path}/out", single_file), written)
+    assert (tmp_path / "out").is_file() == single_file

@@ -3,14 +3,12 @@
 import csv
 import io
 import json
-import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.sources import catalog, crawler, delimited, files, json_files, tables
-from quayside.sources.large_csv import read_large_csv
 from quayside.sources.tables import FileSet
 from quayside.storage.formats import BACKSLASH_PADDED, CsvDialect
 from tests.support import assert_rows, file_table, make_tree, tuples
@@ -67,20 +65,6 @@ def test_headers_of_empty_and_quoted_files(spark):
     )
 
 
-@pytest.mark.parametrize("block_bytes", [37, 500, 10**6])
-def test_a_large_file_is_read_in_blocks_despite_quoted_line_breaks(spark, tmp_path, block_bytes):
-    draw = random.Random(block_bytes)
-    pieces = ["한", '"', '""', "\n", '"\n', ",", "1,x\n", " "]
-    rows = [
-        (n, "".join(draw.choices(pieces, k=draw.choice([0, 2, 4, 60]))) or None) for n in range(60)
-    ]
-    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows([("n", "a header\n" * 9), *rows])
-    again = read_large_csv(spark, f"{tmp_path}/large.csv", "n int, text string", block_bytes)
-    assert_rows(again, rows)
-    assert (again.rdd.getNumPartitions() > 1) == (block_bytes < 10**6)
-
-
 def test_a_file_with_swapped_columns_is_not_read_silently(spark, tmp_path):
     source = make_tree(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "A,B\n3,4\n"})
     assert_rows(delimited.read_csv(spark, source).select("b"), [("2",), ("4",)])
