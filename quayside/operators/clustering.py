@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_GRID_CELLS = 1_000_000
-_MAX_ITERATIONS = 1_000
 
 
 def grid_kmeans(
@@ -82,15 +81,18 @@ def _spread_centers(
 def _converge(
     places: np.ndarray, weights: np.ndarray, centers: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Lloyd's iteration. A start that empties a segment gets an infinite error."""
-    for _ in range(_MAX_ITERATIONS):
+    """Lloyd's iteration, which ends because every step that moves a center lowers the error.
+
+    A start that empties a segment gets an infinite error.
+    """
+    previous_error = np.inf
+    while True:
         distances = _squared_distances(places, centers)
-        nearest = distances.argmin(axis=0)
+        nearest, error = distances.argmin(axis=0), float((weights * distances.min(axis=0)).sum())
         mass = np.bincount(nearest, weights, len(centers))
         if not mass.all():
             return centers, np.inf
-        means = np.column_stack([np.bincount(nearest, weights * axis) / mass for axis in places.T])
-        if np.array_equal(means, centers):
-            break
-        centers = means
-    return centers, float((weights * distances.min(axis=0)).sum())
+        if error >= previous_error:
+            return centers, error
+        sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in places.T])
+        centers, previous_error = sums / mass[:, None], error

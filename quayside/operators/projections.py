@@ -12,6 +12,7 @@ from quayside.functions.columns import named
 from quayside.functions.headers import clean_names, distinct_names
 from quayside.functions.numbers import DIGITS, exact_integer, truncated_integer
 from quayside.functions.text import clean_text, empty_to_null, strip_spaces
+from quayside.session import materialize
 
 
 def map_columns(
@@ -75,15 +76,18 @@ def coerce_digits(rows: DataFrame) -> DataFrame:
 
 
 def promote_header(rows: DataFrame, order: str | None = None) -> DataFrame:
-    """Take the column names from the first row, and drop that row wherever it recurs.
+    """Take the column names from the first row, and drop it. Rows that merely equal it stay.
 
-    The first row is the one with the least ``order``, a column that is kept as it is. Without
-    one it is the first row read, which for a scan of files is the top of a file.
+    The first row is the one with the least ``order``, a column of distinct values that is kept as
+    it is. Without one, ``rows`` is taken to be a scan of files that each begin with the header.
     """
-    cells = [name for name in rows.columns if name != order]
     first = (rows.orderBy(named(order)) if order else rows).first()
     if first is None:
         return rows
-    is_header = F.array(*map(named, cells)).eqNullSafe(F.lit([first[name] for name in cells]))
     names = [name if name == order else first[name] or name for name in rows.columns]
-    return rows.where(~is_header).toDF(*distinct_names(names))
+    in_file = F.struct(F.input_file_block_start(), F.monotonically_increasing_id())
+    file, place = (F.lit(""), F.struct(named(order))) if order else (F.input_file_name(), in_file)
+    placed = rows.select(F.struct("*").alias("row"), file.alias("file"), place.alias("place"))
+    headers = materialize(placed.groupBy("file").agg(F.min("place").alias("place")), "headers")
+    data = placed.join(headers, ["file", "place"], "left_anti")
+    return data.select("row.*").toDF(*distinct_names(names))

@@ -49,10 +49,17 @@ def test_promote_header(spark):
     )
     promoted = projections.promote_header(rows, order="n")
     assert promoted.columns == ["n", "id", "ID_2"]
-    assert_rows(promoted, [(2, None, None), (3, "1", None)])
+    assert_rows(promoted, [(2, None, None), (3, "1", None), (4, "id", "ID")])
     assert projections.promote_header(rows.limit(0)).columns == rows.columns
 
 
+def test_only_the_first_record_of_each_file_is_a_header(spark, tmp_path):
+    for name, text in {"1.csv": "a,b\n1,2\na,b\n", "2.csv": "a,b\na,b\n3,4\n"}.items():
+        (tmp_path / name).write_text(text)
+    promoted = projections.promote_header(spark.read.csv(str(tmp_path)))
+    assert_rows(promoted.select("a", "b"), [("1", "2"), ("a", "b"), ("a", "b"), ("3", "4")])
+
+
 def test_time_range_is_half_open(spark):
     moments = [
         at("2024-01-10 12:59:59.999999"),
