@@ -10,13 +10,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import ColumnOrName, map_lookup, to_column
-from quayside.search.lookups import cut_out_words, replace_phrases
+from quayside.functions.columns import ColumnOrName, to_column
+from quayside.search.lookups import hashed_lookup, join_phrases
 
 # A dictionary is configuration that every task holds, so its size is checked.
 MAX_RULES = 500_000
-# Up to this many entries of a kind are compiled into JVM expressions; more are looked up by hash.
-MAX_COMPILED_ENTRIES = 500
 
 HANGUL = "[가-힣]"
 
@@ -34,7 +32,9 @@ class Analyzer(Protocol):
 
 def restore_analyzer(settings: dict) -> Analyzer:
     """The analyzer that gave these settings."""
-    return DictionaryAnalyzer(**settings) if settings else StandardAnalyzer()
+    if not settings:
+        return StandardAnalyzer()
+    return DictionaryAnalyzer(settings["words"], settings["synonyms"])
 
 
 def _matches(text: ColumnOrName, pattern: str) -> Column:
@@ -61,16 +61,8 @@ class DictionaryAnalyzer:
     several lines for one source the first wins. A line ``a,b,c`` makes its terms match each other.
     """
 
-    def __init__(
-        self,
-        words: Iterable[str] = (),
-        synonyms: Sequence[str] = (),
-        max_compiled: int = MAX_COMPILED_ENTRIES,
-    ):
-        self._synonyms, self._max_compiled = list(synonyms), max_compiled
-        self.words = sorted(
-            {word for word in words if re.fullmatch(f"{HANGUL}+", word)}, key=lambda w: (-len(w), w)
-        )
+    def __init__(self, words: Iterable[str] = (), synonyms: Sequence[str] = ()):
+        self.words, self._synonyms = sorted(set(words)), list(synonyms)
         self.replacements: dict[str, str] = {}
         groups: dict[str, set[str]] = defaultdict(set)
         for line in synonyms:
@@ -95,46 +87,48 @@ class DictionaryAnalyzer:
             [text for _, kind, text in lines if kind in in_force],
         )
 
-    def segment(self, text: ColumnOrName, others: str = "[A-Za-z]++|[0-9]++") -> Column:
+    def segment(
+        self, text: ColumnOrName, others: str = "[A-Za-z]++|[0-9]++", cut_latin: bool = False
+    ) -> Column:
         """Runs of Hangul, ASCII letters or digits, with user words cut out of the Hangul runs.
 
         The leftmost and then longest word wins; what lies between words stays one token.
-        ``others`` is the pattern for the tokens that are not Hangul.
+        ``others`` is the pattern for the tokens that are not Hangul. With ``cut_latin``, a Latin
+        run is cut too if it consists of user words alone, as ``mlx`` does of ``ml`` and ``x``.
         """
-        if 0 < len(self.words) <= self._max_compiled:
-            word = "|".join(self.words)
-            return _matches(text, f"{word}|(?:(?!{word}){HANGUL})++|{others}")
         runs = _matches(text, f"{HANGUL}++|{others}")
-        return cut_out_words(runs, self.words) if self.words else runs
+        script = f"{HANGUL}+|[A-Za-z]+" if cut_latin else f"{HANGUL}+"
+        words = [word for word in self.words if re.fullmatch(script, word)]
+
+        def cut(run: Column) -> Column:
+            pieces = join_phrases(F.split(run, ""), words, "", join_rest=True)
+            is_cut = run.rlike(HANGUL)
+            if cut_latin:
+                is_cut |= run.rlike("[A-Za-z]") & F.forall(pieces, lambda each: self.is_word(each))
+            return F.when(is_cut, pieces).otherwise(F.array(run))
+
+        return F.flatten(F.transform(runs, cut)) if words else runs
+
+    def is_word(self, token: Column) -> Column:
+        return hashed_lookup(token, dict.fromkeys(self.words, True), "boolean").isNotNull()
 
     def replace_synonyms(self, tokens: ColumnOrName) -> Column:
         """Apply the one-way rules in one pass from the left, longer sources first."""
-        tokens = to_column(tokens)
-        if len(self.replacements) > self._max_compiled:
-            return replace_phrases(tokens, {old: [new] for old, new in self.replacements.items()})
-        phrases = [source for source in self.replacements if " " in source]
-        if phrases:
-            phrases.sort(key=lambda phrase: -phrase.count(" "))
-            phrase = "|".join(map(re.escape, phrases))
-            tokens = _matches(F.array_join(tokens, " "), f"(?:{phrase})(?![^ ])|[^ ]++")
+        phrases = [source.split(" ") for source in self.replacements if " " in source]
         return F.transform(
-            tokens, lambda unit: F.coalesce(map_lookup(unit, self.replacements), unit)
+            join_phrases(to_column(tokens), phrases, " ") if phrases else tokens,
+            lambda unit: F.coalesce(hashed_lookup(unit, self.replacements, "string"), unit),
         )
 
     def expand_synonyms(self, tokens: ColumnOrName) -> Column:
         """Each token replaced by all the terms it matches."""
-        if len(self.equivalents) > self._max_compiled:
-            single = {term: group for term, group in self.equivalents.items() if " " not in term}
-            return replace_phrases(to_column(tokens), single)
         return F.flatten(F.transform(tokens, lambda token: self.matching_terms(token)))
 
     def tokens(self, text: ColumnOrName) -> Column:
         return self.replace_synonyms(self.segment(text))
 
     def matching_terms(self, token: Column) -> Column:
-        if len(self.equivalents) > self._max_compiled:
-            return self.expand_synonyms(F.array(token))
-        return F.coalesce(map_lookup(token, self.equivalents), F.array(token))
+        return F.coalesce(hashed_lookup(token, self.equivalents, "array<string>"), F.array(token))
 
     def settings(self) -> dict:
-        return {"words": self.words, "synonyms": self._synonyms, "max_compiled": self._max_compiled}
+        return {"words": self.words, "synonyms": self._synonyms}

@@ -1,62 +1,58 @@
-"""Dictionary look-ups by hash, for dictionaries too large to compile into expressions.
+"""Dictionary look-ups as JVM expressions that take the same time for any number of rules.
 
 A regular expression tries its alternatives one by one and Spark searches a map entry by entry, so
-both slow down with every rule. These take the same time for any number of rules.
+both would slow down with every rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+import json
+import zlib
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import bind
 
-def cut_out_words(runs: Column, words: Sequence[str]) -> Column:
-    """Split each run at the leftmost and then longest words, keeping what lies between."""
-    known, longest = frozenset(words), max(map(len, words), default=0)
 
-    def cut(listed: list[str]) -> Iterator[str]:
-        for run in listed:
-            done = 0
-            for start, end in _longest_matches(run, known, longest):
-                yield from filter(None, (run[done:start], run[start:end]))
-                done = end
-            yield from filter(None, [run[done:]])
+def hashed_lookup(key: Column, mapping: Mapping[str, object], value_type: str) -> Column:
+    """The value of ``key``, or null. The mapping becomes one constant: an array of tiny maps."""
+    buckets = [{} for _ in range(len(mapping) // 2 + 1)]
+    for name, value in mapping.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
+    bucket = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(table, bucket), key)
 
-    return _rewrite_lists(runs, cut)
 
+def join_phrases(
+    items: Column, phrases: Iterable[Sequence[str]], separator: str, join_rest: bool = False
+) -> Column:
+    """``items`` with those that make up a phrase joined into one, leftmost and then longest first.
 
-def replace_phrases(tokens: Column, replacements: Mapping[str, Sequence[str]]) -> Column:
-    """Replace the leftmost and then longest phrases, given with spaces between their tokens."""
-    phrases = {tuple(source.split(" ")): targets for source, targets in replacements.items()}
-    longest = max(map(len, phrases), default=0)
+    With ``join_rest`` the items between two phrases are joined too. No item may hold a space.
+    """
+    by_size = defaultdict(dict)
+    for phrase in phrases:
+        by_size[len(phrase)][" ".join(phrase)] = str(len(phrase))
+    sizes = sorted(by_size, reverse=True)
 
-    def replace(listed: list[str]) -> Iterator[str]:
-        sequence, done = tuple(listed), 0
-        for start, end in _longest_matches(sequence, phrases, longest):
-            yield from (*sequence[done:start], *phrases[sequence[start:end]])
-            done = end
-        yield from sequence[done:]
+    def marked(listed: Column) -> Column:
+        """Each item after the size of the longest phrase that starts with it, as ``" 2:item"``."""
 
-    return _rewrite_lists(tokens, replace)
+        def mark(item: Column, place: Column) -> Column:
+            ahead = {n: F.array_join(F.slice(listed, place + 1, n), " ") for n in sizes}
+            found = [hashed_lookup(ahead[n], by_size[n], "string") for n in sizes]
+            return F.concat(F.lit(" "), F.coalesce(*found, F.lit("0")), F.lit(":"), item)
 
+        return F.array_join(F.transform(listed, mark), "")
 
-def _longest_matches(items: Sequence, known: Container, longest: int) -> Iterator[tuple[int, int]]:
-    start = 0
-    while start < len(items):
-        ends = range(min(start + longest, len(items)), start, -1)
-        end = next((end for end in ends if items[start:end] in known), None)
-        if end:
-            yield start, end
-        start = end or start + 1
-
-
-def _rewrite_lists(lists: Column, rewrite: Callable[[list[str]], Iterator[str]]) -> Column:
-    @F.arrow_udf("array<string>")
-    def rewrite_batch(batch: pa.Array) -> pa.Array:
-        rewritten = [list(rewrite(listed or [])) for listed in batch.to_pylist()]
-        return pa.array(rewritten, pa.list_(pa.string()))
-
-    return rewrite_batch(lists)
+    # Reading the marks from the left takes each phrase whole, and skips those that overlap it.
+    rest = "(?: 0:[^ ]++)" + ("++" if join_rest else "")
+    pattern = "|".join([rest, *(f" {n}:[^ ]++(?: [^ ]++){{{n - 1}}}" for n in sizes)])
+    return F.transform(
+        F.regexp_extract_all(bind(items, marked), F.lit(pattern), 0),
+        lambda unit: F.ltrim(F.regexp_replace(unit, r" \d++:", separator)),
+    )
