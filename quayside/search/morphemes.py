@@ -6,13 +6,17 @@ from the corpus, after Koehn and Knight (2003): a stretch of syllables is split
 from words that are each more frequent than the stretch, together with a closed list of particles,
 affixes and endings in an order that Korean allows. Inflections that fuse within a syllable are
 not taken apart.
+
+Many nouns can also be read as a verb stem with an ending. The corpus decides here too: a real verb
+turns up with other endings at least as often, and a noun does not.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 from itertools import groupby, product
 from typing import NamedTuple
 
@@ -42,6 +46,10 @@ CLOSED_CLASSES = {
     "M": "새 더 잘 아주 매우 모든",
     "I": "우와 어머",
 }
+# The endings that are also common last syllables of nouns.
+AMBIGUOUS_ENDINGS = "다 고 게 기 면 어 아 요".split()
+# The suffixes that make a verb of a noun. No other suffix takes an ending.
+VERBAL_SUFFIXES = ("하", "되")
 # The tags that may follow each tag within a word.
 MAY_FOLLOW = {
     "start": {"XP", "N", "V", "M", "I"},
@@ -64,7 +72,7 @@ _CLOSED_BY_INITIAL = {
     initial: list(entries) for initial, entries in groupby(_CLOSED, key=lambda entry: entry[0][0])
 }
 _STRETCH = ["stretch_key", "follows_word"]
-_MORPHEMES = "array<struct<text: string, tag: string>>"
+MORPHEMES = "array<struct<text: string, tag: string>>"
 
 
 def analyze_morphemes(
@@ -75,9 +83,23 @@ def analyze_morphemes(
 ) -> DataFrame:
     """``doc_id`` with the ``morphemes`` of a field in order and their ``pos_tags``.
 
-    User words are always nouns (N). A stretch that cannot be split is a noun if it recurs and
+    Korean user words are nouns (N). A stretch that cannot be split is a noun if it recurs and
     unknown (UNK) otherwise. Latin, Chinese and digit runs are SL, SH and SN.
     """
+    return analyze_stretches(documents, field, dictionary, _split_stretches, keep)
+
+
+def analyze_stretches(
+    documents: DataFrame,
+    field: str,
+    dictionary: DictionaryAnalyzer,
+    split: Callable[[DataFrame], DataFrame],
+    keep: Collection[str],
+) -> DataFrame:
+    """Cut a field by script and user word, and let ``split`` add the ``morphemes`` of the rest.
+
+    ``split`` gets each distinct stretch of Hangul once, as ``text`` with its ``count``.
+    """
     pieces = _pieces(documents, field, dictionary)
     stretches = materialize(
         pieces.where(F.col("tag").isNull()).groupBy(*_STRETCH, "text").count(), "stretches"
@@ -86,7 +108,7 @@ def analyze_morphemes(
     kept = F.filter(morphemes, lambda morpheme: morpheme["tag"].isin(list(keep)))
     in_order = F.sort_array(F.collect_list(F.struct("place", kept.alias("kept"))))
     return (
-        skew_safe_join(pieces, _split_stretches(stretches), _STRETCH, "left")
+        skew_safe_join(pieces, split(stretches).select(*_STRETCH, "morphemes"), _STRETCH, "left")
         .groupBy("doc_id")
         .agg(F.flatten(in_order["kept"]).alias("found"))
         .select(
@@ -95,12 +117,17 @@ def analyze_morphemes(
     )
 
 
+def morpheme_lists(analyses: Iterable[list[tuple[str, str]] | None]) -> pa.Array:
+    """Lists of text and tag as values of the type ``MORPHEMES``."""
+    return pa.array(analyses, pa.list_(pa.struct({"text": pa.string(), "tag": pa.string()})))
+
+
 def _pieces(documents: DataFrame, field: str, dictionary: DictionaryAnalyzer) -> DataFrame:
     """Texts cut by script and user word. Only the stretches between user words lack a ``tag``."""
     scripts = {"SL": "[A-Za-z]", "SH": r"\p{IsHan}", "SN": "[0-9]"}
     runs = "|".join(f"{script}++" for script in scripts.values())
     pieces, text = F.col("pieces"), F.col("text")
-    tag = F.when(text.isin(dictionary.words), "N").when(text.rlike(HANGUL), None)
+    tag = F.when(text.rlike(HANGUL), F.when(dictionary.is_word(text), "N"))
     for name, script in scripts.items():
         tag = tag.when(text.rlike(script), name)
     in_context = F.transform(
@@ -111,7 +138,7 @@ def _pieces(documents: DataFrame, field: str, dictionary: DictionaryAnalyzer) ->
             F.coalesce(F.get(pieces, place - 1).rlike(HANGUL), F.lit(False)).alias("follows_word"),
         ),
     )
-    cut = dictionary.segment(_composed(field), others=f"{runs}|(?s:.)")
+    cut = dictionary.segment(_composed(field), others=f"{runs}|(?s:.)", cut_latin=True)
     return (
         spread(documents, "doc_id")
         .select("doc_id", cut.alias("pieces"))
@@ -154,10 +181,12 @@ def _split_stretches(stretches: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "noun", "noun_frequency")).alias("nouns"))
     )
 
-    @F.arrow_udf(_MORPHEMES)
+    split_one = partial(best_split, lookalikes=_verb_lookalikes(words))
+
+    @F.arrow_udf(MORPHEMES)
     def split(texts: pa.Array, follows_word: pa.Array, candidates: pa.Array) -> pa.Array:
-        paths = map(best_split, texts.to_pylist(), follows_word.to_pylist(), candidates.to_pylist())
-        return pa.array(paths, pa.list_(pa.struct({"text": pa.string(), "tag": pa.string()})))
+        paths = map(split_one, texts.to_pylist(), follows_word.to_pylist(), candidates.to_pylist())
+        return morpheme_lists(paths)
 
     whole = F.struct("text", F.when(F.col("frequency") > 1, "N").otherwise("UNK").alias("tag"))
     return (
@@ -170,6 +199,20 @@ def _split_stretches(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _verb_lookalikes(words: DataFrame) -> set[str]:
+    """The forms of stem and ambiguous ending that the corpus gives no reason to take for verbs."""
+    stems, endings = CLOSED_CLASSES["V"].split(), CLOSED_CLASSES["E"].split()
+    inflections = [tense + end for tense in ("", *CLOSED_CLASSES["EP"].split()) for end in endings]
+    forms = [stem + inflection for stem, inflection in product(stems, inflections)]
+    frequency = Counter(dict(words.where(F.col("text").isin(forms))["text", "frequency"].collect()))
+    lookalikes = set()
+    for stem in stems:
+        as_verb = sum(frequency[stem + end] for end in inflections if end not in AMBIGUOUS_ENDINGS)
+        ambiguous = [stem + end for end in AMBIGUOUS_ENDINGS]
+        lookalikes |= {form for form in ambiguous if max(frequency[form], 1) > as_verb}
+    return lookalikes
+
+
 class _Spelling(NamedTuple):
     """A way to spell the start of a stretch. Of two, the one with fewer, commoner parts is less."""
 
@@ -182,16 +225,26 @@ class _Spelling(NamedTuple):
     def cost(self) -> tuple:
         return self.part_count, self.rarity, self.last_part, self.last_tag
 
+    def admits(self, tag: str) -> bool:
+        if self.last_tag == "XS" and tag in ("EP", "E"):
+            return self.last_part in VERBAL_SUFFIXES
+        return tag in MAY_FOLLOW[self.last_tag]
+
 
 def best_split(
-    text: str, follows_word: bool, nouns: list[dict] | None
+    text: str, follows_word: bool, nouns: list[dict] | None, lookalikes: Collection[str] = ()
 ) -> list[tuple[str, str]] | None:
-    """The allowed spelling of ``text`` with the fewest and then commonest parts, or None."""
+    """The allowed spelling of ``text`` with the fewest and then commonest parts, or None.
+
+    ``nouns`` says where learned nouns start in it; ``lookalikes`` are nouns wherever they stand.
+    """
     parts_at = defaultdict(list)
     for found in nouns or ():
         parts_at[found["start"]].append((found["noun"], "N", -math.log(found["noun_frequency"])))
     for start, syllable in enumerate(text):
-        closed = _CLOSED_BY_INITIAL.get(syllable, ())
+        closed = _CLOSED_BY_INITIAL.get(syllable, [])
+        forms = [part + end for part, tag in closed if tag == "V" for end in AMBIGUOUS_ENDINGS]
+        closed = closed + [(form, "N") for form in forms if form in lookalikes]
         parts_at[start] += [
             (part, tag, 0.0) for part, tag in closed if text.startswith(part, start)
         ]
@@ -201,12 +254,12 @@ def best_split(
     best = defaultdict(dict, {0: {first_tag: _Spelling(0, 0.0, "", first_tag, None)}})
     for start in range(len(text)):
         for so_far, (part, tag, rarity) in product(best[start].values(), parts_at[start]):
-            if tag in MAY_FOLLOW[so_far.last_tag]:
+            if so_far.admits(tag):
                 longer = _Spelling(so_far.part_count + 1, so_far.rarity + rarity, part, tag, so_far)
                 rivals = best[start + len(part)]
                 rivals[tag] = min(rivals.get(tag, longer), longer, key=_Spelling.cost)
 
-    complete = [each for each in best[len(text)].values() if "end" in MAY_FOLLOW[each.last_tag]]
+    complete = [each for each in best[len(text)].values() if each.admits("end")]
     spelling, parts = min(complete, key=_Spelling.cost, default=None), []
     while spelling and spelling.before:
         parts.append((spelling.last_part, spelling.last_tag))
