@@ -2,7 +2,7 @@
 
 Joining requests to postings on the term would pair every request that holds a common word with
 every document that holds it. Requests with the same tokens are therefore one *query*, which is
-scored once. If the join would still be large, three more measures apply, all of them exact:
+scored once. Three more measures apply to every query at every size, all of them exact:
 
 * *Prefixes.* Order a query's terms from the commonest to the rarest, t1 to tn. A document whose
   rarest query term is tj scores the same for the query as for t1..tj, and adding terms never
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, map_lookup
-from quayside.operators.joins import skew_safe_join, union_by_name
+from quayside.operators.joins import skew_safe_join
 from quayside.operators.ranking import top_k_per_group
 from quayside.search.index import FIELD_TERM, SearchIndex
 from quayside.session import materialize
@@ -33,34 +33,30 @@ K1 = 1.2
 B = 0.75
 # Scores are compared at this many decimals, so that the order of a sum cannot decide a tie.
 RANKING_DECIMALS = 6
-
-
-@dataclass(frozen=True)
-class Tuning:
-    """When to take which way to the result. None of these can change the result itself."""
-
-    # Up to this many rows the plain join is run as it is; avoiding it would take longer.
-    small_join_rows: int = 10_000_000
-    # What one probe costs, in rows of the plain join. The cheaper of the two ways is taken.
-    probe_cost: float = 2
-    # Probing is quadratic in a query's length, so longer queries always take the plain join.
-    max_prefix_terms: int = 32
-    postings_per_shard: int = 10_000
+POSTINGS_PER_SHARD = 10_000
 
 
 def search(
-    index: SearchIndex, requests: DataFrame, text: ColumnOrName, k: int, tuning: Tuning = Tuning()
+    index: SearchIndex,
+    requests: DataFrame,
+    text: ColumnOrName,
+    k: int,
+    shown: DataFrame | None = None,
+    postings_per_shard: int = POSTINGS_PER_SHARD,
 ) -> DataFrame:
     """Each request with its ``k`` best hits as ``hit_rank``, ``doc_id`` and ``score``.
 
     Any matching token makes a hit, a repeated token counts again, and a document scores what its
     best field does. Ties go to the lesser ``doc_id``. A request without hits gives no rows.
+    ``shown`` has further columns by ``doc_id``, which are fetched once per query and hit.
     """
     tokens = F.sort_array(index.analyzer.tokens(text))
     keyed = requests.withColumn("_tokens", tokens).withColumn("query", _key(F.col("_tokens")))
-    query_terms = materialize(_query_terms(index, keyed), "query-terms")
-    scores = _Scorer(index, k, tuning).score(query_terms)
+    keyed = materialize(keyed, "queries")
+    scores = _Scorer(index, k, postings_per_shard).score(_query_terms(index, keyed))
     hits = _top(scores, "query", k).select("query", "hit_rank", "doc_id", "score")
+    if shown is not None:
+        hits = skew_safe_join(hits, shown, ["doc_id"])
     return skew_safe_join(keyed.drop("_tokens"), hits, ["query"]).drop("query")
 
 
@@ -81,41 +77,15 @@ def _query_terms(index: SearchIndex, keyed: DataFrame) -> DataFrame:
 class _Scorer:
     index: SearchIndex
     k: int
-    tuning: Tuning
+    postings_per_shard: int
 
     def score(self, query_terms: DataFrame) -> DataFrame:
         """``query, doc_id, score`` rows among which each query's top ``k`` have their score."""
-        all_rows = _total(query_terms, F.col("doc_frequency"))
-        if all_rows <= self.tuning.small_join_rows:
-            return self._add_up(self.index.postings.join(query_terms, FIELD_TERM))
-
-        length = F.count("*").over(Window.partitionBy("query", "field_name"))
-        sized = query_terms.withColumn("is_long", length > self.tuning.max_prefix_terms)
-        short, long = sized.where(~F.col("is_long")), sized.where("is_long")
-        prefixes = materialize(self._promising_prefixes(short), "prefixes")
-        distinct = prefixes.drop("query").distinct()
-        probes = _total(distinct, F.size("terms") * F.col("doc_frequency"))
-        short_rows = _total(short, F.col("doc_frequency"))
-        if probes * self.tuning.probe_cost > short_rows:
-            return self._add_up(self._sharded_join(query_terms))
-
-        best = _top(self._score_prefixes(distinct), "prefix", self.k)
+        prefixes = materialize(self._promising_prefixes(query_terms), "prefixes")
+        best = _top(self._score_prefixes(prefixes.drop("query").distinct()), "prefix", self.k)
         candidates = skew_safe_join(prefixes.select("query", "prefix"), best, ["prefix"])
-        if short_rows < all_rows:
-            candidates = union_by_name([candidates, self._add_up(self._sharded_join(long))])
-        return candidates.groupBy("query", "doc_id").agg(F.max("score").alias("score"))
-
-    def _add_up(self, matches: DataFrame) -> DataFrame:
-        """Each document's score for each query, from the postings of all the query's terms."""
-        field_scores = [
-            F.sum(F.when(F.col("field_name") == field, F.col("weight")))
-            for field in self.index.doc_counts
-        ]
-        return (
-            matches.withColumn("weight", self._weight())
-            .groupBy("query", "doc_id")
-            .agg(F.array_max(F.array(F.lit(0.0), *field_scores)).alias("score"))
-        )
+        by_query = candidates.repartition("query").groupBy("query", "doc_id")
+        return by_query.agg(F.max("score").alias("score"))
 
     def _promising_prefixes(self, query_terms: DataFrame) -> DataFrame:
         """The prefixes that may reach a query's top ``k``, with their ``terms`` and last term."""
@@ -161,7 +131,7 @@ class _Scorer:
 
     def _sharded_join(self, terms: DataFrame) -> DataFrame:
         """Each row of ``terms`` with every posting of its term."""
-        shards = F.ceil(F.col("doc_frequency") / self.tuning.postings_per_shard).cast("int")
+        shards = F.ceil(F.col("doc_frequency") / self.postings_per_shard).cast("int")
         wanted = terms.select(*FIELD_TERM, shards.alias("shards")).distinct()
         postings = skew_safe_join(self.index.postings, wanted, FIELD_TERM)
         return postings.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards")).join(
@@ -184,10 +154,6 @@ def _key(value: Column) -> Column:
     return F.base64(F.unhex(F.sha1(F.to_json(value))))
 
 
-def _total(rows: DataFrame, amount: Column) -> int:
-    return rows.agg(F.sum(amount)).first()[0] or 0
-
-
 def _top(scores: DataFrame, group: str, k: int) -> DataFrame:
     order = [F.rint(F.col("score") * 10**RANKING_DECIMALS).desc(), "doc_id"]
     return top_k_per_group(scores, [group], order, k, "hit_rank")

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.times import period_number
+from quayside.functions.times import SECOND, seconds_since
 from quayside.operators.filters import time_range
-from quayside.operators.joins import skew_safe_join, union_by_name
+from quayside.operators.joins import skew_safe_join
 from quayside.operators.ranking import top_k_per_group
 from quayside.session import materialize
 
 LOOKBACK = timedelta(hours=3)
 TOP_PRODUCTS = 10
-BLOCKS = (timedelta(minutes=5), timedelta(seconds=15), timedelta(seconds=1))
+BLOCK = timedelta(minutes=5)
 
 _USER_BLOCK = ["user_name", "block"]
 _CONTENDER = [*_USER_BLOCK, "product_name"]
@@ -51,43 +50,55 @@ def trending_at(
     requests: DataFrame,
     lookback: timedelta = LOOKBACK,
     k: int = TOP_PRODUCTS,
-    blocks: Sequence[timedelta] = BLOCKS,
-    refinement_cost: float = 1,
+    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Each request (``user_name``, ``requested_at``) with that user's top ``k`` just before it.
 
-    Pairing requests with their user's entries would be quadratic for a busy user. Instead time is
-    cut into blocks. All requests of one block see the same whole blocks and differ only in the two
-    at the edges, which bounds every product's count from below and above. Only the few products
-    whose upper bound reaches the k-th best lower bound can be in a top k, and only those are
-    counted exactly, by a running sum over the edges.
+    Pairing requests with their user's entries or products would be quadratic for a busy user. Two
+    exact steps keep the work in proportion to entries plus requests, even within one burst:
 
-    A burst can leave many products in contention for many requests. Those requests are tried again
-    with the next, finer size of ``blocks`` where that is less work, weighted by
-    ``refinement_cost``. Neither setting changes the result.
+    1. Time is cut into blocks. All requests of one block see the same whole blocks and differ only
+       in the two at the edges, which bounds every product's count from below and above. Only the
+       products whose upper bound reaches the k-th best lower bound *contend* in that block.
+    2. A contender's count holds for spans of time. Each span is cut into the nodes of a binary tree
+       over its block (a segment tree), and each node keeps its best ``k``. A request then reads
+       only the nodes above its own *tick*, the finest unit of time that the log uses.
+
+    Requests within one tick are ranked once. The size of a ``block`` does not change the result.
     """
-    if any(lookback % block for block in blocks):
-        raise ValueError("the lookback must be a whole number of blocks")
+    if lookback % block or block % SECOND:
+        raise ValueError("the lookback must be a whole number of blocks, and a block of seconds")
     entries = countable(entries)
-    moments = requests.select("user_name", "requested_at").distinct()
-    counts = []
-    for block, finer in zip_longest(blocks, blocks[1:]):
-        moments = moments.withColumn("block", period_number("requested_at", block))
-        entries = entries.withColumn("entry_block", period_number("logged_at", block))
-        reach = lookback // block
-        contenders = materialize(
-            _contenders(_count_bounds(entries, moments, reach), k), "contenders"
-        )
-        crowded = _crowded_blocks(contenders, k, refinement_cost * block / finer) if finer else None
-        if crowded is None:
-            counts.append(_exact_counts(contenders, entries, moments, lookback, reach))
-            break
-        settled = skew_safe_join(contenders, crowded, _USER_BLOCK, "left_anti")
-        counts.append(_exact_counts(settled, entries, moments, lookback, reach))
-        moments = skew_safe_join(moments, crowded, _USER_BLOCK, "left_semi")
-        entries = entries.join(crowded.select("user_name"), "user_name", "left_semi")
-    ranking = rank_products(union_by_name(counts), ["user_name", "requested_at"], k)
-    return skew_safe_join(requests, ranking, ["user_name", "requested_at"])
+    per_second = _ticks_per_second(entries)
+    block_ticks, reach = block // SECOND * per_second, lookback // block
+    leaves = 1 << (block_ticks - 1).bit_length()
+
+    def placed(rows: DataFrame, tick: Column, block_name: str) -> DataFrame:
+        """Add the tick's block and its ``leaf``. Node n has the children 2n and 2n + 1."""
+        within = F.pmod(tick, F.lit(block_ticks))
+        number = ((tick - within) / block_ticks).cast("bigint")
+        return rows.withColumns({block_name: number, "leaf": within.cast("bigint") + leaves})
+
+    entries = placed(entries, F.floor(seconds_since("logged_at") * per_second), "entry_block")
+    requests = placed(requests, F.ceil(seconds_since("requested_at") * per_second) - 1, "block")
+    moment = [*_USER_BLOCK, "leaf"]
+    moments = requests.select(moment).distinct()
+
+    contenders = materialize(_contenders(_count_bounds(entries, moments, reach), k), "contenders")
+    spans = _count_spans(contenders, entries, reach, leaves)
+    levels = range(leaves.bit_length())
+    covering = _nodes_covering(F.col("leaf"), F.col("until"), levels)
+    best = rank_products(spans.withColumn("node", F.explode(covering)), [*_USER_BLOCK, "node"], k)
+    ancestors = F.array([F.shiftright("leaf", level) for level in levels])
+    above = moments.withColumn("node", F.explode(ancestors))
+    ranking = rank_products(skew_safe_join(above, best, [*_USER_BLOCK, "node"]), moment, k)
+    return skew_safe_join(requests, ranking, moment).drop("block", "leaf")
+
+
+def _ticks_per_second(entries: DataFrame) -> int:
+    fraction = seconds_since("logged_at") % 1
+    needed = F.when(fraction * 1000 % 1 != 0, 10**6).when(fraction != 0, 1000)
+    return entries.agg(F.max(needed)).first()[0] or 1
 
 
 def _count_bounds(entries: DataFrame, moments: DataFrame, reach: int) -> DataFrame:
@@ -101,15 +112,15 @@ def _count_bounds(entries: DataFrame, moments: DataFrame, reach: int) -> DataFra
     # A lookback touches two stretches, so a count meets at most 2 * reach blocks in the join.
     own_stretch = F.floor(block / reach)
     asked = (
-        moments.groupBy(_USER_BLOCK)
-        .agg(F.count("*").alias("moment_count"))
+        moments.select(_USER_BLOCK)
+        .distinct()
         .withColumn("stretch", F.explode(F.array(own_stretch - 1, own_stretch)))
     )
     is_inner = entry_block.between(block - reach + 1, block - 1)
     return (
         per_block.join(asked, ["user_name", "stretch"])
         .where(entry_block.between(block - reach, block))
-        .groupBy(*_CONTENDER, "moment_count")
+        .groupBy(_CONTENDER)
         .agg(
             F.sum(count * is_inner.cast("int")).alias("least"),
             F.sum(count * (entry_block < block).cast("int")).alias("opening"),
@@ -125,58 +136,46 @@ def _contenders(bounds: DataFrame, k: int) -> DataFrame:
         .where(F.col("rank") == k)
         .select(*_USER_BLOCK, F.col("least").alias("bar"), F.col("product_name").alias("bar_name"))
     )
-    totals = bounds.groupBy(_USER_BLOCK).agg(F.sum("most").alias("entry_count"))
     wins_tie = (F.col("most") == F.col("bar")) & (F.col("product_name") <= F.col("bar_name"))
     clears_bar = (F.col("most") > F.col("bar")) | wins_tie
     return (
-        skew_safe_join(bounds, totals.join(bar, _USER_BLOCK, "left"), _USER_BLOCK)
+        skew_safe_join(bounds, bar, _USER_BLOCK, "left")
         .where(F.col("bar").isNull() | clears_bar)
-        .select(*_CONTENDER, "moment_count", "entry_count", "opening")
+        .select(*_CONTENDER, "opening")
     )
 
 
-def _crowded_blocks(contenders: DataFrame, k: int, cost_per_entry: float) -> DataFrame | None:
-    """The blocks whose surplus contenders cost more to count than their entries to bound again.
-
-    None if together they are the smaller part of all the counting, and so not worth another pass.
-    """
-    moments, count = F.col("moment_count"), F.col("count")
-    is_crowded = (count - k) * moments > cost_per_entry * F.col("entry_count")
-    blocks = contenders.groupBy(*_USER_BLOCK, "moment_count", "entry_count").count()
-    work = F.when(is_crowded, count * moments).otherwise(-count * moments)
-    outweighs_rest = blocks.agg(F.sum(work) > 0).first()[0]
-    return blocks.where(is_crowded) if outweighs_rest else None
-
-
-def _exact_counts(
-    contenders: DataFrame, entries: DataFrame, moments: DataFrame, lookback: timedelta, reach: int
-) -> DataFrame:
-    """Each contender's ``search_count`` at each moment of its block at which it was asked for."""
+def _count_spans(contenders: DataFrame, entries: DataFrame, reach: int, leaves: int) -> DataFrame:
+    """Each contender's ``search_count`` from one ``leaf`` of its block ``until`` before another."""
 
-    def change(blocks_later: int, delay: timedelta, step: int) -> Column:
-        return F.struct(
-            (F.col("entry_block") + blocks_later).alias("block"),
-            (F.col("logged_at") + delay).alias("moment"),
-            F.lit(step).alias("step"),
-        )
+    def change(blocks_later: int, step: int) -> Column:
+        block = F.col("entry_block") + blocks_later
+        return F.struct(block.alias("block"), F.lit(step).alias("step"))
 
-    entering_and_leaving = F.array(change(0, timedelta(0), 1), change(reach, lookback, -1))
-    steps = entries.select("user_name", "product_name", F.inline(entering_and_leaving))
-    changes = (
+    entering_and_leaving = F.inline(F.array(change(0, 1), change(reach, -1)))
+    steps = entries.select("user_name", "product_name", "leaf", entering_and_leaving)
+    in_order = Window.partitionBy(_CONTENDER).orderBy("leaf")
+    return (
         skew_safe_join(steps, contenders, _CONTENDER, "left_semi")
-        .groupBy(*_CONTENDER, "moment")
+        .select(*_CONTENDER, "leaf", "step")
+        .union(contenders.select(*_CONTENDER, F.lit(leaves), "opening"))
+        .groupBy(*_CONTENDER, "leaf")
         .agg(F.sum("step").alias("step"))
-    )
-    readings = contenders.join(moments.withColumnRenamed("requested_at", "moment"), _USER_BLOCK)
-    # A change counts only after its moment, so readings, whose step is null, sort before it.
-    so_far = (
-        Window.partitionBy(*_CONTENDER)
-        .orderBy("moment", F.asc_nulls_first("step"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    search_count = F.col("opening") + F.coalesce(F.sum("step").over(so_far), F.lit(0))
-    return (
-        union_by_name([readings, changes])
-        .withColumns({"search_count": search_count, "requested_at": F.col("moment")})
+        .select(
+            *_CONTENDER,
+            "leaf",
+            F.lead("leaf", default=2 * leaves).over(in_order).alias("until"),
+            F.sum("step").over(in_order).alias("search_count"),
+        )
         .where(F.col("search_count") > 0)
     )
+
+
+def _nodes_covering(first: Column, stop: Column, levels: range) -> Column:
+    """The nodes, at most two per level, whose leaves run from ``first`` to before ``stop``."""
+    nodes = []
+    for level in levels:
+        low, high = F.shiftright(first - 1, level) + 1, F.shiftright(stop, level)
+        nodes.append(F.when((low < high) & (low % 2 == 1), low))
+        nodes.append(F.when((low < high) & (high % 2 == 1), high - 1))
+    return F.array_compact(F.array(nodes))

@@ -104,6 +104,33 @@ def test_a_word_in_every_query_and_document_does_not_pair_them_all(spark, tmp_pa
     assert hits.count() == 10 * size
 
 
+def test_long_queries_cost_in_proportion_to_their_number(spark, tmp_path):
+    def largest_step(size):
+        own = [F.format_string(f"w%dx{place}", "id") for place in range(32)]
+        texts = spark.range(size).select("id", F.concat_ws(" ", F.lit("the"), *own))
+        index = build_index(texts.toDF("doc_id", "text"), ["text"], StandardAnalyzer(), tmp_path)
+        return most_rows_in_any_step(search_index(index, texts.toDF("request_id", "q"), "q", 10))
+
+    assert largest_step(1_400) < 2.1 * largest_step(700)
+
+
+@pytest.mark.parametrize("microseconds_apart", [0, 400])
+def test_a_burst_within_one_second_costs_in_proportion(spark, microseconds_apart):
+    def largest_step(size):
+        def after(gap):
+            return f"timestampadd(MICROSECOND, id * {gap}, TIMESTAMP_NTZ '2024-01-10')"
+
+        rows = spark.range(size).selectExpr(
+            "'guest' AS user_name",
+            "string(id) AS product_name",
+            f"{after(microseconds_apart)} AS logged_at",
+            f"{after(401)} AS requested_at",
+        )
+        return most_rows_in_any_step(trending_at(rows, rows.select("user_name", "requested_at")))
+
+    assert largest_step(2_000) < 2.4 * largest_step(1_000)
+
+
 def rankings_of_one_user(spark, seconds):
     """5,000 requests over ``ROWS`` entries for 2,000 products, all within so many seconds."""
 

@@ -2,11 +2,12 @@
 
 import math
 import random
+import re
 import shutil
 import unicodedata
 from collections import Counter
 from datetime import timedelta
-from functools import partial
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,31 +16,28 @@ from pyspark.sql import functions as F
 
 from quayside.plans import search as plans
 from quayside.search import requests, search_log, trending
-from quayside.search.analysis import MAX_COMPILED_ENTRIES, DictionaryAnalyzer, StandardAnalyzer
+from quayside.search.analysis import DictionaryAnalyzer, StandardAnalyzer
 from quayside.search.index import build_index, open_index
+from quayside.search.lattice import UNKNOWN_COSTS, analyze_by_dictionary, cheapest_path
 from quayside.search.morphemes import analyze_morphemes
-from quayside.search.scoring import Tuning, search
+from quayside.search.scoring import search
+from quayside.sources.tables import read_table
 from tests.support import assert_rows, at, evaluate, load, table, tuples
 
 REQUEST = "request_id string, request_kind string, q string, requested_at timestamp_ntz"
 PRODUCT = "doc_id string, product_name string, price int, prd_no string"
 
 
-@pytest.fixture(params=[MAX_COMPILED_ENTRIES, 0], ids=["compiled", "by hash"])
-def dictionary(request):
-    return partial(DictionaryAnalyzer, max_compiled=request.param)
-
-
-def test_user_words_are_cut_leftmost_then_longest(spark, dictionary):
-    analyzer = dictionary(["실버", "실버문", "문수건", "g", "a|b"])
+def test_user_words_are_cut_leftmost_then_longest(spark):
+    analyzer = DictionaryAnalyzer(["실버", "실버문", "문수건", "g", "a|b"])
     names = ["큰실버문수건 1.2kg", "실버실버g", "GOLD", unicodedata.normalize("NFD", "실버!"), None]
     expected = [["큰", "실버문", "수건", "1", "2", "kg"], ["실버", "실버", "g"], ["GOLD"], [], []]
     assert evaluate(spark, analyzer.segment, names) == expected
     assert evaluate(spark, DictionaryAnalyzer().tokens, names[:1]) == [["큰실버문수건", "1", "2", "kg"]]
 
 
-def test_one_way_synonyms_apply_in_one_pass(spark, dictionary):
-    analyzer = dictionary(
+def test_one_way_synonyms_apply_in_one_pass(spark):
+    analyzer = DictionaryAnalyzer(
         synonyms=[" a b , x => p", "a=>q", "b c,a a=>r", "x=>late", "p=>again", "u,v"]
     )
     expected = {
@@ -51,9 +49,9 @@ def test_one_way_synonyms_apply_in_one_pass(spark, dictionary):
     assert evaluate(spark, analyzer.tokens, list(expected)) == list(expected.values())
 
 
-def test_equivalence_does_not_chain_or_lengthen_documents(spark, tmp_path, dictionary):
+def test_equivalence_does_not_chain_or_lengthen_documents(spark, tmp_path):
     products = table(spark, [("1", "a a b", 0, ""), ("2", "c", 0, ""), ("3", "!", 0, "")], PRODUCT)
-    analyzer = dictionary(synonyms=["a,b", "b, c", "b,a"])
+    analyzer = DictionaryAnalyzer(synonyms=["a,b", "b, c", "b,a"])
     index = requests.index_products(products, analyzer, tmp_path).index
     assert_rows(
         index.postings_with_frequency().drop("field_name"),
@@ -68,12 +66,20 @@ def test_equivalence_does_not_chain_or_lengthen_documents(spark, tmp_path, dicti
     assert (index.doc_counts, index.mean_lengths) == ({"product_name": 2}, {"product_name": 2.0})
 
 
+@pytest.mark.parametrize("more", [0, 1000])
+def test_unrelated_rules_do_not_change_an_expansion(spark, more):
+    unrelated = [f"a{number},b{number}" for number in range(more)]
+    analyzer = DictionaryAnalyzer(synonyms=["tv=>smart tv", "smart tv,television", *unrelated])
+    terms = evaluate(spark, lambda text: analyzer.expand_synonyms(analyzer.tokens(text)), ["tv"])
+    assert terms == [["smart tv", "television"]]
+
+
 def test_a_large_dictionary_gives_the_same_results(spark, smallest_tables, tmp_path):
     def unused(number):
         return "".join(chr(0xD700 + int(digit)) for digit in f"{number:05}")
 
     rules = load(smallest_tables, "analyzer_rules")
-    for number in range(1000, 1000 + 3 * (MAX_COMPILED_ENTRIES + 1), 3):
+    for number in range(1000, 7000, 3):
         a, b, c = map(unused, range(number, number + 3))
         for offset, (kind, text) in enumerate(
             [("word", a), ("synonym", f"{a} {b}=>{c}"), ("synonym", f"{b},{c}")]
@@ -133,16 +139,9 @@ def best_field_bm25(documents, query, k):
     return [(rank, doc_id, best[doc_id]) for rank, doc_id in enumerate(ranked[:k], 1)]
 
 
-WAYS = {
-    "small join": Tuning(),
-    "sharded join": Tuning(small_join_rows=0, probe_cost=10**9, postings_per_shard=20),
-    "prefixes": Tuning(small_join_rows=0, probe_cost=0, postings_per_shard=20),
-}
-
-
 @pytest.mark.parametrize("k", [1, 5, 40])
-@pytest.mark.parametrize("tuning", WAYS.values(), ids=WAYS)
-def test_search_is_exact(spark, tmp_path, tuning, k):
+@pytest.mark.parametrize("postings_per_shard", [20, 10_000])
+def test_search_is_exact(spark, tmp_path, postings_per_shard, k):
     draw, vocabulary = random.Random(k), [f"w{n}" for n in range(80)]
 
     def text(most):
@@ -151,10 +150,7 @@ def test_search_is_exact(spark, tmp_path, tuning, k):
         )
 
     documents = [(f"d{n}", text(3), text(25) or None) for n in range(300)]
-    queries = [text(6) for _ in range(150)] + [
-        "unknown w0",
-        " ".join(vocabulary[: tuning.max_prefix_terms + 9]),
-    ]
+    queries = [*(text(6) for _ in range(150)), "unknown w0", " ".join(vocabulary[:41])]
     index = build_index(
         table(spark, documents, "doc_id string, a string, b string"),
         ["a", "b"],
@@ -162,7 +158,7 @@ def test_search_is_exact(spark, tmp_path, tuning, k):
         tmp_path,
     )
     asked = table(spark, [*enumerate(queries), (-1, None)], "n int, q string")
-    hits = search(index, asked, "q", k, tuning)
+    hits = search(index, asked, "q", k, postings_per_shard=postings_per_shard)
     expected = [
         (n, *hit) for n, query in enumerate(queries) for hit in best_field_bm25(documents, query, k)
     ]
@@ -202,20 +198,20 @@ def test_a_replayed_search_is_logged_once(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("block_seconds", [[1], [10], [30], [60], [30, 4, 1]], ids=str)
-def test_trending_at_is_exact_for_any_blocks(spark, block_seconds):
-    draw, start, lookback = (
-        random.Random(sum(block_seconds)), at("1969-12-31 23:58"), timedelta(seconds=60)
-    )
+@pytest.mark.parametrize(
+    ("block_seconds", "ticks"), [(1, 2), (10, 2), (30, 2), (60, 2), (1, 1), (30, 1), (60, 10**6)]
+)
+def test_trending_at_is_exact_for_any_blocks(spark, block_seconds, ticks):
+    draw = random.Random(block_seconds)
+    start, lookback = at("1969-12-31 23:58"), timedelta(minutes=1)
 
-    def moment():
-        return start + timedelta(
-            seconds=draw.choice([draw.randrange(480) / 2, draw.randrange(100, 104)])
-        )
+    def moment(ticks):
+        seconds = draw.choice([draw.randrange(240 * ticks) / ticks, draw.randrange(100, 104)])
+        return start + timedelta(seconds=seconds)
 
     users, products = ["busy"] * 6 + ["quiet", "", None], [*"abcdefghijklmnop", *"aab", "", None]
-    entries = [(draw.choice(users), draw.choice(products), moment()) for _ in range(900)]
-    asked = [(n, draw.choice([*users, "stranger"]), moment()) for n in range(250)]
+    entries = [(draw.choice(users), draw.choice(products), moment(ticks)) for _ in range(900)]
+    asked = [(n, draw.choice([*users, "stranger"]), moment(max(ticks, 2))) for n in range(250)]
     expected = []
     for n, user, now in asked:
         counts = Counter(
@@ -230,15 +226,18 @@ def test_trending_at_is_exact_for_any_blocks(spark, block_seconds):
         table(spark, asked, "n int, user_name string, requested_at timestamp_ntz"),
         lookback,
         k=3,
-        blocks=[timedelta(seconds=seconds) for seconds in block_seconds],
-        refinement_cost=0.1,
+        block=timedelta(seconds=block_seconds),
     )
     assert_rows(answers.select("n", "trend_rank", "product_name", "search_count"), expected)
 
 
 def morphemes_of(spark, names, user_words=(), **options):
     documents = table(spark, enumerate(names), "doc_id int, name string")
-    analyzed = analyze_morphemes(documents, "name", DictionaryAnalyzer(user_words), **options)
+    dictionary = DictionaryAnalyzer(user_words)
+    return spelled_out(analyze_morphemes(documents, "name", dictionary, **options))
+
+
+def spelled_out(analyzed):
     return [
         " ".join(map("/".join, zip(morphemes, tags)))
         for _, morphemes, tags in sorted(tuples(analyzed))
@@ -263,6 +262,24 @@ def test_morphemes_are_tagged_and_filtered(spark):
     assert morphemes_of(spark, ["좋은 비누!"], ["비누"], keep=["V", "E", "S"]) == ["좋/V 은/E !/S"]
 
 
+def test_nouns_that_look_like_verbs_stay_and_true_verbs_go(spark):
+    labelled = {
+        "극세사 담요": "극세사 담요",
+        "극세사 행주": "극세사 행주",
+        "아기 담요 입고": "아기 담요 입고",
+        "극세사담요 새 입고": "극세사 담요 새 입고",
+        "비누용기": "비누 용기",
+        "쓰기 좋은 연필": "연필",
+        "매일 쓰는 수건": "매일 수건",
+        "잘 닦는 행주": "잘 행주",
+        "맑은 향 바르는 크림": "향 크림",
+        "먹기 좋게 먹는 과자": "과자",
+        "생수 500mlx20 GOLD": "생수 500 ml x 20 GOLD",
+    }
+    found = morphemes_of(spark, list(labelled), ["비누", "ml", "x", "L"])
+    assert [re.sub("/[A-Z]+", "", each) for each in found] == list(labelled.values())
+
+
 def test_held_out_compounds_are_split_into_their_words(spark):
     draw = random.Random(5)
     syllables = [chr(0xAC00 + 28 * n) for n in range(60)]
@@ -272,3 +289,42 @@ def test_held_out_compounds_are_split_into_their_words(spark):
     found = morphemes_of(spark, ["".join(parts) for parts in held_out] + corpus)
     right = [got == " ".join(f"{part}/N" for part in parts) for got, parts in zip(found, held_out)]
     assert sum(right) / len(right) >= 0.95
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_path_through_the_lattice_is_the_cheapest_of_all(seed):
+    draw, text = random.Random(seed), "abcdef"
+    links = {pair: draw.randrange(6000) for pair in product(["EDGE", "UNK", "N", "V"], repeat=2)}
+    places = [(start, size) for start in range(6) for size in range(1, 7 - start)]
+    found = [
+        {"start": start, "size": size, "pos_tag": tag, "word_cost": draw.randrange(4000)}
+        for (start, size), tag in draw.sample(list(product(places, "NV")), 15)
+    ]
+    costs = {(text[start:][:size], "UNK"): UNKNOWN_COSTS[size - 1] for start, size in places}
+    costs |= {(text[e["start"] :][: e["size"]], e["pos_tag"]): e["word_cost"] for e in found}
+
+    def paths(rest):
+        firsts = [first for first in costs if rest.startswith(first[0])]
+        return [[first, *more] for first in firsts for more in paths(rest[len(first[0]) :])] or [[]]
+
+    def cost(path):
+        tags = ["EDGE", *(tag for _, tag in path), "EDGE"]
+        return sum(map(costs.get, path)) + sum(map(links.get, pairwise(tags)))
+
+    assert cheapest_path(text, found, links) == min(paths(text), key=cost)
+
+
+def test_everyday_korean_is_analyzed_with_or_without_spaces(spark, smallest_tables):
+    labelled = {
+        "주방에서 함께 쓰시는 담요": "주방/N 에서/J 함께/M 시/EP 담요/N",
+        "아이가잡기좋은세제170g": "아이/N 가/J 세제/N 170/SN g/SL",
+        "유리로만들었고 매우 좋은 세정제": "유리/N 로/J 었/EP 매우/M 세정제/N",
+        "샤푼델얼룩을 바로 씻는 양초 特大": "샤푼델/UNK 얼룩/N 을/J 바로/M 양초/N 特大/SH",
+        "새 상품 입고": "새/M 상품/N 입고/N",
+        "쓰세요": "",
+        "비누" * 2000: " ".join(["비누/N"] * 2000),
+        None: "",
+    }
+    dictionary = [read_table(spark, smallest_tables, f"morpheme_{n}") for n in ("entries", "links")]
+    names = table(spark, enumerate(labelled), "doc_id int, name string")
+    assert spelled_out(analyze_by_dictionary(names, "name", *dictionary)) == list(labelled.values())
