@@ -9,10 +9,9 @@ from quayside.plans import NOW
 from quayside.reports import metrics
 from quayside.session import work_folder
 from quayside.sources.tables import read_table, table_path
-from quayside.storage.tables import StoredTable
 from quayside.streaming.runtime import StreamRun
 from quayside.streaming.topics import stream_table
-from quayside.streaming.trackers import track_red_alerts
+from quayside.streaming.trackers import RedAlerts
 
 _POINTS = "metric_points"
 
@@ -52,7 +51,7 @@ def storage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per unbroken stretch of red status, raised from the samples as a stream."""
     work = work_folder(spark, "metric-alerts")
-    alerts = StoredTable(spark, f"{work}/alerts")
+    alerts = RedAlerts(spark, work)
     points = stream_table(spark, table_path(data_dir, _POINTS))
-    track_red_alerts(points, alerts, StreamRun(f"{work}/checkpoint"))
+    alerts.follow(points, StreamRun(f"{work}/checkpoint"))
     return alerts.read()

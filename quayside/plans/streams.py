@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.times import DAY, from_epoch_millis, to_epoch_millis
+from quayside.functions.times import from_epoch_millis, to_epoch_millis
 from quayside.operators.aggregates import frequent_values
 from quayside.operators.filters import term_filter
 from quayside.operators.joins import union_by_name
-from quayside.session import work_folder
+from quayside.session import enable_json, work_folder
 from quayside.sources.tables import read_table, table_path
 from quayside.storage.tables import StoredTable
 from quayside.streaming import archives, changes, logs, topics, word_counts
+from quayside.streaming.history import ChangeHistory
 from quayside.streaming.polling import PolledTopic
-from quayside.streaming.runtime import StreamRun, drop_redeliveries
-from quayside.streaming.topics import MESSAGE_ID
+from quayside.streaming.runtime import StreamRun
+from quayside.streaming.topics import MESSAGE, MESSAGE_ID
 
 TOPIC_PREFIX = "mytest."
 POLLED_TOPIC = "mytest.todo"
@@ -29,17 +30,16 @@ _MESSAGES, _LINES = "topic_messages", "log_lines"
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of a topic counted per minute as it streams in, with the text lines written."""
     work = work_folder(spark, "word-counts")
-    counts = word_counts.WordCounts(spark, work, period=DAY)
-    messages = drop_redeliveries(_subscribe(spark, data_dir, POLLED_TOPIC), MESSAGE_ID)
-    counts.follow(messages, _run(work))
-    return counts.read().withColumn("count_line", word_counts.count_line())
+    counts = word_counts.WordCounts(spark, work)
+    counts.follow(_subscribe(spark, data_dir, POLLED_TOPIC), _run(work), MESSAGE)
+    return counts.read_with_lines()
 
 
 def table_to_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from database rows through a JSON topic to per-minute word counts."""
     work = work_folder(spark, "table-word-counts")
     topic = PolledTopic(spark, f"{work}/topics", "events", TOPIC_PREFIX)
-    counts = word_counts.WordCounts(spark, work, period=DAY)
+    counts = word_counts.WordCounts(spark, work)
     message = F.struct(
         F.col("event_id").alias("id"),
         F.regexp_replace("event_type", r"[^\x20-\x7e]", " ").alias("title"),
@@ -67,6 +67,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of one database, captured from all topics and routed by table."""
+    enable_json(spark)
     work = work_folder(spark, "changes")
     log = changes.ChangeLog(spark, f"{work}/log")
     log.capture(_subscribe(spark, data_dir), TODO_ROW, [DATABASE], _run(work))
@@ -95,13 +96,15 @@ def route_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that the rows of one database have had, flattened out of the envelopes."""
+    enable_json(spark)
     messages = read_table(spark, data_dir, _MESSAGES).select(*MESSAGE_ID, "msg_value")
-    parsed = changes.read_changes(drop_redeliveries(messages, MESSAGE_ID), TODO_ROW, [DATABASE])
+    parsed = changes.read_changes(messages.distinct(), TODO_ROW, [DATABASE])
     return _with_event_time(changes.unwrap_changes(parsed))
 
 
 def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica table kept current by upserting the new row images of a change stream."""
+    enable_json(spark)
     work = work_folder(spark, "upserts")
     table = changes.UpsertTable(spark, f"{work}/table")
     table.follow(_subscribe(spark, data_dir, CHANGE_TOPIC), TODO_ROW, _run(work))
@@ -110,12 +113,25 @@ def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table of a captured database mirrored from its change stream, deletes included."""
+    enable_json(spark)
     work = work_folder(spark, "replica")
     replica = changes.DatabaseReplica(spark, f"{work}/tables")
     replica.follow(_subscribe(spark, data_dir), TODO_ROW, DATABASE, _run(work))
     return _with_event_time(replica.read())
 
 
+def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every row of a captured table, with the period in which it was valid."""
+    enable_json(spark)
+    work = work_folder(spark, "history")
+    history = ChangeHistory(spark, f"{work}/table")
+    history.follow(_subscribe(spark, data_dir, CHANGE_TOPIC), TODO_ROW, _run(work))
+    validity = ["valid_from", "valid_to", "next_offset", "is_current"]
+    return _with_event_time(history.read()).select(
+        "id", "partition_no", "msg_offset", "title", "event_time", *validity
+    )
+
+
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive a topic as compressed JSON in day folders, and return what the archive holds."""
     work = work_folder(spark, "topic-archive")

@@ -70,6 +70,15 @@ SELECT id, title, event_time, topic, partition_no, msg_offset
 FROM {_CHANGES} WHERE database_name = 'test' AND has_after
 """
 
+CHANGE_HISTORY = f"""
+SELECT id, partition_no, msg_offset, title, event_time, changed_at AS valid_from,
+       lead(changed_at) OVER versions AS valid_to, lead(msg_offset) OVER versions AS next_offset,
+       next_offset IS NULL AS is_current
+FROM {_CHANGES} WHERE topic = 'mytest.test.todo' AND if(has_after, id, old_id) IS NOT NULL
+WINDOW versions AS (PARTITION BY if(has_after, id, old_id) ORDER BY msg_offset, partition_no)
+QUALIFY has_after
+"""
+
 UPSERT_STREAM = f"""
 SELECT id, title, event_time, msg_offset
 FROM {_CHANGES} WHERE topic = 'mytest.test.todo' AND id IS NOT NULL

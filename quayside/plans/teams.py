@@ -11,10 +11,10 @@ from quayside.functions import text
 from quayside.operators.filters import term_filter
 from quayside.operators.ranking import random_pick
 from quayside.reports import rosters, weather
-from quayside.session import work_folder
+from quayside.session import enable_json, work_folder
 from quayside.sources import catalog
 from quayside.sources.tables import FileSet, read_table, table_path
-from quayside.streaming.runtime import StreamRun, drop_redeliveries
+from quayside.streaming.runtime import StreamRun
 from quayside.streaming.topics import MESSAGE_ID, read_topic
 from quayside.streaming.trackers import SubmissionTracker
 
@@ -40,7 +40,7 @@ def pending_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's status in every week, computed in one batch, as for a backfill."""
-    submissions = drop_redeliveries(_submissions(spark, data_dir), MESSAGE_ID)
+    submissions = _submissions(spark, data_dir).distinct()
     return rosters.submission_status(_members(spark, data_dir), submissions)
 
 
@@ -55,6 +55,7 @@ def track_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members who are not yet on their team's saved roster."""
+    enable_json(spark)
     files = read_table(spark, data_dir, "stored_files")
     report = work_folder(spark, "unreadable-rosters")
     return rosters.new_members(_members(spark, data_dir), files, "live/rosters", report)
@@ -94,6 +95,7 @@ def reminder_pick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice and chat payload for every weather reply."""
+    enable_json(spark)
     replies = _topic(spark, data_dir, "weather").select("partition_no", "msg_offset", "msg_value")
     return weather.weather_messages(replies.distinct())
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -69,20 +70,27 @@ def new_members(members: DataFrame, files: DataFrame, folder: str, report_path:
     )
 
 
-def weekly_marks(members: DataFrame, submissions: DataFrame) -> DataFrame:
-    """A mark per submission (``week_start, email``), and a blank one per member in those weeks.
+def weeks_of(submissions: DataFrame) -> set[str]:
+    """The values of ``week_start`` as text. The calendar bounds them, whatever the data's size."""
+    distinct = submissions.select(F.col("week_start").cast("string")).distinct()
+    return {week for (week,) in distinct.collect()}
 
-    The weeks are bounded by the calendar, not by the data's size, so they are listed in the plan.
-    """
-    distinct_weeks = submissions.select(F.col("week_start").cast("string")).distinct()
-    weeks = [week for (week,) in distinct_weeks.collect()]
-    blanks = members.select(
-        F.explode(F.lit(weeks).cast("array<timestamp_ntz>")), "email", F.lit(0), F.lit(True)
+
+def blank_marks(members: DataFrame, weeks: Collection[str]) -> DataFrame:
+    """A mark without a submission for each member in each of the weeks."""
+    return members.select(
+        F.explode(F.lit(list(weeks)).cast("array<timestamp_ntz>")).alias("week_start"),
+        "email",
+        F.lit(0).alias("submission_count"),
+        F.lit(True).alias("is_member"),
     )
-    marks = submissions.select(
+
+
+def submission_marks(submissions: DataFrame) -> DataFrame:
+    """A mark for each submission (``week_start, email``)."""
+    return submissions.select(
         "week_start", "email", F.lit(1).alias("submission_count"), F.lit(False).alias("is_member")
     )
-    return marks.union(blanks)
 
 
 def tally_submissions(marks: DataFrame) -> DataFrame:
@@ -103,7 +111,8 @@ def with_status(tallies: DataFrame) -> DataFrame:
 def submission_status(members: DataFrame, submissions: DataFrame) -> DataFrame:
     """Every member's and submitter's status in each week that has a submission (``email, ts``)."""
     weekly = submissions.select(week_start("ts").alias("week_start"), "email")
-    return with_status(tally_submissions(weekly_marks(members, weekly)))
+    marks = submission_marks(weekly).union(blank_marks(members, weeks_of(weekly)))
+    return with_status(tally_submissions(marks))
 
 
 def pending_members(members: DataFrame, submissions: DataFrame, now: datetime) -> DataFrame:

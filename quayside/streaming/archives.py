@@ -17,8 +17,9 @@ from quayside.session import listing_settings, materialize, scoped_settings
 from quayside.sinks.datasets import replace_partitions
 from quayside.storage.formats import JSON_OPTIONS
 from quayside.storage.location import Location
-from quayside.streaming.runtime import StreamRun, drop_redeliveries
-from quayside.streaming.topics import MESSAGE_ID
+from quayside.streaming.redeliveries import Identity
+from quayside.streaming.runtime import StreamRun
+from quayside.streaming.topics import MESSAGE, MESSAGE_ID
 
 TOPIC_DAY = ["topic", "archive_day"]
 ARCHIVED_MESSAGE = (
@@ -28,9 +29,14 @@ ARCHIVED_MESSAGE = (
 
 
 def archive_stream(
-    records: DataFrame, path: str, folders: Sequence[str], run: StreamRun, compression: str = "none"
+    records: DataFrame,
+    identity: Identity,
+    path: str,
+    folders: Sequence[str],
+    run: StreamRun,
+    compression: str = "none",
 ) -> StreamingQuery:
-    """Write a stream as JSON lines in nested folders named after the ``folders`` columns.
+    """Write each record once, as JSON lines in nested folders named after the ``folders`` columns.
 
     Within them each batch has a sub-folder of its own. Late records are thus added to a folder
     without touching what it holds, and a replayed batch replaces only its own files.
@@ -42,7 +48,7 @@ def archive_stream(
             rows, path, [*folders, "batch"], "json", compression=compression, **JSON_OPTIONS
         )
 
-    return run.start(records, write_batch)
+    return run.start_distinct(records, write_batch, identity)
 
 
 def read_archive(
@@ -61,10 +67,8 @@ def read_archive(
 
 def archive_topic(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Archive each message once, as gzip JSON in folders by topic, UTC day and hour."""
-    records = drop_redeliveries(messages, MESSAGE_ID).withColumns(
-        {"archive_day": F.col("ts").cast("date"), "hour": F.hour("ts")}
-    )
-    return archive_stream(records, path, [*TOPIC_DAY, "hour"], run, "gzip")
+    records = messages.withColumns({"archive_day": F.col("ts").cast("date"), "hour": F.hour("ts")})
+    return archive_stream(records, MESSAGE, path, [*TOPIC_DAY, "hour"], run, "gzip")
 
 
 def compact_archive(

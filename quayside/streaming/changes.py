@@ -14,8 +14,8 @@ from quayside.functions.paths import safe_folder
 from quayside.functions.times import from_epoch_millis
 from quayside.operators.ranking import latest_per_key
 from quayside.storage.tables import ReducedTable, StoredTable
-from quayside.streaming.runtime import StreamRun, drop_redeliveries
-from quayside.streaming.topics import MESSAGE_ID, route_topic
+from quayside.streaming.runtime import StreamRun
+from quayside.streaming.topics import MESSAGE, MESSAGE_ID, route_topic
 
 # Of two changes to one row, the later is the greater in this order.
 CHANGE_ORDER = ("msg_offset", "partition_no", "topic")
@@ -58,16 +58,21 @@ class ChangeLog:
     ) -> StreamingQuery:
         """Store each change of the listed databases once, under its table's name."""
         readable = F.col("is_object")
-        distinct = drop_redeliveries(messages.dropna(subset="msg_value"), MESSAGE_ID)
-        records = (
-            parse_changes(distinct, row_schema)
-            .where(~readable | F.col("database_name").isin(list(databases)))
-            .withColumn("routed_topic", route_topic("topic"))
-            .withColumn("route", safe_folder("routed_topic"))
-            .withColumn("msg_value", F.when(~readable, F.col("msg_value")))
-        )
-        self._table.create(records.schema)
-        return run.start(records, self._table.append)
+
+        def routed(batch: DataFrame) -> DataFrame:
+            return (
+                parse_changes(batch, row_schema)
+                .where(~readable | F.col("database_name").isin(list(databases)))
+                .withColumn("routed_topic", route_topic("topic"))
+                .withColumn("route", safe_folder("routed_topic"))
+                .withColumn("msg_value", F.when(~readable, F.col("msg_value")))
+            )
+
+        def store(batch: DataFrame, token: str) -> None:
+            self._table.append(routed(batch), token)
+
+        self._table.create(routed(messages).schema)
+        return run.start_distinct(messages.dropna(subset="msg_value"), store, MESSAGE)
 
     def changes(self) -> DataFrame:
         return self._table.read().where("is_object").drop("is_object", "route", "msg_value")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import floor_time
+from quayside.functions.times import floor_time, utc_literal
+from quayside.operators.joins import skew_safe_join
 from quayside.search.trending import LOOKBACK, TOP_PRODUCTS, countable, rank_products
-from quayside.storage.tables import StoredTable
+from quayside.storage.tables import KeyedTable, ReducedTable
 from quayside.streaming.runtime import StreamRun
 
 REFRESH = timedelta(seconds=10)
@@ -20,8 +21,8 @@ class LiveRanking:
     """The ranking as of the first ``refresh`` tick after the newest entry seen so far.
 
     A sliding window of three hours by ten seconds would put every entry in 1,080 windows. Entries
-    are counted per tick instead, ticks that have left the lookback are let go, and the rest are
-    added up when the ranking is published.
+    are counted per tick instead. A batch appends its own ticks, and ranks again only the users who
+    gained an entry or lost one to the passing of time. Expired ticks go when writes are merged.
     """
 
     def __init__(
@@ -35,8 +36,9 @@ class LiveRanking:
         if lookback % refresh:
             raise ValueError("the lookback must be a whole number of refresh ticks")
         self._lookback, self._refresh, self._k = lookback, refresh, k
-        self._ticks = StoredTable(spark, f"{path}/ticks")
-        self._ranking = StoredTable(spark, f"{path}/ranking")
+        self._ticks = ReducedTable(spark, f"{path}/ticks", self._unexpired, sort_by=["tick"])
+        self._ranking = KeyedTable(spark, f"{path}/ranking", ["user_name"])
+        self._expired_before = datetime.min
 
     def follow(self, entries: DataFrame, run: StreamRun) -> StreamingQuery:
         """Publish a new ranking after each batch of entries."""
@@ -54,22 +56,30 @@ class LiveRanking:
 
     def read(self) -> DataFrame:
         """``user_name, trend_rank, product_name, search_count, as_of``"""
-        return self._ranking.read()
+        rows = self._ranking.read()
+        as_of = rows.agg(F.max("as_of")).first()[0] or datetime.min
+        return rows.dropna(subset="trend_rank").withColumn("as_of", utc_literal(as_of))
 
     def _advance(self, batch: DataFrame, token: str) -> None:
-        if self._ticks.exists():
-            batch = batch.unionByName(self._ticks_before(self._as_of()))
-        self._ticks.replace(_add_up(batch, "tick"), token)
-        as_of = self._as_of()
-        ranking = rank_products(_add_up(self._ticks_before(as_of)), ["user_name"], self._k)
-        self._ranking.replace(ranking.withColumn("as_of", as_of), token)
-
-    def _as_of(self) -> Column:
-        newest = self._ticks.read().agg(F.max("tick").cast("string")).first()[0]
-        return F.lit(newest).cast("timestamp_ntz") + self._refresh
-
-    def _ticks_before(self, as_of: Column) -> DataFrame:
-        return self._ticks.read().where(F.col("tick") >= as_of - self._lookback)
+        newest, tick = batch.agg(F.max("tick")).first()[0], F.col("tick")
+        if newest is None:
+            return
+        as_of = newest + self._refresh
+        if published := self._ranking.read().agg(F.max("as_of")).first()[0]:
+            as_of, self._expired_before = max(as_of, published), published - self._lookback
+        is_recent = tick >= utc_literal(as_of - self._lookback)
+        self._ticks.append(batch.where(is_recent), token)
+
+        ticks = self._ticks.unreduced()
+        leaving = ticks.where(~is_recent & (tick >= utc_literal(self._expired_before)))
+        users = batch.where(is_recent).unionByName(leaving).select("user_name").distinct()
+        counts = _add_up(skew_safe_join(ticks.where(is_recent), users, ["user_name"]))
+        # A user with nothing left gets a row of nulls, which replaces their old ranking.
+        ranking = users.join(rank_products(counts, ["user_name"], self._k), "user_name", "left")
+        self._ranking.append(ranking.withColumn("as_of", utc_literal(as_of)), token)
+
+    def _unexpired(self, ticks: DataFrame) -> DataFrame:
+        return _add_up(ticks.where(F.col("tick") >= utc_literal(self._expired_before)), "tick")
 
 
 def _add_up(counts: DataFrame, *by: str) -> DataFrame:

@@ -16,13 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.columns import ColumnOrName
 from quayside.functions.numbers import matches_whole
 from quayside.functions.times import MINUTE, file_stamp, floor_time
+from quayside.session import cached
 from quayside.storage.location import Location
 from quayside.storage.tables import StoredTable
 from quayside.streaming.archives import archive_stream
-from quayside.streaming.runtime import StreamRun, drop_redeliveries
+from quayside.streaming.redeliveries import Identity
+from quayside.streaming.runtime import StreamRun
 from quayside.streaming.topics import file_stream
+from quayside.transfer.trees import list_files
 
 LINE_ID = ("log_file", "line_no")
+LINE = Identity(LINE_ID)
 SLICE_WAIT = timedelta(seconds=10)
 ARCHIVED_LINE = (
     "log_file string, line_no bigint, archive_day date, slice_start timestamp_ntz, "
@@ -31,6 +35,7 @@ ARCHIVED_LINE = (
 UNPARSED = "(unparsed)"
 
 _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
+_HIDDEN_FROM_SPARK = r"(?:^|/)(?:\.|_[^/=]*+(?!=))"
 _LOG_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}"
 
 
@@ -38,7 +43,7 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     """A stream of ``log_file`` (relative to ``root``) and ``message`` for every line of text.
 
     Each file is read once, from its first line, when it appears. Point this at the folder into
-    which finished logs are rotated.
+    which finished logs are rotated; ``following.LogFollower`` is for files that still grow.
     """
     root_length = len(re.sub(_SCHEME_AND_HOST, "", str(Location(spark, root))).rstrip("/"))
     escaped = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
@@ -52,11 +57,27 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
 def tail_logs(root: str, tag: Column | str, table: StoredTable, run: StreamRun) -> StreamingQuery:
     """Store every line of the files under ``root``, unparsed and with a ``log_tag``.
 
-    ``tag`` is a fixed text, or an expression over ``log_file``.
+    ``tag`` is a fixed text, or an expression over ``log_file``. Spark's file source passes over
+    names that begin with ``_`` or ``.``, so a log with such a name fails the job.
     """
     lines = read_log_files(table.spark, root).withColumn("log_tag", F.lit(tag))
     table.create(lines.schema)
-    return run.start(lines, table.append)
+
+    def store(batch: DataFrame, token: str) -> None:
+        if run.every:
+            _refuse_hidden_logs(table.spark, root)
+        table.append(batch, token)
+
+    _refuse_hidden_logs(table.spark, root)
+    return run.start(lines, store)
+
+
+def _refuse_hidden_logs(spark: SparkSession, root: str) -> None:
+    path = F.col("relative_path")
+    may_be_log = (F.col("size_bytes") > 0) & ~path.endswith(".crc")
+    hidden = list_files(spark, root).where(may_be_log & path.rlike(_HIDDEN_FROM_SPARK)).first()
+    if hidden:
+        raise ValueError(f"a stream would skip {hidden.relative_path}; use a LogFollower")
 
 
 def tag_matches(tag: ColumnOrName, pattern: str) -> Column:
@@ -84,11 +105,11 @@ def archive_log_slices(
     wait: timedelta = SLICE_WAIT,
 ) -> StreamingQuery:
     """Archive each line with a matching tag once, by day and slice, flagging the late ones."""
-    routed = drop_redeliveries(lines.where(tag_matches("log_tag", match)), LINE_ID)
+    routed = lines.where(tag_matches("log_tag", match))
     records = with_slices(routed, size, wait).withColumns(
         {"archive_day": F.col("slice_start").cast("date"), "slice": file_stamp("slice_start")}
     )
-    return archive_stream(records, path, ["archive_day", "slice"], run)
+    return archive_stream(records, LINE, path, ["archive_day", "slice"], run)
 
 
 def ingest_lines(
@@ -99,21 +120,16 @@ def ingest_lines(
     Each output remembers the batches it has, so a stop between two of them only makes the replay
     fill in the rest.
     """
-    documents = drop_redeliveries(
-        lines.select(*LINE_ID, "message", F.col("arrived_at").alias("ingested_at")), LINE_ID
-    )
+    documents = lines.select(*LINE_ID, "message", F.col("arrived_at").alias("ingested_at"), "ts")
     for output in outputs:
-        output.create(documents.schema)
+        output.create(documents.drop("ts").schema)
 
     def deliver(batch: DataFrame, token: str) -> None:
-        batch.persist()
-        try:
+        with cached(batch.drop("ts")) as shared:
             for output in outputs:
-                output.append(batch, token)
-        finally:
-            batch.unpersist()
+                output.append(shared, token)
 
-    return run.start(documents, deliver)
+    return run.start_distinct(documents, deliver, LINE)
 
 
 def log_level_counts(lines: DataFrame) -> DataFrame:
@@ -135,7 +151,7 @@ def log_level_counts(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        drop_redeliveries(parsed, LINE_ID)
+        parsed.distinct()
         .groupBy("slice_start", "logger", "log_level")
         .agg(F.count("*").alias("line_count"), F.count_if("is_late").alias("late_count"))
     )

@@ -1,18 +1,15 @@
-"""How the streaming jobs are run, and how they come to count every record exactly once."""
+"""How the streaming jobs are run."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.session import listing_settings, scoped_settings, task_slots
-
-# A source can only redeliver what it still retains; a week is the usual retention of a broker.
-REDELIVERY_HORIZON = "7 days"
+from quayside.streaming.redeliveries import Deliveries, Identity
 
 # Applied to a stream unless the session says otherwise: state on disk rather than on the heap,
 # checkpointed as changes, and expired along with real batches instead of in empty ones.
@@ -59,27 +56,17 @@ class StreamRun:
                 query.awaitTermination()
         return query
 
+    def start_distinct(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], identity: Identity
+    ) -> StreamingQuery:
+        """Like ``start``, but a record that is delivered several times is handled only once."""
+        deliveries = Deliveries(stream.sparkSession, f"{self.checkpoint}/deliveries", identity)
+        return self.start(
+            stream, lambda batch, token: handle(deliveries.first_time(batch, token), token)
+        )
+
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
     # State partitions are never merged at run time, so by default there is one per slot.
     defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_slots(spark))}
     return {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-
-
-def drop_redeliveries(
-    records: DataFrame, identity: Sequence[str], horizon: str = REDELIVERY_HORIZON
-) -> DataFrame:
-    """Each record once, from a stream or a table in which records with one identity are copies.
-
-    A stream's watermark is on the time of *processing*, not on the records' own times. No record
-    can be late by that clock, so none is ever dropped as late, and yet the state stays bounded:
-    an identity is forgotten ``horizon`` after it was first seen.
-    """
-    if not records.isStreaming:
-        return records.distinct()
-    return (
-        records.withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", horizon)
-        .dropDuplicatesWithinWatermark(list(identity))
-        .drop("_seen_at")
-    )

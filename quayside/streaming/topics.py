@@ -10,11 +10,14 @@ from quayside.functions.columns import ColumnOrName
 from quayside.functions.text import utf8_text
 from quayside.functions.times import from_instant
 from quayside.session import task_slots
+from quayside.streaming.redeliveries import Identity
 
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
+MESSAGE = Identity(MESSAGE_ID)
 
-# A backlog of files is worked off in batches of about this much per task slot.
+# A backlog is worked off in batches of about this much per task slot.
 BATCH_BYTES_PER_SLOT = 256 << 20
+BATCH_MESSAGES_PER_SLOT = 250_000
 # By default Spark silently skips a new file whose time stamp is a week behind the newest one.
 _ANY_AGE = "36500d"
 
@@ -47,6 +50,7 @@ def read_topic(spark: SparkSession, source: str, topic: str | None = None) -> Da
         return messages if topic is None else messages.where(F.col("topic") == topic)
     options = {"subscribePattern": ".*"} if topic is None else {"subscribe": topic}
     options["kafka.bootstrap.servers"] = source.removeprefix("kafka://")
+    options["maxOffsetsPerTrigger"] = task_slots(spark) * BATCH_MESSAGES_PER_SLOT
     return broker_messages(
         spark.readStream.load(format="kafka", startingOffsets="earliest", **options)
     )

@@ -9,66 +9,108 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import SECOND, floor_time
+from quayside.reports import rosters
 from quayside.reports.metrics import PERIOD, SEARCH_DOMAINS, STATUS_METRICS
-from quayside.reports.rosters import tally_submissions, week_start, weekly_marks, with_status
-from quayside.storage.tables import ReducedTable, StoredTable
-from quayside.streaming.runtime import StreamRun, drop_redeliveries
-from quayside.streaming.topics import MESSAGE_ID
+from quayside.session import cached
+from quayside.storage.tables import KeyedTable, ReducedTable
+from quayside.streaming.runtime import StreamRun
+from quayside.streaming.topics import MESSAGE, MESSAGE_ID
 
 
 class SubmissionTracker:
     """Who has handed in each week's report. A message's key is its submitter's address."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = ReducedTable(spark, path, tally_submissions)
+        self._table = ReducedTable(spark, path, rosters.tally_submissions)
 
     def follow(self, messages: DataFrame, members: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Count each submission once, in the week of its ``ts`` however late it arrives."""
-        signed = messages.dropna(subset="msg_key").select(*MESSAGE_ID, "msg_key", "ts")
-        submissions = drop_redeliveries(signed, MESSAGE_ID).select(
-            week_start("ts").alias("week_start"), F.col("msg_key").alias("email")
+        """Count each submission once, in the week of its ``ts`` however late it arrives.
+
+        A week's first batch also writes a blank mark for each member who does not have one yet.
+        """
+        submissions = messages.dropna(subset="msg_key").select(
+            *MESSAGE_ID,
+            "ts",
+            rosters.week_start("ts").alias("week_start"),
+            F.col("msg_key").alias("email"),
         )
+        opened: set[str] = set()
 
         def record(batch: DataFrame, token: str) -> None:
-            batch.persist()
-            try:
-                self._table.append(weekly_marks(members, batch), token)
-            finally:
-                batch.unpersist()
+            if self._table.commits.has(token):
+                return
+            with cached(batch):
+                marks, weeks = rosters.submission_marks(batch), rosters.weeks_of(batch) - opened
+                if weeks:
+                    marks = marks.union(self._missing_blanks(members, weeks))
+                self._table.append(marks, token)
+            opened.update(weeks)
 
         self._table.create(
             "week_start timestamp_ntz, email string, submission_count bigint, is_member boolean"
         )
-        return run.start(submissions, record)
+        return run.start_distinct(submissions, record, MESSAGE)
 
     def read(self) -> DataFrame:
         """``week_start, email, status, submission_count, is_member``"""
-        return with_status(self._table.read())
+        return rosters.with_status(self._table.read())
 
+    def _missing_blanks(self, members: DataFrame, weeks: set[str]) -> DataFrame:
+        blanks = rosters.blank_marks(members, weeks)
+        if not self._table.exists():
+            return blanks
+        in_weeks = F.col("week_start").isin([F.lit(week).cast("timestamp_ntz") for week in weeks])
+        marked = self._table.unreduced().where(in_weeks & F.col("is_member"))
+        return blanks.join(marked, ["week_start", "email"], "left_anti")
 
-def red_alerts(points: DataFrame, period: timedelta = PERIOD) -> DataFrame:
+
+class RedAlerts:
     """One alert per unbroken run of periods in which a search domain reported red.
 
-    Works on tables and streams. Samples are moved to the start of their period, so a session
-    with a gap of one period is exactly such a run, and a late sample merges the alerts it joins.
+    A batch adds its samples to stored counts per period, and only the domains that it touched get
+    their alerts worked out again. The stream has no state, and a sample may be late by any time.
     """
-    red = SEARCH_DOMAINS.samples(points, [STATUS_METRICS["red"]]).where(F.col("metric_value") >= 1)
-    run = F.session_window("period_start", f"{period // SECOND} seconds")
-    return (
-        red.withColumn("period_start", floor_time("ts", period))
-        .groupBy(*SEARCH_DOMAINS.keys, run)
-        .count()
-        .select(
+
+    def __init__(self, spark: SparkSession, path: str, period: timedelta = PERIOD):
+        self._period = period
+        self._counts = ReducedTable(spark, f"{path}/periods", _add_up_samples)
+        self._alerts = KeyedTable(spark, f"{path}/alerts", SEARCH_DOMAINS.keys)
+
+    def follow(self, points: DataFrame, run: StreamRun) -> StreamingQuery:
+        red = SEARCH_DOMAINS.samples(points, [STATUS_METRICS["red"]]).where("metric_value >= 1")
+        samples = red.select(
             *SEARCH_DOMAINS.keys,
-            F.col("session_window.start").alias("alert_start"),
-            F.col("session_window.end").alias("alert_end"),
-            F.col("count").alias("red_samples"),
+            floor_time("ts", self._period).alias("period_start"),
+            F.lit(1).alias("red_samples"),
+        )
+        self._alerts.create(self._runs(samples).schema)
+        return run.start(samples, self._add_batch)
+
+    def read(self) -> DataFrame:
+        """The domain's columns, ``alert_start``, ``alert_end`` and ``red_samples``."""
+        return self._alerts.read()
+
+    def _add_batch(self, batch: DataFrame, token: str) -> None:
+        self._counts.append(batch, token)
+        domains = batch.select(SEARCH_DOMAINS.keys).distinct()
+        touched = self._counts.unreduced().join(domains, SEARCH_DOMAINS.keys, "left_semi")
+        self._alerts.append(self._runs(touched), token)
+
+    def _runs(self, counts: DataFrame) -> DataFrame:
+        """Among the starts of periods, a session with a gap of one period is an unbroken run."""
+        session = F.session_window("period_start", f"{self._period // SECOND} seconds")
+        return (
+            counts.groupBy(*SEARCH_DOMAINS.keys, session)
+            .agg(F.sum("red_samples").alias("red_samples"))
+            .select(
+                *SEARCH_DOMAINS.keys,
+                F.col("session_window.start").alias("alert_start"),
+                F.col("session_window.end").alias("alert_end"),
+                "red_samples",
+            )
         )
-    )
 
 
-def track_red_alerts(points: DataFrame, alerts: StoredTable, run: StreamRun) -> StreamingQuery:
-    """Keep a table of ``red_alerts`` current. The stream's state is one row per alert."""
-    current = red_alerts(points)
-    alerts.create(current.schema)
-    return run.start(current, alerts.replace, mode="complete")
+def _add_up_samples(counts: DataFrame) -> DataFrame:
+    total = F.sum("red_samples").alias("red_samples")
+    return counts.groupBy(*SEARCH_DOMAINS.keys, "period_start").agg(total)

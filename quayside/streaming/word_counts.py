@@ -23,7 +23,9 @@ from quayside.operators.partitioning import grouped_for_folders
 from quayside.session import scoped_settings
 from quayside.sinks.datasets import replace_partitions
 from quayside.storage.tables import ReducedTable
+from quayside.streaming.archives import read_archive
 from quayside.streaming.polling import PolledTopic
+from quayside.streaming.redeliveries import Identity
 from quayside.streaming.runtime import StreamRun
 
 
@@ -85,17 +87,30 @@ class WordCounts:
         self._window, self._period = window, period
         self._table = ReducedTable(spark, f"{path}/counts", _add_up, partition_by=["period"])
 
-    def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Count the words of every message of a stream in the window of its ``ts``."""
+    def follow(
+        self, messages: DataFrame, run: StreamRun, identity: Identity | None = None
+    ) -> StreamingQuery:
+        """Count each message in the window of its ``ts``; with an ``identity``, only once."""
         self._table.create(
             "window_start timestamp_ntz, word string, word_count bigint, period string"
         )
-        return run.start(messages.select("ts", "msg_value"), self._add_batch)
+        if identity is None:
+            return run.start(messages.select("ts", "msg_value"), self._add_batch)
+        needed = messages.select(*identity.columns, "ts", "msg_value")
+        return run.start_distinct(needed, self._add_batch, identity)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """``window_start, word, word_count``, of all periods or from the named folders alone."""
         return self._counts_of(periods).drop("period")
 
+    def read_with_lines(self) -> DataFrame:
+        """The counts, each with its ``count_line`` from the text files; null if they lack it."""
+        spark = self._table.spark
+        text = read_archive(spark, self.lines_path, "value string, period string", "text")
+        written = text.distinct().withColumn("count_line", F.col("value"))
+        counts = self._table.read().withColumn("value", count_line())
+        return counts.join(written, ["period", "value"], "left").drop("period", "value")
+
     def _counts_of(self, periods: Collection[str] | None) -> DataFrame:
         counts = self._table.read()
         return counts if periods is None else counts.where(F.col("period").isin(list(periods)))
@@ -105,7 +120,7 @@ class WordCounts:
         counts = windowed_word_count(batch, self._window).withColumn("period", period)
         self._table.append(counts, token)
         lines = (
-            self._counts_of(self._table.last_written_partitions())
+            grouped_for_folders(self._counts_of(self._table.last_written_partitions()), ["period"])
             .sortWithinPartitions("period", "window_start", "word")
             .select(count_line().alias("line"), "period")
         )
@@ -114,9 +129,7 @@ class WordCounts:
 
 def _add_up(counts: DataFrame) -> DataFrame:
     total = F.sum("word_count").alias("word_count")
-    return grouped_for_folders(
-        counts.groupBy("period", "window_start", "word").agg(total), ["period"]
-    )
+    return counts.groupBy("period", "window_start", "word").agg(total)
 
 
 def table_to_word_counts(

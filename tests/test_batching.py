@@ -20,6 +20,7 @@ QUERIES = [
     streams.capture_changes,
     streams.upsert_stream,
     streams.replica_with_deletes,
+    streams.change_history,
     streams.archive_topic,
     streams.archive_log_slices,
     streams.ingest_lines,

@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,13 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quayside.functions.times import SECOND
 from quayside.storage.location import Location
-from quayside.storage.tables import StoredTable
+from quayside.storage.tables import KeyedTable, StoredTable
 from quayside.streaming import archives, changes, logs, topics
+from quayside.streaming.closing_windows import ClosingWindows
+from quayside.streaming.following import LogFollower
+from quayside.streaming.history import OFFSETS_PER_RUN, ChangeHistory
 from quayside.streaming.live_ranking import LiveRanking
 from quayside.streaming.polling import PolledTopic
-from quayside.streaming.runtime import StreamRun, drop_redeliveries
-from quayside.streaming.trackers import SubmissionTracker, track_red_alerts
+from quayside.streaming.redeliveries import Deliveries
+from quayside.streaming.runtime import StreamRun
+from quayside.streaming.trackers import RedAlerts, SubmissionTracker
 from quayside.streaming.word_counts import (
     WordCounts,
     table_to_word_counts,
@@ -47,6 +53,7 @@ POINT = (
     "dimensions array<struct<dim_name: string, dim_value: string>>, "
     "ts timestamp_ntz, metric_value double"
 )
+ENTRY = "user_name string, product_name string, logged_at timestamp_ntz"
 ROW = "id bigint, title string"
 
 
@@ -114,7 +121,7 @@ def test_word_counts_take_late_messages_and_skip_redelivered_ones(spark, tmp_pat
     counts = WordCounts(spark, f"{tmp_path}/out")
     first = message(1, "A a é_b", "2024-01-10 12:00:59.999")
     deliver(
-        lambda stream, run: counts.follow(drop_redeliveries(stream, topics.MESSAGE_ID), run),
+        lambda stream, run: counts.follow(stream, run, topics.MESSAGE),
         MESSAGE,
         [first, first, message(2, "a", "2024-01-10 12:01"), message(9, "newest", "2024-02-01")],
         [message(3, None)],
@@ -364,7 +371,7 @@ def test_live_ranking_lets_old_entries_go(spark, tmp_path, deliver):
 
     deliver(
         ranking.follow,
-        "user_name string, product_name string, logged_at timestamp_ntz",
+        ENTRY,
         [entry("gone", "soap", "13:00:09"), entry("kim", "soap", "13:00:10")],
         [entry("kim", "towel", "16:00:00"), entry(None, "soap", "20:00:00")],
         [entry("kim", "towel", "14:00:00"), entry("kim", "soap", "13:00:00")],
@@ -401,20 +408,15 @@ def test_submissions_count_for_their_own_week(spark, tmp_path, deliver):
     )
 
 
-def test_a_late_sample_joins_two_alerts(spark, tmp_path, deliver):
-    alerts = StoredTable(spark, f"{tmp_path}/out")
-
-    def red(time, value=1.0):
-        return (
-            "AWS/ES",
-            "ClusterStatus.red",
-            [("DomainName", "d"), ("ClientId", "c")],
-            at(f"2024-01-10 {time}"),
-            value,
-        )
+def red(time, value=1.0, domain="d"):
+    dimensions = [("DomainName", domain), ("ClientId", "c")]
+    return "AWS/ES", "ClusterStatus.red", dimensions, at(f"2024-01-10 {time}"), value
+
 
+def test_a_late_sample_joins_two_alerts(spark, tmp_path, deliver):
+    alerts = RedAlerts(spark, f"{tmp_path}/out")
     deliver(
-        lambda stream, run: track_red_alerts(stream, alerts, run),
+        alerts.follow,
         POINT,
         [red("13:00"), red("13:14:59"), red("13:20"), red("13:20")],
         [red("13:09"), red("13:15", 0.0)],
@@ -436,3 +438,126 @@ def test_broker_records_become_messages(spark):
     assert_rows(
         topics.broker_messages(records), [("t", 1, 2, None, "a\ufffd", at("2024-03-10 02:30"))]
     )
+
+
+def test_a_redelivery_is_known_for_ever_from_its_own_day_alone(spark, tmp_path):
+    def first_time(token, *messages):
+        deliveries = Deliveries(spark, str(tmp_path), topics.MESSAGE)
+        return deliveries.first_time(table(spark, messages, MESSAGE), token)
+
+    old, newer, late = message(1, "a", "2001-01-01"), message(2, "b"), message(3, "c", "2001-01-01")
+    assert_rows(first_time("one", old, old), [old])
+    assert_rows(first_time("two", newer), [newer])
+    for _ in range(2):
+        fresh = first_time("three", old, late)
+        assert_rows(fresh, [late])
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2001-01-01", physical_plan(fresh))
+
+
+@pytest.mark.parametrize("job", ["alerts", "ranking", "words", "submissions", "history"])
+def test_a_small_batch_after_a_long_history_writes_little(spark, tmp_path, job):
+    out, source, numbers = tmp_path / "out", tmp_path / "source", range(301)
+    members = spark.range(300).selectExpr("string(id) AS email")
+    follow, schema, rows = {
+        "alerts": (RedAlerts(spark, out).follow, POINT, [red("13:00", 1, str(n)) for n in numbers]),
+        "ranking": (
+            LiveRanking(spark, out).follow,
+            ENTRY,
+            [(str(n), "soap", at("2024-01-10") + n * 10 * SECOND) for n in numbers],
+        ),
+        "words": (
+            WordCounts(spark, out).follow,
+            MESSAGE,
+            [message(n, f"w{n}", f"2024-01-10 {n % 24:02}:00") for n in numbers],
+        ),
+        "submissions": (
+            lambda stream, run: SubmissionTracker(spark, out).follow(stream, members, run),
+            MESSAGE,
+            [message(n, "", key=str(n)) for n in numbers],
+        ),
+        "history": (
+            lambda stream, run: ChangeHistory(spark, out).follow(stream, ROW, run),
+            MESSAGE,
+            [change(n, 1, "title") for n in numbers],
+        ),
+    }[job]
+    source.mkdir()
+    for name, wave in {"long": rows[:-1], "small": rows[-1:]}.items():
+        before = set(out.rglob("part-*"))
+        pq.write_table(arrow_table(wave, schema), source / f"{name}.parquet")
+        follow(topics.stream_table(spark, str(source)), StreamRun(f"{tmp_path}/checkpoint"))
+    written = [
+        file.read_text().count("\n") if file.suffix == ".txt" else pq.read_metadata(file).num_rows
+        for file in set(out.rglob("part-*")) - before
+    ]
+    assert 0 < sum(written) < 20
+
+
+def test_tailing_refuses_to_skip_a_log_silently(spark, tmp_path):
+    root = make_tree(tmp_path / "logs", {"_x.log": "line\n", "_SUCCESS": ""})
+    with pytest.raises(ValueError, match="_x.log"):
+        logs.tail_logs(root, "log", StoredTable(spark, tmp_path / "out"), StreamRun(tmp_path / "c"))
+
+
+@pytest.mark.parametrize("range_bytes", [1, 4, 1000])
+def test_following_growing_files_through_a_crash(spark, tmp_path, monkeypatch, range_bytes):
+    def catch_up(contents):
+        root = make_tree(tmp_path / "logs", contents)
+        follower = LogFollower(spark, root, f"{tmp_path}/store", range_bytes)
+        follower.catch_up("log.demo")
+        return follower.read().drop("log_tag")
+
+    whole = "a\n\n비누 and more\r\nlast\n".encode()
+    catch_up({"_x.log": whole[:4], "rotated.log": "before rotation\n"})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "append", lambda *_: 1 / 0)
+        catch_up({"_x.log": whole[:-1]})
+    catch_up({"_x.log": whole})
+    assert_rows(
+        catch_up({"rotated.log": "new\n"}),
+        [
+            ("_x.log", 0, 1, "a"),
+            ("_x.log", 2, 1, ""),
+            ("_x.log", 3, 2, "비누 and more\r"),
+            ("_x.log", 20, 3, "last"),
+            ("rotated.log", 0, 1, "before rotation"),
+            ("rotated.log", 0, 3, "new"),
+        ],
+    )
+
+
+def test_a_closed_window_is_never_revised(spark, tmp_path, deliver):
+    def soap(number, time, arrived):
+        return *line(number, time, arrived)[:3], "Soap", *line(number, time, arrived)[4:]
+
+    windows, first = ClosingWindows(spark, f"{tmp_path}/out"), soap(1, "00:00:05", "00:01:10")
+    deliver(
+        windows.follow,
+        LINE,
+        [first],
+        [first, soap(2, "00:00:06", "00:01:10"), soap(3, "00:01:00", "00:01:10.000001")],
+        [soap(4, "00:00:07", "00:01:11"), soap(5, "00:00:08", "00:00:09")],
+    )
+    assert text_lines(tmp_path / "out/lines") == ["soap count: 2"]
+    assert_rows(windows.late_lines().select("line_no"), [(4,), (5,)])
+    for _ in range(2):
+        windows.finish()
+    assert text_lines(tmp_path / "out/lines") == ["soap count: 1", "soap count: 2"]
+    expected = [(at("2024-01-10 00:00"), "soap", 2, 2), (at("2024-01-10 00:01"), "soap", 1, 0)]
+    assert_rows(windows.accounts(), expected)
+
+
+def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path, deliver):
+    history, far = ChangeHistory(spark, f"{tmp_path}/out"), 3 * OFFSETS_PER_RUN
+    deliver(
+        lambda stream, run: history.follow(stream, ROW, run),
+        MESSAGE,
+        [change(1, 1, "first"), change(far, 1, "back"), change(2, 2, "other")],
+        [change(5, 1, "late"), change(7, 1, "deleted"), change(1, 1, "first"), message(8, None)],
+    )
+    assert_rows(
+        history.read().select("title", "next_offset", "is_current"),
+        [("first", 5, False), ("late", 7, False), ("back", None, True), ("other", None, True)],
+    )
+    assert_rows(history.as_of(5).select("title"), [("late",), ("other",)])
+    assert_rows(history.as_of(7).select("title"), [("other",)])
