@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import VerificationError
 from quayside.functions.columns import named
 from quayside.functions.paths import folder_stem, safe_folder
 from quayside.operators.joins import reconcile, union_by_name
+from quayside.sources.tables import literal_table
+from quayside.storage.commits import CommitLog
+from quayside.storage.location import Location
 from quayside.storage.tables import KeyedTable
 
 DOC_ID = "doc_id"
@@ -26,37 +30,83 @@ def open_collection(spark: SparkSession, path: str) -> KeyedTable:
 class CollectionFamily:
     """Collections that share one space of ids, each in its own folder and named by ``index_name``.
 
-    A collection is created by its first document. Collections may differ in their fields; reads
-    match fields by name and give null for those that a document was stored without.
+    A collection is created by its first document, or by joining an alias. Collections may differ in
+    their fields; reads match fields by name and give null for those that a document was stored
+    without. The aliases are stored with the family, and the ``id_column`` with them, so a later
+    session needs only ``path``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_column: str = DOC_ID):
+    def __init__(self, spark: SparkSession, path: str, id_column: str | None = None):
+        self._spark = spark
+        self._catalog = CommitLog(spark, f"{path}/catalog")
+        id_column = id_column or self._read_catalog().get("id_column", DOC_ID)
         self._table = KeyedTable(spark, path, [id_column], partition_by=[FOLDER])
-        self._aliases: dict[str, str] = {}
 
     def put(self, documents: DataFrame) -> None:
         """Store documents with distinct ids, each replacing any earlier one with its id."""
         self._table.append(documents.withColumn(FOLDER, safe_folder(INDEX_NAME)))
-        self._refresh_aliases()
+        self.register_aliases()
 
     def read(self, prefix: str = "") -> DataFrame:
         """The documents of the collections that begin with ``prefix``; no other is opened."""
-        return (
-            self._table.read()
-            .where(F.col(FOLDER).startswith(folder_stem(F.lit(prefix))))
-            .where(F.col(INDEX_NAME).startswith(prefix))
-            .drop(FOLDER)
-        )
+        return self._table.read().where(_begins_with(prefix)).drop(FOLDER)
 
     def add_alias(self, name: str, prefix: str) -> None:
-        """Keep a session view ``name`` over the present and future collections with ``prefix``."""
-        self._aliases[name] = prefix
+        """Put the present and future collections that begin with ``prefix`` under an alias."""
+        self._extend_alias(name, "prefixes", prefix)
+
+    def add_member(self, alias: str, collection: str) -> None:
+        """Put one collection under an alias. No document is read or copied."""
+        self._extend_alias(alias, "members", collection)
+
+    def read_alias(self, name: str) -> DataFrame:
+        """The documents of the collections under an alias; no other is opened."""
+        alias = self._aliases()[name]
+        folders = [safe_folder(F.lit(member)) for member in alias["members"]]
+        is_member = F.col(FOLDER).isin(folders)
+        for prefix in alias["prefixes"]:
+            is_member |= _begins_with(prefix)
+        return self._table.read().where(is_member).drop(FOLDER)
+
+    def alias_sizes(self, name: str) -> DataFrame:
+        """``index_name`` and ``doc_count`` of each collection under an alias, empty ones too."""
+        members = [(member, 0) for member in self._aliases()[name]["members"]]
+        listed = literal_table(self._spark, members, f"{INDEX_NAME} string, doc_count bigint")
+        counted = listed.union(self.read_alias(name).select(INDEX_NAME, F.lit(1)))
+        return counted.groupBy(INDEX_NAME).agg(F.sum("doc_count").alias("doc_count"))
+
+    def register_aliases(self) -> None:
+        """Make each alias a view of this session, for SQL. Changes made here keep it current."""
         if self._table.exists():
-            self._refresh_aliases()
-
-    def _refresh_aliases(self) -> None:
-        for name, prefix in self._aliases.items():
-            self.read(prefix).createOrReplaceTempView(name)
+            for name in self._aliases():
+                self.read_alias(name).createOrReplaceTempView(f"`{name}`")
+
+    def _extend_alias(self, name: str, kind: str, value: str) -> None:
+        based_on, aliases = self._catalog.latest_version(), self._aliases()
+        listed = aliases.setdefault(name, {"members": [], "prefixes": []})[kind]
+        if value not in listed:
+            listed.append(value)
+            (id_column,) = self._table.keys
+            self._table.create(f"`{id_column}` string, {INDEX_NAME} string, {FOLDER} string")
+            with self._catalog.publishing(replace_from=1, based_on=based_on) as folder:
+                catalog = json.dumps({"id_column": id_column, "aliases": aliases})
+                Location(self._spark, f"{folder}/catalog.json").create(catalog)
+        self.register_aliases()
+
+    def _aliases(self) -> dict[str, dict[str, list[str]]]:
+        return self._read_catalog().get("aliases", {})
+
+    def _read_catalog(self) -> dict:
+        versions = self._catalog.live()
+        if not versions:
+            return {}
+        file = Location(self._spark, f"{self._catalog.folder(versions[-1])}/catalog.json")
+        return json.loads(file.read_text())
+
+
+def _begins_with(prefix: str) -> Column:
+    in_folders = F.col(FOLDER).startswith(folder_stem(F.lit(prefix)))
+    return in_folders & F.col(INDEX_NAME).startswith(prefix)
 
 
 def count_documents(

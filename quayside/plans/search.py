@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.documents.collections import CollectionFamily
 from quayside.documents.loading import bulk_documents
 from quayside.documents.mapping import ACCOUNTS, PRODUCTS
 from quayside.functions import text
@@ -13,11 +14,11 @@ from quayside.operators import aggregates, filters
 from quayside.operators.joins import union_by_name
 from quayside.operators.partitioning import spread
 from quayside.plans import NOW
-from quayside.search import index, labels, morphemes, requests, search_log, trending
+from quayside.search import index, labels, lattice, morphemes, requests, search_log, trending
 from quayside.search.analysis import DictionaryAnalyzer, StandardAnalyzer
-from quayside.session import work_folder
+from quayside.session import enable_json, work_folder
 from quayside.sources.files import under
-from quayside.sources.tables import read_table, table_path
+from quayside.sources.tables import literal_table, read_table, table_path
 from quayside.streaming.live_ranking import LiveRanking
 from quayside.streaming.runtime import StreamRun
 from quayside.streaming.topics import stream_table
@@ -38,6 +39,15 @@ def analyze_morphemes(spark: SparkSession, data_dir: str) -> DataFrame:
     return morphemes.analyze_morphemes(products, "product_name", dictionary)
 
 
+def analyze_seller_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexed morphemes of sellers' sentence-like product names, by the costed dictionary."""
+    names, entries, links = (
+        read_table(spark, data_dir, name)
+        for name in ("seller_products", "morpheme_entries", "morpheme_links")
+    )
+    return lattice.analyze_by_dictionary(names, "product_name", entries, links)
+
+
 def replace_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product name's tokens after the one-way synonym rules."""
     tokens = _analyzer(spark, data_dir).tokens("product_name")
@@ -112,6 +122,7 @@ def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account document for every login request."""
+    enable_json(spark)
     files = under(read_table(spark, data_dir, "stored_files"), "live/bulk/accounts/")
     return requests.account_lookup(bulk_documents(files, ACCOUNTS), _requests(spark, data_dir))
 
@@ -138,6 +149,18 @@ def search_to_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_alias_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collections that a new reader finds under the stored alias after each day's rollover."""
+    entries, path = read_table(spark, data_dir, "search_log"), work_folder(spark, "daily-log")
+    days = entries.select(F.col("logged_at").cast("date")).distinct()
+    seen = [literal_table(spark, [], "run_day date, index_name string, doc_count bigint")]
+    for (day,) in sorted(days.collect()):
+        search_log.roll_over(CollectionFamily(spark, path, "request_id"), day, entries)
+        sizes = CollectionFamily(spark, path).alias_sizes(search_log.ALIAS)
+        seen.append(sizes.withColumn("run_day", F.lit(day.isoformat()).cast("date")))
+    return union_by_name(seen)
+
+
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten most-logged products of the last three hours."""
     return trending.trending(_daily_entries(spark, data_dir), NOW)

@@ -286,3 +286,12 @@ SELECT 'movies', doc_id, 'https://films.example/title/' || doc_id, release_year
        left(upper(title), 1)
 FROM movies
 """
+
+DAILY_ALIAS_ROLLOVER = """
+WITH runs AS (SELECT DISTINCT logged_at::DATE AS run_day FROM search_log)
+SELECT runs.run_day, 'rank_list-' || members.run_day AS index_name, count(request_id) AS doc_count
+FROM runs JOIN runs members ON members.run_day <= runs.run_day
+LEFT JOIN search_log
+    ON search_log.index_name = 'rank_list-' || members.run_day AND logged_at::DATE <= runs.run_day
+GROUP BY runs.run_day, members.run_day
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,15 @@ def open_search_log(spark: SparkSession, path: str) -> CollectionFamily:
     return log
 
 
+def roll_over(log: CollectionFamily, day: date, entries: DataFrame) -> None:
+    """The daily run: add the day's collection to the alias, then store the day's entries.
+
+    Each entry goes to the collection that it names, member or not. A repeated run changes nothing.
+    """
+    log.add_member(ALIAS, f"{DAILY_PREFIX}{day.isoformat()}")
+    log.put(entries.where(F.col("logged_at").cast("date") == F.lit(day.isoformat()).cast("date")))
+
+
 def log_searches(shop: Catalog, requests: DataFrame, log: CollectionFamily) -> None:
     """Record every ``words/user`` search that has a hit, with its top hit, in its day's collection.
 

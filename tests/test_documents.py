@@ -16,11 +16,13 @@ from quayside.documents.collections import (
     count_documents,
     open_collection,
 )
+from quayside.documents.leaves import document_leaves
 from quayside.documents.mapping import ACCOUNTS, PRODUCTS, Field, Mapping, apply_mapping
 from quayside.documents.snapshots import SnapshotRepository
 from quayside.errors import VerificationError
 from quayside.sinks.reports import read_report
 from quayside.storage.location import Location
+from quayside.sources.json_files import read_json_array
 from tests.support import assert_rows, at, file_table, physical_plan, table, tuples
 
 ENTRY = "doc_id string, index_name string, a string, b string, logged_at timestamp_ntz"
@@ -125,8 +127,8 @@ def test_csv_documents_keep_repeats_and_their_ids(spark, tmp_path):
     )
     runs = []
     for _ in range(2):
-        loading.load_csv_documents(stored, ["who", "text"], chats, f"{tmp_path}/report")
-        runs.append(tuples(chats.read()))
+        loading.load_csv_documents(stored, chats, f"{tmp_path}/report", ["who", "text"])
+        runs.append(tuples(chats.read().drop("record_no", "source_json")))
     assert_rows(*runs)
     assert_rows(
         [row[1:] for row in runs[0]], [("a", "x", "비누"), ("a", "x", "비누"), ("b", "y", None)]
@@ -135,6 +137,34 @@ def test_csv_documents_keep_repeats_and_their_ids(spark, tmp_path):
     assert_rows(report, [("a", 2, False), ("b", 1, False), ("bad", None, True), ("none", 0, False)])
 
 
+def test_loaders_keep_the_fields_that_nobody_declared(spark, tmp_path):
+    stored, report = open_collection(spark, f"{tmp_path}/stored"), f"{tmp_path}/report"
+    posts = '\ufeff[{}, {"n": 1, "n": 2.5, "a/~": [true, null, {"": []}], "N": "x", "big": 1e30}]'
+    json_files = file_table(spark, {"p": posts, "bad": "[1]"})
+    loading.load_json_documents(json_files, stored, report, "n double", decode=True)
+    csv_files = file_table(spark, {"c": "a,b,a,c\n1,,3\n\n4,5,6,7,8"})
+    loading.load_csv_documents(csv_files, stored, report)
+    leaves = document_leaves(stored.read().select("file_path", "record_no", "source_json"))
+    assert_rows(
+        leaves,
+        [
+            ("p", 1, "", "object", None, None),
+            ("p", 2, "/n", "number", None, 2.5),
+            ("p", 2, "/N", "string", "x", None),
+            ("p", 2, "/big", "number", None, 1e30),
+            ("p", 2, "/a~1~0/0", "boolean", "true", None),
+            ("p", 2, "/a~1~0/1", "null", None, None),
+            ("p", 2, "/a~1~0/2/", "array", None, None),
+            ("c", 1, "/a", "string", "3", None),
+            ("c", 1, "/b", "string", "", None),
+            ("c", 1, "/c", "null", None, None),
+            *[("c", 2, f"/{name}", "string", cell, None) for name, cell in zip("bac", "567")],
+        ],
+    )
+    whole = read_json_array(file_table(spark, {"p": '[{"a": [1]}]'}))
+    assert_rows(whole.selectExpr("to_json(document)"), [('{"a":[1]}',)])
+
+
 def test_a_load_that_stores_too_few_documents_fails(spark, tmp_path):
     records = table(spark, [("f", 1)], "file_path string, record_no int")
     counts = table(spark, [("f", 2)], "file_path string, record_count int")
@@ -193,6 +223,29 @@ def test_empty_collections_are_counted(spark):
     assert_rows(counts, [("a", 3), ("b", 1), ("empty", 0)])
 
 
+def test_a_stored_alias_needs_only_its_name_in_a_new_session(spark, tmp_path):
+    writer = CollectionFamily(spark, tmp_path, id_column="key")
+    documents = table(spark, [("1", "day_1"), ("2", "day_10")], "key string, index_name string")
+    for _ in range(2):
+        writer.add_member("test_members", "day_1")
+        writer.put(documents)
+    writer.add_member("test_members", "day_2")
+
+    session = spark.newSession()
+    reader = CollectionFamily(session, tmp_path)
+    assert_rows(reader.alias_sizes("test_members"), [("day_1", 1), ("day_2", 0)])
+    reader.register_aliases()
+    assert_rows(session.table("test_members"), [("1", "day_1")])
+
+
+def test_a_snapshot_makes_one_file_per_changed_collection(spark, tmp_path):
+    ids = spark.range(20_000, numPartitions=16)
+    documents = ids.selectExpr("id", "string(id % 30) AS index_name")
+    for name in ("first", "unchanged"):
+        SnapshotRepository(spark, tmp_path).take(name, documents)
+    assert len(list(tmp_path.glob("data/*/documents/*/*.parquet"))) == 30
+
+
 def test_an_alias_follows_new_collections_and_opens_no_others(spark, tmp_path):
     family = CollectionFamily(spark, tmp_path)
     family.add_alias("test_days", "day_")

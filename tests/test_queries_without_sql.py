@@ -17,6 +17,7 @@ from quayside.search.morphemes import INDEXED_TAGS
 from tests.support import assert_rows, load, tuples
 
 HEADER = ["CustomerID", "Gender", "Age", "Annual Income (k$)", "Spending Score (1-100)"]
+NOUNS = {"담요", "베개", "바구니", "빗자루", "치약", "우산", "양말", "상자"}
 
 
 def texts(data_dir, prefix, suffix=""):
@@ -180,18 +181,60 @@ def test_load_json_documents(spark, data_dir):
     assert_rows(without_ids(documents.load_json_documents(spark, data_dir)), expected)
 
 
-def test_analyze_morphemes(spark, data_dir):
-    names = {row["doc_id"]: row["product_name"] or "" for row in load(data_dir, "products")}
-    analyzed = tuples(search.analyze_morphemes(spark, data_dir))
+def test_load_without_schema(spark, data_dir):
+    def leaves(value, path=""):
+        if isinstance(value, (dict, list)) and value:
+            for name, member in value.items() if isinstance(value, dict) else enumerate(value):
+                step = str(name).replace("~", "~0").replace("/", "~1")
+                yield from leaves(member, f"{path}/{step}")
+        elif isinstance(value, str):
+            yield path, "string", value, None
+        elif isinstance(value, bool):
+            yield path, "boolean", json.dumps(value), None
+        elif isinstance(value, (int, float)):
+            yield path, "number", None, float(value)
+        else:
+            yield path, {list: "array", dict: "object"}.get(type(value), "null"), None, None
+
+    csv.field_size_limit(1 << 30)
+    json_texts = texts(data_dir, "live/posts/")
+    loaded = {path: json.loads(json_texts[path]) for path in {post[0] for post in posts(data_dir)}}
+    for path, text in texts(data_dir, ("live/chats/", "live/crawl/")).items():
+        text = (text or "").removeprefix("\ufeff")
+        header, *records = [*filter(None, csv.reader(io.StringIO(text, newline="")))] or [[]]
+        loaded[path] = [dict(zip(header, cells + [None] * len(header))) for cells in records]
+    expected = [
+        (path, number, *leaf)
+        for path, listed in loaded.items()
+        for number, document in enumerate(listed, 1)
+        for leaf in leaves(document)
+    ]
+    assert_rows(documents.load_without_schema(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "source", "kept_share"),
+    [
+        (search.analyze_morphemes, "products", 0.999),
+        (search.analyze_seller_names, "seller_products", 0.7),
+    ],
+)
+def test_morpheme_analysis(spark, data_dir, query, source, kept_share):
+    names = {row["doc_id"]: row["product_name"] or "" for row in load(data_dir, source)}
+    analyzed = tuples(query(spark, data_dir))
     assert sorted(row[0] for row in analyzed) == sorted(names)
     for doc_id, morphemes, tags in analyzed:
         assert len(morphemes) == len(tags) and set(tags) <= set(INDEXED_TAGS)
         composed = unicodedata.normalize("NFC", names[doc_id])
+        assert NOUNS & set(composed.split()) <= set(morphemes)
         assert re.search(".*".join(morphemes), composed, re.DOTALL)
         assert (
             [m for m, tag in zip(morphemes, tags) if tag == "SN"]
             == re.findall("[0-9]+", names[doc_id])
         )
+    everything = unicodedata.normalize("NFC", "".join(names.values()))
+    kept = "".join(morpheme for _, morphemes, _ in analyzed for morpheme in morphemes)
+    assert len(re.findall("[가-힣]", kept)) >= kept_share * len(re.findall("[가-힣]", everything))
 
 
 def test_approx_distinct_searchers(spark, data_dir):
@@ -273,3 +316,14 @@ def test_shopper_segments(spark, data_dir):
     assert np.allclose(own_centers, means[labels.astype(int) - 1])
     nearest = np.linalg.norm(points[:, None] - means, axis=2).min(axis=1)
     assert np.allclose(np.linalg.norm(points - own_centers, axis=1), nearest)
+
+    # The best of many independent runs of Lloyd's iteration stands in for the least possible error.
+    def error_from(centers):
+        for _ in range(30):
+            distances = ((points[:, None] - centers) ** 2).sum(axis=2)
+            groups = distances.argmin(axis=1)
+            centers = np.array([points[groups == group].mean(axis=0) for group in set(groups)])
+        return distances.min(axis=1).sum()
+
+    draw = np.random.default_rng(1)
+    assert (nearest**2).sum() <= 1.2 * min(error_from(draw.choice(points, 5)) for _ in range(60))
