@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.columns import ColumnOrName, bind, to_column
+from quayside.session import REPEATED_JSON_KEYS_SETTING
 
 Step = str | int
 
@@ -26,8 +27,8 @@ def parse_json(text: ColumnOrName) -> Column:
     """One complete JSON value as a variant; null if the text is anything more or less.
 
     Of a key repeated within an object the last counts. Spark only allows that under a session
-    setting, which the parsing functions turn on. A variant holds up to 128 MiB; ``parse_array``
-    and ``parse_object`` apply that limit to each member rather than to the whole.
+    setting; see ``session.enable_json``. A variant holds up to 128 MiB; ``parse_array`` and
+    ``parse_object`` apply that limit to each member rather than to the whole.
     """
     return _parse_completely(text, "variant", "%s")
 
@@ -61,7 +62,8 @@ def _parse_completely(text: ColumnOrName, data_type: str, seal_format: str) -> C
     The parser stops silently after the first value, so finding the seal in second place is what
     proves that the text was exactly one value.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if SparkSession.active().conf.get(REPEATED_JSON_KEYS_SETTING).lower() != "true":
+        raise RuntimeError("call quayside.session.enable_json(spark) before parsing JSON")
     opening, closing = seal_format.split("%s")
 
     def parse(whole: Column) -> Column:

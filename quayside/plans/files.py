@@ -9,7 +9,7 @@ from quayside.etl import text_files, workflows
 from quayside.etl.customers import CUSTOMER_HEADER, GENDER
 from quayside.functions.headers import clean_name_array, clean_names
 from quayside.plans.documents import POST
-from quayside.session import materialize, work_folder
+from quayside.session import enable_json, materialize, work_folder
 from quayside.sinks.reports import save_report
 from quayside.sources import crawler, delimited, files, json_files
 from quayside.sources.tables import read_table
@@ -158,6 +158,7 @@ def decode_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
+    enable_json(spark)
     return read_table(spark, data_dir, "stored_files")
 
 

@@ -6,14 +6,17 @@ import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.session import REPEATED_JSON_KEYS_SETTING, scoped_settings
+
 FILE_TABLE = "file_path string, modified_at timestamp_ntz, text_encoding string, file_bytes binary"
 
 
@@ -107,13 +110,28 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_no_bottleneck(rows: DataFrame) -> None:
+def assert_no_bottleneck(plan: str) -> None:
     """No join of every row with every other, and no window over a whole table."""
-    plan = physical_plan(rows)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert not re.search(r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def assert_query_is_right_and_spread(query, spark, data_dir: str) -> None:
+    """A query matches its SQL in an unprepared session, and none of its plans has a bottleneck."""
+    written, make_writer = [], DataFrameWriter.__init__
+
+    def note_rows(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(physical_plan(rows))
+        make_writer(writer, rows)
+
+    with scoped_settings(spark, {REPEATED_JSON_KEYS_SETTING: "false"}):
+        with mock.patch.object(DataFrameWriter, "__init__", note_rows):
+            result = query(spark, data_dir)
+        for plan in (*written, physical_plan(result)):
+            assert_no_bottleneck(plan)
+        assert_matches_sql(result, statement_of(query), data_dir)
+
+
 def _columns(rows: pa.Table) -> list[tuple]:
     return [
         (field.name, str(getattr(field.type, "value_type", field.type))) for field in rows.schema

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.functions import headers, json_values, numbers, paths, tags, text, times
+from quayside.session import REPEATED_JSON_KEYS_SETTING, scoped_settings
 from tests.support import at, evaluate
 
 TAGS = "array<struct<tag_key: string, tag_value: string>>"
@@ -313,3 +314,10 @@ def test_clean_names():
 def test_both_forms_of_the_header_rule_agree(spark, files):
     in_spark = evaluate(spark, headers.clean_name_array, files, "array<string>")
     assert in_spark == [headers.clean_names(header) for header in files]
+
+
+def test_parsing_json_asks_for_its_setting_and_changes_none(spark):
+    with scoped_settings(spark, {REPEATED_JSON_KEYS_SETTING: "false"}):
+        with pytest.raises(RuntimeError, match="enable_json"):
+            json_values.parse_json("text")
+        assert spark.conf.get(REPEATED_JSON_KEYS_SETTING) == "false"

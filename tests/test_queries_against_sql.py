@@ -3,11 +3,9 @@
 import pytest
 
 from quayside.plans.registry import all_queries
-from tests.support import assert_matches_sql, assert_no_bottleneck, statement_of
+from tests.support import assert_query_is_right_and_spread, statement_of
 
 
 @pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
 def test_query_matches_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_no_bottleneck(result)
-    assert_matches_sql(result, statement_of(query), data_dir)
+    assert_query_is_right_and_spread(query, spark, data_dir)
