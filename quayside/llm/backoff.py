@@ -49,7 +49,7 @@ class NgramCounts:
     def of(cls, docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> NgramCounts:
         blocks = TextBlocks(docs, block_bytes)
         space = blocks.key_space()
-        return cls(reduce_by_key(_exploded(blocks, order, space), np.add), order, space)
+        return cls(reduce_by_key(space, _exploded(blocks, order, space), np.add), order, space)
 
     def save(self, path: str) -> None:
         self.table.write.parquet(path)
@@ -65,7 +65,7 @@ class NgramCounts:
     def score(self, docs: DataFrame, penalty: float = 0.4) -> DataFrame:
         """``SCORES`` for documents that were not counted; see ``score_corpus``."""
         blocks = TextBlocks(docs)
-        found = look_up(_exploded(blocks, self.order, self.space), self.table)
+        found = look_up(self.space, _exploded(blocks, self.order, self.space), self.table)
         return blocks.map(partial(_score, self.order, self.space, penalty, 0), SCORES, found)
 
 
@@ -85,8 +85,9 @@ def score_corpus(
     space = blocks.key_space(_SPARE_KEY_BITS)
     ngrams = _exploded(blocks, order, space)
     # Without its own occurrence, an n-gram that was seen once is as good as absent.
-    counts = reduce_by_key(ngrams, np.add, keep=lambda count: count > 1)
-    return blocks.map(partial(_score, order, space, penalty, 1), SCORES, look_up(ngrams, counts))
+    counts = reduce_by_key(space, ngrams, np.add, keep=lambda count: count > 1)
+    found = look_up(space, ngrams, counts)
+    return blocks.map(partial(_score, order, space, penalty, 1), SCORES, found)
 
 
 def _exploded(blocks: TextBlocks, order: int, space: KeySpace) -> DataFrame:

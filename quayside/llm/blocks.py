@@ -25,7 +25,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import find, reduce_equal, run_bounds
@@ -40,6 +40,9 @@ _TABLE = "partition long, keys binary, values binary"
 _REPLIES = "block long, partition long, values binary"
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _ROW_BYTES = 32
+_GROUPS_PER_TASK = 4
+# Beyond this, tasks take more groups each, one after another.
+_MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class TextBlocks:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         texts = texts_of(docs)
         self._bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-        to_fill_slots = min(4 * task_slots(docs.sparkSession), self._bytes // _SMALLEST_BLOCK_BYTES)
+        to_fill_slots = min(task_slots(docs.sparkSession), self._bytes // _SMALLEST_BLOCK_BYTES)
         self._count = max(math.ceil(self._bytes / block_bytes), to_fill_slots)
         dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._count)))
         self._rows = map_texts(dealt, _compress, "block long, doc_id long, text binary")
@@ -111,17 +114,20 @@ class TextBlocks:
             ]
             return pa.table(function(_open_block(rows, values)), schema=result)
 
-        blocks = self._rows.groupBy("block")
+        blocks = _grouped(self._rows, "block", self._count)
         if not replies:
             return blocks.applyInArrow(alone, schema)
         tagged = union_by_name(
             reply.withColumn("look_up", F.lit(index)) for index, reply in enumerate(replies)
         )
-        return blocks.cogroup(tagged.groupBy("block")).applyInArrow(answered, schema)
+        return blocks.cogroup(_grouped(tagged, "block", self._count)).applyInArrow(answered, schema)
 
 
 def reduce_by_key(
-    parcels: DataFrame, reducer: np.ufunc, keep: Callable[[np.ndarray], np.ndarray] | None = None
+    space: KeySpace,
+    parcels: DataFrame,
+    reducer: np.ufunc,
+    keep: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """A hash-partitioned table of each key's reduced value, limited to the values that ``keep``."""
     result = arrow_schema(_TABLE)
@@ -134,10 +140,10 @@ def reduce_by_key(
         row = [[packer.pack_keys(keys[kept])], [packer.pack(values[kept])]]
         return pa.table([received["partition"][:1], *row], schema=result)
 
-    return parcels.groupBy("partition").applyInArrow(reduce, _TABLE)
+    return _grouped(parcels, "partition", space.partitions).applyInArrow(reduce, _TABLE)
 
 
-def look_up(parcels: DataFrame, table: DataFrame) -> DataFrame:
+def look_up(space: KeySpace, parcels: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join the keys of parcels to a ``reduce_by_key`` table; an absent key has the value 0."""
     result = arrow_schema(_REPLIES)
 
@@ -153,8 +159,16 @@ def look_up(parcels: DataFrame, table: DataFrame) -> DataFrame:
             answers.append(packer.pack(answer))
         return pa.table([asked["block"], asked["partition"], answers], schema=result)
 
-    sides = parcels.groupBy("partition").cogroup(table.groupBy("partition"))
-    return sides.applyInArrow(join, _REPLIES)
+    asking, storing = (_grouped(side, "partition", space.partitions) for side in (parcels, table))
+    return asking.cogroup(storing).applyInArrow(join, _REPLIES)
+
+
+def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Deal ``count`` numbered groups of like size out in turn, which hashing would do unevenly."""
+    slots = task_slots(rows.sparkSession)
+    tasks = min(count, _MAX_TASKS, slots * math.ceil(count / slots / _GROUPS_PER_TASK))
+    dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", number)
 
 
 class _Packer:

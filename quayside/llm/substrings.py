@@ -57,12 +57,13 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_B
     if window < 1:
         raise ValueError("a window must have at least one word")
     blocks = TextBlocks(docs, block_bytes)
-    search = _Search(window, blocks.key_space(_SPARE_ANCHOR_BITS), blocks.key_space())
+    anchor_space, window_space = blocks.key_space(_SPARE_ANCHOR_BITS), blocks.key_space()
+    search = _Search(window, anchor_space, window_space)
 
     probes = blocks.map(search.probe, PARCELS)
-    hits = look_up(probes, reduce_by_key(probes, np.add, keep=_is_hit))
+    hits = look_up(anchor_space, probes, reduce_by_key(anchor_space, probes, np.add, _is_hit))
     windows = blocks.map(search.extend, PARCELS, hits)
-    sources = look_up(windows, reduce_by_key(windows, np.minimum))
+    sources = look_up(window_space, windows, reduce_by_key(window_space, windows, np.minimum))
     return blocks.map(search.cut, DEDUPLICATED, hits, sources)
 
 
