@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import string
 from functools import cached_property
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from quayside.llm.words import bytes_in, distinct_slices
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 64 << 20
+_MAX_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 120
 _STRETCHES_PER_CALL = 256
 _PUNCTUATION = ".,;:!?"
@@ -137,16 +137,22 @@ class _Encoder:
     def _packed_ids(self, stretches: list[bytes]) -> list[bytes]:
         if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
             self._remembered, self._remembered_bytes = {}, 0
-        new = list(filterfalse(self._remembered.__contains__, stretches))
-        calls = batched(map(bytes.decode, new), _STRETCHES_PER_CALL)
+        packed = list(map(self._remembered.get, stretches))
+        places = [place for place, known in enumerate(packed) if known is None]
+        new = [stretches[place] for place in places]
+        for place, stretch, ids in zip(places, new, self._encode_each(new)):
+            packed[place] = self._remembered[stretch] = ids
+            self._remembered_bytes += len(stretch) + len(ids) + _BYTES_PER_ENTRY
+        return packed
+
+    def _encode_each(self, stretches: list[bytes]) -> list[bytes]:
+        calls = batched(map(bytes.decode, stretches), _STRETCHES_PER_CALL)
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), ID_TYPE)
         # Byte-level tokens spell out their text, so their lengths show where each stretch ends.
-        ends = offsets_of(list(map(len, new)))
+        ends = offsets_of(list(map(len, stretches)))
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), ends) * ID_TYPE.itemsize
         packed = ids.tobytes()
-        self._remembered.update(zip(new, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
-        self._remembered_bytes += ends[-1] + len(packed) + _BYTES_PER_ENTRY * len(new)
-        return list(map(self._remembered.__getitem__, stretches))
+        return [packed[first:stop] for first, stop in pairwise(bounds.tolist())]
 
     def _ids(self, text: str | tuple[str, ...]) -> list[int]:
         (encoding,) = self._tokenizer.encode_batch_fast(
