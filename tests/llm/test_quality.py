@@ -64,13 +64,13 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
         return text.translate(str.maketrans("klmnopqrst", "абвгдежзик"))
 
     # A few stock phrases in changing order: very predictable, though no window repeats.
-    phrases = [" ".join(f"phrase{i}-{k}" for k in range(10)) for i in range(6)]
-    rows = [(i, f"{prose(i, 200)} {phrases[i % 6]}", "aa") for i in range(100)]
+    phrases = [" ".join(f"phrase{i}-{k}" for k in range(6)) for i in range(10)]
+    rows = [(i, f"{prose(i, 200)} {phrases[i % 10]}", "aa") for i in range(100)]
     rows += [(i, other_language(prose(i, 200, 200)), "bb") for i in range(100, 200)]
     rows += [(i, rows[0][1], "aa") for i in range(200, 250)]
     odd = {
         "high_perplexity": (900, other_language(prose(900, 200, 200)), "aa"),
-        "low_perplexity": (901, " ".join(random.Random(1).sample(phrases, 6)), "aa"),
+        "low_perplexity": (901, " ".join(random.Random(1).sample(phrases, 10)), "aa"),
         "too_short": (902, prose(902, 49), "aa"),
         "repetitive": (903, f"{prose(903, 40)} " * 2, "aa"),
     }
