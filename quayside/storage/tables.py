@@ -83,6 +83,11 @@ class StoredTable:
         """Make ``rows``, which may be computed from this very table, its whole content."""
         self._write(rows, token, replace_from=1)
 
+    def last_write(self) -> DataFrame:
+        """The rows of the latest write, and of those that it absorbed; none before the first."""
+        live = self.commits.live()
+        return self._read_commit(live[-1]) if live else self.read()
+
     def last_written_partitions(self) -> list[str]:
         """The values of the first partition column in the latest write, from its folder names."""
         latest = Location(self.spark, self.commits.folder(self.commits.live()[-1]))

@@ -56,17 +56,19 @@ class LiveRanking:
 
     def read(self) -> DataFrame:
         """``user_name, trend_rank, product_name, search_count, as_of``"""
-        rows = self._ranking.read()
-        as_of = rows.agg(F.max("as_of")).first()[0] or datetime.min
-        return rows.dropna(subset="trend_rank").withColumn("as_of", utc_literal(as_of))
+        as_of = utc_literal(self._published_as_of() or datetime.min)
+        return self._ranking.read().dropna(subset="trend_rank").withColumn("as_of", as_of)
+
+    def _published_as_of(self) -> datetime | None:
+        return self._ranking.last_write().agg(F.max("as_of")).first()[0]
 
     def _advance(self, batch: DataFrame, token: str) -> None:
         newest, tick = batch.agg(F.max("tick")).first()[0], F.col("tick")
-        if newest is None:
+        published = self._published_as_of() if self._ranking.exists() else None
+        self._expired_before = published - self._lookback if published else datetime.min
+        if newest is None or newest < self._expired_before:
             return
-        as_of = newest + self._refresh
-        if published := self._ranking.read().agg(F.max("as_of")).first()[0]:
-            as_of, self._expired_before = max(as_of, published), published - self._lookback
+        as_of = max(newest + self._refresh, published or datetime.min)
         is_recent = tick >= utc_literal(as_of - self._lookback)
         self._ticks.append(batch.where(is_recent), token)
 

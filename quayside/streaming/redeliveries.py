@@ -39,11 +39,11 @@ class Deliveries:
             F.lit(token).alias("batch"),
             period_number(time, HOUR).alias("hour"),
             day_label(time).alias("day"),
-        )
-        self._table.append(delivered.fillna({"hour": 0, "day": "unknown"}), token)
+        ).fillna({"hour": 0, "day": "unknown"})
+        self._table.append(delivered, token)
         if is_first_batch:
             return distinct
-        stored, is_own = self._table.read(), F.col("batch") == token
-        days, hours = stored.where(is_own).agg(F.collect_set("day"), F.collect_set("hour")).first()
-        earlier = stored.where(~is_own & F.col("day").isin(days) & F.col("hour").isin(hours))
+        days, hours = delivered.agg(F.collect_set("day"), F.collect_set("hour")).first()
+        is_touched = F.col("day").isin(days) & F.col("hour").isin(hours)
+        earlier = self._table.read().where(is_touched & (F.col("batch") != token))
         return distinct.join(earlier, columns, "left_anti").select(batch.columns)
