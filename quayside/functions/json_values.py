@@ -21,6 +21,9 @@ STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
+MAX_VALUE_BYTES = 128 << 20
+# What the parser refuses: a number of over 1,000 digits, or a key of over 50,000 characters.
+_OVERLONG_TOKEN = r'[:,\[]\s*+-?\d{1001}|[{,]\s*+"[^"]{50001,}+"\s*+:'
 
 
 def parse_json(text: ColumnOrName) -> Column:
@@ -44,6 +47,11 @@ def parse_object(text: ColumnOrName) -> Column:
     return bind(F.map_entries(parsed), _last_of_each_key)
 
 
+def is_oversized(text: ColumnOrName) -> Column:
+    """For a text that did not parse, whether its size or that of a key or number may be why."""
+    return (F.octet_length(text) > MAX_VALUE_BYTES) | to_column(text).rlike(_OVERLONG_TOKEN)
+
+
 def _last_of_each_key(members: Column) -> Column:
     def last_ones(ordered: Column) -> Column:
         ends = F.filter(ordered, lambda this, at: ~this.key.eqNullSafe(F.get(ordered, at + 1).key))

@@ -115,6 +115,13 @@ def test_bulk_load_takes_the_last_accepted_document_and_can_be_repeated(spark, t
     )
 
 
+def test_size_is_given_as_the_reason_when_valid_json_is_too_large(spark):
+    texts = ['{"n":%s}' % ("9" * 1001), '{"%s":1}' % ("k" * 50_001), '{"n":1', '{"n":1}']
+    rows = apply_mapping(table(spark, [(text,) for text in texts], "source_json string"), ACCOUNTS)
+    reasons = ["document is too large"] * 2 + ["document is not a JSON object", None]
+    assert [reason for (reason,) in tuples(rows.select("problem"))] == reasons
+
+
 def test_csv_documents_keep_repeats_and_their_ids(spark, tmp_path):
     contents = {
         "a": "text,who\n비누,x\n\n비누,x\n".encode("euc-kr"),
