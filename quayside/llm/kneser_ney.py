@@ -85,6 +85,13 @@ class KneserNey:
             chance[known[seen]] += ngrams["mass"][entries] / contexts["total"][places[seen]]
         return chance
 
+    def unknown_chances(self, languages: pa.Array) -> np.ndarray:
+        """For each language, the chance of a word that it does not have; NaN if it is not known."""
+        roots, chance = self.contexts[0], np.full(len(languages), np.nan)
+        known, places = find(roots["key"], extended(np.uint64(0), hash_each(languages)))
+        chance[known] = roots["backoff"][places] / (roots["followers"][places] + 1)
+        return chance
+
 
 def _words_before(words: Words, hashes: np.ndarray, back: int) -> np.ndarray:
     return np.where(words.position >= back, np.roll(hashes, back), _TEXT_START)
