@@ -22,6 +22,7 @@ FIELD_TERM = ["field_name", "term"]
 
 _POSTINGS = "field_name string, term string, doc_id string, term_count int, doc_length int"
 _TERMS = "field_name string, term string, doc_frequency bigint, occurrence_count bigint"
+_IMPACTS = "impacts array<struct<term_count: int, doc_length: int, doc_count: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -29,13 +30,16 @@ class SearchIndex:
     """One complete build of an index. It stays readable when a later build is published.
 
     ``postings`` has ``field_name, term, doc_id, term_count, doc_length`` and ``terms`` has
-    ``field_name, term, doc_frequency, occurrence_count``. The counts and mean lengths are per
-    field, over the documents with at least one token in it. The analyzer is stored with the build,
-    so queries are always read by the rules that the documents were.
+    ``field_name, term, doc_frequency, occurrence_count``. ``term_impacts`` adds to each term how
+    many documents have it with each count and length, which bounds its scores without reading its
+    postings. The counts and mean lengths are per field, over the documents with at least one token
+    in it. The analyzer is stored with the build, so queries are always read by the rules that the
+    documents were.
     """
 
     postings: DataFrame
     terms: DataFrame
+    term_impacts: DataFrame
     analyzer: Analyzer
     doc_counts: dict[str, int]
     mean_lengths: dict[str, float]
@@ -87,10 +91,27 @@ def build_postings(documents: DataFrame, fields: Sequence[str], analyzer: Analyz
     )
 
 
-def document_frequency(postings: DataFrame, *more: Column) -> DataFrame:
-    """``doc_frequency`` and ``occurrence_count`` per field and term, and any further aggregates."""
+def document_frequency(postings: DataFrame) -> DataFrame:
+    """``doc_frequency`` and ``occurrence_count`` per field and term."""
     return postings.groupBy(*FIELD_TERM).agg(
-        F.count("*").alias("doc_frequency"), F.sum("term_count").alias("occurrence_count"), *more
+        F.count("*").alias("doc_frequency"), F.sum("term_count").alias("occurrence_count")
+    )
+
+
+def _term_statistics(postings: DataFrame) -> DataFrame:
+    """Each term's frequencies and ``impacts``, and its share of its field's totals."""
+    doc_count, opened = F.col("doc_count"), F.col("opened")
+    return (
+        postings.groupBy(*FIELD_TERM, "term_count", "doc_length")
+        .agg(F.count("*").alias("doc_count"), F.count_if("opens_field").alias("opened"))
+        .groupBy(FIELD_TERM)
+        .agg(
+            F.sum(doc_count).alias("doc_frequency"),
+            F.sum(doc_count * F.col("term_count")).alias("occurrence_count"),
+            F.collect_list(F.struct("term_count", "doc_length", doc_count)).alias("impacts"),
+            F.sum(opened).alias("documents"),
+            F.sum(opened * F.col("doc_length")).alias("tokens"),
+        )
     )
 
 
@@ -98,15 +119,11 @@ def build_index(
     documents: DataFrame, fields: Sequence[str], analyzer: Analyzer, path: str
 ) -> SearchIndex:
     """Index documents with distinct ``doc_id``, and publish the build once all of it is stored."""
-    spark, opens_field = documents.sparkSession, F.col("opens_field")
+    spark = documents.sparkSession
     with CommitLog(spark, path).publishing(replace_from=1) as folder:
         # Sorted files compress well and let a look-up of a few terms skip most of their pages.
         postings = build_postings(documents, fields, analyzer).sortWithinPartitions("term")
-        terms = document_frequency(
-            write_parquet(postings, f"{folder}/postings"),
-            F.count_if(opens_field).alias("documents"),
-            F.sum(F.when(opens_field, F.col("doc_length"))).alias("tokens"),
-        )
+        terms = _term_statistics(write_parquet(postings, f"{folder}/postings"))
         per_field = (
             write_parquet(terms, f"{folder}/terms")
             .groupBy("field_name")
@@ -133,6 +150,7 @@ def open_index(spark: SparkSession, path: str) -> SearchIndex:
     return SearchIndex(
         spark.read.schema(_POSTINGS).parquet(f"{folder}/postings"),
         spark.read.schema(_TERMS).parquet(f"{folder}/terms"),
+        spark.read.schema(f"{_TERMS}, {_IMPACTS}").parquet(f"{folder}/terms"),
         restore_analyzer(description["analyzer"]),
         description["doc_counts"],
         description["mean_lengths"],

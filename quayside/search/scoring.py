@@ -53,15 +53,15 @@ def search(
     tokens = F.sort_array(index.analyzer.tokens(text))
     keyed = requests.withColumn("_tokens", tokens).withColumn("query", _key(F.col("_tokens")))
     keyed = materialize(keyed, "queries")
-    scores = _Scorer(index, k, postings_per_shard).score(_query_terms(index, keyed))
+    scores = _Scorer(index, k, postings_per_shard).score(_query_terms(keyed))
     hits = _top(scores, "query", k).select("query", "hit_rank", "doc_id", "score")
     if shown is not None:
         hits = skew_safe_join(hits, shown, ["doc_id"])
     return skew_safe_join(keyed.drop("_tokens"), hits, ["query"]).drop("query")
 
 
-def _query_terms(index: SearchIndex, keyed: DataFrame) -> DataFrame:
-    """``query, field_name, term, repeats, doc_frequency`` for the query terms that are indexed."""
+def _query_terms(keyed: DataFrame) -> DataFrame:
+    """``query, term, repeats`` for each distinct query."""
     tokens = F.col("_tokens")
 
     def counted(term: Column) -> Column:
@@ -69,8 +69,7 @@ def _query_terms(index: SearchIndex, keyed: DataFrame) -> DataFrame:
         return F.struct(term.alias("term"), repeats.alias("repeats"))
 
     queries = keyed.select("query", tokens).distinct()
-    terms = queries.select("query", F.inline(F.transform(F.array_distinct(tokens), counted)))
-    return skew_safe_join(terms, index.terms.drop("occurrence_count"), ["term"])
+    return queries.select("query", F.inline(F.transform(F.array_distinct(tokens), counted)))
 
 
 @dataclass(frozen=True)
@@ -97,36 +96,38 @@ class _Scorer:
             "terms": F.collect_list(F.struct("term", "doc_frequency", repeats)).over(so_far),
         }
         return (
-            skew_safe_join(query_terms, self._weight_bounds(query_terms), FIELD_TERM)
+            skew_safe_join(query_terms, self._weight_bounds(), ["term"])
+            .repartition("query")
             .withColumns(columns)
             .where(F.col("attainable") >= F.col("assured") - 2 * 10**-RANKING_DECIMALS)
             .withColumn("prefix", _key(F.struct("field_name", "terms")))
             .select("query", "prefix", "terms", *FIELD_TERM, "doc_frequency")
         )
 
-    def _weight_bounds(self, query_terms: DataFrame) -> DataFrame:
+    def _weight_bounds(self) -> DataFrame:
         """Each term's ``best_weight`` in any document and its ``kth_weight``, or 0 without one."""
-        terms = query_terms.select(*FIELD_TERM, "doc_frequency").distinct()
-        weights = (
-            skew_safe_join(self.index.postings, terms, FIELD_TERM)
-            .withColumn("repeats", F.lit(1))
-            .select(*FIELD_TERM, self._weight().alias("weight"))
-        )
-        kth = F.when(F.col("rank") == self.k, F.col("weight")).otherwise(0.0)
-        return (
-            top_k_per_group(weights, FIELD_TERM, [F.desc("weight")], self.k)
-            .groupBy(FIELD_TERM)
-            .agg(F.max("weight").alias("best_weight"), F.max(kth).alias("kth_weight"))
+
+        def weights_of(impact: Column) -> Column:
+            weight = self._weight(impact["term_count"], impact["doc_length"])
+            return F.array_repeat(weight, F.least(impact["doc_count"], F.lit(self.k)).cast("int"))
+
+        weights = F.sort_array(F.flatten(F.transform("impacts", weights_of)), asc=False)
+        return self.index.term_impacts.withColumn("weights", weights).select(
+            *FIELD_TERM,
+            "doc_frequency",
+            F.get("weights", 0).alias("best_weight"),
+            F.zeroifnull(F.get("weights", self.k - 1)).alias("kth_weight"),
         )
 
     def _score_prefixes(self, prefixes: DataFrame) -> DataFrame:
         """Each prefix's score for the documents that hold its last term."""
+        weight = F.col("repeats") * self._weight(F.col("term_count"), F.col("doc_length"))
         return (
             self._sharded_join(prefixes)
             .select("prefix", "field_name", "doc_id", F.inline("terms"))
             .join(self.index.postings, [*FIELD_TERM, "doc_id"])
             .groupBy("prefix", "doc_id")
-            .agg(F.sum(self._weight()).alias("score"))
+            .agg(F.sum(weight).alias("score"))
         )
 
     def _sharded_join(self, terms: DataFrame) -> DataFrame:
@@ -139,14 +140,14 @@ class _Scorer:
             [*FIELD_TERM, "shard"],
         )
 
-    def _weight(self) -> Column:
+    def _weight(self, count: Column, length: Column) -> Column:
         """What one query term adds to a document's score in one field."""
-        field, frequency, count = F.col("field_name"), F.col("doc_frequency"), F.col("term_count")
+        field, frequency = F.col("field_name"), F.col("doc_frequency")
         documents = map_lookup(field, self.index.doc_counts)
-        relative_length = F.col("doc_length") / map_lookup(field, self.index.mean_lengths)
+        relative_length = length / map_lookup(field, self.index.mean_lengths)
         rarity = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
         saturation = count * (K1 + 1) / (count + K1 * (1 - B + B * relative_length))
-        return F.col("repeats") * rarity * saturation
+        return rarity * saturation
 
 
 def _key(value: Column) -> Column:
