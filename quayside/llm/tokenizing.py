@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -22,8 +23,7 @@ from quayside.llm.words import bytes_in, distinct_slices
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+_MAX_REMEMBERED_BYTES = 32 << 20
 _STRETCHES_PER_CALL = 256
 _PUNCTUATION = ".,;:!?"
 
@@ -102,8 +102,12 @@ class _Encoder:
 
     def __init__(self, definition: Broadcast, can_cut: bool):
         self._definition, self._can_cut = definition, can_cut
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        """Stretch ``i`` of ``_known`` has the ``_known_ids`` from ``_id_bounds[i]`` on."""
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids, self._id_bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -128,31 +132,32 @@ class _Encoder:
         data, text_offsets = b"".join(texts), offsets_of(list(map(len, texts)))
         cuts = _stretches(data, text_offsets)
         distinct, codes = distinct_slices(np.frombuffer(data, np.uint8), cuts)
-        packed = self._packed_ids(distinct.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        places = ranges(offsets_of(sizes)[codes], sizes[codes])
-        ends = offsets_of(sizes[codes])[np.searchsorted(cuts, text_offsets[1:])]
-        return np.frombuffer(b"".join(packed), ID_TYPE)[places], ends
-
-    def _packed_ids(self, stretches: list[bytes]) -> list[bytes]:
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        packed = list(map(self._remembered.get, stretches))
-        places = [place for place, known in enumerate(packed) if known is None]
-        new = [stretches[place] for place in places]
-        for place, stretch, ids in zip(places, new, self._encode_each(new)):
-            packed[place] = self._remembered[stretch] = ids
-            self._remembered_bytes += len(stretch) + len(ids) + _BYTES_PER_ENTRY
-        return packed
-
-    def _encode_each(self, stretches: list[bytes]) -> list[bytes]:
-        calls = batched(map(bytes.decode, stretches), _STRETCHES_PER_CALL)
+        places = self._places_of(distinct)
+        firsts = self._id_bounds[places]
+        sizes = (self._id_bounds[places + 1] - firsts)[codes]
+        ends = offsets_of(sizes)[np.searchsorted(cuts, text_offsets[1:])]
+        return self._known_ids[ranges(firsts[codes], sizes)], ends
+
+    def _places_of(self, stretches: pa.Array) -> np.ndarray:
+        """Where distinct stretches are among the known ones, after learning those that are new."""
+        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = np.array(pc.index_in(stretches, self._known).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(stretches.take(new))
+        return places
+
+    def _learn(self, stretches: pa.Array) -> None:
+        texts = stretches.view(pa.large_string()).to_numpy(zero_copy_only=False)
+        calls = batched(texts, _STRETCHES_PER_CALL)
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), ID_TYPE)
         # Byte-level tokens spell out their text, so their lengths show where each stretch ends.
-        ends = offsets_of(list(map(len, stretches)))
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), ends) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        return [packed[first:stop] for first, stop in pairwise(bounds.tolist())]
+        byte_ends = np.cumsum(pc.binary_length(stretches).to_numpy())
+        ends = len(self._known_ids) + np.searchsorted(offsets_of(self._token_bytes[ids]), byte_ends)
+        self._known = pa.concat_arrays([self._known, stretches])
+        self._known_ids = np.concatenate([self._known_ids, ids])
+        self._id_bounds = np.concatenate([self._id_bounds, ends])
 
     def _ids(self, text: str | tuple[str, ...]) -> list[int]:
         (encoding,) = self._tokenizer.encode_batch_fast(
