@@ -1,6 +1,6 @@
 """Grouping and joining on one hash per word of a corpus, at a few bytes per hash.
 
-As ordinary rows, the n-grams of a corpus would be shuffled at more than ten times its size. Here
+As ordinary rows, the n-grams of a corpus would be shuffled at many times its size. Here
 the same relational steps run on packed columns:
 
 - ``TextBlocks`` deals the documents into *blocks* of a few megabytes.
