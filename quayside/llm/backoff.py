@@ -62,9 +62,11 @@ class NgramCounts:
         order = settings.pop("order")
         return cls(spark.read.parquet(path), order, KeySpace(**settings))
 
-    def score(self, docs: DataFrame, penalty: float = 0.4) -> DataFrame:
+    def score(
+        self, docs: DataFrame, penalty: float = 0.4, block_bytes: int = BLOCK_BYTES
+    ) -> DataFrame:
         """``SCORES`` for documents that were not counted; see ``score_corpus``."""
-        blocks = TextBlocks(docs)
+        blocks = TextBlocks(docs, block_bytes)
         found = look_up(self.space, _exploded(blocks, self.order, self.space), self.table)
         return blocks.map(partial(_score, self.order, self.space, penalty, 0), SCORES, found)
 

@@ -11,8 +11,9 @@ the same relational steps run on packed columns:
   key or document id travels with them.
 
 Blocks and partitions both grow in number with the corpus, which bounds every group. Parcels then
-get smaller, down to one key each: the cost of a plain shuffle. All steps are deterministic, so
-Spark can repeat any of them after losing an executor.
+get smaller, down to one row for each key, and cost more per key. Twice the ``block_bytes`` gives a
+quarter of the parcels for twice the memory, so raise it with the square root of a corpus beyond
+some 30 GB. All steps are deterministic, so Spark can repeat any of them after losing an executor.
 """
 
 from __future__ import annotations
@@ -20,16 +21,22 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import find, reduce_equal, run_bounds
 from quayside.llm.corpus import Columns, arrow_schema, map_texts, texts_of
+from quayside.llm.int_lists import (
+    compress_each,
+    decompress_each,
+    pack,
+    pack_sorted,
+    unpack,
+    unpack_sorted,
+)
 from quayside.operators.joins import union_by_name
 from quayside.session import task_slots
 
@@ -69,12 +76,12 @@ class KeySpace:
         """Rows of ``PARCELS`` for distinct, sorted keys and their integer values."""
         width = min((1 << self.bits) // self.partitions + 1, (1 << 64) - 1)
         partition = (keys // np.uint64(width)).astype(np.int64)
-        bounds, packer = run_bounds(partition), _Packer()
+        bounds = run_bounds(partition)
         return {
             "partition": partition[bounds[:-1]],
             "block": np.full(len(bounds) - 1, block.number),
-            "keys": [packer.pack_keys(keys[first:stop]) for first, stop in pairwise(bounds)],
-            "values": [packer.pack(values[first:stop]) for first, stop in pairwise(bounds)],
+            "keys": pack_sorted(keys, bounds),
+            "values": pack(values, bounds),
         }
 
 
@@ -108,10 +115,8 @@ class TextBlocks:
         def answered(rows: pa.Table, received: pa.Table) -> pa.Table:
             received = received.sort_by("partition")
             look_ups = received["look_up"].to_numpy()
-            values = [
-                _Packer().unpack_all(received["values"].filter(look_ups == index))
-                for index in range(n_replies)
-            ]
+            columns = (received["values"].filter(look_ups == index) for index in range(n_replies))
+            values = [unpack(column)[0] for column in columns]
             return pa.table(function(_open_block(rows, values)), schema=result)
 
         blocks = _grouped(self._rows, "block", self._count)
@@ -133,11 +138,13 @@ def reduce_by_key(
     result = arrow_schema(_TABLE)
 
     def reduce(received: pa.Table) -> pa.Table:
-        packer = _Packer()
-        keys = np.concatenate(list(map(packer.unpack_keys, received["keys"].to_pylist())))
-        keys, values = reduce_equal(keys, packer.unpack_all(received["values"]), reducer)
-        kept = keep(values) if keep else slice(None)
-        row = [[packer.pack_keys(keys[kept])], [packer.pack(values[kept])]]
+        (keys, _), (values, _) = unpack_sorted(received["keys"]), unpack(received["values"])
+        keys, values = reduce_equal(keys, values, reducer)
+        if keep:
+            kept = keep(values)
+            keys, values = keys[kept], values[kept]
+        whole = np.array([0, len(keys)])
+        row = [pack_sorted(keys, whole), pack(values, whole)]
         return pa.table([received["partition"][:1], *row], schema=result)
 
     return _grouped(parcels, "partition", space.partitions).applyInArrow(reduce, _TABLE)
@@ -148,16 +155,12 @@ def look_up(space: KeySpace, parcels: DataFrame, table: DataFrame) -> DataFrame:
     result = arrow_schema(_REPLIES)
 
     def join(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        packer = _Packer()
-        known = np.cumsum(packer.unpack_all(stored["keys"]).view(np.uint64))
-        values = packer.unpack_all(stored["values"])
-        answers = []
-        for keys in map(packer.unpack_keys, asked["keys"].to_pylist()):
-            present, places = find(known, keys)
-            answer = np.zeros(len(keys), np.int64)
-            answer[present] = values[places]
-            answers.append(packer.pack(answer))
-        return pa.table([asked["block"], asked["partition"], answers], schema=result)
+        (known, _), (values, _) = unpack_sorted(stored["keys"]), unpack(stored["values"])
+        keys, bounds = unpack_sorted(asked["keys"])
+        present, places = find(known, keys)
+        found = np.zeros(len(keys), np.int64)
+        found[present] = values[places]
+        return pa.table([asked["block"], asked["partition"], pack(found, bounds)], schema=result)
 
     asking, storing = (_grouped(side, "partition", space.partitions) for side in (parcels, table))
     return asking.cogroup(storing).applyInArrow(join, _REPLIES)
@@ -171,36 +174,11 @@ def _grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
     return dealt.repartitionById(tasks, "task").groupBy("task", number)
 
 
-class _Packer:
-    """Compresses 64-bit integers by byte planes, so that unused high bytes cost nothing."""
-
-    def __init__(self):
-        self.compress = zstandard.ZstdCompressor(level=1).compress
-        self.decompress = zstandard.ZstdDecompressor().decompress
-
-    def pack(self, values: np.ndarray) -> bytes:
-        return self.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
-
-    def unpack(self, packed: bytes) -> np.ndarray:
-        planes = np.frombuffer(self.decompress(packed), np.uint8).reshape(8, -1)
-        return np.stack(planes, axis=1).view("<i8").ravel()
-
-    def unpack_all(self, column: pa.ChunkedArray) -> np.ndarray:
-        return np.concatenate([np.empty(0, np.int64), *map(self.unpack, column.to_pylist())])
-
-    def pack_keys(self, sorted_keys: np.ndarray) -> bytes:
-        return self.pack(np.diff(sorted_keys, prepend=np.uint64(0)))
-
-    def unpack_keys(self, packed: bytes) -> np.ndarray:
-        return np.cumsum(self.unpack(packed).view(np.uint64))
-
-
 def _compress(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
-    packed = list(map(_Packer().compress, texts))
-    return {"block": rows["block"], "doc_id": rows["doc_id"], "text": packed}
+    return {"block": rows["block"], "doc_id": rows["doc_id"], "text": compress_each(texts)}
 
 
 def _open_block(rows: pa.Table, replies: list[np.ndarray]) -> Block:
     rows = rows.sort_by("doc_id")
-    texts = list(map(_Packer().decompress, rows["text"].to_pylist()))
+    texts = decompress_each(rows["text"])
     return Block(rows["block"][0].as_py(), rows["doc_id"].to_numpy(), texts, replies)
