@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of
 from quayside.llm.tokenizing import ID_TYPE
+from quayside.operators.joins import skew_safe_join
 from quayside.session import materialize
 
 LOT_SIZE = 50_000
@@ -30,7 +31,8 @@ def pack(pieces: DataFrame, capacity: int, lot_size: int = LOT_SIZE) -> DataFram
     ``length`` must be from 1 to ``capacity``; anything else, null included, is refused. Offsets run
     from 0 without gaps, and sequence ids are distinct but not consecutive. Pieces of equal length
     are taken in the order of ``doc_id`` and ``piece``. Repeated rows are each packed, other columns
-    are carried along, and input columns with the two new names are replaced.
+    are carried along, and input columns with the two new names are replaced. Places depend on the
+    input's layout only if more than a lot of rows share an id.
     """
     # Storing the rows fixes their numbers, whichever tasks are run again later.
     numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
@@ -55,7 +57,7 @@ def pack(pieces: DataFrame, capacity: int, lot_size: int = LOT_SIZE) -> DataFram
         return pa.table({"n": lot["n"], "sequence_id": ids, "offset": offsets[by_length]})
 
     places = (
-        sizes.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
+        deal_lots(sizes, lots, lot_size)
         .groupBy("lot")
         .applyInArrow(pack_lot, "n long, sequence_id long, offset long")
     )
@@ -64,6 +66,20 @@ def pack(pieces: DataFrame, capacity: int, lot_size: int = LOT_SIZE) -> DataFram
     return numbered.join(places, "n").select(row.alias("row")).select("row.*")
 
 
+def deal_lots(sizes: DataFrame, lots: int, lot_size: int) -> DataFrame:
+    """``sizes`` with each row's ``lot``; none gets much more than three times ``lot_size`` rows.
+
+    A lot follows from ``doc_id`` and ``piece``, whatever the layout. One that is overfilled, as by
+    very many rows with one id, is dealt out again by their row numbers ``n``.
+    """
+    dealt = sizes.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
+    overfilled = dealt.groupBy("lot").count().where(F.col("count") > 2 * lot_size)
+    again = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("n"), F.lit(lots)))
+    return skew_safe_join(dealt, overfilled, ["lot"], "left").select(
+        *sizes.columns, F.coalesce(again, "lot").alias("lot")
+    )
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed ``tokenize`` pieces, ready for training.
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quayside.llm import queries
-from quayside.llm.packing import assemble, best_two_fit, pack
+from quayside.llm.packing import assemble, best_two_fit, deal_lots, pack
 from quayside.llm.tokenizing import tokenize
 from tests.llm.samples import ODD_ROWS, docs_table, documents_in, empty_table, odd_table
 from tests.support import assert_rows, table, tuples
@@ -86,3 +86,14 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer_dir):
 def test_pieces_that_cannot_be_packed_are_refused(spark, length):
     with pytest.raises(ValueError):
         pack(table(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 10)
+
+
+def test_a_third_of_all_rows_with_one_id_are_spread_over_the_lots(spark):
+    pieces = spark.range(6000).selectExpr(
+        "id AS n", "if(id % 3 = 0, 0, id) AS doc_id", "0 AS piece", "1 + id % 7 AS length"
+    )
+    lots = dict(tuples(deal_lots(pieces, 60, 100).groupBy("lot").count()))
+    assert sum(lots.values()) == 6000 and max(lots.values()) <= 300
+    packed = pack(pieces, 10, lot_size=100)
+    assert_rows(packed.select(pieces.columns), tuples(pieces))
+    assert max(sequence_sizes(packed)) == 10
