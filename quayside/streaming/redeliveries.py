@@ -33,7 +33,7 @@ class Deliveries:
     def first_time(self, batch: DataFrame, token: str) -> DataFrame:
         """The distinct records of a batch that no other batch had. A replay gives the same ones."""
         columns, time = list(self._identity.columns), self._identity.time
-        distinct, is_first_batch = batch.distinct(), not self._table.exists()
+        is_first_batch = not self._table.exists()
         delivered = batch.select(
             *columns,
             F.lit(token).alias("batch"),
@@ -42,8 +42,9 @@ class Deliveries:
         ).fillna({"hour": 0, "day": "unknown"})
         self._table.append(delivered, token)
         if is_first_batch:
-            return distinct
+            return batch.distinct()
         days, hours = delivered.agg(F.collect_set("day"), F.collect_set("hour")).first()
         is_touched = F.col("day").isin(days) & F.col("hour").isin(hours)
         earlier = self._table.read().where(is_touched & (F.col("batch") != token))
-        return distinct.join(earlier, columns, "left_anti").select(batch.columns)
+        # In this order the two steps share one shuffle of the records, whichever join is chosen.
+        return batch.join(earlier, columns, "left_anti").select(batch.columns).distinct()

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside.functions.times import SECOND
+from quayside.session import scoped_settings
 from quayside.storage.location import Location
 from quayside.storage.tables import KeyedTable, StoredTable
 from quayside.streaming import archives, changes, logs, topics
@@ -454,6 +455,18 @@ def test_a_redelivery_is_known_for_ever_from_its_own_day_alone(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2001-01-01", physical_plan(fresh))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_dropping_redeliveries_shuffles_the_payloads_once(spark, tmp_path, broadcast_limit):
+    deliveries = Deliveries(spark, str(tmp_path), topics.MESSAGE)
+    old, new = message(1, "a"), message(2, "b")
+    deliveries.first_time(table(spark, [old], MESSAGE), "one")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        fresh = deliveries.first_time(table(spark, [old, new, new], MESSAGE), "two")
+        identity_shuffles = int(broadcast_limit == "-1")
+        assert physical_plan(fresh).count("Exchange hashpartitioning") == 1 + identity_shuffles
+        assert_rows(fresh, [new])
+
+
 @pytest.mark.parametrize("job", ["alerts", "ranking", "words", "submissions", "history"])
 def test_a_small_batch_after_a_long_history_writes_little(spark, tmp_path, job):
     out, source, numbers = tmp_path / "out", tmp_path / "source", range(301)
