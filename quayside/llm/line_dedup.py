@@ -15,7 +15,7 @@ is stored or changed, so deleting documents brings back the lines that went beca
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -24,6 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ class LineIndex:
         as one document, and each is cleaned by its own text.
         """
         folders = self._folders()
-        suspects = self._passing_filters(self._lines(docs), folders, max_broadcast_bytes)
+        suspects = self._passing_filters(docs, folders, max_broadcast_bytes)
         drops = materialize(
             skew_safe_join(suspects, self._repeated(folders), _KEY)
             .where(F.col("doc_id") != F.col("keeper"))
@@ -140,8 +141,7 @@ class LineIndex:
         )
 
     def _lines(self, docs: DataFrame) -> DataFrame:
-        texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-        return map_texts(texts, partial(_keyed_lines, self.rule.min_length), _LINES)
+        return _lines_of(docs, partial(_keyed_lines, self.rule.min_length))
 
     def _withdrawals(self, ids: DataFrame) -> DataFrame:
         return (
@@ -195,13 +195,14 @@ class LineIndex:
         rebuilt = _build_filters(members.join(updated.where(is_full), "shard", "left_semi"))
         return updated.where(~is_full).union(rebuilt)
 
-    def _passing_filters(self, lines: DataFrame, folders: list[str], max_bytes: int) -> DataFrame:
+    def _passing_filters(self, docs: DataFrame, folders: list[str], max_bytes: int) -> DataFrame:
         """The lines that may be repeated. Keys travel to filters that are too large to send."""
         filters = self._latest("filters", ["shard"], folders).select("shard", "slots")
-        lines = self._sharded(lines)
         if (filters.agg(F.sum(F.octet_length("slots"))).first()[0] or 0) <= max_bytes:
-            return _probe_in_place(lines, filters)
-        lines = materialize(lines, "line-keys")
+            shared = self._spark.sparkContext.broadcast(dict(filters.collect()))
+            probe = partial(_suspect_lines, self.rule.min_length, self._shards, shared)
+            return _lines_of(docs, probe)
+        lines = materialize(self._sharded(self._lines(docs)), "line-keys")
         passed = _probe_by_shard(lines.select("shard", *_KEY).distinct(), filters)
         return skew_safe_join(lines, passed.select(_KEY), _KEY)
 
@@ -246,6 +247,10 @@ def dedup_lines(docs: DataFrame, rule: LineRule | None = None) -> DataFrame:
     return index.dedup(docs)
 
 
+def _lines_of(docs: DataFrame, list_lines: Callable[..., Columns]) -> DataFrame:
+    return map_texts(texts_of(docs).withColumn("text_hash", F.xxhash64("text")), list_lines, _LINES)
+
+
 def _keyed_lines(min_length: int, rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
     owners, line_numbers, digests = [], [], []
     for owner, text in enumerate(texts):
@@ -258,7 +263,7 @@ def _keyed_lines(min_length: int, rows: pa.RecordBatch, texts: list[bytes]) -> C
     return {
         "doc_id": rows["doc_id"].to_numpy()[owners],
         "text_hash": rows["text_hash"].to_numpy()[owners],
-        "line_no": line_numbers,
+        "line_no": np.array(line_numbers, np.int32),
         "key_high": halves[::2],
         "key_low": halves[1::2],
     }
@@ -292,20 +297,18 @@ def _update_filters(flips: DataFrame, filters: DataFrame) -> DataFrame:
     return flips.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(update, _FILTERS)
 
 
-def _probe_in_place(lines: DataFrame, filters: DataFrame) -> DataFrame:
-    shared = lines.sparkSession.sparkContext.broadcast(dict(filters.collect()))
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("shard")
-            shards, hashes = batch["shard"].to_numpy(), batch["key_low"].to_numpy()
-            passes = np.zeros(len(batch), bool)
-            for first, stop in pairwise(run_bounds(shards)):
-                if slots := shared.value.get(shards[first]):
-                    passes[first:stop] = CuckooFilter(slots).contains(hashes[first:stop])
-            yield batch.filter(passes)
-
-    return lines.mapInArrow(probe, lines.schema)
+def _suspect_lines(
+    min_length: int, n_shards: int, filters: Broadcast, rows: pa.RecordBatch, texts: list[bytes]
+) -> Columns:
+    """Key and probe in one step; as two, they would take two Python workers for every task."""
+    lines = _keyed_lines(min_length, rows, texts)
+    shards = lines["key_high"] % n_shards
+    by_shard, passes = np.argsort(shards), np.zeros(len(shards), bool)
+    for first, stop in pairwise(run_bounds(shards[by_shard])):
+        asked = by_shard[first:stop]
+        if slots := filters.value.get(shards[asked[0]]):
+            passes[asked] = CuckooFilter(slots).contains(lines["key_low"][asked])
+    return {name: values[passes] for name, values in lines.items()}
 
 
 def _probe_by_shard(keys: DataFrame, filters: DataFrame) -> DataFrame:
