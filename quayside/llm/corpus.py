@@ -55,7 +55,9 @@ def map_texts(
             for first, stop in pairwise(run_bounds(ends // CHUNK_BYTES)):
                 rows = batch.slice(first, stop - first)
                 yield pa.record_batch(function(rows, rows["text"].to_pylist()), schema=result)
-            # A worker outlives its task, and Arrow would keep its peak memory for all that time.
+            # A worker outlives its task, and would keep its peak memory for all that time: Arrow's
+            # in its own pool, and that of NumPy and the tokenizer in the system's.
             pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return spread(texts).withColumn("text", F.col("text").cast("binary")).mapInArrow(run, schema)
