@@ -15,10 +15,10 @@ from quayside.functions.json_values import (
     is_absent,
     is_number,
     is_object,
-    is_oversized,
     member,
     parse_json,
     typed,
+    why_no_object,
 )
 from quayside.functions.numbers import DIGITS, exact_integer, matches_whole
 from quayside.functions.times import log_stamp
@@ -104,8 +104,7 @@ def apply_mapping(rows: DataFrame, mapping: Mapping) -> DataFrame:
     if "document" not in rows.columns:
         rows = rows.withColumn("document", evaluated_once(parse_json("source_json")))
     document = F.col("document")
-    problem = F.when(document.isNull() & is_oversized("source_json"), "document is too large")
-    problem = problem.when(~is_object(document), "document is not a JSON object")
+    problem = F.when(~is_object(document), why_no_object("source_json"))
     for field in mapping.fields:
         if field.kind != "text":
             is_refused = F.col(field.column).isNull() & ~is_absent(document, field.name)

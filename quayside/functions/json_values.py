@@ -47,9 +47,13 @@ def parse_object(text: ColumnOrName) -> Column:
     return bind(F.map_entries(parsed), _last_of_each_key)
 
 
-def is_oversized(text: ColumnOrName) -> Column:
-    """For a text that did not parse, whether its size or that of a key or number may be why."""
-    return (F.octet_length(text) > MAX_VALUE_BYTES) | to_column(text).rlike(_OVERLONG_TOKEN)
+def why_no_object(text: ColumnOrName) -> Column:
+    """What a reject report says of a text that could not be read as a JSON object.
+
+    It is called too large if it, or a key or number in it, is beyond the parser's limits.
+    """
+    is_oversized = (F.octet_length(text) > MAX_VALUE_BYTES) | to_column(text).rlike(_OVERLONG_TOKEN)
+    return F.when(is_oversized, "document is too large").otherwise("document is not a JSON object")
 
 
 def _last_of_each_key(members: Column) -> Column:

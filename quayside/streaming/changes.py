@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import evaluated_once
-from quayside.functions.json_values import is_object, parse_json, typed
+from quayside.functions.json_values import is_object, parse_json, typed, why_no_object
 from quayside.functions.paths import safe_folder
 from quayside.functions.times import from_epoch_millis
 from quayside.operators.ranking import latest_per_key
@@ -78,8 +78,9 @@ class ChangeLog:
         return self._table.read().where("is_object").drop("is_object", "route", "msg_value")
 
     def unreadable(self) -> DataFrame:
-        """The messages whose value is neither null nor a complete JSON object."""
-        return self._table.read().where(~F.col("is_object")).select(*MESSAGE_ID, "msg_value")
+        """The messages whose value is neither null nor a JSON object, with the ``problem``."""
+        refused = self._table.read().where(~F.col("is_object"))
+        return refused.select(*MESSAGE_ID, "msg_value", why_no_object("msg_value").alias("problem"))
 
 
 class UpsertTable:

@@ -167,7 +167,8 @@ def test_importing_connections_twice(spark, tmp_path):
         )
         assert_rows(merged.select("env", "conn_id", "outcome", "host", "port"), expected)
     assert "password" not in merged.columns
-    assert_rows(read_report(spark, f"{tmp_path}/report"), [("c/prod/import.json",)])
+    report = read_report(spark, f"{tmp_path}/report")
+    assert_rows(report, [("c/prod/import.json", "document is not a JSON object")])
 
 
 def reply(output: str) -> bytes:

@@ -149,7 +149,8 @@ def test_an_unreadable_roster_is_empty_and_reported(spark, tmp_path):
     saved = file_table(spark, {"r/ok.json": '{"a": null, "left": "X"}', "r/cut.json": '{"a": "O"'})
     new = rosters.new_members(members, saved, "r", f"{tmp_path}/report")
     assert_rows(new, [("cut", "a"), ("none", "a")])
-    assert_rows(read_report(spark, f"{tmp_path}/report"), [("r/cut.json",)])
+    report = read_report(spark, f"{tmp_path}/report")
+    assert_rows(report, [("r/cut.json", "document is not a JSON object")])
 
 
 def test_weather_advice_needs_an_exact_category_in_a_complete_reply(spark):

@@ -133,7 +133,8 @@ def test_keyed_json(spark):
     assert_rows(
         json_files.read_keyed_json(stored, "string"), [("good", "a", "O"), ("good", "A", None)]
     )
-    assert_rows(json_files.non_object_files(stored), [("cut",), ("list",)])
+    problem = "document is not a JSON object"
+    assert_rows(json_files.non_object_files(stored), [("cut", problem), ("list", problem)])
 
 
 def test_a_repeated_key_in_a_very_large_object(spark):
@@ -178,7 +179,19 @@ def test_type_tagged_items(spark):
     assert_rows(
         json_files.scan_items(stored, "n bigint, s string"), [(-7, "1"), (None, None), (None, None)]
     )
-    assert_rows(json_files.unreadable_items(stored), [("f", 5, '{"n":'), ("f", 6, "[]")])
+    problem = "document is not a JSON object"
+    assert_rows(
+        json_files.unreadable_items(stored), [("f", 5, '{"n":', problem), ("f", 6, "[]", problem)]
+    )
+
+
+@pytest.mark.parametrize("report", [json_files.non_object_files, json_files.unreadable_items])
+def test_valid_json_beyond_the_parsers_limits_is_reported_as_too_large(spark, report):
+    contents = {"number": f'{{"n":{"1" * 1001}}}', "key": f'{{"{"k" * 50_001}":1}}', "fine": "{}"}
+    assert_rows(
+        report(file_table(spark, contents)).select("file_path", "problem"),
+        [("number", "document is too large"), ("key", "document is too large")],
+    )
 
 
 def test_crawling_registers_typed_partitioned_tables(spark, tmp_path):

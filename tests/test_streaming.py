@@ -169,7 +169,10 @@ def test_captured_changes_are_routed_and_unreadable_values_set_aside(spark, tmp_
         log.changes().select("routed_topic", "before.id", "after.title"),
         [("todo", None, "a"), ("a.b", 2, None)],
     )
-    assert_rows(log.unreadable().select("msg_offset", "msg_value"), [(3, cut_off[4])])
+    assert_rows(
+        log.unreadable().select("msg_offset", "msg_value", "problem"),
+        [(3, cut_off[4], "document is not a JSON object")],
+    )
 
 
 def test_only_three_part_topics_are_routed(spark):
