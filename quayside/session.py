@@ -17,6 +17,7 @@ from quayside.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPEATED_JSON_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+VECTORED_READS_SETTING = "parquet.hadoop.vectored.io.enabled"
 
 _log = logging.getLogger(__name__)
 
@@ -49,6 +50,20 @@ def enable_json(spark: SparkSession) -> None:
     spark.conf.set(REPEATED_JSON_KEYS_SETTING, "true")
 
 
+def limit_read_buffers(spark: SparkSession) -> None:
+    """Set up a session for jobs that read large Parquet tables again and again.
+
+    On a mounted file system, a vectored read leaves its thread with a buffer outside the heap, as
+    large as the column chunk. Such threads add up to hundreds of megabytes in an executor, so
+    plain reads are used if the shared folder is mounted. Object stores gain from vectored reads
+    and keep them, as does a session that asks for them. Results are lazy, so the setting stays.
+    """
+    configured = spark._jsc.hadoopConfiguration().get(VECTORED_READS_SETTING)
+    is_chosen = spark.conf.get(VECTORED_READS_SETTING, configured) is not None
+    if not is_chosen and Location(spark, shared_folder(spark)).is_mounted():
+        spark.conf.set(VECTORED_READS_SETTING, "false")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all the actions in a ``with`` block. Lost parts are recomputed."""
