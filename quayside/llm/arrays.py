@@ -40,6 +40,30 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return present, places[present]
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct unsigned keys in order, where each first stands, and which of them each key is.
+
+    Sorting is much faster than ``argsort``, so the keys' top bits are sorted with their indexes.
+    """
+    index_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys << np.uint64(64 - int(keys.max(initial=1)).bit_length())
+    tagged &= ~index_mask
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= index_mask
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        by_all_bits = np.argsort(ordered, kind="stable")
+        order, ordered = order[by_all_bits], ordered[by_all_bits]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    firsts, which = np.flatnonzero(is_first), np.empty(len(keys), np.int64)
+    is_first[:1] = False
+    which[order] = np.cumsum(is_first)
+    return ordered.take(firsts), order.take(firsts), which
+
+
 def reduce_equal(
     keys: np.ndarray, values: np.ndarray, reducer: np.ufunc
 ) -> tuple[np.ndarray, np.ndarray]:

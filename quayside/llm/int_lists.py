@@ -2,12 +2,13 @@
 
 A column is one flat array and the ``bounds`` of its lists. Each list is compressed by byte planes,
 so that unused high bytes cost nothing. All arithmetic runs on the flat array, which keeps a column
-of very many short lists cheap.
+of very many short lists cheap. ``records`` packs lists of rows of several numbers instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,8 @@ import zstandard
 from quayside.llm.arrays import offsets_of
 
 _WIDTH = 8
+# From this mean length on, it is faster to transpose the lists one by one.
+_LONG_LIST = 128
 
 
 def compress_each(values: Iterable[bytes]) -> list[bytes]:
@@ -30,6 +33,8 @@ def decompress_each(column: pa.ChunkedArray) -> list[bytes]:
 def pack(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     """One binary value for each list."""
     value_bytes = values.astype("<i8").view(np.uint8).reshape(-1, _WIDTH)
+    if len(values) >= _LONG_LIST * len(bounds):
+        return compress_each(value_bytes[a:b].T.copy().tobytes() for a, b in pairwise(bounds))
     planes = np.empty(value_bytes.size, np.uint8)
     for plane, places in enumerate(_plane_places(bounds)):
         planes[places] = value_bytes[:, plane]
@@ -41,10 +46,13 @@ def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that ``pack`` was given."""
     lists = decompress_each(column)
     bounds = offsets_of(list(map(len, lists))) // _WIDTH
-    planes = np.frombuffer(b"".join(lists), np.uint8)
     value_bytes = np.empty((bounds[-1], _WIDTH), np.uint8)
-    for plane, places in enumerate(_plane_places(bounds)):
-        value_bytes[:, plane] = planes.take(places)
+    if bounds[-1] >= _LONG_LIST * len(bounds):
+        planes = np.hstack([np.frombuffer(data, np.uint8).reshape(_WIDTH, -1) for data in lists])
+    else:
+        planes = map(np.frombuffer(b"".join(lists), np.uint8).take, _plane_places(bounds))
+    for index, plane in enumerate(planes):
+        value_bytes[:, index] = plane
     return value_bytes.view("<i8").ravel(), bounds
 
 
@@ -64,6 +72,33 @@ def unpack_sorted(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), bounds
 
 
+@dataclass(frozen=True)
+class Packing:
+    """A way to turn a column of lists into binary values, and back."""
+
+    pack: Callable[[np.ndarray, np.ndarray], list[bytes]]
+    unpack: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
+
+
+INTEGERS = Packing(pack, unpack)
+
+
+def records(number: type[np.number], width: int) -> Packing:
+    """The packing of lists whose items are rows of ``width`` numbers of one type."""
+    record = np.dtype((number, (width,)))
+
+    def pack_records(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        rows = values.astype(number, copy=False)
+        return compress_each(rows[first:stop].tobytes() for first, stop in pairwise(bounds))
+
+    def unpack_records(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        lists = decompress_each(column)
+        bounds = offsets_of(list(map(len, lists))) // record.itemsize
+        return np.frombuffer(b"".join(lists), record), bounds
+
+    return Packing(pack_records, unpack_records)
+
+
 def _plane_places(bounds: np.ndarray) -> Iterator[np.ndarray]:
     """For the lowest byte of every value, then for the next one: where it lies among the planes."""
     sizes = np.diff(bounds)

@@ -1,128 +1,259 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) for each language.
 
-Spark counts the n-grams, their continuations and their contexts, and discounts them. The result is
-held in sorted arrays of 64-bit hashes that tasks search by bisection. A hash begins with the
-language, so one set of arrays serves all languages without mixing them.
+The model is a hash-partitioned table, to which the n-grams of the texts to score are joined. No
+part of it is broadcast or collected, so it can be as large as its texts make it. A key is the
+64-bit hash of a language and a sequence of words, so one table serves all languages.
+
+Training takes one pass for each length, from the longest n-grams down to the empty one. A pass adds
+up the tallies of all blocks, and tells each n-gram's count to just one block that holds it. In the
+next pass that block credits it to the n-gram's context, and as one continuation to its ending.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import find
-from quayside.llm.corpus import Columns, map_texts
+from quayside.llm.arrays import distinct_keys, run_bounds
+from quayside.llm.blocks import (
+    BLOCK_BYTES,
+    LEAN_DISK,
+    PARCELS,
+    Block,
+    KeySpace,
+    TextBlocks,
+    look_up,
+    map_partitions,
+    reduce_by_key,
+    repartitioned,
+)
+from quayside.llm.corpus import Columns
+from quayside.llm.int_lists import pack, pack_sorted, records, unpack_sorted
 from quayside.llm.words import Words, extended, hash_each
-from quayside.session import Passes
+from quayside.operators.joins import union_by_name
+from quayside.session import Passes, scoped_settings
 
 # Discounts for the counts 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Stands for the words before the start of a text.
 _TEXT_START = np.uint64(1)
 
-Table = dict[str, np.ndarray]
+# A sequence's own count, and the total count and the total mass of the n-grams that continue it.
+_TALLIES = records(np.float64, 3)
+_ENTRIES = records(np.float32, 3)
+# A pass gives replies for the blocks and, as ``_NO_BLOCK``, each partition's entries of the model.
+_SUMS = f"{PARCELS}, counts_of_counts array<long>"
+_NO_BLOCK = -1
+
+
+@dataclass(frozen=True)
+class Discounts:
+    """What n-grams of one length give up of the counts 1, 2 and more; below ``min_count``, all."""
+
+    amounts: tuple[float, ...]
+    min_count: int
+
+    @classmethod
+    def estimate(cls, having: list[int], min_count: int) -> Discounts:
+        """From how many n-grams count 1, 2, 3 and 4."""
+        if all(having):
+            scale = having[0] / (having[0] + 2 * having[1])
+            amounts = tuple(k - (k + 1) * scale * having[k] / having[k - 1] for k in (1, 2, 3))
+            if min(amounts) > 0:
+                return cls(amounts, min_count)
+        return cls(_FALLBACK_DISCOUNTS, min_count)
+
+    def mass(self, counts: np.ndarray) -> np.ndarray:
+        given_up = np.array([0, *self.amounts])[np.minimum(counts, 3).astype(np.int64)]
+        return (counts - given_up) * (counts >= self.min_count)
+
+
+@dataclass(frozen=True)
+class Scored:
+    """Words with their hashes and chances, and per text the chance of a word that is not known."""
+
+    words: Words
+    hashes: np.ndarray
+    chances: np.ndarray
+    unknown_chances: np.ndarray
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For the n-grams of 1, 2, ... words, two tables of arrays that are sorted by ``key``.
+    """A ``table`` of word sequences, and the ``discounts`` for those of 1, 2, ... words.
 
-    ``ngrams`` has each one's discounted count, its ``mass``. ``contexts`` has the ``total`` count
-    after a context, the share of it that is left for the ``backoff``, and how many ``followers``.
+    An entry has a sequence's count as an n-gram, and as a context the total count after it and the
+    share of that which is left for the backoff. The empty sequence counts its language's words.
     """
 
-    ngrams: list[Table]
-    contexts: list[Table]
+    table: DataFrame
+    space: KeySpace
+    discounts: list[Discounts]
 
     @classmethod
-    def train(cls, texts: DataFrame, order: int = 3, min_count: int = 2) -> KneserNey:
-        """Estimate from non-null ``lang`` and ``text``. Words are split at ASCII white space.
+    def train(
+        cls, texts: DataFrame, order: int = 3, min_count: int = 2, block_bytes: int = BLOCK_BYTES
+    ) -> KneserNey:
+        """Estimate from all rows' non-null ``lang`` and ``text``, split at ASCII white space.
 
-        The model is brought to this process, so the caller must bound the texts: it has at most
-        ``2 * order`` entries per word. N-grams of several words that count less than ``min_count``
-        leave their whole mass to the backoff, which also keeps the model from learning its training
-        texts by heart.
+        The texts are read once per pass, so store them first if they are costly to make. N-grams of
+        several words that count less than ``min_count`` leave their whole mass to the backoff,
+        which also keeps the model from learning its training texts by heart.
         """
-        names = [f"word_{back}" for back in range(order)]
-        schema = ", ".join(f"{name} long" for name in ["language", *names])
-        counts = map_texts(texts, partial(_ngram_rows, order), schema)
-        passes, ngrams, contexts = Passes("ngram-counts"), [], []
-        for length in range(order, 0, -1):
-            context = ["language", *names[1:length]]
-            # From the second pass on, this counts the distinct words that precede an n-gram.
-            counts = passes.store(counts.groupBy(*context, names[0]).count())
-            mass = _discounted(counts, min_count if length > 1 else 1)
-            kept = counts.select(*context, names[0], mass.alias("mass")).where("mass > 0")
-            after = counts.groupBy(context).agg(
-                F.sum("count").alias("total"),
-                (1 - F.sum(mass) / F.sum("count")).alias("backoff"),
-                F.count("*").alias("followers"),
-            )
-            ngrams.append(_sorted_table(kept, [*context, names[0]]))
-            contexts.append(_sorted_table(after.where("backoff < 1"), context))
-        return cls(ngrams[::-1], contexts[::-1])
+        if order < 1:
+            raise ValueError("the order must be at least 1")
+        if "doc_id" not in texts.columns:
+            texts = texts.withColumn("doc_id", F.lit(0))
+        blocks = TextBlocks(texts, block_bytes, carried=["lang"])
+        space, passes, is_entry = blocks.key_space(), Passes("ngrams"), F.col("block") == _NO_BLOCK
+        discounts, entries = [], []
+        with scoped_settings(texts.sparkSession, LEAN_DISK):
+            parcels = blocks.map(partial(_tally_longest, space, order), PARCELS)
+            for length in range(order, -1, -1):
+                least = min_count if length > 1 else 1
+                sums = map_partitions(space, parcels, partial(_sum_up, least), _SUMS)
+                stored = passes.store(union_by_name([sums, *entries]))
+                entries = [stored.where(is_entry).drop("counts_of_counts")]
+                if length:
+                    having = stored.agg(*(F.sum(F.get("counts_of_counts", k)) for k in range(4)))
+                    discounts.insert(0, Discounts.estimate(list(having.first()), least))
+                    tally = partial(_tally_shorter, space, length, discounts[0])
+                    parcels = blocks.map(tally, PARCELS, stored.where(~is_entry))
+            table = reduce_by_key(space, entries[0], np.add, packing=_ENTRIES)
+            return cls(passes.store(table), space, discounts)
+
+    def score(
+        self, blocks: TextBlocks, report: Callable[[Block, Scored], Columns], schema: str
+    ) -> DataFrame:
+        """The rows that ``report`` makes of each block's chances. The blocks carry ``lang``."""
+        # A small model is cut finer, or a large corpus would send all its keys to a few groups.
+        space = max(self.space, blocks.key_space(), key=lambda space: space.partitions)
+        table, discounts = self.table, self.discounts
+        if space != self.space:
+            table = repartitioned(space, table, _ENTRIES)
+
+        def ask(block: Block) -> Columns:
+            return _Sequences.of(block, len(discounts)).parcels(space, block.number)
+
+        def answer(block: Block) -> Columns:
+            sequences = _Sequences.of(block, len(discounts))
+            return report(block, sequences.scored(block.replies[0], discounts))
+
+        found = look_up(space, blocks.map(ask, PARCELS), table, _ENTRIES)
+        return blocks.map(answer, schema, found, packing=_ENTRIES)
 
     def probabilities(self, words: Words, hashes: np.ndarray, languages: pa.Array) -> np.ndarray:
-        """The chance of each word after those before it; NaN if its language is not known."""
-        context = extended(np.uint64(0), hash_each(languages))
-        known, places = find(self.contexts[0]["key"], context)
+        """The chance of each word after those before it; NaN if its language is not known.
+
+        This is for a few texts in this process, and fetches their entries only.
+        """
+        if not len(words):
+            return np.empty(0)
+        sequences = _Sequences(words, hashes, languages, len(self.discounts))
+        parcels = pa.table(sequences.parcels(self.space, 0))
+        asked = self.table.sparkSession.createDataFrame(parcels)
+        found = look_up(self.space, asked, self.table, _ENTRIES).toArrow().sort_by("partition")
+        return sequences.scored(_ENTRIES.unpack(found["values"])[0], self.discounts).chances
+
+
+class _Sequences:
+    """``keys[n][place]`` stands for the ``n`` words that end at a place, up to ``order`` words.
+
+    Each text has a place for its start, one of ``starts``, before the ``places`` of its words. The
+    context of an n-gram is thus the shorter sequence that ends one place earlier.
+    """
+
+    def __init__(self, words: Words, hashes: np.ndarray, languages: pa.Array, order: int):
+        self._words, self._hashes = words, hashes
+        self.starts = words.bounds[:-1] + np.arange(len(words.counts))
+        self.places = np.arange(len(words)) + words.text_index + 1
+        self.keys = [np.repeat(extended(np.uint64(0), hash_each(languages)), words.counts + 1)]
+        last_words = np.insert(hashes, words.bounds[:-1], _TEXT_START)
+        for _ in range(order):
+            contexts = np.roll(self.keys[-1], 1)
+            contexts[self.starts] = self.keys[-1][self.starts]
+            self.keys.append(extended(contexts, last_words))
+
+    @classmethod
+    def of(cls, block: Block, order: int) -> _Sequences:
+        words = Words(block.texts)
+        return cls(words, words.hashes(), block.carried["lang"], order)
+
+    def parcels(self, space: KeySpace, sender: int) -> Columns:
+        """The look-up of all keys, whose result ``scored`` takes."""
+        keys = np.sort(self._wanted())
+        return space.parcels_from(sender, keys[run_bounds(keys)[:-1]])
+
+    def scored(self, entries: np.ndarray, discounts: list[Discounts]) -> Scored:
+        roots, longer = np.split(distinct_keys(self._wanted())[2], [len(self.starts)])
+        count, total, backoff = entries[roots].T
         # At the bottom all words of a language are alike, and all unknown words are one more.
-        uniform = np.full(len(context), np.nan)
-        uniform[known] = 1 / (self.contexts[0]["followers"][places] + 1)
-        chance, context = np.repeat(uniform, words.counts), np.repeat(context, words.counts)
-
-        for back, (ngrams, contexts) in enumerate(zip(self.ngrams, self.contexts)):
-            if back:
-                context = extended(context, _words_before(words, hashes, back))
-            known, places = find(contexts["key"], context)
-            chance[known] *= contexts["backoff"][places]
-            seen, entries = find(ngrams["key"], extended(context[known], hashes[known]))
-            chance[known[seen]] += ngrams["mass"][entries] / contexts["total"][places[seen]]
-        return chance
-
-    def unknown_chances(self, languages: pa.Array) -> np.ndarray:
-        """For each language, the chance of a word that it does not have; NaN if it is not known."""
-        roots, chance = self.contexts[0], np.full(len(languages), np.nan)
-        known, places = find(roots["key"], extended(np.uint64(0), hash_each(languages)))
-        chance[known] = roots["backoff"][places] / (roots["followers"][places] + 1)
-        return chance
-
-
-def _words_before(words: Words, hashes: np.ndarray, back: int) -> np.ndarray:
-    return np.where(words.position >= back, np.roll(hashes, back), _TEXT_START)
-
-
-def _ngram_rows(order: int, rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
-    words = Words(texts)
-    hashes = words.hashes()
-    columns = {f"word_{back}": _words_before(words, hashes, back) for back in range(order)}
-    columns["language"] = np.repeat(hash_each(rows["lang"]), words.counts)
-    return {name: values.view(np.int64) for name, values in columns.items()}
-
-
-def _discounted(counts: DataFrame, min_count: int) -> Column:
-    """``count`` less its discount, which follows from how many n-grams count 1, 2, 3 and 4."""
-    count = F.col("count")
-    having = counts.agg(*(F.count_if(count == times) for times in range(1, 5))).first()
-    discounts = _FALLBACK_DISCOUNTS
-    if all(having):
-        scale = having[0] / (having[0] + 2 * having[1])
-        estimates = [k - (k + 1) * scale * having[k] / having[k - 1] for k in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    discount = F.get(F.lit(list(discounts)), F.least(count, F.lit(3)).cast("int") - 1)
-    return F.when(count >= min_count, count - discount).otherwise(0.0)
-
-
-def _sorted_table(rows: DataFrame, key_parts: list[str]) -> Table:
-    table = rows.toArrow()
-    parts = (table[name].to_numpy().view(np.uint64) for name in key_parts)
-    keys = reduce(extended, parts, np.uint64(0))
-    order = np.argsort(keys)
-    names = [name for name in table.column_names if name not in key_parts]
-    values = {name: table[name].to_numpy()[order].astype(np.float32) for name in names}
-    return {"key": keys[order], **values}
+        choices = np.where(total > 0, count + 1, np.nan)
+        unknown = (backoff / choices).astype(np.float64)
+        chance = np.repeat((1 / choices).astype(np.float64), self._words.counts + 1)
+        total, backoff = np.repeat([total, backoff], self._words.counts + 1, axis=1)
+
+        for ending, discount in zip(np.split(longer, len(discounts)), discounts):
+            count, *as_context = entries.take(ending, axis=0).T
+            # A context that the model does not have leaves everything to the backoff.
+            chance[1:] *= backoff[:-1] + (total[:-1] == 0)
+            chance[1:] += discount.mass(count[1:]).astype(np.float32) / np.maximum(total[:-1], 1)
+            total, backoff = as_context
+        return Scored(self._words, self._hashes, chance[self.places], unknown)
+
+    def _wanted(self) -> np.ndarray:
+        return np.concatenate([self.keys[0][self.starts], *self.keys[1:]])
+
+
+def _tally_longest(space: KeySpace, order: int, block: Block) -> Columns:
+    sequences = _Sequences.of(block, order)
+    keys, counts = np.unique(sequences.keys[order], return_counts=True)
+    tallies = np.zeros((len(keys), 3))
+    tallies[:, 0] = counts
+    tallies[np.searchsorted(keys, sequences.keys[order][sequences.starts])] = 0
+    return space.parcels_from(block.number, keys, tallies, _TALLIES)
+
+
+def _tally_shorter(space: KeySpace, length: int, discounts: Discounts, block: Block) -> Columns:
+    """Credit the n-grams of ``length`` words that the block was told of to the shorter ones."""
+    *_, shorter, longer = _Sequences.of(block, length).keys
+    told = np.flatnonzero(block.replies[0])
+    places, counts = distinct_keys(longer)[1][told], block.replies[0][told]
+    keys, _, which = distinct_keys(shorter)
+    endings, contexts = which[places], which[places - 1]
+    tallies = [
+        np.bincount(endings, minlength=len(keys)),
+        np.bincount(contexts, counts, len(keys)),
+        np.bincount(contexts, discounts.mass(counts), len(keys)),
+    ]
+    return space.parcels_from(block.number, keys, np.column_stack(tallies), _TALLIES)
+
+
+def _sum_up(min_count: int, received: pa.Table) -> Columns:
+    """The rows of ``_SUMS`` for the tallies that one partition has received."""
+    received = received.sort_by("block")
+    keys, bounds = unpack_sorted(received["keys"])
+    tallies, _ = _TALLIES.unpack(received["values"])
+    distinct, firsts, which = distinct_keys(keys)
+    count, total, mass = (np.bincount(which, column) for column in tallies.T)
+    told = np.zeros(len(keys), np.int64)
+    told[firsts] = count
+
+    is_ngram, is_context = count >= min_count, mass > 0
+    backoff = 1 - mass / np.maximum(total, 1)
+    entries = np.column_stack([count * is_ngram, total * is_context, backoff * is_context])
+    kept = np.flatnonzero(is_ngram | is_context)
+    whole, nothing = np.array([0, len(kept)]), [None] * len(received)
+    return {
+        "partition": np.full(len(received) + 1, received["partition"][0].as_py()),
+        "block": np.append(received["block"].to_numpy(), _NO_BLOCK),
+        "keys": nothing + pack_sorted(distinct[kept], whole),
+        "values": pack(told, bounds) + _ENTRIES.pack(entries[kept], whole),
+        "counts_of_counts": [*nothing, [np.count_nonzero(count == k) for k in range(1, 5)]],
+    }

@@ -13,13 +13,14 @@ id among them, so a passage in a million documents costs a million steps, not th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayside.llm.arrays import covered, reduce_equal
+from quayside.llm.arrays import covered, distinct_keys, reduce_equal
 from quayside.llm.blocks import (
     BLOCK_BYTES,
     PARCELS,
@@ -43,20 +44,23 @@ _SPARE_ANCHOR_BITS = 8
 _ONE_ANCHOR = 1 << 32
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES, carried: Sequence[str] = ()
+) -> DataFrame:
     """Remove each word of each ``window`` words that a document with a smaller id also holds.
 
     Words are separated by ASCII white space and compared unchanged, and windows are judged on the
     input. The result has one row of ``DEDUPLICATED`` per input row. ``text`` keeps its layout: a
     word goes together with the white space after it. ``repeats`` lists the maximal runs of windows
-    that are first found in the same document, ``source_id``; neighbouring runs may overlap.
+    that are first found in the same document, ``source_id``; neighbouring runs may overlap. The
+    columns named as ``carried`` follow unchanged.
 
     Texts shorter than a window stay as they are, null ones as empty. Repeats within a document, or
     among rows that share an id, stay too.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
-    blocks = TextBlocks(docs, block_bytes)
+    blocks = TextBlocks(docs, block_bytes, carried)
     anchor_space, window_space = blocks.key_space(_SPARE_ANCHOR_BITS), blocks.key_space()
     search = _Search(window, anchor_space, window_space)
 
@@ -64,7 +68,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_B
     hits = look_up(anchor_space, probes, reduce_by_key(anchor_space, probes, np.add, _is_hit))
     windows = blocks.map(search.extend, PARCELS, hits)
     sources = look_up(window_space, windows, reduce_by_key(window_space, windows, np.minimum))
-    return blocks.map(search.cut, DEDUPLICATED, hits, sources)
+    return blocks.map(search.cut, blocks.with_carried(DEDUPLICATED), hits, sources)
 
 
 def _is_hit(tally: np.ndarray) -> np.ndarray:
@@ -101,7 +105,7 @@ class _Search:
     def cut(self, block: Block) -> Columns:
         words = Words(block.texts)
         starts, keys = self._windows_around_hits(words, block.replies[0])
-        sources = block.replies[1][np.unique(keys, return_inverse=True)[1]]
+        sources = block.replies[1][distinct_keys(keys)[2]]
         is_repeat = sources < block.doc_ids[words.text_index[starts]]
         starts, sources = starts[is_repeat], sources[is_repeat]
         removed = covered(np.bincount(starts, minlength=len(words)), self.window)
@@ -111,6 +115,7 @@ class _Search:
             "n_words": words.counts,
             "n_removed": words.count_by_text(removed),
             "repeats": self._chained(words, starts, sources),
+            **block.carried,
         }
 
     def _probes(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +129,7 @@ class _Search:
         hashes = words.hashes()
         places, keys = self._probes(words, hashes)
         is_hit = np.zeros(len(words), bool)
-        is_hit[places] = (tallies > 0)[np.unique(keys, return_inverse=True)[1]]
+        is_hit[places] = (tallies > 0)[distinct_keys(keys)[2]]
         reaches_hit = covered(is_hit[::-1], self.window - self.anchor + 1)[::-1]
         starts = np.flatnonzero(reaches_hit & words.starts_window(self.window))
         return starts, self.window_space.keys(window_hashes(hashes, self.window)[starts])

@@ -6,7 +6,7 @@ import pytest
 
 from quayside.llm import queries
 from quayside.llm.kneser_ney import KneserNey
-from quayside.llm.quality import COUNTS, judge, train_model
+from quayside.llm.quality import COUNTS, judge, measure, train_model
 from quayside.llm.words import Words
 from quayside.sources.tables import read_table
 from tests.llm import plain
@@ -21,6 +21,11 @@ def chances(model, texts, language):
     return model.probabilities(words, words.hashes(), pa.array([language] * len(texts)))
 
 
+def log_perplexity(textbook, text):
+    words = text.split()
+    return -np.mean(np.log([textbook(word, words[:place]) for place, word in enumerate(words)]))
+
+
 def assert_counts(result, rows):
     expected = [(doc_id, *plain.quality_counts(text)) for doc_id, text in rows]
     assert_rows(result.select("doc_id", *COUNTS, "base_failed"), expected)
@@ -84,7 +89,35 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
 def test_the_sample_bounds_the_model(spark):
     rows = [(i, " ".join(f"{i:03d}-{k:03d}" for k in range(100)), str(i % 2)) for i in range(100)]
     docs = table(spark, rows, WITH_LANGUAGE)
-    assert len(train_model(docs, docs, max_bytes=8000).ngrams[0]["key"]) == 1000
+    model, n_known = train_model(docs, docs, block_bytes=8000), 0
+    vocabulary = [word for _, text, _ in rows for word in text.split()]
+    for language in "01":
+        unknown, *others = chances(model, ["unknown", *vocabulary], language)
+        n_known += sum(chance > unknown for chance in others)
+    assert n_known == 10_000
+
+
+def test_the_model_learns_from_every_good_document(spark):
+    texts = [f"{prose(seed, 6)} own{seed}" for seed in range(1500)]
+    docs = table(spark, [(i, text, "xx") for i, text in enumerate(texts)], WITH_LANGUAGE)
+    model = train_model(docs.union(docs.where("doc_id < 100")), docs.where("doc_id < 1400"))
+    textbook = plain.kneser_ney(texts[:1400], 3, 2)
+    expected = {i: log_perplexity(textbook, text) for i, text in enumerate(texts)}
+    measured = dict(tuples(measure(docs, model)["doc_id", "log_perplexity"]))
+    assert measured == pytest.approx(expected, rel=1e-6)
+
+
+@pytest.mark.parametrize("training_bytes, scoring_bytes", [(5000, 1 << 20), (1 << 20, 1000)])
+def test_blocks_and_waves_do_not_change_perplexities(spark, training_bytes, scoring_bytes):
+    # One language spells the other's words backwards, so both lead to the same discounts.
+    texts = [" ".join(w[:: (-1) ** i] for w in prose(i // 2, 150).split()) for i in range(90)]
+    rows = [(i, text, "ab"[i % 2]) for i, text in enumerate(texts)]
+    docs = table(spark, rows, WITH_LANGUAGE)
+    model = KneserNey.train(docs.where("doc_id < 80")["text", "lang"], block_bytes=training_bytes)
+    textbooks = [plain.kneser_ney([row[1] for row in rows[i:80:2]], 3, 2) for i in (0, 1)]
+    expected = [log_perplexity(textbooks[i % 2], text) for i, text, _ in rows]
+    measured = sorted(tuples(measure(docs, model, scoring_bytes)["doc_id", "log_perplexity"]))
+    assert [value for _, value in measured] == pytest.approx(expected, rel=1e-6)
 
 
 def test_odd_rows_and_an_empty_table(spark):
