@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -6,7 +8,7 @@ from quayside.session import materialize
 from quayside.sources.tables import read_table
 from tests.llm import plain
 from tests.llm.samples import empty_table, odd_table
-from tests.support import assert_rows, load, tuples
+from tests.support import assert_rows, load, table, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -33,6 +35,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert_rows(corpus_pipeline.run(spark, corpus_dir), tuples(tables[-1]))
 
 
+def test_the_quality_stage_knows_the_words_of_every_good_document(spark, tmp_path):
+    # Made-up texts, each with words of its own: one that the model missed would look garbled.
+    order = random.Random(0).choices(range(25), k=200)
+    rows = [(i, " ".join(f"{i}-{word}" for word in order), "xx") for i in range(1101)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    labels = table(spark, [(i, int(i < 1100)) for i in range(1101)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = STAGES["quality_rules"](spark, docs, str(tmp_path))
+    assert_rows(kept.select("doc_id"), [(i,) for i in range(1100)])
+
+
 @pytest.mark.parametrize(
     "name, kept_ids",
     [
