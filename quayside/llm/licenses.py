Cut words with a cheaper pattern in the license scan

Symptom: license_scan took 902 CPU seconds a GB, and merely counting words cost as much as finding the licenses.
Evidence: On 0.51 GB the two stages that run the word pattern took 231 and 221 JVM seconds, the final join 3. Java tried the pattern's four character ranges in turn for every character.
Fix: The pattern lists the same separators one by one, which Java turns into one table look-up. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 747 -> 252 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6010 -> 1075 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 70 -> 15 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 315 -> 187 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,8 +21,10 @@ from quayside.llm.license_texts import BASE_PHRASES, TEMPLATES, Template
 from quayside.operators.partitioning import spread
 from quayside.sources.tables import literal_table
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The others are
+# listed one by one: Java finds a listed character in one look-up, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 MAX_BROADCAST_WORDS = 500_000
 
 

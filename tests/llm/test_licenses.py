@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from quayside.llm import queries
@@ -36,6 +38,19 @@ def test_every_place_of_a_phrase_counts(spark):
     assert_base_findings(license_report(docs_table(spark, rows)), rows)
 
 
+def test_words_are_cut_without_character_ranges(spark, corpus_dir):
+    plan = physical_plan(queries.license_scan(spark, corpus_dir))
+    classes = re.findall(r"\[\^(.*?)\]\+", plan)
+    assert classes and not any("-" in listed for listed in classes)
+
+
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    codes = [*range(0x180), 0x2003, 0x212A, 0x3000, 0xAC00, 0x1F600]
+    rows = [(code, "{0}cc{0}by{0}{0}nc{0}".format(chr(code))) for code in codes]
+    rows += [rows[0], (0, None), (-1, None), (-1, ""), (-2, "cc by")]
+    assert_base_findings(license_report(docs_table(spark, [*rows, (None, "cc by nc")])), rows)
+
+
 def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     variants = [
         WORDS[:15] + ["and", "also"] + WORDS[15:30] + WORDS[31:],
