@@ -13,6 +13,8 @@ scored once. Three more measures apply to every query at every size, all of them
   score, a prefix whose terms cannot add up to that score even at their best is left out.
 * *Shards.* Long lists are cut by document, so that no term is the work of one task.
 
+Terms, postings and documents that no query needs are mostly dropped where they are read.
+
 BM25 is that of Robertson and Zaragoza (2009), with an inverse frequency that is never negative.
 """
 
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName, map_lookup
-from quayside.operators.joins import skew_safe_join
+from quayside.operators.joins import key_bucket, prefilter, skew_safe_join
 from quayside.operators.ranking import top_k_per_group
 from quayside.search.index import FIELD_TERM, SearchIndex
 from quayside.session import materialize
@@ -56,7 +58,8 @@ def search(
     scores = _Scorer(index, k, postings_per_shard).score(_query_terms(keyed))
     hits = _top(scores, "query", k).select("query", "hit_rank", "doc_id", "score")
     if shown is not None:
-        hits = skew_safe_join(hits, shown, ["doc_id"])
+        hits = materialize(hits, "hits")
+        hits = skew_safe_join(hits, prefilter(shown, hits, ["doc_id"]), ["doc_id"])
     return skew_safe_join(keyed.drop("_tokens"), hits, ["query"]).drop("query")
 
 
@@ -81,7 +84,7 @@ class _Scorer:
     def score(self, query_terms: DataFrame) -> DataFrame:
         """``query, doc_id, score`` rows among which each query's top ``k`` have their score."""
         prefixes = materialize(self._promising_prefixes(query_terms), "prefixes")
-        best = _top(self._score_prefixes(prefixes.drop("query").distinct()), "prefix", self.k)
+        best = _top(self._score_prefixes(prefixes.drop("query")), "prefix", self.k)
         candidates = skew_safe_join(prefixes.select("query", "prefix"), best, ["prefix"])
         by_query = candidates.repartition("query").groupBy("query", "doc_id")
         return by_query.agg(F.max("score").alias("score"))
@@ -95,8 +98,9 @@ class _Scorer:
             "attainable": F.sum(repeats * F.col("best_weight")).over(so_far),
             "terms": F.collect_list(F.struct("term", "doc_frequency", repeats)).over(so_far),
         }
+        bounds = prefilter(self._weight_bounds(), query_terms, ["term"])
         return (
-            skew_safe_join(query_terms, self._weight_bounds(), ["term"])
+            skew_safe_join(query_terms, bounds, ["term"])
             .repartition("query")
             .withColumns(columns)
             .where(F.col("attainable") >= F.col("assured") - 2 * 10**-RANKING_DECIMALS)
@@ -122,23 +126,36 @@ class _Scorer:
     def _score_prefixes(self, prefixes: DataFrame) -> DataFrame:
         """Each prefix's score for the documents that hold its last term."""
         weight = F.col("repeats") * self._weight(F.col("term_count"), F.col("doc_length"))
+        probed = prefixes.select("field_name", F.inline("terms"))
         return (
             self._sharded_join(prefixes)
             .select("prefix", "field_name", "doc_id", F.inline("terms"))
-            .join(self.index.postings, [*FIELD_TERM, "doc_id"])
+            .join(prefilter(self.index.postings, probed, FIELD_TERM), [*FIELD_TERM, "doc_id"])
             .groupBy("prefix", "doc_id")
             .agg(F.sum(weight).alias("score"))
         )
 
     def _sharded_join(self, terms: DataFrame) -> DataFrame:
-        """Each row of ``terms`` with every posting of its term."""
-        shards = F.ceil(F.col("doc_frequency") / self.postings_per_shard).cast("int")
-        wanted = terms.select(*FIELD_TERM, shards.alias("shards")).distinct()
-        postings = skew_safe_join(self.index.postings, wanted, FIELD_TERM)
-        return postings.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards")).join(
-            terms.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))),
-            [*FIELD_TERM, "shard"],
+        """Each distinct row of ``terms`` with every posting of its term."""
+        postings = self._with_shards(prefilter(self.index.postings, terms, FIELD_TERM))
+        postings = postings.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards"))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        asked = self._with_shards(terms.distinct()).withColumn("shard", every_shard)
+        return asked.join(postings, [*FIELD_TERM, "shard"])
+
+    def _with_shards(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of ``shards`` into which the list of their term is cut.
+
+        Terms in one hash bucket are cut alike, which bounds the broadcast for any vocabulary.
+        """
+        bucket = key_bucket(*FIELD_TERM)
+        long_lists = (
+            self.index.terms.where(F.col("doc_frequency") > self.postings_per_shard)
+            .groupBy(bucket.alias("bucket"))
+            .agg(F.ceil(F.max("doc_frequency") / self.postings_per_shard).alias("shards"))
         )
+        cut = rows.join(F.broadcast(long_lists), bucket == F.col("bucket"), "left")
+        return cut.drop("bucket").fillna({"shards": 1})
 
     def _weight(self, count: Column, length: Column) -> Column:
         """What one query term adds to a document's score in one field."""

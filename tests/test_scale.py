@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import joins
 from quayside.operators.joins import skew_safe_join
 from quayside.operators.partitioning import grouped_for_folders, spread
 from quayside.operators.ranking import latest_per_key, sort_rows, top_k_per_group
@@ -41,21 +42,31 @@ def largest_share(rows) -> float:
     return max(entry["counts"] for entry in tasks.value_counts().to_pylist()) / len(tasks)
 
 
-def most_rows_in_any_step(rows) -> int:
-    """Run a plan and find the greatest number of rows that one of its operators put out."""
+def metric_values(rows, name: str) -> list[int]:
+    """Run a plan and list a metric of all its operators."""
 
-    def most(node) -> int:
+    def values(node) -> list[int]:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return most(node.executedPlan())
+            return values(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return most(node.plan())
-        metric, children = node.metrics().get("numOutputRows"), node.children()
+            return values(node.plan())
+        metric, children = node.metrics().get(name), node.children()
         own = metric.get().value() if metric.isDefined() else 0
-        return max([own, *(most(children.apply(index)) for index in range(children.size()))])
+        return sum((values(children.apply(index)) for index in range(children.size())), [own])
 
     rows.collect()
-    return most(rows._jdf.queryExecution().executedPlan())
+    return values(rows._jdf.queryExecution().executedPlan())
+
+
+def most_rows_in_any_step(rows) -> int:
+    """Run a plan and find the greatest number of rows that one of its operators put out."""
+    return max(metric_values(rows, "numOutputRows"))
+
+
+def shuffled_rows(rows) -> int:
+    """Run a plan and count the rows that all its shuffles wrote."""
+    return sum(metric_values(rows, "shuffleRecordsWritten"))
 
 
 def test_a_hot_key_is_split_when_joined_with_an_aggregate(skewed):
@@ -114,6 +125,27 @@ def test_long_queries_cost_in_proportion_to_their_number(spark, tmp_path):
     assert largest_step(1_400) < 2.1 * largest_step(700)
 
 
+def test_what_no_query_needs_is_not_shuffled(spark, tmp_path):
+    size = 5_000
+    texts = spark.range(size).selectExpr("id AS doc_id", "printf('the w%d x%d', id, id) AS text")
+    index = build_index(texts, ["text"], StandardAnalyzer(), tmp_path)
+    asked = spark.range(3).selectExpr("printf('w%d x%d', id, id) AS q")
+    with scoped_settings(spark, AS_IF_LARGE):
+        for shown in (None, texts):
+            hits = search_index(index, asked, "q", 10, shown)
+            assert shuffled_rows(hits) < size / 10
+            assert sorted(hit.doc_id for hit in hits.collect()) == ["0", "1", "2"]
+
+
+def test_a_prefilter_keeps_all_matches_and_its_broadcast_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", 64)
+    rows = spark.range(5_000).selectExpr("int(id) AS id")
+    few = {row.id for row in joins.prefilter(rows, spark.range(3), ["id"]).collect()}
+    assert {0, 1, 2} <= few and len(few) < 500
+    every = joins.prefilter(rows, spark.range(ROWS), ["id"])
+    assert len(every.collect()) == 5_000 and 64 in metric_values(every, "numOutputRows")
+
+
 @pytest.mark.parametrize("microseconds_apart", [0, 400])
 def test_a_burst_within_one_second_costs_in_proportion(spark, microseconds_apart):
     def largest_step(size):

@@ -165,6 +165,34 @@ def test_search_is_exact(spark, tmp_path, postings_per_shard, k):
     assert_rows(hits.select("n", "hit_rank", "doc_id", "score"), expected)
 
 
+@pytest.mark.parametrize("buckets", [1, 1 << 20])
+def test_search_with_null_and_repeated_ids_and_empty_texts(spark, tmp_path, monkeypatch, buckets):
+    monkeypatch.setattr("quayside.operators.joins.KEY_BUCKETS", buckets)
+    documents = [("a", "soap bar"), ("a", "soap bar"), ("b", "soap bar"), ("b", "soap bar box")]
+    documents += [(None, "soap"), ("c", "soap"), ("d", None), ("e", "")]
+    texts = table(spark, documents, "doc_id string, text string")
+    index = build_index(texts, ["text"], StandardAnalyzer(), tmp_path)
+    asked = table(spark, [("soap",), ("bar soap",), ("soap box box",), ("",), (None,)], "q string")
+
+    def weight(holders, count, *lengths):
+        rarity = math.log(1 + (5 - holders + 0.5) / (holders + 0.5))
+        return sum(rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * n / 1.8)) for n in lengths)
+
+    # Copies count as one text. Texts of different lengths under one id each score for both.
+    soap = {"a": weight(5, 2, 2), "b": 2 * weight(5, 1, 2, 3), "c": weight(5, 1, 1)}
+    bar = {"a": weight(3, 2, 2), "b": 2 * weight(3, 1, 2, 3), "c": 0}
+    scores = {
+        "soap": soap,
+        "bar soap": {doc_id: soap[doc_id] + bar[doc_id] for doc_id in soap},
+        "soap box box": soap | {"b": weight(5, 1, 2, 3) + 2 * weight(1, 1, 3)},
+    }
+    hits = search(index, asked, "q", 10, texts, postings_per_shard=2)
+    assert_rows(
+        hits.select("q", "doc_id", "text", "score"),
+        [(q, *row, scores[q][row[0]]) for q in scores for row in documents if row[0] in soap],
+    )
+
+
 def test_searching_an_empty_catalog(spark, tmp_path):
     shop = requests.index_products(table(spark, [], PRODUCT), DictionaryAnalyzer(), tmp_path)
     assert_rows(
