@@ -9,6 +9,8 @@ scored once. Three more measures apply to every query at every size, all of them
   lowers the score of a rival. So the query's top k lie among the top k of each prefix t1..tj
   over the documents that hold tj. Queries share their prefixes, so the long list of a common term
   is walked once for all, and otherwise only probed for the documents that rarer terms bring in.
+  A document that holds tj and no earlier term can only count if it is in the top k of tj alone.
+  That is ranked once for all, so a longer prefix keeps only the documents that a probe finds.
 * *Bounds*, as in MaxScore (Turtle and Flood, 1995). If one term alone gives k documents some
   score, a prefix whose terms cannot add up to that score even at their best is left out.
 * *Shards.* Long lists are cut by document, so that no term is the work of one task.
@@ -37,6 +39,8 @@ B = 0.75
 RANKING_DECIMALS = 6
 POSTINGS_PER_SHARD = 10_000
 
+_SHARD = [*FIELD_TERM, "shard"]
+
 
 def search(
     index: SearchIndex,
@@ -84,28 +88,33 @@ class _Scorer:
     def score(self, query_terms: DataFrame) -> DataFrame:
         """``query, doc_id, score`` rows among which each query's top ``k`` have their score."""
         prefixes = materialize(self._promising_prefixes(query_terms), "prefixes")
-        best = _top(self._score_prefixes(prefixes.drop("query")), "prefix", self.k)
+        best = self._score_prefixes(prefixes.drop("query"))
         candidates = skew_safe_join(prefixes.select("query", "prefix"), best, ["prefix"])
-        by_query = candidates.repartition("query").groupBy("query", "doc_id")
-        return by_query.agg(F.max("score").alias("score"))
+        return _best_scores(candidates, "query")
 
     def _promising_prefixes(self, query_terms: DataFrame) -> DataFrame:
-        """The prefixes that may reach a query's top ``k``, with their ``terms`` and last term."""
+        """The prefixes that may reach a query's top ``k``, as a last term and the ``earlier`` ones.
+
+        ``last`` is the key of the prefix that consists of the last term alone.
+        """
         so_far = Window.partitionBy("query", "field_name").orderBy(F.desc("doc_frequency"), "term")
+        before = so_far.rowsBetween(Window.unboundedPreceding, -1)
         repeats = F.col("repeats")
         columns = {
             "assured": F.max(repeats * F.col("kth_weight")).over(Window.partitionBy("query")),
             "attainable": F.sum(repeats * F.col("best_weight")).over(so_far),
-            "terms": F.collect_list(F.struct("term", "doc_frequency", repeats)).over(so_far),
+            "earlier": F.collect_list(F.struct("term", "doc_frequency", repeats)).over(before),
         }
+        key_if_longer = F.when(F.size("earlier") > 0, _key(F.struct("last", "earlier")))
         bounds = prefilter(self._weight_bounds(), query_terms, ["term"])
         return (
             skew_safe_join(query_terms, bounds, ["term"])
             .repartition("query")
             .withColumns(columns)
             .where(F.col("attainable") >= F.col("assured") - 2 * 10**-RANKING_DECIMALS)
-            .withColumn("prefix", _key(F.struct("field_name", "terms")))
-            .select("query", "prefix", "terms", *FIELD_TERM, "doc_frequency")
+            .withColumn("last", _key(F.struct(*FIELD_TERM, repeats)))
+            .withColumn("prefix", F.coalesce(key_if_longer, "last"))
+            .select("query", "prefix", "last", "earlier", *FIELD_TERM, "doc_frequency", repeats)
         )
 
     def _weight_bounds(self) -> DataFrame:
@@ -124,24 +133,67 @@ class _Scorer:
         )
 
     def _score_prefixes(self, prefixes: DataFrame) -> DataFrame:
-        """Each prefix's score for the documents that hold its last term."""
+        """Each prefix's top ``k`` among the documents that hold its last term.
+
+        If several documents under one id hold that term, each adds what they all score.
+        """
+        lasts = prefixes.withColumn("prefix", F.col("last")).drop("last", "earlier")
+        alone = materialize(_top(self._score_alone(lasts), "prefix", self.k), "term-hits")
+
+        longer = prefixes.where(F.size("earlier") > 0)
+        of_last = prefilter(alone.withColumnRenamed("prefix", "last"), longer, ["last"])
+        inherited = skew_safe_join(longer.select("prefix", "last").distinct(), of_last, ["last"])
+        together = self._score_together(longer.drop("last"))
+        contenders = _top(together, "prefix", self.k).unionByName(inherited.drop("last"))
+        return alone.unionByName(_top(_best_scores(contenders, "prefix"), "prefix", self.k))
+
+    def _score_alone(self, prefixes: DataFrame) -> DataFrame:
+        """The scores of one-term prefixes, straight from their postings."""
+        # A window shares the sort of the join, where an aggregate would hold the rows again.
+        same_id = Window.partitionBy(*_SHARD, "doc_id").orderBy("doc_length")
+        whole = same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        saturation = self._saturation(F.col("term_count"), F.col("doc_length"))
+        columns = {
+            "copy": F.row_number().over(same_id),
+            "saturation": F.count("*").over(whole) * F.sum(saturation).over(whole),
+        }
+        holders = (
+            self._sharded_postings(prefixes)
+            .where(F.col("doc_id").isNotNull())
+            .repartition(*_SHARD)
+            .withColumns(columns)
+            .where(F.col("copy") == 1)
+        )
+        score = (F.col("repeats") * (self._rarity() * F.col("saturation"))).alias("score")
+        return self._sharded_join(prefixes, holders).select("prefix", "doc_id", score)
+
+    def _score_together(self, prefixes: DataFrame) -> DataFrame:
+        """Each prefix's score for the documents that hold its last term and an earlier one."""
         weight = F.col("repeats") * self._weight(F.col("term_count"), F.col("doc_length"))
-        probed = prefixes.select("field_name", F.inline("terms"))
+        last = {"last_length": F.col("doc_length"), "last_weight": weight}
+        of_last = F.aggregate("lasts.last_weight", F.lit(0.0), lambda total, each: total + each)
+        score = (F.col("of_earlier") + F.size("lasts") * of_last).alias("score")
+        probed = prefixes.select("field_name", F.inline("earlier"))
         return (
-            self._sharded_join(prefixes)
-            .select("prefix", "field_name", "doc_id", F.inline("terms"))
+            self._sharded_join(prefixes, self._sharded_postings(prefixes))
+            .withColumns(last)
+            .select("prefix", "field_name", "doc_id", *last, F.inline("earlier"))
             .join(prefilter(self.index.postings, probed, FIELD_TERM), [*FIELD_TERM, "doc_id"])
             .groupBy("prefix", "doc_id")
-            .agg(F.sum(weight).alias("score"))
+            .agg(F.sum(weight).alias("of_earlier"), F.collect_set(F.struct(*last)).alias("lasts"))
+            .select("prefix", "doc_id", score)
         )
 
-    def _sharded_join(self, terms: DataFrame) -> DataFrame:
-        """Each distinct row of ``terms`` with every posting of its term."""
+    def _sharded_postings(self, terms: DataFrame) -> DataFrame:
+        """The postings that ``terms`` may need, each with its ``shard``."""
         postings = self._with_shards(prefilter(self.index.postings, terms, FIELD_TERM))
-        postings = postings.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards"))
+        return postings.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards"))
+
+    def _sharded_join(self, terms: DataFrame, postings: DataFrame) -> DataFrame:
+        """Each distinct row of ``terms`` with the ``postings`` in every shard of its term."""
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         asked = self._with_shards(terms.distinct()).withColumn("shard", every_shard)
-        return asked.join(postings, [*FIELD_TERM, "shard"])
+        return asked.join(postings, _SHARD)
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of ``shards`` into which the list of their term is cut.
@@ -159,12 +211,16 @@ class _Scorer:
 
     def _weight(self, count: Column, length: Column) -> Column:
         """What one query term adds to a document's score in one field."""
-        field, frequency = F.col("field_name"), F.col("doc_frequency")
-        documents = map_lookup(field, self.index.doc_counts)
-        relative_length = length / map_lookup(field, self.index.mean_lengths)
-        rarity = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
-        saturation = count * (K1 + 1) / (count + K1 * (1 - B + B * relative_length))
-        return rarity * saturation
+        return self._rarity() * self._saturation(count, length)
+
+    def _rarity(self) -> Column:
+        frequency = F.col("doc_frequency")
+        documents = map_lookup("field_name", self.index.doc_counts)
+        return F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
+
+    def _saturation(self, count: Column, length: Column) -> Column:
+        relative_length = length / map_lookup("field_name", self.index.mean_lengths)
+        return count * (K1 + 1) / (count + K1 * (1 - B + B * relative_length))
 
 
 def _key(value: Column) -> Column:
@@ -172,6 +228,10 @@ def _key(value: Column) -> Column:
     return F.base64(F.unhex(F.sha1(F.to_json(value))))
 
 
+def _best_scores(scores: DataFrame, group: str) -> DataFrame:
+    return scores.repartition(group).groupBy(group, "doc_id").agg(F.max("score").alias("score"))
+
+
 def _top(scores: DataFrame, group: str, k: int) -> DataFrame:
     order = [F.rint(F.col("score") * 10**RANKING_DECIMALS).desc(), "doc_id"]
     return top_k_per_group(scores, [group], order, k, "hit_rank")

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quayside.search.index import build_index
 from quayside.search.scoring import search as search_index
 from quayside.search.trending import trending_at
 from quayside.session import scoped_settings
-from tests.support import physical_plan
+from tests.support import physical_plan, table
 
 ROWS = 90_000
 # Thresholds at which a few megabytes behave as terabytes would.
@@ -137,6 +138,20 @@ def test_what_no_query_needs_is_not_shuffled(spark, tmp_path):
             assert sorted(hit.doc_id for hit in hits.collect()) == ["0", "1", "2"]
 
 
+def test_a_query_and_a_document_with_one_of_its_two_words_are_shuffled_once(spark, tmp_path):
+    words, holders = 20, 200
+    texts = spark.range(words * holders).selectExpr(
+        "id AS doc_id", f"printf('w%d', id % {words}) AS text"
+    )
+    index = build_index(texts, ["text"], StandardAnalyzer(), tmp_path)
+    least = [min(map(str, range(word, words * holders, words))) for word in range(words)]
+    best = [(f"w{a} w{b}", min(least[a], least[b])) for a, b in combinations(range(words), 2)]
+    with scoped_settings(spark, AS_IF_LARGE):
+        hits = search_index(index, table(spark, best, "q string, best string").select("q"), "q", 1)
+        assert shuffled_rows(hits) < 1.5 * len(best) * holders
+    assert sorted((hit.q, hit.doc_id) for hit in hits.collect()) == sorted(best)
+
+
 def test_a_prefilter_keeps_all_matches_and_its_broadcast_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(joins, "KEY_BUCKETS", 64)
     rows = spark.range(5_000).selectExpr("int(id) AS id")
